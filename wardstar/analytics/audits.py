@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.catalog import ENCOUNTER_FEED
 from wardstar.functions.dates import in_window
 from wardstar.operators.changes import latest_sound, upsert
-from wardstar.operators.frames import as_lookup
+from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import (
     FLAG,
     flag_readmissions,

@@ -52,11 +52,12 @@ def cluster_patients(
 
 def _with_cohort(patients: DataFrame, cohorts: int, seed: int) -> DataFrame:
     """Cluster by k-means over the distinct feature rows, which are far fewer than the patients."""
-    if patients.isEmpty():
+    points = stage(patients.groupBy(*FEATURES).count())
+    if len(points.head(2)) < 2:
         return patients.withColumn("cohort_id", F.lit(0))
     position = _standardised(patients).alias("features")
-    points = patients.groupBy(*FEATURES).count().select(position, "count")
-    model = KMeans(k=cohorts, seed=seed, weightCol="count", predictionCol="cohort_id").fit(points)
+    k_means = KMeans(k=cohorts, seed=seed, weightCol="count", predictionCol="cohort_id")
+    model = k_means.fit(points.select(position, "count"))
     return model.transform(patients.select("*", position)).drop("features")
 
 

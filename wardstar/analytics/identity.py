@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.components import connected_components, link_groups
-from wardstar.operators.frames import as_lookup
+from wardstar.operators.skew import as_lookup
 
 # Values that clerks enter when they don't know, and that therefore link nobody.
 UNKNOWN_ZIP_CODES = ("", "00000")

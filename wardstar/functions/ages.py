@@ -34,5 +34,6 @@ def age_at(birth: Column | str = "birth_date", day: Column | str = "admit_date")
 
 def age_band(age: Column, bands: Sequence[AgeBand] = AGE_BANDS, as_key: bool = False) -> Column:
     """The label, or the key, of an age's band. A negative age is in the first; null stays null."""
-    passed = sum(((age >= band.youngest).cast("int") for band in bands[1:]), age * 0)
-    return F.array(*(F.lit(band.key if as_key else band.label) for band in bands))[passed]
+    names = F.lit([band.key if as_key else band.label for band in bands])
+    bands_passed = sum((age >= band.youngest).cast("int") for band in bands[1:])
+    return F.when(age.isNotNull(), names[bands_passed])

@@ -6,24 +6,12 @@ number of passes grows with the logarithm of a component's size and the number o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.skew import with_group_minimum
 from wardstar.sources.scratch import checkpoint
 
-SALTS = 1024
-
-
-def with_group_minimum(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the least ``value`` of each row's group, dealing a large group out over many tasks."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
-    minima = (
-        salted.groupBy(*group, "_salt")
-        .agg(F.min(value).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(*group)))
-    )
-    return salted.join(minima, [*group, "_salt"]).drop("_salt")
-
 
 def link_groups(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect the nodes of each group: one per ``node``, to the least as ``parent``."""

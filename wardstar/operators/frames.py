@@ -32,16 +32,6 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined to a large table in which one key may be hot.
-
-    Adaptive execution can neither measure an aggregate nor split a skewed join that reads straight
-    from one. After a shuffle of its own, the aggregate is broadcast if it proves small, and
-    otherwise the hot partitions of the other side are split.
-    """
-    return rows.hint("rebalance")
-
-
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a later filter uses.
 

@@ -1,11 +1,11 @@
 """Matching a patient's discharges with later admissions.
 
 A window or self-join per patient would put all stays of a placeholder id, such as the one for
-unidentified people, into one task. These operators first reduce stays to one row per patient and
-day, which happens before the shuffle. Their windows run over those days, of which the calendar
-allows only a few thousand per patient, and the outcome is joined back to the stays.
+unidentified people, into one task. So stays are first reduced to one row per patient and day, which
+happens before the shuffle. Windows run over those days, of which the calendar allows only a few
+thousand per patient, and the outcome is joined back to the stays.
 
-All of them expect every encounter that may count as a return, so filter their output rather than
+The operators expect every encounter that may count as a return, so filter their output rather than
 their input unless the filter is meant to narrow the matching.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import READMISSION_DAYS, in_window
+from wardstar.operators.skew import route_hot_keys
 
 Rule = Literal["next", "any"]
 
@@ -39,7 +40,21 @@ def flag_readmissions(
 
 
 def with_next_admission(encounters: DataFrame) -> DataFrame:
-    """Add ``next_admit_date``, from the patient's following encounter by admit date, then id."""
+    """Add ``next_admit_date``, from the patient's following encounter by admit date, then id.
+
+    One window serves all ordinary patients. Only the very busy ones take the detour over days.
+    """
+    in_order = Window.partitionBy("patient_id").orderBy("admit_date", "encounter_id")
+    next_admit = F.lead("admit_date").over(in_order)
+    return route_hot_keys(
+        encounters,
+        "patient_id",
+        ordinary=lambda stays: stays.withColumn("next_admit_date", next_admit),
+        hot=_with_next_admission_by_day,
+    )
+
+
+def _with_next_admission_by_day(encounters: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("patient_id").orderBy("admit_date")
     last_of_day = (
         encounters.groupBy("patient_id", "admit_date")

@@ -15,7 +15,7 @@ from wardstar.operators.diagnoses import (
     primary_diagnoses,
     with_primary_diagnosis,
 )
-from wardstar.operators.frames import as_lookup
+from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import FLAG, Rule, flag_readmissions
 
 
@@ -61,12 +61,12 @@ class SourceStays:
         # An encounter with an unknown parent is no stay, but it still counts as a return.
         if FLAG in columns:
             stays = flag_readmissions(stays, self.rule)
-        if {"icd10_code", "diagnosis_description"}.intersection(columns):
-            stays = with_primary_diagnosis(stays, self.tables["diagnoses"])
         for link in ENCOUNTERS.foreign_keys:
             # A stay's facility is its own, not that of its department.
             others = (name for name in ENCOUNTERS.columns if name != link.column)
             stays = stays.join(self.tables[link.parent.name].drop(*others), link.column)
+        if {"icd10_code", "diagnosis_description"}.intersection(columns):
+            stays = with_primary_diagnosis(stays, self.tables["diagnoses"])
         if "diagnosis_description" in columns:
             descriptions = code_descriptions(primary_diagnoses(self.tables["diagnoses"]))
             stays = stays.join(as_lookup(descriptions), "icd10_code", "left")

@@ -1,5 +1,6 @@
 """Checks that list what is wrong: the rows, keys or values that break one rule."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from wardstar.catalog import FEED_OF, FEEDS
 from wardstar.functions.rules import any_of, missing_values, names_where, overlong_values
 from wardstar.operators.diagnoses import description_counts, primary_diagnoses
-from wardstar.operators.frames import as_lookup, stack
-from wardstar.schema import ForeignKey, Table
+from wardstar.operators.frames import stack
+from wardstar.operators.skew import as_lookup
+from wardstar.schema import TEXT, ForeignKey, Table
 
 
 class QualityError(ValueError):
@@ -76,35 +78,36 @@ def missing_parents(
     of all keys meet in one aggregation, so there is a single shuffle, and a much-used value is
     reduced before it.
     """
-
-    def mentions(source: str, child: Table, columns: Mapping[str, str], uses: int) -> DataFrame:
-        values = [
-            F.struct(F.lit(label).alias("column_name"), F.col(name).cast("string").alias("value"))
-            for label, name in columns.items()
-        ]
-        return tables[source].select(
-            *scope,
-            F.lit(child.name).alias("table_name"),
-            F.inline(F.array(*values)),
-            F.lit(uses).alias("uses"),
-        )
-
-    frames = []
-    for child in children:
-        if used := {link.column: link.column for link in child.foreign_keys}:
-            frames.append(mentions(child.name, child, used, uses=1))
-        frames += [
-            mentions(parent, child, {link.column: link.parent_column}, uses=0)
-            for link in child.foreign_keys
-            for parent in _parent_tables(child, link)
-        ]
+    links = [(child, link) for child in children for link in child.foreign_keys]
+    mentions = defaultdict(list)
+    for link_no, (child, link) in enumerate(links):
+        is_text = child.pick(link.column)[0].dtype == TEXT
+        mentions[child.name].append(_mention(link_no, link.column, is_text, uses=1))
+        for parent in _parent_tables(child, link):
+            mentions[parent].append(_mention(link_no, link.parent_column, is_text, uses=0))
+
+    link_no = F.col("link_no")
     return (
-        stack(frames)
-        .where(F.isnotnull("value"))
-        .groupBy(*scope, "table_name", "column_name", F.col("value").alias("missing_value"))
+        stack(tables[name].select(*scope, F.inline(F.array(*of))) for name, of in mentions.items())
+        .groupBy(*scope, link_no, "number", "text")
         .agg(F.sum("uses").alias("row_count"), F.min("uses").alias("least_uses"))
         .where(F.col("least_uses") > 0)
-        .drop("least_uses")
+        .select(
+            *scope,
+            F.lit([child.name for child, _ in links])[link_no].alias("table_name"),
+            F.lit([link.column for _, link in links])[link_no].alias("column_name"),
+            F.coalesce("text", F.col("number").cast("string")).alias("missing_value"),
+            "row_count",
+        )
+        .where(F.isnotnull("missing_value"))
+    )
+
+
+def _mention(link_no: int, column: str, is_text: bool, uses: int) -> Column:
+    """One use or definition of a key. Numbers aren't turned into text, which would be slow."""
+    number, text = (F.lit(None), F.col(column)) if is_text else (F.col(column), F.lit(None))
+    return F.struct(F.lit(link_no), number, text, F.lit(uses)).cast(
+        "struct<link_no: int, number: bigint, text: string, uses: int>"
     )
 
 

@@ -16,7 +16,7 @@ from wardstar.functions.dates import READMISSION_DAYS
 from wardstar.operators.frames import small_frame
 from wardstar.operators.stays import SourceStays
 from wardstar.quality.profiling import candidate_joins, profile
-from wardstar.quality.report import count_violations
+from wardstar.quality.report import RuleOutcome, check_rules
 from wardstar.reporting.datasets import headline_figures
 from wardstar.session import run_concurrently
 from wardstar.sources.store import Snapshot, TableStore
@@ -79,7 +79,7 @@ def explore(sources: Mapping[str, DataFrame]) -> list[Finding]:
     """Measure the five source tables and return the findings in the order of ``SECTIONS``."""
     rules, joins, columns, headline, patterns = run_concurrently(
         sources["encounters"].sparkSession,
-        lambda: count_violations(sources, SOURCE_TABLES).collect(),
+        lambda: check_rules(sources, SOURCE_TABLES),
         lambda: candidate_joins(sources).collect(),
         lambda: profile(sources).collect(),
         lambda: headline_figures(SourceStays(sources)).first(),
@@ -139,7 +139,7 @@ def _count_patterns(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _summary(rules: list[Row], headline: Row) -> Finding:
+def _summary(rules: list[RuleOutcome], headline: Row) -> Finding:
     blocking = sum(rule.blocks_load for rule in rules)
     statement = (
         f"{headline.encounter_count:,} encounters have a patient, facility and department and can be"
@@ -176,8 +176,8 @@ def _join_findings(joins: list[Row]) -> Iterator[Finding]:
             yield Finding("Join Path", subject, join.match_rate, lossy, statement)
 
 
-def _rule_findings(rules: list[Row]) -> Iterator[Finding]:
-    for rule in sorted(rules):
+def _rule_findings(rules: list[RuleOutcome]) -> Iterator[Finding]:
+    for rule in rules:
         broken = rule.violating_rows
         statement = f"{broken:,} of {rule.checked_rows:,} rows break this rule."
         if rule.blocks_load:

@@ -9,55 +9,67 @@ from pyspark.sql import functions as F
 from wardstar.catalog import ENCOUNTERS
 from wardstar.functions.rules import any_of, missing_values, overlong_values
 from wardstar.operators.diagnoses import primary_diagnoses
-from wardstar.operators.frames import stack
+from wardstar.operators.frames import small_frame
 from wardstar.quality.checks import missing_parents
 from wardstar.schema import Table
+from wardstar.session import map_concurrently
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import TableStore
 
 # Rules that only warn. Breaking any other stops a strict load.
 WARNING_RULES = ("no_primary", "date_order")
 
+_REPORT_SCHEMA = (
+    "table_name string, rule_name string, severity string, checked_rows bigint,"
+    " violating_rows bigint, blocks_load boolean"
+)
+
+
+class RuleOutcome(NamedTuple):
+    table_name: str
+    rule_name: str
+    severity: str
+    checked_rows: int
+    violating_rows: int
+    blocks_load: bool
+
 
 class QualityReport(NamedTuple):
     rules: DataFrame
     may_load: bool
 
 
-def count_violations(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> DataFrame:
-    """One row per table and rule. A row counts once per rule, however many columns break it."""
-    orphans = stage(missing_parents(tables, declared))
-    counts = stack(_count(_mark(tables, table, orphans), table) for table in declared)
-    warns = F.col("rule_name").isin(*WARNING_RULES)
-    return counts.select(
-        "table_name",
-        "rule_name",
-        F.when(warns, "warn").otherwise("stop").alias("severity"),
-        "checked_rows",
-        "violating_rows",
-        (~warns & (F.col("violating_rows") > 0)).alias("blocks_load"),
-    )
+def check_rules(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> list[RuleOutcome]:
+    """Check the declared tables. A row counts once per rule, however many columns break it."""
+
+    def check(table: Table) -> list[RuleOutcome]:
+        counts = _count(_mark(tables, table), table).first().asDict()
+        rows = counts.pop("rows")
+        return [
+            RuleOutcome(table.name, rule, "warn", rows, broken, blocks_load=False)
+            if rule in WARNING_RULES
+            else RuleOutcome(table.name, rule, "stop", rows, broken, blocks_load=broken > 0)
+            for rule, broken in counts.items()
+        ]
+
+    spark = tables[declared[0].name].sparkSession
+    return [outcome for found in map_concurrently(spark, check, declared) for outcome in found]
 
 
 def publish_quality_report(
     tables: Mapping[str, DataFrame], declared: Sequence[Table], store: TableStore
 ) -> QualityReport:
     """Publish the table ``quality_report`` and say whether a strict load may go ahead."""
+    outcomes = check_rules(tables, declared)
+    may_load = not any(outcome.blocks_load for outcome in outcomes)
     draft = store.begin()
-    draft.replace("quality_report", count_violations(tables, declared).repartition(1))
-    may_load = draft["quality_report"].where("blocks_load").isEmpty()
+    draft.replace("quality_report", small_frame(store.spark, outcomes, _REPORT_SCHEMA).coalesce(1))
     return QualityReport(draft.publish(may_load=may_load)["quality_report"], may_load)
 
 
-def _mark(tables: Mapping[str, DataFrame], table: Table, orphans: DataFrame) -> DataFrame:
+def _mark(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """Each row's key, and one column per rule that says whether the row breaks it."""
-    rows = tables[table.name]
-    for link in table.foreign_keys:
-        unknown = orphans.where(
-            (F.col("table_name") == table.name) & (F.col("column_name") == link.column)
-        ).select(F.col("missing_value").alias(f"unknown_{link.column}"))
-        is_unknown = F.col(link.column).cast("string") == F.col(f"unknown_{link.column}")
-        rows = rows.join(unknown, is_unknown, "left")
+    rows = _with_unknown_parents(tables, table)
     rules = {
         "not_null": any_of(missing_values(table).values()),
         "too_long": any_of(overlong_values(table).values()),
@@ -72,18 +84,28 @@ def _mark(tables: Mapping[str, DataFrame], table: Table, orphans: DataFrame) ->
     return rows.select(*table.key, *(broken.alias(rule) for rule, broken in rules.items()))
 
 
+def _with_unknown_parents(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
+    """Add ``unknown_<column>`` for each foreign key, which is null where the key is fine.
+
+    Rows are joined to the missing values, which are usually few, rather than to all parents.
+    """
+    rows = tables[table.name]
+    missing = stage(missing_parents(tables, [table])) if table.foreign_keys else None
+    for link in table.foreign_keys:
+        name = f"unknown_{link.column}"
+        unknown = missing.where(F.col("column_name") == link.column).select(
+            F.col("missing_value").alias(name)
+        )
+        rows = rows.join(unknown, F.col(link.column).cast("string") == F.col(name), "left")
+    return rows
+
+
 def _count(marks: DataFrame, table: Table) -> DataFrame:
     rules = [name for name in marks.columns if name not in table.key]
     repeated = (F.col("rows") > 1) & ~any_of(map(F.isnull, table.key))
     return (
         marks.groupBy(*table.key)
         .agg(F.count("*").alias("rows"), *(F.count_if(rule).alias(rule) for rule in rules))
-        .agg(
-            F.sum("rows").alias("checked_rows"),
-            F.sum(F.when(repeated, F.col("rows"))).alias("duplicate_key"),
-            *(F.sum(rule).alias(rule) for rule in rules),
-        )
-        .fillna(0)
-        .unpivot("checked_rows", None, "rule_name", "violating_rows")
-        .withColumn("table_name", F.lit(table.name))
+        .withColumn("duplicate_key", F.when(repeated, F.col("rows")))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "duplicate_key", *rules)))
     )

@@ -15,7 +15,11 @@ def with_reply_text(responses: DataFrame, payload: str = "payload") -> DataFrame
     The reply joins the stripped, non-blank strings at ``output[].content[].text`` with a blank line
     between them. The error is 'invalid_json' unless the payload is one complete JSON object, and
     'no_text' if it has no such string.
+
+    JSON allows an object to repeat a member, and then the last counts. Spark can be told so only
+    for the whole session, which this function does.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = F.col("_texts")
     error = F.when(F.isnull("_response"), "invalid_json").when(F.size(texts) == 0, "no_text")
     return (
@@ -34,16 +38,16 @@ def with_reply_text(responses: DataFrame, payload: str = "payload") -> DataFrame
 def _parse_sealed(payload: Column) -> Column:
     """Parse the payload followed by its own hash.
 
-    Spark's JSON parsers stop after the first value and ignore what follows. The hash is only
-    reached if that value was the whole payload.
+    Spark's JSON parsers stop after the first value and ignore what follows. The hash comes
+    second only if that value was the whole payload.
     """
-    sealed = F.concat(F.lit('{"body":'), payload, F.lit(',"seal":'), F.xxhash64(payload), F.lit("}"))
-    shape = f"struct<body: {RESPONSE_SHAPE}, seal: bigint>"
-    return F.try_variant_get(F.try_parse_json(sealed), "$", shape)
+    sealed = F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload), F.lit("]"))
+    return F.try_parse_json(sealed).try_cast("array<variant>")
 
 
 def _unseal(sealed: Column, payload: Column) -> Column:
-    return F.when(sealed["seal"] == F.xxhash64(payload), sealed["body"])
+    is_whole = F.get(sealed, 1).try_cast("bigint") == F.xxhash64(payload)
+    return F.when(is_whole, F.get(sealed, 0).try_cast(RESPONSE_SHAPE))
 
 
 def _texts_of(response: Column) -> Column:

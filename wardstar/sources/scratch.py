@@ -5,19 +5,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from wardstar.session import is_local
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local sessions may leave it unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not is_local(spark):
+        if not is_local(spark.sparkContext.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wardstar-")
     if spark.sparkContext.getCheckpointDir() is None:

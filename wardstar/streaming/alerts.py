@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.dates import READMISSION_DAYS
-from wardstar.operators.frames import as_lookup, small_frame
+from wardstar.operators.frames import small_frame
+from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import with_prior_discharge
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, Snapshot, TableStore
