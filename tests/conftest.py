@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """The delivered tables, at the least scale at which models can be judged."""
+    """The delivered tables, at the least scale at which models can be assessed."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -22,7 +22,12 @@ BIRTH_DATES = [
     date(2007, 2, 28),
     date(2110, 5, 5),
 ]
-FACILITIES = [(1, "Hilltop", "North"), (2, "Hilltop", "South"), (3, 'hilltop, "B"', ""), (4, "", "")]
+FACILITIES = [
+    (1, "Hilltop", "North"),
+    (2, "Hilltop", "South"),
+    (3, 'hilltop, "B"', ""),
+    (4, "", ""),
+]
 DEPARTMENTS = [
     (11, 1, "Heart Care", "Inpatient", 2),
     (12, 1, "Heart Care ", "inpatient", 0),
@@ -42,10 +47,12 @@ SQL_FRAGMENTS = [
 MARKDOWN_FRAGMENTS = [
     *("\n## DDL\n", "\n##\tDDL \r\n", "\n## ddl\n", "\n### DDL\n", "\n ## DDL\n", "\n##DDL\n"),
     *("\n## \n", "\n##\nDDL\n", "\r## Notes\n", "\n##\xa0Notes\u3000\n", "\n## Validation Queries"),
-    *("```sql\nSELECT 2;\n```", "```SQL \n```", "```sqlite x```", "```sql", "```", "text\x85", "\n"),
+    *("```sql\nSELECT 2;\n```", "```SQL \n```", "```sqlite x```", "```sql", "```"),
+    *("text\x85", "\n"),
 ]
 BROKEN_PAYLOADS = [
-    *(None, "", " ", "null", "[]", "7", '"text"', "{", "{}", " {} ", "{} {}", "{}]", "{'output': []}"),
+    *(None, "", " ", "null", "[]", "7", '"text"', "{", "{}", " {} ", "{} {}", "{}]"),
+    "{'output': []}",
     '{"output": null}',
     '{"output": {"content": [{"text": "in an object"}]}}',
     '{"output": [{"content": "a string"}, 3, null, [{"content": [{"text": "nested"}]}]]}',
@@ -62,6 +69,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     random = Random(seed)
     encounter_ids = [f"E{no}" for no in range(260)]
     feed_ids = [*encounter_ids[:25], *(f"N{no}" for no in range(15))]
+    payloads = [*BROKEN_PAYLOADS, *(_payload(random) for _ in range(100))]
     return {
         "facilities": FACILITIES,
         "departments": DEPARTMENTS,
@@ -78,10 +86,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             random, 140, lambda: _diagnosis(random, random.choice(feed_ids), random.randrange(3))
         ),
         "export_records": _exports(random),
-        "agent_payloads": [
-            (no, payload, *_approval(random))
-            for no, payload in enumerate([*BROKEN_PAYLOADS, *(_payload(random) for _ in range(100))])
-        ],
+        "agent_payloads": [(no, text, *_approval(random)) for no, text in enumerate(payloads)],
         "saved_replies": list(enumerate([None, "", "## A", *(_reply(random) for _ in range(200))])),
         "sql_scripts": [
             (no, script, *_approval(random))

@@ -53,7 +53,9 @@ def hospital(**replaced: Sequence[tuple]) -> dict[str, Sequence[tuple]]:
     """Faultless rows for the five source tables, any of which may be ``replaced``."""
     return {
         "facilities": [(1, "Hilltop", "North"), (2, "Riverside", "South")],
-        "departments": [(11, 1, "Heart Care", "Inpatient", 2), (21, 2, "Day Unit", "Outpatient", 0)],
+        "departments": [
+            (11, 1, "Heart Care", "Inpatient", 2), (21, 2, "Day Unit", "Outpatient", 0)
+        ],
         "patients": [patient("P1"), patient("P2", born=date(1950, 1, 1))],
         "encounters": [stay("E1", 0, 4), stay("E2", 10, 12), stay("E3", 3, None, "P2", 2, 21)],
         "diagnoses": [diagnosis("E1", "A1"), diagnosis("E2", "B2"), diagnosis("E3", "A1")],

@@ -47,14 +47,17 @@ def test_code_sets_equal_brute_force_when_wide_stays_are_set_aside(spark, monkey
     )
     found = comorbidity.code_sets(frame(spark, DIAGNOSES, rows), min_count, Fraction(0))
     assert rows_of(found) == sorted(
-        ("|".join(codes), len(codes), count) for codes, count in counts.items() if count >= min_count
+        ("|".join(codes), len(codes), count)
+        for codes, count in counts.items()
+        if count >= min_count
     )
 
 
 def test_identities_follow_a_long_path_of_alternating_links(spark):
     ids = Random(3).sample([f"P{no:02d}" for no in range(24)], 24)
     path = [
-        patient(name, mrn=f"R{no // 2}", zip_code=f"Z{(no + 1) // 2}") for no, name in enumerate(ids)
+        patient(name, mrn=f"R{no // 2}", zip_code=f"Z{(no + 1) // 2}")
+        for no, name in enumerate(ids)
     ]
     unknowns = [patient(f"U{no}", mrn="", zip_code="00000") for no in range(2)]
     unknowns += [patient(f"V{no}", date(1900, 1, 1), mrn="") for no in range(2)]

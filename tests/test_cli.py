@@ -1,7 +1,8 @@
 from tests.odd_tables import odd_tables
 from tests.support import TABLES, csv_record, hospital, message, rows_of, stay, write_data_dir
 from wardstar.cli import main
-from wardstar.plans.star_design import FACT
+from wardstar.plans.star_design import FACT, REBUILD
+from wardstar.sources.jdbc import embedded_database, read_jdbc
 from wardstar.sources.store import TableStore
 
 
@@ -15,12 +16,18 @@ def test_csv_files_become_source_tables_and_then_a_star(spark, tmp_path, capsys,
     for name, rows in hospital().items():
         records = map(csv_record, [TABLES[name].columns, *rows])
         (files / f"{name}.csv").write_text("\n".join(records) + "\n")
-    feeds = write_data_dir(tmp_path / "feeds", {"encounter_feed": [message(1, 0, stay("E4", 20, 21))]})
+    feeds = write_data_dir(
+        tmp_path / "feeds", {"encounter_feed": [message(1, 0, stay("E4", 20, 21))]}
+    )
 
     assert run("load-sources", files, sources, "--csv-export", 1) == 0
     assert run("star", sources, star, "--feeds", feeds) == 0
     assert run("show", star) == 0
     assert f"{FACT}\t4\t" in capsys.readouterr().out
+    database = embedded_database(spark)
+    assert run("to-database", star, database.url) == 0
+    copied = read_jdbc(spark, REBUILD.fact, database, split_by="patient_key")
+    assert rows_of(copied) == rows_of(TableStore(spark, star).latest()[FACT])
 
     assert run("star", sources, star) == 1
     assert "already holds the tables" in caplog.text
@@ -32,7 +39,9 @@ def test_csv_files_become_source_tables_and_then_a_star(spark, tmp_path, capsys,
 def test_the_audit_fails_only_if_a_script_is_blocked(spark, tmp_path):
     for environment, status in (("dev", 0), ("prod", 1)):
         rows = {"sql_scripts": [(1, "SELECT 1", environment, "Kim")]}
-        assert run("audit", write_data_dir(tmp_path / environment, rows), tmp_path / "out") == status
+        assert run(
+            "audit", write_data_dir(tmp_path / environment, rows), tmp_path / "out"
+        ) == status
 
 
 def test_queries_and_streams_run_by_name(spark, tmp_path):

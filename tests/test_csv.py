@@ -61,7 +61,9 @@ def test_scan_tells_empty_from_absent_and_reports_refused_files(spark, store):
 
 
 def test_conversion_delivers_typed_rows_and_quarantines_the_rest(spark, store):
-    lines = [",".join(ENCOUNTERS.columns), "E1,P1, +01 ,11,2024-02-29,,,", "E2,P1,x,11,2025-02-29,,a,b"]
+    lines = [
+        ",".join(ENCOUNTERS.columns), "E1,P1, +01 ,11,2024-02-29,,,", "E2,P1,x,11,2025-02-29,,a,b"
+    ]
     tables = convert_exports(frame(spark, EXPORT_RECORDS, csv_file(1, "encounters", lines)), store)
     assert rows_of(tables["encounters"], *ENCOUNTERS.columns) == [
         ("E1", "P1", 1, 11, date(2024, 2, 29), None, "", "")
@@ -87,7 +89,9 @@ def test_appending_resumes_after_a_stop_and_counts_each_export(spark, store):
     first_folders = store.latest().folders("diagnoses")
 
     tables = append_exports(records, DIAGNOSES, store)
-    assert rows_of(tables["diagnoses"], "export_no", "is_primary") == [(1, True), (1, True), (3, False)]
+    assert rows_of(tables["diagnoses"], "export_no", "is_primary") == [
+        (1, True), (1, True), (3, False)
+    ]
     assert tables.folders("diagnoses")[:-1] == first_folders
     assert tables.notes["batches"]["diagnoses"] == {
         "1": {"appended": 2, "left_out": 1},

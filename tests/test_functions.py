@@ -42,8 +42,8 @@ def test_age_bands_meet_without_gap_or_overlap(spark):
         (65, "65+", 5),
         (None, None, None),
     ]
-    ages, age = small_frame(spark, [row[:1] for row in expected], "age int"), F.col("age")
-    assert rows_of(ages.select(age, age_band(age), age_band(age, as_key=True))) == expected
+    ages = small_frame(spark, [row[:1] for row in expected], "age int")
+    assert rows_of(ages.select("age", age_band("age"), age_band("age", as_key=True))) == expected
 
 
 def test_length_of_stay_keeps_same_day_reversed_and_open_stays(spark):
@@ -84,7 +84,9 @@ def test_soundness_counts_code_points_and_names_every_fault(spark):
 
 
 def test_conform_renames_fills_casts_and_orders(spark):
-    rows = small_frame(spark, [("x", "Hilltop", "7")], "extra string, name string, facility_id string")
+    rows = small_frame(
+        spark, [("x", "Hilltop", "7")], "extra string, name string, facility_id string"
+    )
     conformed = FACILITIES.conform(rows, {"facility_name": F.col("name"), "region": F.lit(5)})
     assert conformed.columns == FACILITIES.columns
     assert rows_of(conformed) == [(7, "Hilltop", "5")]

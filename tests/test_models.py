@@ -1,4 +1,4 @@
-"""Models are judged on a period that they didn't learn from, and must cope with odd small input."""
+"""Models are tested on a period that they didn't learn from, and must cope with odd small input."""
 
 from datetime import date, timedelta
 
@@ -7,7 +7,17 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.odd_tables import odd_tables
-from tests.support import day, duckdb_over, frame, frames, hospital, in_order, patient, rows_of, stay
+from tests.support import (
+    day,
+    duckdb_over,
+    frame,
+    frames,
+    hospital,
+    in_order,
+    patient,
+    rows_of,
+    stay,
+)
 from wardstar.analytics.cohorts import FEATURES, cluster_patients
 from wardstar.analytics.forecast import forecast_admissions
 from wardstar.analytics.prediction import predict_length_of_stay, score_readmission_risk
@@ -72,7 +82,9 @@ def test_a_predicted_length_does_not_depend_on_how_the_stay_ends(spark, store):
 
 def test_without_training_stays_the_risk_is_even(spark, store):
     tables = score_readmission_risk(frames(spark, hospital()), store, day(-40), (day(0), day(99)))
-    assert rows_of(tables["scores"]) == [("E1", 1, pytest.approx(0.5)), ("E2", 0, pytest.approx(0.5))]
+    assert rows_of(tables["scores"]) == [
+        ("E1", 1, pytest.approx(0.5)), ("E2", 0, pytest.approx(0.5))
+    ]
 
 
 def test_the_forecast_beats_repeating_last_year(spark, data_dir):
@@ -82,7 +94,9 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir):
     )
     counts = dict(daily.fetchall())
     facilities = {facility for facility, admitted in counts if admitted <= date(2025, 12, 3)}
-    cells = [(facility, date(2025, 12, no)) for facility in sorted(facilities) for no in range(4, 32)]
+    cells = [
+        (facility, date(2025, 12, no)) for facility in sorted(facilities) for no in range(4, 32)
+    ]
     assert [row[:3] for row in rows] == [(*cell, counts.get(cell, 0)) for cell in cells]
 
     actual, predicted = np.array([row[2:] for row in rows]).T
@@ -95,7 +109,9 @@ def test_the_forecast_learns_weekdays_and_ignores_the_future(spark):
     days = [no for no in range(-139, 1) if no % 7 for _ in range(20)]
     history = [stay(f"E{no}", admit, None) for no, admit in enumerate(days)]
     future = [stay(f"F{no}", 1, None, facility=1 + no % 2) for no in range(200)]
-    rows = rows_of(forecast_admissions(frame(spark, ENCOUNTERS, history + future), day(0), horizon=7))
+    rows = rows_of(
+        forecast_admissions(frame(spark, ENCOUNTERS, history + future), day(0), horizon=7)
+    )
     assert [row[:3] for row in rows] == [(1, day(no), 100 * (no == 1)) for no in range(1, 8)]
     assert [row[3] for row in rows] == pytest.approx([20] * 6 + [0], abs=2.5)
 

@@ -45,7 +45,9 @@ def test_the_profile_is_saved_as_json_with_keys_even_for_an_empty_table(spark, s
 
 
 def test_cardinality_estimates_are_close_to_the_truth(spark, data_dir):
-    estimates, database = approx_column_cardinality(spark, data_dir).collect(), duckdb_over(data_dir)
+    estimates, database = approx_column_cardinality(spark, data_dir).collect(), duckdb_over(
+        data_dir
+    )
     assert len(estimates) == sum(len(table.fields) for table in SOURCE_TABLES)
     for table, column, non_null, estimate in estimates:
         exact = database.sql(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}")

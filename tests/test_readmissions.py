@@ -62,7 +62,9 @@ def test_next_admission_is_the_same_whichever_patients_are_hot(spark, monkeypatc
     encounters = frame(spark, ENCOUNTERS, odd_tables()["encounters"])
     rows = rows_of(encounters, "patient_id", "admit_date", "encounter_id")
     expected = {
-        row[2]: min((other[1] for other in rows if other[0] == row[0] and other > row), default=None)
+        row[2]: min(
+            (other[1] for other in rows if other[0] == row[0] and other > row), default=None
+        )
         for row in rows
     }
     found = rows_of(with_next_admission(encounters), "encounter_id", "next_admit_date")
@@ -86,8 +88,12 @@ def test_history_knows_only_stays_that_ended_before_the_admission(spark):
 
 
 def test_a_long_stay_holds_an_episode_together(spark):
-    episodes = merge_episodes(stays(spark, (0, 20), (2, 3), (10, 11), (20, 21), (22, 23), (5, None)))
-    assert rows_of(episodes) == [("P1", day(0), day(21), 4, 1, 1), ("P1", day(22), day(23), 1, 1, 0)]
+    episodes = merge_episodes(
+        stays(spark, (0, 20), (2, 3), (10, 11), (20, 21), (22, 23), (5, None))
+    )
+    assert rows_of(episodes) == [
+        ("P1", day(0), day(21), 4, 1, 1), ("P1", day(22), day(23), 1, 1, 0)
+    ]
 
 
 def test_chains_end_at_a_long_gap_and_at_an_open_stay(spark):

@@ -29,7 +29,9 @@ def contents(snapshot) -> dict:
 
 
 def test_a_stopped_refresh_replaces_no_table_and_a_rerun_replaces_all(spark, store):
-    records = frame(spark, EXPORT_RECORDS, export(1, FIRST) + export(2, SECOND) + export(3, ORPHANED))
+    records = frame(
+        spark, EXPORT_RECORDS, export(1, FIRST) + export(2, SECOND) + export(3, ORPHANED)
+    )
 
     def in_second_export(draft, name, rows):
         return name == "diagnoses" and draft.notes.get("export_no") == 1

@@ -29,7 +29,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_replays_do_not_change_the_result(spark, store, tmp_path, monkeypatch, name):
+def test_batches_stops_and_replays_change_nothing(spark, store, tmp_path, monkeypatch, name):
     rows, data_dir = odd_tables(seed=1), tmp_path / "data"
     add_file(data_dir, ENCOUNTERS, rows["encounters"])
     for feed in (ENCOUNTER_FEED, DIAGNOSIS_FEED):
@@ -64,7 +64,7 @@ def test_an_unsound_message_is_quarantined_once_and_changes_nothing(spark, store
     ]
 
 
-def test_an_alert_is_withdrawn_when_the_earlier_stay_moves_to_another_patient(spark, store, tmp_path):
+def test_an_alert_is_withdrawn_when_the_earlier_stay_changes_patient(spark, store, tmp_path):
     data_dir = tmp_path / "data"
     admission = message(1, 0, stay("E2", 10, None))
     write_data_dir(data_dir, {"encounters": [stay("E1", 0, 4)], "encounter_feed": [admission]})

@@ -1,20 +1,20 @@
-"""Audits of the readmission flag: its dependence on the rule, stale values and samples to review."""
+"""Audits of the readmission flag: rule against rule, stale values and spot checks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.catalog import ENCOUNTER_FEED
 from wardstar.functions.dates import in_window
 from wardstar.operators.changes import latest_sound, upsert
-from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import (
     FLAG,
     flag_readmissions,
     with_first_return,
     with_next_admission,
 )
+from wardstar.operators.skew import as_lookup
 from wardstar.operators.stays import Stays, completed
 from wardstar.sources.scratch import stage
 
@@ -30,15 +30,18 @@ def compare_rules(encounters: DataFrame, windows: Sequence[int] = (7, 30, 90)) -
         with_first_return(encounters, max(windows)).select("encounter_id", "first_return_date"),
         "encounter_id",
     )
-    days = F.col("window_days")
+
+    def readmissions(return_date: str) -> Column:
+        return F.count_if(in_window("discharge_date", return_date, F.col("window_days")))
+
     return (
         completed(matched)
         .withColumn("window_days", F.explode(F.lit(list(windows))))
         .groupBy("facility_id", "window_days")
         .agg(
             F.count("*").alias("discharge_count"),
-            F.count_if(in_window("discharge_date", "next_admit_date", days)).alias("next_rule_count"),
-            F.count_if(in_window("discharge_date", "first_return_date", days)).alias("any_rule_count"),
+            readmissions("next_admit_date").alias("next_rule_count"),
+            readmissions("first_return_date").alias("any_rule_count"),
         )
     )
 

@@ -25,7 +25,9 @@ def risk_adjusted_readmissions(stays: Stays) -> DataFrame:
     """
     discharges, readmissions = F.col("discharge_count"), F.col("readmission_count_30d")
     cells = measure(
-        stays, ["discharge_count", "readmission_count_30d"], ["icd10_code", "age_group", "facility_id"]
+        stays,
+        ["discharge_count", "readmission_count_30d"],
+        ["icd10_code", "age_group", "facility_id"],
     ).where(discharges > 0)
     stratum = Window.partitionBy("icd10_code", "age_group")
     rate = F.sum(readmissions).over(stratum) / F.sum(discharges).over(stratum)
@@ -37,7 +39,9 @@ def risk_adjusted_readmissions(stays: Stays) -> DataFrame:
             F.sum(readmissions).alias("observed_readmissions"),
             F.sum("expected").alias("expected_readmissions"),
         )
-        .withColumn("observed_to_expected", F.try_divide("observed_readmissions", "expected_readmissions"))
+        .withColumn(
+            "observed_to_expected", F.try_divide("observed_readmissions", "expected_readmissions")
+        )
     )
 
 
@@ -55,7 +59,9 @@ def length_of_stay_effects(stays: Stays, penalty: float = RIDGE_PENALTY) -> Data
         .withColumns({factor: F.col(factor).cast("string") for factor in _NARROW_FACTORS})
     )
     sums = [F.sum(name).alias(name) for name in ("discharge_count", "total_days")]
-    by_member = cells.unpivot(["icd10_code", "discharge_count", "total_days"], None, "factor", "member")
+    by_member = cells.unpivot(
+        ["icd10_code", "discharge_count", "total_days"], None, "factor", "member"
+    )
     members = by_member.groupBy("factor", "member").agg(*sums).collect()
     schema = "factor string, member string, discharge_count bigint, adjusted_days double"
     if not members:
@@ -113,7 +119,9 @@ def _code_equations(cells: DataFrame, size: int, mean: float, penalty: float) ->
         .withColumn("scale", F.sqrt(F.col("discharge_count") + penalty))
     )
     places = F.sequence(F.lit(0), F.lit(size - 1))
-    shared = F.transform(places, lambda place: F.zeroifnull(F.col("shared")[place]) / F.col("scale"))
+    shared = F.transform(
+        places, lambda place: F.zeroifnull(F.col("shared")[place]) / F.col("scale")
+    )
     equation = F.array_append(shared, F.col("residual") / F.col("scale"))
     return codes.select("icd10_code", "discharge_count", "scale", equation.alias("equation"))
 

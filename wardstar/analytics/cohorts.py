@@ -45,8 +45,8 @@ def cluster_patients(
     draft = store.begin()
     draft.replace("patient_cohorts", _with_cohort(stage(describe_patients(sources)), cohorts, seed))
     means = (F.avg(name).alias(f"mean_{name}") for name in FEATURES)
-    summary = draft["patient_cohorts"].groupBy("cohort_id").agg(F.count("*").alias("patients"), *means)
-    draft.replace("cohort_summary", summary)
+    by_cohort = draft["patient_cohorts"].groupBy("cohort_id")
+    draft.replace("cohort_summary", by_cohort.agg(F.count("*").alias("patients"), *means))
     return draft.publish()
 
 
@@ -64,7 +64,9 @@ def _with_cohort(patients: DataFrame, cohorts: int, seed: int) -> DataFrame:
 def _standardised(patients: DataFrame) -> Column:
     """The features as a vector with mean 0 and variance 1; all but age on a logarithmic scale."""
     values = [F.col(name) if name == "age_years" else F.log1p(name) for name in FEATURES]
-    moments = patients.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    moments = patients.agg(
+        *(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)
+    ).first()
     scaled = (
         (value - mean) / deviation if deviation else F.lit(0.0)
         for value, (mean, deviation) in zip(values, moments, strict=True)

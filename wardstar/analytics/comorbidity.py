@@ -41,7 +41,7 @@ def code_pairs(diagnoses: DataFrame, min_count: int = MIN_STAYS) -> DataFrame:
 def code_sets(
     diagnoses: DataFrame, min_count: int = MIN_STAYS, min_share: Fraction = MIN_SHARE
 ) -> DataFrame:
-    """All sets of two or more codes that ``min_count`` stays and ``min_share`` of all stays hold."""
+    """All sets of two or more codes held by ``min_count`` stays and ``min_share`` of them all."""
     stay_count = diagnoses.select("encounter_id").distinct().count()
     min_count = max(min_count, math.ceil(min_share * stay_count))
     found = []

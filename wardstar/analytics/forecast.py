@@ -77,5 +77,7 @@ def _network_forecast(past: DataFrame, horizon: int) -> DataFrame:
     return (
         past.withColumn("first_day", past.agg(F.min(day)).scalar())
         .agg((level * season).alias("level"), F.array(*weekdays).alias("weekdays"))
-        .select(F.transform(days_ahead, lambda ahead: F.col("level") * F.col("weekdays")[ahead % 7]))
+        .select(
+            F.transform(days_ahead, lambda ahead: F.col("level") * F.col("weekdays")[ahead % 7])
+        )
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.components import connected_components, link_groups
+from wardstar.operators.readmissions import with_first_return
 from wardstar.operators.skew import as_lookup
+from wardstar.sources.scratch import stage
 
 # Values that clerks enter when they don't know, and that therefore link nobody.
 UNKNOWN_ZIP_CODES = ("", "00000")
@@ -36,3 +38,18 @@ def cluster_identities(patients: DataFrame) -> DataFrame:
         F.coalesce("person_id", "patient_id").alias("person_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def hidden_readmissions(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Discharges with no return under their own patient id, but one under another of the person."""
+    people = stage(cluster_identities(patients).where(F.col("cluster_size") > 1))
+    stays = stage(
+        encounters.join(people, "patient_id").select(
+            "encounter_id", "patient_id", "person_id", "admit_date", "discharge_date"
+        )
+    )
+    unmatched = with_first_return(stays).where(F.isnull("first_return_date"))
+    by_person = with_first_return(stays.withColumn("patient_id", F.col("person_id")))
+    return unmatched.select("encounter_id", "patient_id", "person_id", "discharge_date").join(
+        by_person.select("encounter_id", "first_return_date").dropna(), "encounter_id"
+    )

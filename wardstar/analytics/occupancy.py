@@ -36,7 +36,8 @@ def census_spells(encounters: DataFrame) -> DataFrame:
 def monthly_occupancy(encounters: DataFrame, departments: DataFrame) -> DataFrame:
     """Bed days, peak census, days over capacity and occupancy rate per department and month."""
     months = F.sequence(F.trunc("first_day", "month"), "last_day", F.expr("INTERVAL 1 MONTH"))
-    days = F.datediff(F.least("last_day", F.last_day("month")), F.greatest("first_day", "month")) + 1
+    first, last = F.greatest("first_day", "month"), F.least("last_day", F.last_day("month"))
+    days = F.datediff(last, first) + 1
     beds, census = F.col("bed_count").cast("long"), F.col("census")
     capacity = F.when(beds > 0, beds * F.dayofmonth(F.last_day("month")))
     return (

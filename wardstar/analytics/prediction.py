@@ -1,7 +1,7 @@
 """Models of single stays: the risk of readmission and the length of stay.
 
 Both are linear in hashed categories, with numbers put into bands, so a code that training never saw
-needs no special care. Each is trained on an earlier period and judged on a later one. A job
+needs no special care. Each is trained on an earlier period and tested on a later one. A job
 publishes the table ``scores``; the store's notes give the ``model_path`` and the ``quality``.
 """
 
@@ -44,7 +44,10 @@ _ADMISSION_CATEGORIES = (
 
 
 def score_readmission_risk(
-    sources: Mapping[str, DataFrame], store: TableStore, train_until: date, scored: tuple[date, date]
+    sources: Mapping[str, DataFrame],
+    store: TableStore,
+    train_until: date,
+    scored: tuple[date, date],
 ) -> Snapshot:
     """Learn from discharges up to ``train_until`` and give those in the ``scored`` period a risk.
 
@@ -61,7 +64,9 @@ def score_readmission_risk(
         _stays_with_history(sources, "discharge_disposition", FLAG)
         .where((discharged <= train_until) | discharged.between(*scored))
         .join(counts, "encounter_id", "left")
-        .select("encounter_id", discharged, FLAG, _traits(_known_on_admission() | known_on_discharge))
+        .select(
+            "encounter_id", discharged, FLAG, _traits(_known_on_admission() | known_on_discharge)
+        )
     )
     examples = discharges.where(discharged <= train_until).withColumn("label", F.col(FLAG))
     draft = store.begin()
@@ -149,7 +154,7 @@ def _fit(
         [(label, []) for label in prior_labels],
         "label double, traits array<string>",
     )
-    examples = examples.select("label", "traits").union(priors.coalesce(1))
+    examples = examples.select("label", "traits").union(priors)
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(
         regParam=PENALTY_ROWS / examples.count(), standardization=False, maxIter=MAX_ITERATIONS
@@ -180,7 +185,7 @@ def _risk_quality(scores: DataFrame) -> dict[str, float | None]:
     ).first()
     area = None
     if 0 < (quality.readmission_rate or 0) < 1:
-        # Three decimals leave the evaluator a thousand scores to sort, however many stays there are.
+        # Three decimals leave the evaluator at most a thousand scores to sort.
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol=FLAG)
         area = evaluator.evaluate(scores.withColumn("risk", F.round("risk", 3)))
     return {**quality.asDict(), "area_under_roc": area}

@@ -5,8 +5,10 @@ The exit status is 0 on success and 1 when data or scripts were refused.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,7 @@ from wardstar.queries.registry import all_queries
 from wardstar.scripts.jobs import publish_audit, publish_scripts, release_scripts
 from wardstar.session import build_session
 from wardstar.sources.csv_files import read_export
+from wardstar.sources.jdbc import Database, write_jdbc
 from wardstar.sources.parquet import read_table, read_tables, stream_table
 from wardstar.sources.store import Snapshot, TablesExistError, TableStore
 from wardstar.streaming.alerts import start_readmission_alerts
@@ -102,6 +105,14 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(refresh_dashboard(stored, TableStore(spark, args.target))["reconciliation"])
 
 
+def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a stored star's tables into a relational database, replacing those of the same names."""
+    stored = Star(_published(spark, args.source))
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    for table in stored.design.tables:
+        write_jdbc(stored.tables[table.name], table, Database(args.url, properties))
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn logged agent responses into stored SQL scripts."""
     responses = read_table(spark, args.source, AGENT_PAYLOADS)
@@ -174,7 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (load_sources, flow):
         command = add(run, f"{data_folder}, or of CSV files with --csv-export")
         command.add_argument(
-            "--csv-export", type=int, metavar="NO", help="read CSV files as the export of this number"
+            "--csv-export",
+            type=int,
+            metavar="NO",
+            help="read CSV files as the export of this number",
         )
 
     tables = f"{data_folder}, or a store written by load-sources"
@@ -188,6 +202,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="refuse ambiguous sources")
 
     add(dashboard, "store written by star")
+    command = add(to_database, "store written by star", target=False)
+    command.add_argument("url", help="JDBC address")
+    command.add_argument("--properties", type=Path, help="JSON file of connection properties")
+
     for run in (generate, audit, release):
         add(run, data_folder)
 

@@ -32,8 +32,15 @@ def age_at(birth: Column | str = "birth_date", day: Column | str = "admit_date")
     return F.floor((date_key(day) - date_key(birth)) / 10000).cast("int")
 
 
-def age_band(age: Column, bands: Sequence[AgeBand] = AGE_BANDS, as_key: bool = False) -> Column:
-    """The label, or the key, of an age's band. A negative age is in the first; null stays null."""
-    names = F.lit([band.key if as_key else band.label for band in bands])
-    bands_passed = sum((age >= band.youngest).cast("int") for band in bands[1:])
-    return F.when(age.isNotNull(), names[bands_passed])
+def age_band(
+    age: str = "age_at_admit", bands: Sequence[AgeBand] = AGE_BANDS, as_key: bool = False
+) -> Column:
+    """The label, or the key, of an age's band. A negative age is in the first; null stays null.
+
+    The age is taken from a column, since an expression would be worked out again for every band.
+    """
+    names = [band.key if as_key else band.label for band in bands]
+    choice = F.when(F.isnull(age), None)
+    for band, name in zip(bands[:-1], names):
+        choice = choice.when(F.col(age) <= band.oldest, name)
+    return choice.otherwise(names[-1])

@@ -9,14 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.skew import with_group_minimum
+from wardstar.operators.skew import as_lookup, with_group_minimum
 from wardstar.sources.scratch import checkpoint
 
 
 def link_groups(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect the nodes of each group: one per ``node``, to the least as ``parent``."""
-    linked = with_group_minimum(members, group, node, "parent")
-    return linked.where(F.col(node) != F.col("parent")).select(F.col(node).alias("node"), "parent")
+    shared = (
+        members.groupBy(*group)
+        .agg(F.min(node).alias("parent"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    return (
+        members.join(as_lookup(shared), list(group))
+        .where(F.col(node) != F.col("parent"))
+        .select(F.col(node).alias("node"), "parent")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def merge_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataF
         .agg(F.max("discharge_date").alias("discharge_date"), F.count("*").alias("stays"))
     )
     in_order = Window.partitionBy("patient_id").orderBy("admit_date", "facility_id")
-    covered_until = F.max("discharge_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered_until = F.max("discharge_date").over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
     episodes = (
         starts.withColumn("after_gap", F.col("admit_date") > covered_until)
         .withColumn("episode_no", F.count_if("after_gap").over(in_order))
@@ -31,7 +33,9 @@ def merge_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataF
             F.count_distinct("facility_id").alias("facility_count"),
         )
     )
-    next_start = F.lead("episode_start").over(Window.partitionBy("patient_id").orderBy("episode_no"))
+    next_start = F.lead("episode_start").over(
+        Window.partitionBy("patient_id").orderBy("episode_no")
+    )
     readmitted = in_window("episode_end", next_start, days).cast("int")
     return episodes.withColumn("readmission_30d_flag", readmitted).drop("episode_no")
 

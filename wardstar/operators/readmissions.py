@@ -156,7 +156,8 @@ def _patient_days(encounters: DataFrame) -> DataFrame:
 
 def _days_so_far(order: Column) -> WindowSpec:
     """The patient's days before this one in ``order``. A growing frame takes linear time."""
-    return Window.partitionBy("patient_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("patient_id").orderBy(order)
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _on_last_discharge_day(column: str) -> Column:

@@ -15,8 +15,8 @@ from wardstar.operators.diagnoses import (
     primary_diagnoses,
     with_primary_diagnosis,
 )
-from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import FLAG, Rule, flag_readmissions
+from wardstar.operators.skew import as_lookup
 
 
 def _is_discharged() -> Column:
@@ -30,9 +30,8 @@ DERIVED_COLUMNS = {
     "index_discharge_flag": _is_discharged,
     "admit_date_key": lambda: date_key("admit_date"),
     "discharge_date_key": lambda: date_key("discharge_date"),
-    "age_at_admit": age_at,
-    "age_group": lambda: age_band(age_at()),
-    "age_group_key": lambda: age_band(age_at(), as_key=True),
+    "age_group": age_band,
+    "age_group_key": lambda: age_band(as_key=True),
 }
 
 
@@ -50,7 +49,8 @@ class SourceStays:
     """Stays computed straight from the source tables, with only the joins that a query needs.
 
     The columns are those of encounters, patients, facilities and departments, the
-    ``DERIVED_COLUMNS``, ``readmission_30d_flag``, ``icd10_code`` and ``diagnosis_description``.
+    ``DERIVED_COLUMNS``, ``age_at_admit``, ``readmission_30d_flag``, ``icd10_code`` and
+    ``diagnosis_description``.
     """
 
     tables: Mapping[str, DataFrame]
@@ -71,7 +71,7 @@ class SourceStays:
             descriptions = code_descriptions(primary_diagnoses(self.tables["diagnoses"]))
             stays = stays.join(as_lookup(descriptions), "icd10_code", "left")
         derived = {name: build() for name, build in DERIVED_COLUMNS.items() if name in columns}
-        return stays.select(*(derived[c].alias(c) if c in derived else c for c in columns))
+        return stays.withColumn("age_at_admit", age_at()).withColumns(derived).select(*columns)
 
     def of_patient(self, patient_id: str) -> Self:
         """One patient's stays. Flags depend on no one else, so the filter reaches the scans."""

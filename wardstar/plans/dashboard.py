@@ -63,7 +63,7 @@ def refresh_dashboard(star: Star, store: TableStore) -> Snapshot:
 
 
 def publish_reconciled(draft: Draft, star: Star, figures: DataFrame) -> Snapshot:
-    """Publish ``draft`` only if the one row of ``figures`` read from it equals the fact's totals."""
+    """Publish ``draft`` only if the row of ``figures`` read from it equals the fact's totals."""
     spark = draft.store.spark
     expected, reported = run_concurrently(spark, fact_totals(star.fact).first, figures.first)
     rows = [
@@ -73,7 +73,7 @@ def publish_reconciled(draft: Draft, star: Star, figures: DataFrame) -> Snapshot
     if differences := [row[:3] for row in rows if not row[3]]:
         raise ReconciliationError(f"Fact and report differ in {differences}")
     schema = "metric string, fact_value double, report_value double, is_match boolean"
-    draft.replace("reconciliation", small_frame(spark, rows, schema).coalesce(1))
+    draft.replace("reconciliation", small_frame(spark, rows, schema))
     return draft.publish()
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardstar.catalog import FEED_OF
 from wardstar.operators.changes import (
@@ -26,8 +25,8 @@ def with_feeds_applied(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     def merge(table: Table) -> tuple[str, DataFrame]:
         feed = FEED_OF[table]
-        winners = stage(latest_sound(tables[feed.name], feed))
-        return table.name, upsert(tables[table.name], winners, table.key)
+        winners = latest_sound(tables[feed.name], feed)
+        return table.name, stage(upsert(tables[table.name], winners, table.key))
 
     spark = next(iter(tables.values())).sparkSession
     return {**tables, **dict(map_concurrently(spark, merge, fed))}
@@ -45,14 +44,17 @@ def merge_feeds(tables: Mapping[str, DataFrame], store: TableStore) -> Snapshot:
     def merge(table: Table) -> None:
         feed, stored = FEED_OF[table], tables[table.name]
         winners = latest_sound(tables[feed.name], feed)
+        # Picking out the addressed rows first spares the table a shuffle when the feed is small.
+        addressed = stored.join(winners, list(table.key), "left_semi")
         draft.replace_all(
             {
-                f"{table.name}_changes": classify_changes(winners, stored, table),
+                f"{table.name}_changes": classify_changes(winners, addressed, table),
                 f"{table.name}_quarantine": unsound_messages(tables[feed.name], feed),
             }
         )
         draft.replace(table.name, apply_changes(stored, draft[f"{table.name}_changes"], table))
-        require_none({f"repeated keys in {table.name}": repeated_keys(draft[table.name], table.key)})
+        repeated = repeated_keys(draft[table.name], table.key)
+        require_none({f"repeated keys in {table.name}": repeated})
 
     map_concurrently(store.spark, merge, FEED_OF)
     return draft.publish()

@@ -45,7 +45,7 @@ def refresh_sources(records: DataFrame, store: TableStore) -> Snapshot:
     exports = Exports(records)
     converted = map_concurrently(store.spark, lambda table: _convert(exports, table), SOURCE_TABLES)
     tables = dict(zip(_TABLE_NAMES, converted, strict=True))
-    verdicts = _judge(exports, tables)
+    verdicts = _validate(exports, tables)
 
     if not all(name in snapshot for name in _TABLE_NAMES):
         draft = store.begin()
@@ -80,7 +80,7 @@ def _convert(exports: Exports, table: Table) -> DataFrame:
     return stage(rows, "export_no")
 
 
-def _judge(exports: Exports, tables: Mapping[str, DataFrame]) -> list[Verdict]:
+def _validate(exports: Exports, tables: Mapping[str, DataFrame]) -> list[Verdict]:
     """Validate all exports at once. A few rows per export are collected."""
     by_table = exports.files.groupBy("export_no", "table_name").agg(F.sum("record_count"))
     counts = defaultdict(dict)
@@ -126,7 +126,10 @@ def _apply(draft: Draft, tables: Mapping[str, DataFrame], verdict: Verdict) -> S
     else:
         of_export = F.col("export_no") == verdict.export_no
         draft.replace_all(
-            {name: rows.where(of_export).drop("export_no", "fault") for name, rows in tables.items()}
+            {
+                name: rows.where(of_export).drop("export_no", "fault")
+                for name, rows in tables.items()
+            }
         )
         stored = dict(row_counts({name: draft[name] for name in _TABLE_NAMES}).collect())
         draft.notes["export_no"] = verdict.export_no

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from wardstar.catalog import FEED_OF, FEEDS
 from wardstar.functions.rules import any_of, missing_values, names_where, overlong_values
+from wardstar.operators.calendars import STAY_DATES
 from wardstar.operators.diagnoses import description_counts, primary_diagnoses
 from wardstar.operators.frames import stack
 from wardstar.operators.skew import as_lookup
 from wardstar.schema import TEXT, ForeignKey, Table
+from wardstar.sources.scratch import stage
 
 
 class QualityError(ValueError):
@@ -103,6 +105,25 @@ def missing_parents(
     )
 
 
+def with_unknown_parents(tables: Mapping[str, DataFrame], child: Table) -> DataFrame:
+    """The child's rows with ``unknown_<column>`` for each foreign key: whether it lacks a parent.
+
+    Rows are joined to the missing values, which are usually few, rather than to all parents.
+    """
+    rows = tables[child.name]
+    if not child.foreign_keys:
+        return rows
+    missing = stage(missing_parents(tables, [child]))
+    for link in child.foreign_keys:
+        values = missing.where(F.col("column_name") == link.column).select("missing_value")
+        rows = (
+            rows.join(values, F.col(link.column).cast("string") == F.col("missing_value"), "left")
+            .withColumn(f"unknown_{link.column}", F.isnotnull("missing_value"))
+            .drop("missing_value")
+        )
+    return rows
+
+
 def _mention(link_no: int, column: str, is_text: bool, uses: int) -> Column:
     """One use or definition of a key. Numbers aren't turned into text, which would be slow."""
     number, text = (F.lit(None), F.col(column)) if is_text else (F.col(column), F.lit(None))
@@ -127,6 +148,19 @@ def unexpected_values(rows: DataFrame, column: str, allowed: Column) -> DataFram
     )
 
 
+def repeated_stays(encounters: DataFrame) -> DataFrame:
+    """Each patient, place and pair of dates entered under several ids, with the outer two ids."""
+    return (
+        encounters.groupBy("patient_id", "facility_id", "department_id", *STAY_DATES)
+        .agg(
+            F.count("*").alias("encounter_count"),
+            F.min("encounter_id").alias("first_encounter_id"),
+            F.max("encounter_id").alias("last_encounter_id"),
+        )
+        .where(F.col("encounter_count") > 1)
+    )
+
+
 def without_one_primary(encounters: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Each encounter with no primary diagnosis or several, and its numbers of diagnoses."""
     counts = diagnoses.groupBy("encounter_id").agg(

@@ -107,7 +107,7 @@ def publish_exploration(sources: Mapping[str, DataFrame], store: TableStore) ->
     )
     document = small_frame(store.spark, [(as_markdown(findings),)], "value string")
     draft = store.begin()
-    draft.replace("findings", numbered.coalesce(1))
+    draft.replace("findings", numbered)
     draft.replace("report", document, "text")
     return draft.publish()
 
@@ -142,8 +142,8 @@ def _count_patterns(sources: Mapping[str, DataFrame]) -> DataFrame:
 def _summary(rules: list[RuleOutcome], headline: Row) -> Finding:
     blocking = sum(rule.blocks_load for rule in rules)
     statement = (
-        f"{headline.encounter_count:,} encounters have a patient, facility and department and can be"
-        f" reported on. {blocking} of {len(rules)} quality rules would stop a strict load."
+        f"{headline.encounter_count:,} encounters have a patient, facility and department and can"
+        f" be reported on. {blocking} of {len(rules)} quality rules would stop a strict load."
     )
     return Finding("Summary", "stays", headline.encounter_count, blocking > 0, statement)
 
@@ -188,7 +188,7 @@ def _rule_findings(rules: list[RuleOutcome]) -> Iterator[Finding]:
 
 def _metric_findings(headline: Row) -> Iterator[Finding]:
     for metric, value in headline.asDict().items():
-        outcome = "It has no value without discharges." if value is None else f"It is {value:,.10g}."
+        outcome = "It needs discharges." if value is None else f"It is {value:,.10g}."
         statement = f"Derived from the encounters' {_METRIC_INPUTS[metric]}. {outcome}"
         yield Finding("Metric Alignment", metric, value, value is None, statement)
 

@@ -55,9 +55,10 @@ def publish_profile(
     )
     columns = F.array_sort(F.collect_list(F.struct("column_name", "null_count", "empty_count")))
     draft = store.begin()
-    draft.replace("column_profile", profile(tables).repartition(1))
-    nested = draft["column_profile"].groupBy("table_name", "row_count").agg(columns.alias("columns"))
-    draft.replace("table_profile", nested.join(keys, "table_name", "left"), "json")
+    draft.replace("column_profile", profile(tables))
+    by_table = draft["column_profile"].groupBy("table_name", "row_count")
+    documents = by_table.agg(columns.alias("columns")).join(keys, "table_name", "left")
+    draft.replace("table_profile", documents, "json")
     return draft.publish()
 
 

@@ -10,10 +10,9 @@ from wardstar.catalog import ENCOUNTERS
 from wardstar.functions.rules import any_of, missing_values, overlong_values
 from wardstar.operators.diagnoses import primary_diagnoses
 from wardstar.operators.frames import small_frame
-from wardstar.quality.checks import missing_parents
+from wardstar.quality.checks import with_unknown_parents
 from wardstar.schema import Table
 from wardstar.session import map_concurrently
-from wardstar.sources.scratch import stage
 from wardstar.sources.store import TableStore
 
 # Rules that only warn. Breaking any other stops a strict load.
@@ -63,17 +62,17 @@ def publish_quality_report(
     outcomes = check_rules(tables, declared)
     may_load = not any(outcome.blocks_load for outcome in outcomes)
     draft = store.begin()
-    draft.replace("quality_report", small_frame(store.spark, outcomes, _REPORT_SCHEMA).coalesce(1))
+    draft.replace("quality_report", small_frame(store.spark, outcomes, _REPORT_SCHEMA))
     return QualityReport(draft.publish(may_load=may_load)["quality_report"], may_load)
 
 
 def _mark(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """Each row's key, and one column per rule that says whether the row breaks it."""
-    rows = _with_unknown_parents(tables, table)
+    rows = with_unknown_parents(tables, table)
     rules = {
         "not_null": any_of(missing_values(table).values()),
         "too_long": any_of(overlong_values(table).values()),
-        "orphan": any_of(F.isnotnull(f"unknown_{link.column}") for link in table.foreign_keys),
+        "orphan": any_of(F.col(f"unknown_{link.column}") for link in table.foreign_keys),
     }
     if table == ENCOUNTERS:
         primaries = primary_diagnoses(tables["diagnoses"]).groupBy("encounter_id").count()
@@ -84,22 +83,6 @@ def _mark(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
     return rows.select(*table.key, *(broken.alias(rule) for rule, broken in rules.items()))
 
 
-def _with_unknown_parents(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """Add ``unknown_<column>`` for each foreign key, which is null where the key is fine.
-
-    Rows are joined to the missing values, which are usually few, rather than to all parents.
-    """
-    rows = tables[table.name]
-    missing = stage(missing_parents(tables, [table])) if table.foreign_keys else None
-    for link in table.foreign_keys:
-        name = f"unknown_{link.column}"
-        unknown = missing.where(F.col("column_name") == link.column).select(
-            F.col("missing_value").alias(name)
-        )
-        rows = rows.join(unknown, F.col(link.column).cast("string") == F.col(name), "left")
-    return rows
-
-
 def _count(marks: DataFrame, table: Table) -> DataFrame:
     rules = [name for name in marks.columns if name not in table.key]
     repeated = (F.col("rows") > 1) & ~any_of(map(F.isnull, table.key))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.analytics import case_mix, comorbidity, distributions, prediction
 from wardstar.analytics.cohorts import cluster_patients
 from wardstar.analytics.forecast import forecast_admissions
-from wardstar.analytics.identity import cluster_identities
+from wardstar.analytics.identity import cluster_identities, hidden_readmissions
 from wardstar.analytics.occupancy import monthly_occupancy
 from wardstar.catalog import DEPARTMENTS, DIAGNOSES, ENCOUNTERS, PATIENTS
 from wardstar.operators.stays import SourceStays
@@ -55,6 +55,13 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_identities(read_table(spark, data_dir, PATIENTS))
 
 
+def readmissions_across_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmissions that go uncounted because the person came back under another patient id."""
+    return hidden_readmissions(
+        read_table(spark, data_dir, ENCOUNTERS), read_table(spark, data_dir, PATIENTS)
+    )
+
+
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per facility and month, with totals over each and over both."""
     return distributions.distinct_patients(read_table(spark, data_dir, ENCOUNTERS))
@@ -68,7 +75,7 @@ def approx_los_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_forecast(
     spark: SparkSession, data_dir: str, last_day: date = date(2025, 12, 3)
 ) -> DataFrame:
-    """Each facility's predicted and actual daily admissions in the four weeks after ``last_day``."""
+    """Each facility's predicted and actual daily admissions for four weeks after ``last_day``."""
     return forecast_admissions(read_table(spark, data_dir, ENCOUNTERS), last_day)
 
 

@@ -75,6 +75,15 @@ reach AS (
 SELECT patient_id, min(reached) AS person_id, count(*) AS cluster_size FROM reach GROUP BY ALL
 """
 
+READMISSIONS_ACROSS_IDENTITIES = f"""
+WITH stays AS (FROM encounters JOIN ({PATIENT_IDENTITY_CLUSTERS}) USING (patient_id))
+SELECT e.encounter_id, e.patient_id, e.person_id, e.discharge_date,
+    min(r.admit_date) AS first_return_date
+FROM stays e JOIN stays r
+    ON r.person_id = e.person_id AND r.admit_date - e.discharge_date BETWEEN 1 AND 30
+GROUP BY ALL HAVING bool_and(r.patient_id <> e.patient_id)
+"""
+
 APPROX_LOS_PERCENTILES = """
 SELECT department_id, count(*) AS discharge_count, quantile_disc(days, 0.5) AS p50_days,
     quantile_disc(days, 0.9) AS p90_days, quantile_disc(days, 0.99) AS p99_days

@@ -60,13 +60,15 @@ def dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = No
 
 def _load_patients_then_feed(
     store: TableStore, data_dir: str, load: Callable[[Draft, Table, DataFrame], None]
-) -> list[Snapshot]:
-    """Publish two loads: the patients, then each patient's latest message just as it is."""
-    patients = read_table(store.spark, data_dir, PATIENTS)
-    messages = read_table(store.spark, data_dir, PATIENT_FEED).dropna(subset="patient_id")
-    versions = []
-    for offered in (patients, latest(messages, PATIENTS.key).select(*PATIENTS.columns)):
+) -> tuple[Snapshot, Snapshot]:
+    """Publish the patients unless they are stored, then each one's latest message just as it is."""
+
+    def publish(offered: DataFrame) -> Snapshot:
         draft = store.begin()
-        load(draft, DIM_PATIENT, offered)
-        versions.append(draft.publish())
-    return versions
+        load(draft, DIM_PATIENT, PATIENTS.conform(offered))
+        return draft.publish()
+
+    if not store.latest():
+        publish(read_table(store.spark, data_dir, PATIENTS))
+    messages = read_table(store.spark, data_dir, PATIENT_FEED).dropna(subset="patient_id")
+    return store.as_of(1), publish(latest(messages, PATIENTS.key))

@@ -32,7 +32,8 @@ layouts AS (
     LEFT JOIN (FROM records WHERE record_no = 0) USING (export_no, table_name, file_id)
 ),
 cells AS (
-    SELECT export_no, table_name, file_id, record_no, column_name, width, fields[place] AS raw_value,
+    SELECT export_no, table_name, file_id, record_no, column_name, width,
+        fields[place] AS raw_value,
         CASE
             WHEN kind = 'string' THEN raw_value
             WHEN kind = 'date' THEN if(

@@ -15,6 +15,7 @@ from wardstar.catalog import (
     PATIENTS,
     SOURCE_TABLES,
 )
+from wardstar.functions.rules import any_of
 from wardstar.operators.frames import stack
 from wardstar.quality import checks, profiling
 from wardstar.quality.exploration import publish_exploration
@@ -56,7 +57,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in sources and feeds that have no parent row, and how many rows hold each."""
-    return checks.missing_parents(read_tables(spark, data_dir, SOURCES_AND_FEEDS), SOURCES_AND_FEEDS)
+    return checks.missing_parents(
+        read_tables(spark, data_dir, SOURCES_AND_FEEDS), SOURCES_AND_FEEDS
+    )
 
 
 def check_one_primary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,18 @@ def check_diagnosis_descriptions(spark: SparkSession, data_dir: str) -> DataFram
     return checks.conflicting_descriptions(read_table(spark, data_dir, DIAGNOSES))
 
 
+def check_duplicate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays entered under more than one encounter id, which every metric counts each time."""
+    return checks.repeated_stays(read_table(spark, data_dir, ENCOUNTERS))
+
+
+def excluded_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters that reach neither the star nor the reports, and which parents they lack."""
+    reasons = [f"unknown_{link.column}" for link in ENCOUNTERS.foreign_keys]
+    encounters = checks.with_unknown_parents(read_tables(spark, data_dir), ENCOUNTERS)
+    return encounters.where(any_of(map(F.col, reasons))).select("encounter_id", *reasons)
+
+
 def profile_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rows per table, and null and empty values per column. Also saved as JSON with the keys."""
     tables = read_tables(spark, data_dir, SOURCES_AND_FEEDS)

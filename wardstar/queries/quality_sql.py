@@ -4,7 +4,7 @@ from itertools import permutations
 
 from wardstar.catalog import FEED_OF, FEEDS, SOURCE_TABLES
 from wardstar.quality.profiling import KEY_CANDIDATES
-from wardstar.queries.shared_sql import has_null, is_overlong, union_all
+from wardstar.queries.shared_sql import STAYS, has_null, is_overlong, union_all
 from wardstar.schema import TEXT, ForeignKey, Table
 
 _CHECKED = (*SOURCE_TABLES, *FEEDS)
@@ -25,7 +25,9 @@ def _rules(table: Table) -> list[tuple[str, str, str]]:
     """Each rule's name and severity, and the condition under which the row ``t`` breaks it."""
     same_key = " AND ".join(f"o.{name} = t.{name}" for name in table.key)
     orphan = " OR ".join(_is_orphan(table, link) for link in table.foreign_keys)
-    primaries = "(SELECT count(*) FROM diagnoses WHERE encounter_id = t.encounter_id AND is_primary)"
+    primaries = (
+        "(SELECT count(*) FROM diagnoses WHERE encounter_id = t.encounter_id AND is_primary)"
+    )
     rules = [
         ("not_null", "stop", has_null(table)),
         ("too_long", "stop", is_overlong(table)),
@@ -139,6 +141,21 @@ WINDOW code AS (PARTITION BY icd10_code)
 QUALIFY count(*) OVER code > 1
 """
 
+CHECK_DUPLICATE_STAYS = """
+SELECT patient_id, facility_id, department_id, admit_date, discharge_date,
+    count(*) AS encounter_count, min(encounter_id) AS first_encounter_id,
+    max(encounter_id) AS last_encounter_id
+FROM encounters GROUP BY ALL HAVING count(*) > 1
+"""
+
+EXCLUDED_ENCOUNTERS = f"""
+SELECT encounter_id,
+    facility_id NOT IN (SELECT facility_id FROM facilities) AS unknown_facility_id,
+    department_id NOT IN (SELECT department_id FROM departments) AS unknown_department_id,
+    patient_id NOT IN (SELECT patient_id FROM patients) AS unknown_patient_id
+FROM encounters ANTI JOIN {STAYS} USING (encounter_id)
+"""
+
 PROFILE_TABLES = union_all(
     f"""
     SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
@@ -156,7 +173,9 @@ DISCOVER_KEYS = union_all(
         count(*) AS row_count, count(*) FILTER (has_null) AS null_rows,
         count(DISTINCT ({", ".join(names)})) FILTER (NOT has_null) AS distinct_values,
         distinct_values = row_count AS is_key
-    FROM (SELECT *, {" OR ".join(f"{name} IS NULL" for name in names)} AS has_null FROM {table.name})
+    FROM (
+        SELECT *, {" OR ".join(f"{name} IS NULL" for name in names)} AS has_null FROM {table.name}
+    )
     """
     for table in SOURCE_TABLES
     for names in [*([name] for name in table.columns), *KEY_CANDIDATES.get(table.name, ())]

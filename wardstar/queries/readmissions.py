@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.analytics import audits
+from wardstar.analytics.returns import return_curve, return_flows
 from wardstar.catalog import DEPARTMENTS, ENCOUNTER_FEED, ENCOUNTERS
 from wardstar.functions.dates import window_end
 from wardstar.operators.episodes import follow_chains, merge_episodes
@@ -25,7 +26,7 @@ def readmission_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each encounter, flagged if any admission of the patient comes 1 to 30 days after discharge."""
+    """Each encounter, flagged if the patient has any admission 1 to 30 days after discharge."""
     flagged = flag_readmissions(read_table(spark, data_dir, ENCOUNTERS), "any")
     return flagged.select("encounter_id", "patient_id", "discharge_date", "first_return_date", FLAG)
 
@@ -49,7 +50,9 @@ def inpatient_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def patient_lookup(spark: SparkSession, data_dir: str, patient_id: str = "P0000000001") -> DataFrame:
+def patient_lookup(
+    spark: SparkSession, data_dir: str, patient_id: str = "P0000000001"
+) -> DataFrame:
     """One patient's stays with their discharge dates and flags, for a spot check."""
     stays = SourceStays(read_tables(spark, data_dir)).of_patient(patient_id)
     return stays.select("patient_id", "encounter_id", "discharge_date", FLAG)
@@ -80,3 +83,13 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of back-to-back readmissions, from the first stay to the last."""
     return follow_chains(read_table(spark, data_dir, ENCOUNTERS))
+
+
+def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients of each facility return to each facility, and how soon."""
+    return return_flows(read_table(spark, data_dir, ENCOUNTERS))
+
+
+def readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's readmission rate day by day, allowing for discharges that are too recent."""
+    return return_curve(read_table(spark, data_dir, ENCOUNTERS))

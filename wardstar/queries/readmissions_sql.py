@@ -108,3 +108,30 @@ SELECT first(encounter_id ORDER BY admit_date, encounter_id) AS first_encounter_
     count(*) AS chain_length
 FROM numbered GROUP BY patient_id, chain_no HAVING count(*) > 1
 """
+
+READMISSION_FLOWS = f"""
+SELECT i.facility_id AS discharge_facility_id, e.facility_id AS return_facility_id,
+    count(*) AS return_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY i.facility_id) AS return_share,
+    avg(days_since_discharge) AS average_days_to_return
+FROM ({READMISSION_RETURN_SIDE}) JOIN encounters e USING (encounter_id)
+JOIN encounters i ON i.encounter_id = index_encounter_id
+GROUP BY i.facility_id, e.facility_id
+"""
+
+READMISSION_CURVE = f"""
+WITH days AS (
+    SELECT facility_id, e.discharge_date, first_return_date, unnest(range(1, 31))::INT AS day
+    FROM ({READMISSION_ANY}) JOIN encounters e USING (encounter_id)
+),
+counts AS (
+    SELECT facility_id, day AS days_since_discharge, count(*) AS at_risk,
+        count(*) FILTER (discharge_date + day = first_return_date) AS readmissions
+    FROM days
+    WHERE discharge_date + day <= least(first_return_date, (SELECT max(admit_date) FROM encounters))
+    GROUP BY ALL
+)
+SELECT *, 1 - product(1 - readmissions / at_risk)
+    OVER (PARTITION BY facility_id ORDER BY days_since_discharge) AS cumulative_rate
+FROM counts
+"""

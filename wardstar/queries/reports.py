@@ -40,7 +40,7 @@ def hierarchy_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per stay with the attributes of all its dimensions, for self-service analysis."""
+    """One wide row per stay with the attributes of its dimensions, for self-service use."""
     return _stays(spark, data_dir).select(
         "encounter_id",
         "admit_date",
@@ -87,7 +87,7 @@ def readmission_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
 def highest_readmission_rates(
     spark: SparkSession, data_dir: str, min_discharges: int = MIN_DISCHARGES
 ) -> DataFrame:
-    """Departments and diagnoses ranked by readmission rate, without those too small to judge."""
+    """Departments and diagnoses ranked by readmission rate, without those too small to rank."""
     return datasets.highest_rates(_stays(spark, data_dir), min_discharges)
 
 

@@ -11,7 +11,9 @@ AGE = """(year(admit_date) - year(birth_date)
 AGE_GROUP = f"""CASE WHEN {AGE} <= 17 THEN '0-17' WHEN {AGE} <= 34 THEN '18-34'
     WHEN {AGE} <= 49 THEN '35-49' WHEN {AGE} <= 64 THEN '50-64' ELSE '65+' END"""
 
-NEXT_ADMIT_DATE = "lead(admit_date) OVER (PARTITION BY patient_id ORDER BY admit_date, encounter_id)"
+NEXT_ADMIT_DATE = (
+    "lead(admit_date) OVER (PARTITION BY patient_id ORDER BY admit_date, encounter_id)"
+)
 
 NEXT_FLAG = f"coalesce({NEXT_ADMIT_DATE} - discharge_date BETWEEN 1 AND 30, false)::INT"
 

@@ -30,7 +30,9 @@ STAR_MERGE = f"""
 {_TWO_LOADS}
 SELECT encounter_id, patient_id, age_group, facility_id, department_id, icd10_code, admit_date,
     discharge_date, length_of_stay_days, readmission_30d_flag
-FROM (SELECT *, 1 AS load_no FROM first_load UNION ALL BY NAME SELECT *, 2 AS load_no FROM second_load)
+FROM (
+    SELECT *, 1 AS load_no FROM first_load UNION ALL BY NAME SELECT *, 2 AS load_no FROM second_load
+)
 WHERE discharge_date IS NOT NULL AND icd10_code IS NOT NULL
 QUALIFY load_no = max(load_no) OVER (PARTITION BY encounter_id)
 """

@@ -71,7 +71,9 @@ def encounter_volumes(stays: Stays) -> DataFrame:
         days.withColumn("month", F.trunc("day", "month"))
         .unpivot([*ward, "admitted", "discharged"], ["day", "month"], "grain", "period_start")
         .groupBy("grain", "period_start", *ward)
-        .agg(F.sum("admitted").alias("encounter_count"), F.sum("discharged").alias("discharge_count"))
+        .agg(
+            F.sum("admitted").alias("encounter_count"), F.sum("discharged").alias("discharge_count")
+        )
     )
 
 
@@ -213,7 +215,9 @@ def insurance_matrix(stays: Stays, columns: Mapping[str, str] = INSURANCE_COLUMN
 
 def demographic_slice(stays: Stays) -> DataFrame:
     """Encounter count by age group, gender, insurance type and zip code."""
-    return measure(stays, ["encounter_count"], ("age_group", "gender", "insurance_type", "zip_code"))
+    return measure(
+        stays, ["encounter_count"], ("age_group", "gender", "insurance_type", "zip_code")
+    )
 
 
 def priority_cohorts(stays: Stays, min_discharges: int = MIN_DISCHARGES) -> DataFrame:

@@ -32,7 +32,8 @@ def split_sections(replies: DataFrame, key: str, markdown: str = "markdown") ->
     return (
         replies.select(key, F.sort_array(_sections(F.col(markdown))).alias("sections"))
         .select(key, F.inline_outer(F.filter(ordered, is_last)))
-        .select(key, "heading", "body", F.when(F.isnull("heading"), "no_sections").alias("error_code"))
+        .drop("position")
+        .withColumn("error_code", F.when(F.isnull("heading"), "no_sections"))
     )
 
 
@@ -105,8 +106,10 @@ def _sections(markdown: Column) -> Column:
     return F.transform(F.filter(pieces, lambda _, index: index > 0), section)
 
 
-def _with_required_sections(replies: DataFrame, markdown: str, required: Sequence[str]) -> DataFrame:
-    """Add ``_required``, each required heading with its blocks, and the reply's first ``_fault``."""
+def _with_required_sections(
+    replies: DataFrame, markdown: str, required: Sequence[str]
+) -> DataFrame:
+    """Add ``_required``, each required heading with its blocks, and the first ``_fault``."""
 
     def with_blocks(heading: Column) -> Column:
         namesakes = F.filter("_sections", lambda section: section["heading"] == heading)
@@ -118,9 +121,9 @@ def _with_required_sections(replies: DataFrame, markdown: str, required: Sequenc
         return F.struct(heading.alias("heading"), F.lit(error_code).alias("error_code"))
 
     def section_fault(section: Column) -> Column:
-        return F.when(section["blocks"].isNull(), fault(section["heading"], "missing_section")).when(
-            F.size(section["blocks"]) == 0, fault(section["heading"], "no_sql_block")
-        )
+        heading, blocks = section["heading"], section["blocks"]
+        missing = F.when(blocks.isNull(), fault(heading, "missing_section"))
+        return missing.when(F.size(blocks) == 0, fault(heading, "no_sql_block"))
 
     first_fault = F.when(
         F.size("_sections") == 0, fault(F.lit(None).cast("string"), "no_sections")

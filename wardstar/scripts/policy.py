@@ -45,7 +45,7 @@ def mentions(*phrases: str) -> Callable[[Submission], Column]:
     return lambda script: script.sql.rlike(words(*phrases))
 
 
-# Only a statement's last DELETE is followed to its end: a WHERE after it comes after the others too.
+# Only a statement's last DELETE is followed to the end, since a WHERE after it serves them all.
 _UNFILTERED_DELETE = (
     rf"{words('DELETE FROM')}(?:(?!{words('WHERE', 'DELETE FROM')})[^;])*+(?![^;])"
 )

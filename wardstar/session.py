@@ -27,6 +27,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The streams never forget a message, so their state belongs on disk rather than on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On one machine, tables are small and should still be shared among all cores.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
@@ -38,16 +46,22 @@ LOCAL_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("wardstar").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session with the recommended settings, except where ``settings`` says otherwise.
+
+    Without ``master``, spark-submit chooses it.
+    """
+    builder = SparkSession.builder.appName("wardstar").config(map={**SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
-def is_local(master: str) -> bool:
-    """Whether a session with this master runs all tasks inside its own JVM."""
-    return master.partition("[")[0] == "local"
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all tasks inside its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def map_concurrently(

@@ -47,7 +47,7 @@ def _table_name(path: Column) -> Column:
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's lines by ``line_no``. Those of a record with several share a ``broken_record``."""
+    """Each file's lines by ``line_no``. Lines that belong together share a ``broken_record``."""
     lines = spark.read.text(
         folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
     ).select(

@@ -108,6 +108,8 @@ def _describe_files(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
             *FILE,
             "record_count",
             F.array_except(declared, header).alias("missing_columns"),
-            F.transform(declared, lambda name: csv.header_position(header, name)).alias("positions"),
+            F.transform(declared, lambda name: csv.header_position(header, name)).alias(
+                "positions"
+            ),
         )
     )

@@ -49,11 +49,15 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """The tables as last published; none in a new store."""
-        return Snapshot(self, *self._last_manifest())
+        return Snapshot(self, *self._manifest(self._last_version()))
+
+    def as_of(self, version: int) -> Snapshot:
+        """The tables as published in an earlier version, counted from 1."""
+        return Snapshot(self, *self._manifest(version))
 
     def begin(self) -> Draft:
         """Start a change to the tables as last published."""
-        return Draft(self, *self._last_manifest())
+        return Draft(self, *self._manifest(self._last_version()))
 
     def unused_folders(self) -> list[str]:
         """Data folders of replaced tables and stopped runs, for a retention job to expire."""
@@ -70,13 +74,16 @@ class TableStore:
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
-    def _last_manifest(self) -> tuple[int, dict, dict]:
+    def _last_version(self) -> int:
         names = files.list_names(self.spark, f"{self.root}/_versions")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
-            return 0, {}, {}
-        manifest = json.loads(files.read_text(self.spark, self.manifest_path(max(versions))))
-        return max(versions), manifest["tables"], manifest["notes"]
+        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        return max(versions, default=0)
+
+    def _manifest(self, version: int) -> tuple[int, dict, dict]:
+        if version == 0:
+            return version, {}, {}
+        manifest = json.loads(files.read_text(self.spark, self.manifest_path(version)))
+        return version, manifest["tables"], manifest["notes"]
 
 
 class Snapshot(Mapping[str, DataFrame]):

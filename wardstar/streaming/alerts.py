@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.dates import READMISSION_DAYS
 from wardstar.operators.frames import small_frame
-from wardstar.operators.skew import as_lookup
 from wardstar.operators.readmissions import with_prior_discharge
+from wardstar.operators.skew import as_lookup
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.streaming.batches import follow
@@ -37,7 +37,9 @@ def start_readmission_alerts(
     """
 
     def create_tables(draft: Draft) -> None:
-        seed_states(draft, history.select("encounter_id", "patient_id", "admit_date", "discharge_date"))
+        seed_states(
+            draft, history.select("encounter_id", "patient_id", "admit_date", "discharge_date")
+        )
         ALERT_EVENTS.reset(draft, small_frame(store.spark, [], _EVENT_SCHEMA))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:

@@ -32,7 +32,9 @@ def start_encounter_upsert(
         draft.clear("quarantine", unsound_messages(messages, ENCOUNTER_FEED).schema)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        unsound = unseen(unsound_messages(batch, ENCOUNTER_FEED), draft["quarantine"], ["message_id"])
+        unsound = unseen(
+            unsound_messages(batch, ENCOUNTER_FEED), draft["quarantine"], ["message_id"]
+        )
         run_concurrently(
             store.spark,
             lambda: draft.append("quarantine", unsound),

@@ -43,7 +43,10 @@ def daily_feed_quality(
 
 
 def start_feed_quality(
-    messages: DataFrame, store: TableStore, interval: str | None = None, feed: Table = ENCOUNTER_FEED
+    messages: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    feed: Table = ENCOUNTER_FEED,
 ) -> StreamingQuery:
     """Keep the table ``feed_quality`` current. There is no watermark, so no row is too late."""
     days = daily_feed_quality(messages, feed)
@@ -51,7 +54,7 @@ def start_feed_quality(
         days,
         store,
         create_tables=lambda draft: draft.clear("feed_quality", days.schema),
-        apply_batch=lambda draft, batch: draft.replace("feed_quality", batch.repartition(1)),
+        apply_batch=lambda draft, batch: draft.replace("feed_quality", batch.hint("rebalance")),
         interval=interval,
         output_mode="complete",
     )
