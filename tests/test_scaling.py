@@ -63,10 +63,16 @@ def test_a_hot_patient_is_shared_among_tasks(skewed_encounters, rule):
     assert largest_task_share(flag_readmissions(skewed_encounters, rule)) < 0.1
 
 
-def test_a_join_to_a_lookup_is_split_where_one_to_the_bare_aggregate_is_not(skewed_encounters):
+def test_a_lookup_is_split_where_a_plain_join_is_not(skewed_encounters):
     sizes = skewed_encounters.groupBy("patient_id").count()
-    assert largest_task_share(skewed_encounters.join(sizes, "patient_id")) > 1 / 3
-    assert largest_task_share(skewed_encounters.join(skew.as_lookup(sizes), "patient_id")) < 0.1
+    plain = skewed_encounters.join(sizes, "patient_id")
+    looked_up = skew.join_lookup(skewed_encounters, sizes, "patient_id")
+    assert largest_task_share(plain) > 1 / 3
+    assert largest_task_share(looked_up) < 0.1
+
+    regrouped = looked_up.groupBy("patient_id").agg(F.max("encounter_id"), F.max("count"))
+    regrouped.collect()
+    assert "skew=true" in physical_plan(regrouped)
 
 
 def test_a_hot_group_gets_its_minimum_in_many_tasks(skewed_encounters):

@@ -57,6 +57,13 @@ def test_create_keeps_refuses_or_resets_existing_tables(filled):
     assert rows_of(draft["facilities"]) == []
 
 
+def test_the_latest_version_is_found_and_earlier_ones_stay_readable(store):
+    for version in range(10):
+        assert store.latest().version == version
+        store.begin().publish(step=version + 1)
+    assert store.as_of(3).notes == {"step": 3}
+
+
 def test_the_second_of_two_rival_writers_fails(filled):
     first, second = filled.begin(), filled.begin()
     first.publish(owner="winner")

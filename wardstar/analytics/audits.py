@@ -14,7 +14,7 @@ from wardstar.operators.readmissions import (
     with_first_return,
     with_next_admission,
 )
-from wardstar.operators.skew import as_lookup
+from wardstar.operators.skew import join_lookup
 from wardstar.operators.stays import Stays, completed
 from wardstar.sources.scratch import stage
 
@@ -26,10 +26,7 @@ def compare_rules(encounters: DataFrame, windows: Sequence[int] = (7, 30, 90)) -
 
     Stays are matched once, for the longest window, and the shorter ones are read off the dates.
     """
-    matched = with_next_admission(encounters).join(
-        with_first_return(encounters, max(windows)).select("encounter_id", "first_return_date"),
-        "encounter_id",
-    )
+    matched = with_first_return(with_next_admission(encounters), max(windows))
 
     def readmissions(return_date: str) -> Column:
         return F.count_if(in_window("discharge_date", return_date, F.col("window_days")))
@@ -56,7 +53,7 @@ def stale_flags(encounters: DataFrame, messages: DataFrame) -> DataFrame:
     changes = stage(latest_sound(messages, ENCOUNTER_FEED).select(*columns))
     replaced = encounters.join(changes, "encounter_id", "left_semi")
     patients = replaced.select("patient_id").union(changes.select("patient_id")).distinct()
-    before = stage(encounters.join(as_lookup(patients), "patient_id", "left_semi").select(*columns))
+    before = stage(join_lookup(encounters.select(*columns), patients, "patient_id", how="semi"))
     after = upsert(
         before.withColumn("has_message", F.lit(False)),
         changes.withColumn("has_message", F.lit(True)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.components import connected_components, link_groups
 from wardstar.operators.readmissions import with_first_return
-from wardstar.operators.skew import as_lookup
+from wardstar.operators.skew import join_lookup
 from wardstar.sources.scratch import stage
 
 # Values that clerks enter when they don't know, and that therefore link nobody.
@@ -30,7 +30,7 @@ def cluster_identities(patients: DataFrame) -> DataFrame:
     )
     followers = connected_components(edges).toDF("patient_id", "person_id")
     sizes = followers.groupBy("person_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = followers.join(as_lookup(sizes), "person_id").unionByName(
+    clustered = join_lookup(followers, sizes, "person_id").unionByName(
         sizes.withColumn("patient_id", F.col("person_id"))
     )
     return patients.join(clustered, "patient_id", "left").select(

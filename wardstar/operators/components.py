@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.skew import as_lookup, with_group_minimum
+from wardstar.operators.skew import join_lookup, with_group_minimum
 from wardstar.sources.scratch import checkpoint
 
 
@@ -21,7 +21,7 @@ def link_groups(members: DataFrame, group: Sequence[str], node: str) -> DataFram
         .where(F.col("members") > 1)
     )
     return (
-        members.join(as_lookup(shared), list(group))
+        join_lookup(members, shared, *group)
         .where(F.col(node) != F.col("parent"))
         .select(F.col(node).alias("node"), "parent")
     )

@@ -31,45 +31,36 @@ def flag_readmissions(
     hides a later return. Under 'any' every admission in the window counts. Open stays get 0.
     """
     if rule == "next":
-        matched, returned = with_next_admission(encounters), "next_admit_date"
-    elif rule == "any":
-        matched, returned = with_first_return(encounters, days), "first_return_date"
-    else:
-        raise ValueError(f"Unknown readmission rule {rule!r}; use 'next' or 'any'")
-    return matched.withColumn(FLAG, in_window("discharge_date", returned, days).cast("int"))
+        return _flag(with_next_admission(encounters), "next_admit_date", days)
+    if rule == "any":
+        return _flag(with_first_return(encounters, days), "first_return_date", days)
+    raise ValueError(f"Unknown readmission rule {rule!r}; use 'next' or 'any'")
 
 
-def with_next_admission(encounters: DataFrame) -> DataFrame:
-    """Add ``next_admit_date``, from the patient's following encounter by admit date, then id.
+def flag_and_join_patients(encounters: DataFrame, patients: DataFrame, rule: Rule) -> DataFrame:
+    """:func:`flag_readmissions` followed by an inner join to the patients, whose ids are unique.
 
-    One window serves all ordinary patients. Only the very busy ones take the detour over days.
+    Under 'next' the two steps share a shuffle. The hot patients, of whom there are never more than
+    ``skew.MAX_HOT_KEYS``, are broadcast to their stays.
     """
-    in_order = Window.partitionBy("patient_id").orderBy("admit_date", "encounter_id")
-    next_admit = F.lead("admit_date").over(in_order)
-    return route_hot_keys(
-        encounters,
+    if rule != "next":
+        return flag_readmissions(encounters, rule).join(patients, "patient_id")
+    matched = route_hot_keys(
         "patient_id",
-        ordinary=lambda stays: stays.withColumn("next_admit_date", next_admit),
-        hot=_with_next_admission_by_day,
+        encounters,
+        patients,
+        ordinary=lambda stays, people: _next_by_window(stays).join(people, "patient_id"),
+        hot=lambda stays, people: _next_by_day(stays).join(F.broadcast(people), "patient_id"),
     )
+    return _flag(matched, "next_admit_date", READMISSION_DAYS)
 
 
-def _with_next_admission_by_day(encounters: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy("patient_id").orderBy("admit_date")
-    last_of_day = (
-        encounters.groupBy("patient_id", "admit_date")
-        .agg(F.max("encounter_id").alias("encounter_id"))
-        .select(
-            "encounter_id",
-            F.lit(True).alias("_last_of_day"),
-            F.lead("admit_date").over(by_day).alias("_next_day"),
-        )
-    )
-    # Every encounter but the last of its day is followed by one on the same day.
-    next_admit = F.when(F.col("_last_of_day"), F.col("_next_day")).otherwise(F.col("admit_date"))
-    return encounters.join(last_of_day, "encounter_id", "left").select(
-        *encounters.columns, next_admit.alias("next_admit_date")
-    )
+def with_next_admission(encounters: DataFrame) -> DataFrame:
+    """Add ``next_admit_date``, from the patient's following encounter by admit date, then id.
+
+    One window serves all ordinary patients. Only the hot ones take the detour over days.
+    """
+    return route_hot_keys("patient_id", encounters, ordinary=_next_by_window, hot=_next_by_day)
 
 
 def with_first_return(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
@@ -137,6 +128,33 @@ def with_history(encounters: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
+def _flag(matched: DataFrame, return_date: str, days: int) -> DataFrame:
+    return matched.withColumn(FLAG, in_window("discharge_date", return_date, days).cast("int"))
+
+
+def _next_by_window(encounters: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("patient_id").orderBy("admit_date", "encounter_id")
+    return encounters.withColumn("next_admit_date", F.lead("admit_date").over(in_order))
+
+
+def _next_by_day(encounters: DataFrame) -> DataFrame:
+    by_day = Window.partitionBy("patient_id").orderBy("admit_date")
+    last_of_day = (
+        encounters.groupBy("patient_id", "admit_date")
+        .agg(F.max("encounter_id").alias("encounter_id"))
+        .select(
+            "encounter_id",
+            F.lit(True).alias("_last_of_day"),
+            F.lead("admit_date").over(by_day).alias("_next_day"),
+        )
+    )
+    # Every encounter but the last of its day is followed by one on the same day.
+    next_admit = F.when(F.col("_last_of_day"), F.col("_next_day")).otherwise(F.col("admit_date"))
+    return encounters.join(last_of_day, "encounter_id", "left").select(
+        *encounters.columns, next_admit.alias("next_admit_date")
+    )
+
+
 def _patient_days(encounters: DataFrame) -> DataFrame:
     """One row per patient and day with an admission or a discharge."""
     admission = F.struct(F.col("admit_date").alias("day"), F.lit(True).alias("admitted"))

@@ -12,7 +12,7 @@ SAMPLE_FRACTION = 0.005
 
 SALTS = 1024
 
-Transform = Callable[[DataFrame], DataFrame]
+Transform = Callable[..., DataFrame]
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -22,26 +22,31 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
 
 
-def route_hot_keys(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
-    """Transform the rows of hot keys with ``hot`` and all others with the cheaper ``ordinary``.
+def route_hot_keys(key: str, *tables: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Hand the tables' rows to ``hot`` if their key is hot in the first, and else to ``ordinary``.
 
     Both must give the same result for a key, so that the sample decides only how work is shared.
     """
-    values = hot_keys(rows, key)
+    values = hot_keys(tables[0], key)
     if not values:
-        return ordinary(rows)
+        return ordinary(*tables)
     is_hot = F.col(key).isin(values)
-    return ordinary(rows.where(~is_hot | F.isnull(key))).unionByName(hot(rows.where(is_hot)))
+    return ordinary(*(rows.where(~is_hot | F.isnull(key)) for rows in tables)).unionByName(
+        hot(*(rows.where(is_hot) for rows in tables))
+    )
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined to a large table in which one key may be hot.
+def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """An equi-join that adaptive execution is always free to broadcast, or to split on hot keys.
 
-    Adaptive execution can neither measure an aggregate nor split a skewed join that reads straight
-    from one. After a shuffle of its own, the aggregate is broadcast if it proves small, and
-    otherwise the hot partitions of the other side are split.
+    It can do neither when the lookup comes straight from an aggregate, so the lookup gets a shuffle
+    of its own. Nor will it split a join whose partitioning a later grouping could reuse, which the
+    null-safe comparison rules out. Null keys still match nothing.
     """
-    return rows.hint("rebalance")
+    names = {name: f"_lookup_{name}" for name in key}
+    lookup = lookup.dropna(subset=key).withColumnsRenamed(names).hint("rebalance")
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    return rows.join(lookup, matches, how).drop(*names.values())
 
 
 def with_group_minimum(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

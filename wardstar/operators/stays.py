@@ -7,7 +7,6 @@ from typing import Protocol, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.catalog import ENCOUNTERS
 from wardstar.functions.ages import age_at, age_band
 from wardstar.functions.dates import date_key, length_of_stay
 from wardstar.operators.diagnoses import (
@@ -15,8 +14,8 @@ from wardstar.operators.diagnoses import (
     primary_diagnoses,
     with_primary_diagnosis,
 )
-from wardstar.operators.readmissions import FLAG, Rule, flag_readmissions
-from wardstar.operators.skew import as_lookup
+from wardstar.operators.readmissions import FLAG, Rule, flag_and_join_patients
+from wardstar.operators.skew import join_lookup
 
 
 def _is_discharged() -> Column:
@@ -57,19 +56,20 @@ class SourceStays:
     rule: Rule = "next"
 
     def select(self, *columns: str) -> DataFrame:
-        stays = self.tables["encounters"]
-        # An encounter with an unknown parent is no stay, but it still counts as a return.
+        encounters, patients = self.tables["encounters"], self.tables["patients"]
+        # Flags come first: an encounter with an unknown parent is no stay, but it is a return.
         if FLAG in columns:
-            stays = flag_readmissions(stays, self.rule)
-        for link in ENCOUNTERS.foreign_keys:
-            # A stay's facility is its own, not that of its department.
-            others = (name for name in ENCOUNTERS.columns if name != link.column)
-            stays = stays.join(self.tables[link.parent.name].drop(*others), link.column)
+            stays = flag_and_join_patients(encounters, patients, self.rule)
+        else:
+            stays = encounters.join(patients, "patient_id")
         if {"icd10_code", "diagnosis_description"}.intersection(columns):
             stays = with_primary_diagnosis(stays, self.tables["diagnoses"])
+        # A stay's facility is its own, not that of its department.
+        stays = stays.join(self.tables["departments"].drop("facility_id"), "department_id")
+        stays = stays.join(self.tables["facilities"], "facility_id")
         if "diagnosis_description" in columns:
             descriptions = code_descriptions(primary_diagnoses(self.tables["diagnoses"]))
-            stays = stays.join(as_lookup(descriptions), "icd10_code", "left")
+            stays = join_lookup(stays, descriptions, "icd10_code", how="left")
         derived = {name: build() for name, build in DERIVED_COLUMNS.items() if name in columns}
         return stays.withColumn("age_at_admit", age_at()).withColumns(derived).select(*columns)
 

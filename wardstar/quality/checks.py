@@ -11,7 +11,7 @@ from wardstar.functions.rules import any_of, missing_values, names_where, overlo
 from wardstar.operators.calendars import STAY_DATES
 from wardstar.operators.diagnoses import description_counts, primary_diagnoses
 from wardstar.operators.frames import stack
-from wardstar.operators.skew import as_lookup
+from wardstar.operators.skew import join_lookup
 from wardstar.schema import TEXT, ForeignKey, Table
 from wardstar.sources.scratch import stage
 
@@ -115,13 +115,12 @@ def with_unknown_parents(tables: Mapping[str, DataFrame], child: Table) -> DataF
         return rows
     missing = stage(missing_parents(tables, [child]))
     for link in child.foreign_keys:
-        values = missing.where(F.col("column_name") == link.column).select("missing_value")
-        rows = (
-            rows.join(values, F.col(link.column).cast("string") == F.col("missing_value"), "left")
-            .withColumn(f"unknown_{link.column}", F.isnotnull("missing_value"))
-            .drop("missing_value")
+        values = missing.where(F.col("column_name") == link.column).select(
+            F.col("missing_value").try_cast(rows.schema[link.column].dataType).alias(link.column),
+            F.lit(True).alias(f"unknown_{link.column}"),
         )
-    return rows
+        rows = join_lookup(rows, values, link.column, how="left")
+    return rows.fillna({f"unknown_{link.column}": False for link in child.foreign_keys})
 
 
 def _mention(link_no: int, column: str, is_text: bool, uses: int) -> Column:
@@ -194,6 +193,6 @@ def conflicting_descriptions(diagnoses: DataFrame) -> DataFrame:
         .where(F.col("descriptions") > 1)
     )
     is_greatest = F.col("diagnosis_description") == F.col("greatest")
-    return pairs.join(as_lookup(conflicts), "icd10_code").select(
+    return join_lookup(pairs, conflicts, "icd10_code").select(
         "icd10_code", "diagnosis_description", "row_count", is_greatest.alias("is_greatest")
     )

@@ -10,6 +10,11 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.isDirectory(path)

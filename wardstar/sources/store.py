@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, Literal
 from uuid import uuid4
@@ -75,9 +76,15 @@ class TableStore:
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _last_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.root}/_versions")
-        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        return max(versions, default=0)
+        """Versions have no gaps, so a few probes find the last however long a stream has run."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self.manifest_path(version))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
     def _manifest(self, version: int) -> tuple[int, dict, dict]:
         if version == 0:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.dates import READMISSION_DAYS
 from wardstar.operators.frames import small_frame
 from wardstar.operators.readmissions import with_prior_discharge
-from wardstar.operators.skew import as_lookup
+from wardstar.operators.skew import join_lookup
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.streaming.batches import follow
@@ -43,11 +43,10 @@ def start_readmission_alerts(
         ALERT_EVENTS.reset(draft, small_frame(store.spark, [], _EVENT_SCHEMA))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        states = stage(newer_states(draft, batch))
+        states = stage(newer_states(draft, batch, previous=["patient_id"]))
         ENCOUNTER_STATES.put(draft, states)
         named = F.explode(F.array("patient_id", "previous.patient_id")).alias("patient_id")
-        patients = as_lookup(states.select(named).distinct())
-        ALERT_EVENTS.put(draft, _changed_alerts(draft, patients, days))
+        ALERT_EVENTS.put(draft, _changed_alerts(draft, states.select(named).distinct(), days))
 
     return follow(messages, store, create_tables, apply_batch, interval)
 
@@ -63,18 +62,16 @@ def current_alerts(snapshot: Snapshot) -> DataFrame:
 
 
 def _changed_alerts(draft: Draft, patients: DataFrame, days: int) -> DataFrame:
+    def of_patients(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, patients, "patient_id", how="left_semi")
+
     alert = F.struct("patient_id", "admit_date", "prior_discharge_date")
-    stays = stage(ENCOUNTER_STATES.read(draft).join(patients, "patient_id", "left_semi"))
     due = (
-        with_prior_discharge(stays, days)
-        .dropna(subset=["message_id", "prior_discharge_date"])
+        with_prior_discharge(of_patients(ENCOUNTER_STATES.read(draft)), days)
+        .where(F.isnotnull("message_id") & F.isnotnull("prior_discharge_date"))
         .select("encounter_id", alert.alias("alert"))
     )
-    standing = (
-        current_alerts(draft)
-        .join(patients, "patient_id", "left_semi")
-        .select("encounter_id", alert.alias("standing"))
-    )
+    standing = of_patients(current_alerts(draft)).select("encounter_id", alert.alias("standing"))
     return (
         due.join(standing, "encounter_id", "full")
         .where(~F.col("alert").eqNullSafe(F.col("standing")))

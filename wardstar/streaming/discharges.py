@@ -25,6 +25,8 @@ DAILY_TOTALS = Table(
     key=("facility_id", "discharge_date"),
 )
 
+_COUNTED_BY = ("facility_id", "admit_date", "discharge_date")
+
 
 def start_daily_discharges(
     messages: DataFrame, store: TableStore, interval: str | None = None
@@ -33,11 +35,11 @@ def start_daily_discharges(
 
     def create_tables(draft: Draft) -> None:
         nothing = small_frame(store.spark, [], ENCOUNTERS.schema)
-        seed_states(draft, nothing.select("encounter_id", "admit_date", *DAILY_TOTALS.key))
+        seed_states(draft, nothing.select("encounter_id", *_COUNTED_BY))
         draft.create([DAILY_TOTALS])
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        states = stage(newer_states(draft, batch))
+        states = stage(newer_states(draft, batch, previous=_COUNTED_BY))
         moves = [_contribution(states, sign=1), _contribution(states.select("previous.*"), sign=-1)]
         totals = (
             stack([draft[DAILY_TOTALS.name], *moves])

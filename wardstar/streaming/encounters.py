@@ -4,6 +4,8 @@ The state of an encounter is its latest sound message. Messages are compared by
 change and not of their arrival, so none is ever too late, and neither repeats nor batching matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,10 +54,10 @@ def seed_states(draft: Draft, encounters: DataFrame) -> None:
     ENCOUNTER_STATES.reset(draft, encounters.withColumns(no_message))
 
 
-def newer_states(draft: Draft, batch: DataFrame) -> DataFrame:
-    """The batch's messages that change a state, each with the ``previous`` state, if any."""
+def newer_states(draft: Draft, batch: DataFrame, previous: Sequence[str] = ()) -> DataFrame:
+    """The batch's messages that replace a state, whose named columns they carry as ``previous``."""
     offered = stage(latest_sound(batch, ENCOUNTER_FEED))
-    held = ENCOUNTER_STATES.look_up(draft, offered)
+    held = ENCOUNTER_STATES.look_up(draft, offered, previous)
     held_version = F.struct(*(f"previous.{name}" for name in MESSAGE_ORDER))
     return offered.join(
         held.select("encounter_id", F.struct("*").alias("previous")), "encounter_id", "left"

@@ -1,5 +1,6 @@
 """Keyed tables that a stream updates without rewriting them for every batch."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,11 +43,11 @@ class LiveTable:
         newest = latest(snapshot[self.recent], self.key, self.version)
         return upsert(snapshot[self.base], newest, self.key)
 
-    def look_up(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys."""
+    def look_up(self, snapshot: Snapshot, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current version and the further ``columns`` of some keys."""
         versions = snapshot[self.base].unionByName(snapshot[self.recent])
         wanted = versions.join(keys.select(*self.key), list(self.key), "left_semi")
-        return latest(wanted, self.key, self.version)
+        return latest(wanted.select(*self.key, *self.version, *columns), self.key, self.version)
 
     def put(self, draft: Draft, rows: DataFrame) -> None:
         """Upsert rows, each of a greater ``version`` than the one stored for its key."""
