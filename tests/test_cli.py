@@ -24,6 +24,10 @@ def test_csv_files_become_source_tables_and_then_a_star(spark, tmp_path, capsys,
     assert run("star", sources, star, "--feeds", feeds) == 0
     assert run("show", star) == 0
     assert f"{FACT}\t4\t" in capsys.readouterr().out
+    per_patient = f"SELECT patient_id, count(*) FROM {FACT} NATURAL JOIN dim_patient GROUP BY 1"
+    assert run("sql", star, per_patient) == 0
+    assert "|P1|3|" in capsys.readouterr().out.replace(" ", "")
+
     database = embedded_database(spark)
     assert run("to-database", star, database.url) == 0
     copied = read_jdbc(spark, REBUILD.fact, database, split_by="patient_key")

@@ -39,10 +39,15 @@ def test_files_read_back_as_written_even_when_split_among_tasks(spark, tmp_path,
     assert found == sorted((4, *row) for row in rows)
 
 
-def test_a_stray_quote_fails_instead_of_swallowing_the_file(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "text",
+    ['1,"never closed\n2,B\n', '1,5" Hill\n2,6" Dale\n', '1,"closed too late\n\n\n\n\n"\n'],
+)
+def test_a_stray_quote_fails_instead_of_swallowing_records(spark, tmp_path, monkeypatch, text):
+    """The files are corrupted on purpose, and made up for the test."""
     monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
-    (tmp_path / "facilities.csv").write_text('facility_id\n1,5" Hill\n' + "2,Riverside\n" * 9)
-    with pytest.raises(ValueError, match="facilities.csv stays open for 10 lines"):
+    (tmp_path / "facilities.csv").write_text("facility_id,facility_name\n" + text)
+    with pytest.raises(ValueError, match="line 2 of .*facilities.csv"):
         csv_files.read_export(spark, str(tmp_path))
 
 

@@ -167,6 +167,13 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
         raise Refused(f"{args.source} has no table {args.table}, only {', '.join(snapshot)}")
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of a store."""
+    for name, rows in _published(spark, args.source).items():
+        rows.createOrReplaceTempView(name)
+    _show(spark.sql(args.query))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardstar", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -220,6 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="new folder for the result as Parquet")
 
     add(show, "store of published tables", target=False).add_argument("table", nargs="?")
+    add(sql, "store of published tables", target=False).add_argument("query")
     return parser
 
 

@@ -43,6 +43,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly work on each row, if it has too few splits."""
+    """Deal a scan of a few small files out to all cores, before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    is_small = rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores) if is_small else rows

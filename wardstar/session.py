@@ -1,6 +1,5 @@
 """Building a Spark session, and running independent Spark jobs side by side in it."""
 
-import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -37,7 +36,6 @@ CLUSTER_SETTINGS = {
 
 # On one machine, tables are small and should still be shared among all cores.
 LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "256k",
 }
@@ -52,7 +50,8 @@ def build_session(
     """
     builder = SparkSession.builder.appName("wardstar").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = LOCAL_SETTINGS | one_per_core if is_local(spark) else CLUSTER_SETTINGS
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

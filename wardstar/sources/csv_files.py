@@ -1,8 +1,8 @@
 """Turning a folder of CSV files into export records, one row per CSV record.
 
 Spark's CSV reader gives a whole file to one task as soon as values may hold line feeds. Here files
-are read as lines, in as many splits as their size calls for, and the few lines that belong together
-are joined afterwards: a line with an odd number of quotes opens or closes a value.
+are read as lines, in as many splits as their size calls for. A line with an odd number of quotes
+opens or closes a value, and only the lines from one such line to the next are brought together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,65 +14,90 @@ from wardstar.sources.scratch import stage
 # A record of more lines than this is taken to be the result of a stray quote.
 MAX_RECORD_LINES = 10_000
 
+# A line that ends inside a quoted value, and has no quote in the middle of an unquoted one.
+_OPENS_VALUE = r'\A(?:(?:"[^"]*+")*+[^",]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+
 
 def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
     """The records of the UTF-8 files ``<table>.csv`` or ``<table>/*.csv`` in ``folder``.
 
     ``record_no`` is the line, from 0, on which a record starts, and ``file_id`` a hash of the path.
+    Raises ``ValueError`` for a stray quote, which would make it uncertain where records end.
     """
-    lines = stage(_numbered_lines(spark, folder))
-    broken = lines.where(F.isnotnull("broken_record")).groupBy("path", "broken_record")
-    if runaway := broken.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"A quote in {runaway.path} stays open for {runaway['count']} lines")
-
-    pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))
-    mended = broken.agg(
-        F.min("line_no").alias("line_no"), F.array_join(pieces["text"], "\n").alias("text")
+    lines = _numbered_lines(spark, folder)
+    spans = stage(_multiline_records(lines))
+    too_long = F.col("last_line") - F.col("record_no") >= MAX_RECORD_LINES
+    if stray := spans.where(~F.col("well_formed") | too_long).orderBy("path", "record_no").first():
+        raise ValueError(f"Stray quote on line {stray.record_no + 1} of {stray.path}")
+
+    line = ["file_id", "line_no"]
+    members = spans.select(
+        "file_id", "record_no", F.explode(F.sequence("record_no", "last_line")).alias("line_no")
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = (
+        lines.join(members, line)
+        .groupBy("table_name", "file_id", "record_no")
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
+    single = lines.join(members, line, "left_anti").select("table_name", *line, "text")
+    text = F.col("text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return EXPORT_RECORDS.conform(
-        lines.where(F.isnull("broken_record")).unionByName(mended),
-        {
-            "export_no": F.lit(export_no),
-            "table_name": _table_name(F.col("path")),
-            "file_id": F.xxhash64("path"),
-            "record_no": F.col("line_no"),
-            "record_text": F.regexp_replace("text", r"\r\z", ""),
-        },
+        stage(joined).union(single),
+        {"export_no": F.lit(export_no), "record_text": without_line_end},
     )
 
 
 def _table_name(path: Column) -> Column:
-    names = "|".join(table.name for table in SOURCE_TABLES)
-    return F.regexp_extract(path, rf".*/({names})(?:/[^/]+)?\.csv\z", 1)
+    """The source table that a file's folder or else its own name stands for."""
+    folder, name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-2, -1))
+    return F.when(folder.isin([table.name for table in SOURCE_TABLES]), folder).otherwise(
+        F.substring_index(name, ".csv", 1)
+    )
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's lines by ``line_no``. Lines that belong together share a ``broken_record``."""
-    lines = spark.read.text(
-        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    ).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggle"),
+    """Each file's lines with their ``line_no``, which takes no shuffle of the lines themselves.
+
+    ``odd_before`` counts the lines with an odd number of quotes in the file's earlier splits.
+    """
+    files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = stage(
+        files.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("text"),
+            (quotes % 2 == 1).alias("is_odd"),
+        ).withColumn("serial", F.monotonically_increasing_id())
     )
-    preceding = (Window.unboundedPreceding, -1)
-    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(*preceding)
-    earlier_lines = Window.partitionBy("path", "split").orderBy("arrival").rowsBetween(*preceding)
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.sum("toggle").alias("toggles"))
-        .withColumns({n: F.zeroifnull(F.sum(n).over(earlier_splits)) for n in ("lines", "toggles")})
+    in_order = Window.partitionBy("path").orderBy("split")
+
+    def before(count: Column) -> Column:
+        return F.sum(count).over(in_order) - count
+
+    splits = lines.groupBy("path", "file_id", "split").agg(
+        _table_name(F.col("path")).alias("table_name"),
+        (before(F.count("*")) - F.min("serial")).alias("offset"),
+        before(F.count_if("is_odd")).alias("odd_before"),
     )
-    toggles = F.col("toggles") + F.zeroifnull(F.sum("toggle").over(earlier_lines))
-    is_broken = (toggles % 2 == 1) | (F.col("toggle") == 1)
+    placed = lines.join(stage(splits.drop("path")), ["file_id", "split"])
+    return placed.withColumn("line_no", F.col("serial") + F.col("offset"))
+
+
+def _multiline_records(lines: DataFrame) -> DataFrame:
+    """Pair up each file's odd lines as the ``record_no`` and the ``last_line`` of a record."""
+    in_split = Window.partitionBy("path", "split").orderBy("line_no")
+    opens_value = F.min_by(F.col("text").rlike(_OPENS_VALUE), "line_no")
     return (
-        lines.withColumn("arrival", F.monotonically_increasing_id())
-        .join(splits, ["path", "split"])
-        .select(
-            "path",
-            F.when(is_broken, F.shiftright(toggles, 1)).alias("broken_record"),
-            (F.col("lines") + F.count("*").over(earlier_lines)).alias("line_no"),
-            "text",
+        lines.where("is_odd")
+        .withColumn("pair", F.ceil((F.col("odd_before") + F.row_number().over(in_split)) / 2))
+        .groupBy("path", "file_id", "pair")
+        .agg(
+            F.min("line_no").alias("record_no"),
+            F.max("line_no").alias("last_line"),
+            (opens_value & (F.count("*") == 2)).alias("well_formed"),
         )
     )
