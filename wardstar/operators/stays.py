@@ -49,26 +49,31 @@ class SourceStays:
 
     The columns are those of encounters, patients, facilities and departments, the
     ``DERIVED_COLUMNS``, ``age_at_admit``, ``readmission_30d_flag``, ``icd10_code`` and
-    ``diagnosis_description``.
+    ``diagnosis_description``. With ``complete_only``, a stay must also be discharged and have a
+    primary diagnosis.
     """
 
     tables: Mapping[str, DataFrame]
     rule: Rule = "next"
+    complete_only: bool = False
 
     def select(self, *columns: str) -> DataFrame:
         encounters, patients = self.tables["encounters"], self.tables["patients"]
+        diagnoses = self.tables["diagnoses"]
         # Flags come first: an encounter with an unknown parent is no stay, but it is a return.
         if FLAG in columns:
             stays = flag_and_join_patients(encounters, patients, self.rule)
         else:
             stays = encounters.join(patients, "patient_id")
-        if {"icd10_code", "diagnosis_description"}.intersection(columns):
-            stays = with_primary_diagnosis(stays, self.tables["diagnoses"])
+        if self.complete_only:
+            stays = with_primary_diagnosis(completed(stays), diagnoses, required=True)
+        elif {"icd10_code", "diagnosis_description"}.intersection(columns):
+            stays = with_primary_diagnosis(stays, diagnoses)
         # A stay's facility is its own, not that of its department.
         stays = stays.join(self.tables["departments"].drop("facility_id"), "department_id")
         stays = stays.join(self.tables["facilities"], "facility_id")
         if "diagnosis_description" in columns:
-            descriptions = code_descriptions(primary_diagnoses(self.tables["diagnoses"]))
+            descriptions = code_descriptions(primary_diagnoses(diagnoses))
             stays = join_lookup(stays, descriptions, "icd10_code", how="left")
         derived = {name: build() for name, build in DERIVED_COLUMNS.items() if name in columns}
         return stays.withColumn("age_at_admit", age_at()).withColumns(derived).select(*columns)

@@ -12,11 +12,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A star load compiles several hundred classes, and a stream needs its own for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -26,8 +23,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# The streams never forget a message, so their state belongs on disk rather than on the heap.
 CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams never forget a message, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,9 +44,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings, except where ``settings`` says otherwise.
 
-    Without ``master``, spark-submit chooses it.
+    Without ``master``, spark-submit chooses it. Whatever else spark-submit sets also wins over the
+    cluster and local settings.
     """
-    builder = SparkSession.builder.appName("wardstar").config(map={**SETTINGS, **(settings or {})})
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("wardstar").config(map=options)
     spark = (builder.master(master) if master else builder).getOrCreate()
     one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     defaults = LOCAL_SETTINGS | one_per_core if is_local(spark) else CLUSTER_SETTINGS

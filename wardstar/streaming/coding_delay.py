@@ -10,6 +10,7 @@ from wardstar.operators.diagnoses import primary_diagnoses
 from wardstar.operators.stays import completed
 from wardstar.sources.store import TableStore
 from wardstar.streaming.batches import follow
+from wardstar.streaming.redeliveries import once_each
 
 PAIRING_DAYS = 14
 
@@ -28,9 +29,13 @@ def pair_with_coding(
         return F.floor(F.unix_date(F.to_date(moment)) / (2 * days + 1))
 
     discharged_at, coded_at = F.col("discharged_at"), F.col("coded_at")
-    discharges = _once_each(completed(encounter_messages), "encounter_message_id", "discharged_at")
-    codings = _once_each(
-        primary_diagnoses(diagnosis_messages), "diagnosis_message_id", "coded_at", "icd10_code"
+    columns = ("encounter_id", "message_id", "changed_at")
+    discharges = once_each(completed(encounter_messages).select(*columns)).withColumnsRenamed(
+        {"message_id": "encounter_message_id", "changed_at": "discharged_at"}
+    )
+    primaries = primary_diagnoses(diagnosis_messages).select(*columns, "icd10_code")
+    codings = once_each(primaries).withColumnsRenamed(
+        {"message_id": "diagnosis_message_id", "changed_at": "coded_at"}
     )
     within_reach = F.sequence(period(coded_at - reach), period(coded_at + reach))
     return (
@@ -62,12 +67,3 @@ def start_coding_delay(
         apply_batch=lambda draft, batch: draft.append("coding_pairs", batch),
         interval=interval,
     )
-
-
-def _once_each(messages: DataFrame, id_name: str, time_name: str, *further: str) -> DataFrame:
-    return (
-        messages.where(F.isnotnull("encounter_id"))
-        .select("encounter_id", "message_id", "changed_at", *further)
-        .dropDuplicates(["message_id"])
-        .withColumnsRenamed({"message_id": id_name, "changed_at": time_name})
-    )

@@ -11,6 +11,7 @@ from wardstar.functions.rules import is_sound
 from wardstar.schema import Table
 from wardstar.sources.store import TableStore
 from wardstar.streaming.batches import follow
+from wardstar.streaming.redeliveries import once_each
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -31,7 +32,7 @@ def daily_feed_quality(
     )
     return (
         deliveries.select("change_date")
-        .unionByName(deliveries.dropDuplicates(["message_id"]), allowMissingColumns=True)
+        .unionByName(once_each(deliveries), allowMissingColumns=True)
         .groupBy("change_date")
         .agg(
             F.count_if(F.isnull("message_id")).alias("row_count"),
