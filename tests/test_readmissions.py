@@ -10,7 +10,6 @@ from wardstar.operators.readmissions import (
     flag_readmissions,
     flag_returns,
     with_history,
-    with_next_admission,
     with_prior_discharge,
 )
 
@@ -56,19 +55,21 @@ def test_an_unknown_rule_is_refused(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [1, 50, 10_000], ids=["all hot", "one hot", "none hot"])
-def test_next_admission_is_the_same_whichever_patients_are_hot(spark, monkeypatch, hot_rows):
+def test_both_rules_equal_brute_force_whichever_patients_are_hot(spark, monkeypatch, hot_rows):
     monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     encounters = frame(spark, ENCOUNTERS, odd_tables()["encounters"])
-    rows = rows_of(encounters, "patient_id", "admit_date", "encounter_id")
-    expected = {
-        row[2]: min(
-            (other[1] for other in rows if other[0] == row[0] and other > row), default=None
-        )
-        for row in rows
-    }
-    found = rows_of(with_next_admission(encounters), "encounter_id", "next_admit_date")
-    assert found == sorted(expected.items())
+    rows = rows_of(encounters, "encounter_id", "patient_id", "admit_date", "discharge_date")
+    following, returns = [], []
+    for name, person, admit, discharge in rows:
+        own = [(other[2], other[0]) for other in rows if other[1] == person]
+        later = [when for when, other in own if (when, other) > (admit, name)]
+        in_time = [when for when, _ in own if discharge and 1 <= (when - discharge).days <= 30]
+        following.append(min(later, default=None))
+        returns.append(min(in_time, default=None))
+
+    assert by_stay(flag_readmissions(encounters, "next"), "next_admit_date") == following
+    assert by_stay(flag_readmissions(encounters, "any"), "first_return_date") == returns
 
 
 @pytest.mark.parametrize(

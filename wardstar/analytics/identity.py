@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.components import connected_components, link_groups
-from wardstar.operators.readmissions import with_first_return
+from wardstar.operators.readmissions import flag_readmissions
 from wardstar.operators.skew import join_lookup
 from wardstar.sources.scratch import stage
 
@@ -48,8 +48,8 @@ def hidden_readmissions(encounters: DataFrame, patients: DataFrame) -> DataFrame
             "encounter_id", "patient_id", "person_id", "admit_date", "discharge_date"
         )
     )
-    unmatched = with_first_return(stays).where(F.isnull("first_return_date"))
-    by_person = with_first_return(stays.withColumn("patient_id", F.col("person_id")))
+    unmatched = flag_readmissions(stays, "any").where(F.isnull("first_return_date"))
+    by_person = flag_readmissions(stays.withColumn("patient_id", F.col("person_id")), "any")
     return unmatched.select("encounter_id", "patient_id", "person_id", "discharge_date").join(
         by_person.select("encounter_id", "first_return_date").dropna(), "encounter_id"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import READMISSION_DAYS
-from wardstar.operators.readmissions import flag_returns, with_first_return
+from wardstar.operators.readmissions import flag_readmissions, flag_returns
 from wardstar.operators.stays import completed
 
 
@@ -51,7 +51,7 @@ def return_curve(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFra
     day, last_day = F.col("days_since_discharge"), F.col("last_day")
     stayed_out = F.product(1 - F.col("readmissions") / F.col("at_risk"))
     return (
-        completed(with_first_return(encounters, days))
+        completed(flag_readmissions(encounters, "any", days))
         .withColumn("last_day", F.least(days_seen, F.lit(days)))
         .where(last_day >= 1)
         .groupBy("facility_id", last_day)

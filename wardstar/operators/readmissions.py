@@ -1,21 +1,23 @@
 """Matching a patient's discharges with later admissions.
 
-A window or self-join per patient would put all stays of a placeholder id, such as the one for
-unidentified people, into one task. So stays are first reduced to one row per patient and day, which
-happens before the shuffle. Windows run over those days, of which the calendar allows only a few
-thousand per patient, and the outcome is joined back to the stays.
+A window per patient would put all stays of a placeholder id, such as the one for unidentified
+people, into one task. So stays are first reduced to one row per patient and day, which happens
+before the shuffle. Windows run over those days, of which the calendar allows only a few thousand
+per patient, and the outcome is joined back to the stays. The two flag rules, which nearly every job
+needs, take that detour only for hot patients and serve all others with a single window.
 
 The operators expect every encounter that may count as a return, so filter their output rather than
 their input unless the filter is meant to narrow the matching.
 """
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import READMISSION_DAYS, in_window
-from wardstar.operators.skew import route_hot_keys
+from wardstar.operators.skew import Transform, route_hot_keys
 
 Rule = Literal["next", "any"]
 
@@ -27,56 +29,28 @@ def flag_readmissions(
 ) -> DataFrame:
     """Add ``readmission_30d_flag``, 1 if the patient returned in time, and the date behind it.
 
-    Under 'next' only the following encounter counts, so a same-day transfer or an overlapping stay
-    hides a later return. Under 'any' every admission in the window counts. Open stays get 0.
+    Under 'next' only the following encounter by admit date and id counts, so a same-day transfer or
+    an overlapping stay hides a later return. Its date is added as ``next_admit_date``.
+
+    Under 'any' every admission 1 to ``days`` days after discharge counts, even the stay's own if
+    its dates are reversed. The first is added as ``first_return_date``. Open stays always get 0.
     """
-    if rule == "next":
-        return _flag(with_next_admission(encounters), "next_admit_date", days)
-    if rule == "any":
-        return _flag(with_first_return(encounters, days), "first_return_date", days)
-    raise ValueError(f"Unknown readmission rule {rule!r}; use 'next' or 'any'")
+    by_window, by_day = _flaggers(rule, days)
+    return route_hot_keys("patient_id", encounters, ordinary=by_window, hot=by_day)
 
 
 def flag_and_join_patients(encounters: DataFrame, patients: DataFrame, rule: Rule) -> DataFrame:
-    """:func:`flag_readmissions` followed by an inner join to the patients, whose ids are unique.
+    """:func:`flag_readmissions` and an inner join to the patients, sharing one shuffle.
 
-    Under 'next' the two steps share a shuffle. The hot patients, of whom there are never more than
-    ``skew.MAX_HOT_KEYS``, are broadcast to their stays.
+    The hot patients, of whom there are at most ``skew.MAX_HOT_KEYS``, are broadcast instead.
     """
-    if rule != "next":
-        return flag_readmissions(encounters, rule).join(patients, "patient_id")
-    matched = route_hot_keys(
+    by_window, by_day = _flaggers(rule, READMISSION_DAYS)
+    return route_hot_keys(
         "patient_id",
         encounters,
         patients,
-        ordinary=lambda stays, people: _next_by_window(stays).join(people, "patient_id"),
-        hot=lambda stays, people: _next_by_day(stays).join(F.broadcast(people), "patient_id"),
-    )
-    return _flag(matched, "next_admit_date", READMISSION_DAYS)
-
-
-def with_next_admission(encounters: DataFrame) -> DataFrame:
-    """Add ``next_admit_date``, from the patient's following encounter by admit date, then id.
-
-    One window serves all ordinary patients. Only the hot ones take the detour over days.
-    """
-    return route_hot_keys("patient_id", encounters, ordinary=_next_by_window, hot=_next_by_day)
-
-
-def with_first_return(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Add ``first_return_date``, the patient's first admission 1 to ``days`` days after discharge.
-
-    An encounter isn't left out of its own search, so one with reversed dates can match itself.
-    """
-    admission = F.when(F.col("admitted"), F.col("day"))
-    returns = (
-        _patient_days(encounters)
-        .withColumn("first_return_date", F.min(admission).over(_days_so_far(F.desc("day"))))
-        .where((F.col("discharges") > 0) & in_window("day", "first_return_date", days))
-        .select("patient_id", F.col("day").alias("discharge_date"), "first_return_date")
-    )
-    return encounters.join(returns, ["patient_id", "discharge_date"], "left").select(
-        *encounters.columns, "first_return_date"
+        ordinary=lambda stays, people: by_window(stays).join(people, "patient_id"),
+        hot=lambda stays, people: by_day(stays).join(F.broadcast(people), "patient_id"),
     )
 
 
@@ -128,8 +102,21 @@ def with_history(encounters: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
-def _flag(matched: DataFrame, return_date: str, days: int) -> DataFrame:
-    return matched.withColumn(FLAG, in_window("discharge_date", return_date, days).cast("int"))
+def _flaggers(rule: Rule, days: int) -> list[Transform]:
+    """The rule's two equivalent ways to flag stays: by one window, and by way of patient days."""
+    if rule == "next":
+        returned, ways = "next_admit_date", [_next_by_window, _next_by_day]
+    elif rule == "any":
+        returned = "first_return_date"
+        ways = [partial(way, days=days) for way in (_first_return_by_window, _first_return_by_day)]
+    else:
+        raise ValueError(f"Unknown readmission rule {rule!r}; use 'next' or 'any'")
+
+    def flag(match: Transform, stays: DataFrame) -> DataFrame:
+        readmitted = in_window("discharge_date", returned, days)
+        return match(stays).withColumn(FLAG, readmitted.cast("int"))
+
+    return [partial(flag, match) for match in ways]
 
 
 def _next_by_window(encounters: DataFrame) -> DataFrame:
@@ -155,6 +142,36 @@ def _next_by_day(encounters: DataFrame) -> DataFrame:
     )
 
 
+def _first_return_by_window(encounters: DataFrame, days: int) -> DataFrame:
+    """Sort each stay, at its discharge, among the patient's admissions, and read back in time."""
+    admissions = encounters.select("patient_id", F.col("admit_date").alias("_admission"))
+    backwards = (
+        Window.partitionBy("patient_id")
+        .orderBy(F.coalesce("_admission", "discharge_date").desc(), F.asc_nulls_first("_admission"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_time = F.when(in_window("discharge_date", "_first", days), F.col("_first"))
+    return (
+        encounters.unionByName(admissions, allowMissingColumns=True)
+        .withColumn("_first", F.min("_admission").over(backwards))
+        .where(F.isnull("_admission"))
+        .select(*encounters.columns, in_time.alias("first_return_date"))
+    )
+
+
+def _first_return_by_day(encounters: DataFrame, days: int) -> DataFrame:
+    admission = F.when(F.col("admitted"), F.col("day"))
+    returns = (
+        _patient_days(encounters)
+        .withColumn("first_return_date", F.min(admission).over(_days_so_far(F.desc("day"))))
+        .where((F.col("discharges") > 0) & in_window("day", "first_return_date", days))
+        .select("patient_id", F.col("day").alias("discharge_date"), "first_return_date")
+    )
+    return encounters.join(returns, ["patient_id", "discharge_date"], "left").select(
+        *encounters.columns, "first_return_date"
+    )
+
+
 def _patient_days(encounters: DataFrame) -> DataFrame:
     """One row per patient and day with an admission or a discharge."""
     admission = F.struct(F.col("admit_date").alias("day"), F.lit(True).alias("admitted"))

@@ -38,6 +38,9 @@ def merge_feeds(tables: Mapping[str, DataFrame], store: TableStore) -> Snapshot:
     Beside each table, ``<table>_changes`` holds the winning messages with their ``change_kind`` and
     ``<table>_quarantine`` the unsound ones with their ``reasons``. Nothing is published unless the
     merged keys are unique. Merging the same feeds into the outcome changes no table.
+
+    The tables don't remember which message they hold, so the feeds must be complete: a late message
+    offered without the newer one that it precedes would win.
     """
     draft = store.begin()
 

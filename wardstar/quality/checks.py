@@ -124,7 +124,7 @@ def with_unknown_parents(tables: Mapping[str, DataFrame], child: Table) -> DataF
 
 
 def _mention(link_no: int, column: str, is_text: bool, uses: int) -> Column:
-    """One use or definition of a key. Numbers aren't turned into text, which would be slow."""
+    """A child's use of a key or, with 0 ``uses``, a parent's definition. Numbers stay numbers."""
     number, text = (F.lit(None), F.col(column)) if is_text else (F.col(column), F.lit(None))
     return F.struct(F.lit(link_no), number, text, F.lit(uses)).cast(
         "struct<link_no: int, number: bigint, text: string, uses: int>"

@@ -115,7 +115,7 @@ def monthly_length_of_stay(stays: Stays) -> DataFrame:
 
 
 def segments_by_rate(stays: Stays) -> DataFrame:
-    """Every facility, department name, primary diagnosis and age group, ranked by readmissions."""
+    """Every facility, department name, primary diagnosis and age group, ranked by its rate."""
     segment = ("facility_id", "department_name", "icd10_code", "age_group")
     order = [F.desc_nulls_last("readmission_rate_30d"), *map(F.asc_nulls_last, segment)]
     ranked = number_rows(measure(stays, READMISSION_METRICS, segment), order, "sort_position")
@@ -123,7 +123,10 @@ def segments_by_rate(stays: Stays) -> DataFrame:
 
 
 def highest_rates(stays: Stays, min_discharges: int = MIN_DISCHARGES) -> DataFrame:
-    """Department names and primary diagnoses, each ranked by readmission rate."""
+    """Department names and primary diagnoses, each ranked by readmission rate.
+
+    The ranking sees one row per name or code, so its size doesn't grow with the number of stays.
+    """
     attributes = {"department": "department_name", "diagnosis": "icd10_code"}
     by_rate = Window.partitionBy("breakdown").orderBy(F.desc("readmission_rate_30d"))
     return (
@@ -221,7 +224,10 @@ def demographic_slice(stays: Stays) -> DataFrame:
 
 
 def priority_cohorts(stays: Stays, min_discharges: int = MIN_DISCHARGES) -> DataFrame:
-    """Insurance types and age groups ranked by readmission rate, then by readmissions."""
+    """Insurance types and age groups ranked by readmission rate, then by readmissions.
+
+    The ranking sees five rows per insurance type, so it needs no partitioning.
+    """
     by_need = Window.orderBy(F.desc("readmission_rate_30d"), F.desc("readmission_count_30d"))
     return (
         measure(stays, READMISSION_METRICS, ("insurance_type", "age_group"))

@@ -100,6 +100,7 @@ def _describe_files(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
     declared = columns_by_table[F.col("table_name")]
     header = F.coalesce("header", F.array())
+    positions = F.transform(declared, lambda name: csv.header_position(header, name))
     return (
         records.groupBy(*FILE)
         .agg(F.count_if(_is_data()).alias("record_count"))
@@ -108,8 +109,6 @@ def _describe_files(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
             *FILE,
             "record_count",
             F.array_except(declared, header).alias("missing_columns"),
-            F.transform(declared, lambda name: csv.header_position(header, name)).alias(
-                "positions"
-            ),
+            positions.alias("positions"),
         )
     )
