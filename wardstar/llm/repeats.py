@@ -80,9 +80,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             how="inner",
         )
         .select("found.*", whole_text().alias("text"))
-        .mapInArrow(lambda batches: _contexts(batches, shape), _CONTEXT_SCHEMA)
+        .mapInArrow(lambda batches: _contexts(_once_each(batches), shape), _CONTEXT_SCHEMA)
         .withColumn("part", part)
         .repartition("head", "part")
+        .distinct()
         .sortWithinPartitions("head", "part", "after")
         .mapInArrow(lambda batches: _compare_neighbours(batches, shape), _MARK_SCHEMA)
     )
@@ -147,6 +148,17 @@ def _recurring_suffixes(docs: DataFrame, shape: _Shape) -> DataFrame:
     )
 
 
+def _once_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows without their repeats, so that a much repeated row crowds no part."""
+    seen = set()
+    for batch in filter(len, batches):
+        is_new = []
+        for identity in zip(*(batch[name].to_pylist() for name in IDENTITY), strict=True):
+            is_new.append(identity not in seen)
+            seen.add(identity)
+        yield batch.filter(is_new)
+
+
 def _contexts(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
     """Give each suffix the words ``before`` and ``after`` its head in the windows that chose it."""
     for rows in (batch[part] for batch in batches for part in slices(sizes_of(batch["text"]))):
