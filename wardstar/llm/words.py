@@ -69,14 +69,41 @@ def from_bytes(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.
 
 
 def hash_words(texts: pa.Array) -> Ragged:
-    """A hash of each word, which is a run of anything but ASCII white space."""
-    parts = pc.ascii_split_whitespace(texts)
-    words = parts.flatten().cast(pa.binary())
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    hashed = Ragged(hashes[coded.indices.to_numpy()], parts.offsets.to_numpy())
-    return hashed.select(pc.binary_length(words).to_numpy() > 0)
+    """A hash of each word, which is a run of anything but ASCII white space.
+
+    Nearly every word is covered by its first and its last eight bytes, which are read as numbers.
+    """
+    text = to_bytes(texts)
+    starts, ends = _find_words(text)
+    data = text.values.tobytes() + bytes(8)
+    eight_bytes_at = np.ndarray(len(text.values), "<u8", data, strides=1)
+    lengths = (ends - starts).astype(np.uint64)
+    surplus_bits = 64 - 8 * np.minimum(lengths, 8)
+    hashes = _mix((eight_bytes_at[starts] << surplus_bits) + lengths * _BASE)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _mix(hashes[longer] + eight_bytes_at[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), ends[longest].tolist(), strict=True)
+    digests = (xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans)
+    hashes[longest] = np.fromiter(digests, np.uint64, len(longest))
+    return Ragged(hashes, np.searchsorted(starts, text.bounds))
+
+
+def _find_words(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which words start and end. No word reaches into the next text."""
+    data = text.values
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    word_follows, word_precedes = np.append(inside, False), np.append(False, inside)
+    is_break = word_follows != word_precedes
+    is_break[text.bounds] = True
+    return np.flatnonzero(is_break & word_follows), np.flatnonzero(is_break & word_precedes)
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
 
 
 def hash_windows(words: Ragged, width: int) -> np.ndarray:
