@@ -14,7 +14,7 @@ from wardstar.llm.decontamination import mark_contamination
 from wardstar.llm.documents import read_benchmark, read_documents
 from wardstar.llm.line_dedup import kept_text, mark_repeated_lines
 from wardstar.llm.near_duplicates import drop_near_duplicates
-from wardstar.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from wardstar.llm.pieces import PieceModel, encode_and_decode
 from wardstar.llm.quality import judge_quality
 from wardstar.llm.queries import token_report
 from wardstar.sources.scratch import stage
@@ -51,8 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null or empty text, with digests of the round trip."""
-    model = PieceModel()
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_and_decode(docs, PieceModel())
     return decoded.select("doc_id", *token_report(), "token_ids")
 
 

@@ -10,6 +10,7 @@ make no hot keys. Chunks too rare for the table are segmented once in each slice
 """
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -20,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.batches import map_slices, sizes_of, slices
+from wardstar.llm.batches import map_slices, sizes_of, slices, struct_of
 from wardstar.llm.documents import whole_text, with_derived
 from wardstar.llm.words import from_bytes, to_bytes
 from wardstar.sources.scratch import stage
@@ -87,27 +88,7 @@ def encode_pieces(
     ``max_table_chunks`` bounds the table that is broadcast, and doesn't change the result. A null
     or empty text has no ids.
     """
-    table = chunk_table(docs, model, max_table_chunks).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (
-            table["chunk"].cast(pa.string()).combine_chunks(),
-            table["ids"].cast(pa.list_(pa.int32())).combine_chunks(),
-        )
-    )
-
-    def join_ids(texts: pa.Array) -> pa.Array:
-        known_chunks, known_ids = shared.value
-        chunks, bounds = model.split(texts)
-        codes_of_known = pc.index_in(known_chunks, chunks.dictionary)
-        known = codes_of_known.drop_null().to_numpy()
-        rare = np.delete(np.arange(len(chunks.dictionary)), known)
-        ids = pa.concat_arrays(
-            [known_ids.filter(codes_of_known.is_valid()), model.segment(chunks.dictionary.take(rare))]
-        )
-        row_of_code = np.argsort(np.append(known, rare))
-        by_position = ids.take(row_of_code[chunks.indices.to_numpy()])
-        return pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
-
+    join_ids = _encoder(docs, model, max_table_chunks)
     token_ids = map_slices(join_ids, "array<int>", whole_text(), budget=_SLICE_BYTES)
     return with_derived(docs, token_ids, lambda ids: {"token_ids": ids})
 
@@ -118,6 +99,19 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return with_derived(encoded, decoded, lambda text: {"decoded_text": text})
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and :func:`decode_pieces` with one Python worker per task, not two."""
+    join_ids = _encoder(docs, model, MAX_TABLE_CHUNKS)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = join_ids(texts)
+        return struct_of(ids=ids, text=model.decode(ids))
+
+    result_type = "struct<ids: array<int>, text: string>"
+    both = map_slices(round_trip, result_type, whole_text(), budget=_SLICE_BYTES)
+    return with_derived(docs, both, lambda it: {"token_ids": it.ids, "decoded_text": it.text})
+
+
 def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = MAX_TABLE_CHUNKS) -> DataFrame:
     """The most recurrent distinct chunks, ``max_chunks`` at most, each with its ``ids``."""
 
@@ -143,3 +137,31 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = MAX_TABLE_
     return tiers.where(F.col("tier").isin(fitting)).select(
         "chunk", map_slices(model.segment, "array<int>", F.col("chunk")).alias("ids")
     )
+
+
+def _encoder(
+    docs: DataFrame, model: PieceModel, max_table_chunks: int
+) -> Callable[[pa.Array], pa.Array]:
+    """Build the corpus's chunk table, and return a function that encodes texts through it."""
+    table = chunk_table(docs, model, max_table_chunks).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            table["chunk"].cast(pa.string()).combine_chunks(),
+            table["ids"].cast(pa.list_(pa.int32())).combine_chunks(),
+        )
+    )
+
+    def join_ids(texts: pa.Array) -> pa.Array:
+        known_chunks, known_ids = shared.value
+        chunks, bounds = model.split(texts)
+        codes_of_known = pc.index_in(known_chunks, chunks.dictionary)
+        known = codes_of_known.drop_null().to_numpy()
+        rare = np.delete(np.arange(len(chunks.dictionary)), known)
+        ids = pa.concat_arrays(
+            [known_ids.filter(codes_of_known.is_valid()), model.segment(chunks.dictionary.take(rare))]
+        )
+        row_of_code = np.argsort(np.append(known, rare))
+        by_position = ids.take(row_of_code[chunks.indices.to_numpy()])
+        return pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
+
+    return join_ids

@@ -15,7 +15,7 @@ from wardstar.llm.language import identify_language, learn_dictionaries
 from wardstar.llm.licenses import scan_licenses
 from wardstar.llm.line_dedup import kept_text, mark_repeated_lines
 from wardstar.llm.near_duplicates import jaccard_join
-from wardstar.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from wardstar.llm.pieces import PieceModel, encode_and_decode
 from wardstar.llm.quality import judge_quality
 from wardstar.llm.repeats import remove_repeated_passages
 
@@ -68,8 +68,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = PieceModel()
-    decoded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model)
+    decoded = encode_and_decode(read_documents(spark, data_dir), PieceModel())
     return decoded.select("doc_id", *token_report())
 
 
