@@ -58,13 +58,13 @@ def test_whole_texts_are_classified_and_odd_ones_are_defined(spark, dictionaries
 def test_a_tie_names_the_first_language_and_is_rejected(spark, dictionaries):
     twins = {"zz": dictionaries["aa"], "aa": dictionaries["aa"]}
     row = identify_language(documents(spark, [(1, written_in("aa", Random(3)))]), twins).first()
-    assert (row.lang_nearest, row.lang_margin, row.lang_accepted) == ("aa", 0, "und")
+    assert (row.lang_nearest, row.lang_margin, row.lang_accepted) == ("zz", 0, "und")
 
 
 def test_the_model_is_bounded_and_does_not_depend_on_partitioning(spark):
     rows = labelled(spark, ["aa"] * 300 + ["bb"])
     learned = learn_dictionaries(rows, sample_documents=5, excerpt_length=50)
-    assert set(learned) == {"aa", "bb"}
+    assert list(learned) == ["aa", "bb"]
     assert 100 < len(learned["aa"]) <= 5 * 51
     assert learn_dictionaries(rows.repartition(4), 5, 50) == learned
     with pytest.raises(ValueError, match="more than 1 languages"):

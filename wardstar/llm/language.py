@@ -5,16 +5,14 @@ belongs to the language whose dictionary makes it smallest.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from string import digits, punctuation
 
-import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.llm.batches import map_slices
+from wardstar.llm.batches import map_values
 from wardstar.llm.documents import whole_text, with_derived
 
 UNDETERMINED = "und"
@@ -24,8 +22,11 @@ UNDETERMINED = "und"
 _BLOCK_BYTES = 4096
 _NOT_LANGUAGE = (digits + punctuation).encode()
 
-# A few words tell languages apart only when the best encoding is searched for, which is slow.
-_SHORT_BYTES = 400
+# Without something easy to compress, a few words would be stored as they are in every language.
+_PADDING = bytes(64)
+
+# A text whose two best sizes are this close is measured again, with a slow search for the best code.
+_CLOSE_BYTES = 8
 _FAST_LEVEL, _THOROUGH_LEVEL = 3, 19
 
 
@@ -35,7 +36,7 @@ def learn_dictionaries(
     excerpt_length: int = 400,
     max_languages: int = 256,
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang``, from rows that have one and whose text has a letter.
+    """A dictionary for each ``lang``, commonest first, from rows with a language and a letter.
 
     It holds an excerpt of at most ``excerpt_length`` characters from each of at most
     ``sample_documents`` documents, both chosen by hash. More than ``max_languages`` is an error, so
@@ -65,7 +66,8 @@ def learn_dictionaries(
     excerpts = defaultdict(set)
     for row in sample.collect():
         excerpts[row.lang].add(_normalise(row.excerpt))
-    return {lang: b" ".join(sorted(texts)) for lang, texts in excerpts.items()}
+    ranked = (lang for lang, _ in sorted(sizes, key=lambda row: (-row[1], row[0])))
+    return {lang: b" ".join(sorted(excerpts[lang])) for lang in ranked}
 
 
 def identify_language(
@@ -73,23 +75,13 @@ def identify_language(
 ) -> DataFrame:
     """Add the language of each whole text, judged by the text alone.
 
-    - ``lang_nearest``: the language that compresses it best; of equals, the first by name.
+    - ``lang_nearest``: the language that compresses it best; of equals, the first dictionary's.
     - ``lang_margin``: the share of bytes, 0 to 1, saved against the second best; 1 without a rival.
     - ``lang_accepted``: the nearest language, or ``und`` if the margin is below ``min_margin``.
 
     A text without a letter, or any text if there is no dictionary, is ``und`` with margin 0.
     """
-    languages = sorted(dictionaries)
-    shared = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in languages])
-    compressors: list[_Compressor] = []
-
-    def measure(texts: pa.Array) -> pa.Array:
-        if not compressors:
-            compressors.extend(map(_Compressor, shared.value))
-        contents = [_normalise(text) for text in texts.to_pylist()]
-        sizes = np.array([list(map(each.size, contents)) for each in compressors], np.int64)
-        bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(compressors)
-        return pa.ListArray.from_arrays(bounds, sizes.T.ravel())
+    shared = docs.sparkSession.sparkContext.broadcast(_Compressors(dictionaries.values()))
 
     def verdict(ranking: Column) -> dict[str, Column]:
         best, second = F.get(ranking, 0), F.get(ranking, 1)
@@ -101,30 +93,38 @@ def identify_language(
             "lang_accepted": F.when(known & (saved >= min_margin), best.lang).otherwise(UNDETERMINED),
         }
 
-    candidates = F.zip_with(
-        map_slices(measure, "array<long>", whole_text()),
-        F.lit(languages).cast("array<string>"),
-        lambda size, lang: F.struct(size.alias("size"), lang.alias("lang")),
+    languages = F.lit(list(dictionaries)).cast("array<string>")
+    candidates = F.transform(
+        map_values(lambda text: shared.value.sizes(text), "array<long>", whole_text()),
+        lambda size, no: F.struct(size.alias("size"), no.alias("no"), languages[no].alias("lang")),
     )
     return with_derived(docs, F.sort_array(candidates), verdict)
 
 
-class _Compressor:
-    """Measures texts against the dictionary of one language."""
-
-    def __init__(self, content: bytes):
-        self._fast = self._prepare(content, _FAST_LEVEL)
-        self._thorough = self._prepare(content, _THOROUGH_LEVEL)
+class _Compressors:
+    """Measures texts against all dictionaries, which each worker prepares once."""
 
-    @staticmethod
-    def _prepare(content: bytes, level: int):
-        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level, dictionary, write_content_size=False)
+    def __init__(self, contents: Iterable[bytes]):
+        self._contents = list(contents)
+        self._by_level = {}
 
-    def size(self, content: bytes) -> int:
-        compress = (self._thorough if len(content) <= _SHORT_BYTES else self._fast).compress
+    def sizes(self, text: str) -> list[int]:
+        content = b" %b " % _normalise(text)
         starts = range(0, len(content), _BLOCK_BYTES)
-        return sum(len(compress(content[start : start + _BLOCK_BYTES])) for start in starts)
+        blocks = [content[start : start + _BLOCK_BYTES] + _PADDING for start in starts]
+        sizes = self._measure(blocks, _FAST_LEVEL)
+        is_close = sum(size - min(sizes) < _CLOSE_BYTES for size in sizes) > 1
+        return self._measure(blocks, _THOROUGH_LEVEL) if is_close else sizes
+
+    def _measure(self, blocks: list[bytes], level: int) -> list[int]:
+        if level not in self._by_level:
+            self._by_level[level] = [
+                zstandard.ZstdCompressor(
+                    level, zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+                )
+                for content in self._contents
+            ]
+        return [sum(map(len, map(each.compress, blocks))) for each in self._by_level[level]]
 
 
 def _has_letter() -> Column:
