@@ -27,7 +27,7 @@ _PADDING = bytes(64)
 
 # A text whose two best sizes are this close is measured again, with a slow search for the best code.
 _CLOSE_BYTES = 8
-_FAST_LEVEL, _THOROUGH_LEVEL = 3, 19
+_FAST_LEVEL, _THOROUGH_LEVEL = 3, 14
 
 
 def learn_dictionaries(
