@@ -11,6 +11,7 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.005
 
 SALTS = 1024
+JOIN_SALTS = 64
 
 Transform = Callable[..., DataFrame]
 
@@ -39,16 +40,27 @@ def route_hot_keys(key: str, *tables: DataFrame, ordinary: Transform, hot: Trans
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """An equi-join that adaptive execution is always free to broadcast, or to split on hot keys.
 
-    It can do neither when the lookup comes straight from an aggregate, so the lookup gets a shuffle
-    of its own. Nor will it split a join whose partitioning a later grouping could reuse, which the
-    null-safe comparison rules out. Null keys still match nothing.
+    It can do neither if the join reuses the partitioning of an aggregate before it, or a later
+    grouping reuses the join's. The null-safe comparison rules out both. Null keys still match
+    nothing.
     """
     names = {name: f"_lookup_{name}" for name in key}
-    lookup = lookup.dropna(subset=key).withColumnsRenamed(names).hint("rebalance")
+    lookup = lookup.dropna(subset=key).withColumnsRenamed(names)
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
     return rows.join(lookup, matches, how).drop(*names.values())
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, *further: str) -> DataFrame:
+    """An inner equi-join for keys with many rows on both sides, whose output is the larger part.
+
+    The ``rows`` of a hot ``key`` are dealt out over many tasks, each of which gets its ``partners``.
+    """
+    salts = F.when(F.col(key).isin(hot_keys(rows, key)), JOIN_SALTS).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, *further, "_salt"]).drop("_salt")
+
+
 def with_group_minimum(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the least ``value`` of each row's group, dealing a large group out over many tasks."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
