@@ -11,14 +11,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.batches import map_slices, run_starts, sizes_of, struct_of, whole_groups
 from wardstar.llm.chosen_path import embed, find_buckets
-from wardstar.llm.documents import id_rank, unused_name, whole_text
+from wardstar.llm.documents import LAST_RANK, id_rank, unused_name, whole_text
 from wardstar.llm.words import Ragged, bounds_of, shingles
 from wardstar.operators.components import connected_components
+from wardstar.operators.frames import stack
 from wardstar.operators.skew import join_lookup
 from wardstar.sources.scratch import stage
 
@@ -29,6 +31,9 @@ BLOCK_SHINGLES = 1 << 19
 _TILE = ("cell", "low_block", "high_block")
 _MATRIX_CELLS = 1 << 21
 
+# Edges name a text by its least id and then its digest, so the least of a class gives the class id.
+_LABEL_TYPE = "struct<rank: long, digest: binary>"
+
 
 def jaccard_join(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.999
@@ -43,13 +48,22 @@ def jaccard_join(
     single shingle, so null, empty and blank texts are all linked. Repeated rows are linked like any
     copies. A class in which no row has an id has a null ``class_id``.
     """
+    nodes, compared, parents = _link_texts(docs, threshold, shingle_words, recall)
+    parts = [
+        nodes.where("copies > 1").select("digest", "rank", (F.col("copies") - 1).alias("links")),
+        compared.select("node.*", "links"),
+        parents.select("node.digest", "parent.rank", F.lit(0).alias("links")),
+    ]
+    totals = (F.min("rank").alias("rank"), F.sum("links").alias("links"))
+    linked = stack(parts).groupBy("digest").agg(*totals)
+
     digest, name = unused_name(docs, "digest"), unused_name(docs, "result")
-    classes = _classify_texts(docs, threshold, shingle_words, recall)
     result = F.col(name)
     return (
         docs.withColumn(digest, _digest())
-        .join(classes.select(F.struct("*").alias(name)), F.col(digest) == result.digest, "left")
-        .withColumns({"class_id": result.class_id, "n_links": result.n_links})
+        .join(linked.select(F.struct("*").alias(name)), F.col(digest) == result.digest, "left")
+        .withColumn("class_id", F.coalesce(F.nullif(result["rank"], F.lit(LAST_RANK)), "doc_id"))
+        .withColumn("n_links", F.zeroifnull(result.links))
         .drop(digest, name)
     )
 
@@ -58,12 +72,12 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.999
 ) -> DataFrame:
     """Exactly one row of each class of :func:`jaccard_join`: one with the least ``doc_id``."""
-    followers = _classify_texts(docs, threshold, shingle_words, recall).where(~F.col("leads"))
+    *_, followers = _link_texts(docs, threshold, shingle_words, recall)
     return (
         docs.select(_digest().alias("digest"), id_rank().alias("rank"), F.struct("*").alias("row"))
         .groupBy("digest")
         .agg(F.min_by("row", "rank").alias("row"))
-        .join(followers, "digest", "left_anti")
+        .join(followers.select("node.digest"), "digest", "left_anti")
         .select("row.*")
     )
 
@@ -72,8 +86,10 @@ def _digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
 
 
-def _classify_texts(docs: DataFrame, threshold: float, width: int, recall: float) -> DataFrame:
-    """Each distinct text's ``digest``, ``class_id``, ``n_links`` and whether it ``leads`` its class."""
+def _link_texts(
+    docs: DataFrame, threshold: float, width: int, recall: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All nodes, what the tiles found, and each linked ``node`` with its class's least ``parent``."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0):
         raise ValueError("Expected 0 < threshold <= 1, 0 < recall < 1 and shingle_words > 0")
     nodes = stage(_nodes(docs, width))
@@ -83,29 +99,15 @@ def _classify_texts(docs: DataFrame, threshold: float, width: int, recall: float
         .sortWithinPartitions(*_TILE, "block")
         .mapInArrow(
             lambda batches: _compare_tiles(batches, threshold, width),
-            "node long, parent long, links long",
+            f"node {_LABEL_TYPE}, parent {_LABEL_TYPE}, links long",
         )
     )
-    parents = connected_components(compared.where("parent < node").select("node", "parent"))
-    linked = stage(
-        compared.select("node", "links")
-        .unionByName(parents, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("links").alias("links"), F.coalesce(F.min("parent"), "node").alias("root"))
-        .join(nodes.select("node", "digest", "doc_id"), "node")
-    )
-    first = F.min(F.struct(id_rank().alias("rank"), "digest", "doc_id")).alias("first")
-    labelled = join_lookup(linked, linked.groupBy("root").agg(first), "root")
-    return nodes.join(labelled.select("node", "links", "first"), "node", "left").select(
-        "digest",
-        F.coalesce("first.doc_id", "doc_id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.nvl(F.col("first.digest") == F.col("digest"), F.lit(True)).alias("leads"),
-    )
+    edges = compared.where("parent < node").select("node", "parent")
+    return nodes, compared, connected_components(edges)
 
 
 def _nodes(docs: DataFrame, width: int) -> DataFrame:
-    """A numbered row for each distinct text, with its least id, ``copies`` and MinHash ``tokens``."""
+    """A numbered row for each distinct text, with its least ``rank``, ``copies`` and MinHash ``tokens``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = shingles(texts, width)
@@ -113,9 +115,9 @@ def _nodes(docs: DataFrame, width: int) -> DataFrame:
 
     sketched = map_slices(sketch, "struct<shingles: long, tokens: binary>", whole_text())
     return (
-        docs.select(_digest().alias("digest"), F.col("doc_id").cast("long"), sketched.alias("sketch"))
+        docs.select(_digest().alias("digest"), id_rank().alias("rank"), sketched.alias("sketch"))
         .groupBy("digest", "sketch.shingles", "sketch.tokens")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -123,34 +125,29 @@ def _nodes(docs: DataFrame, width: int) -> DataFrame:
 def _tiles(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
     """A row for each node in each of its tiles, with its ``text``, ``block`` and ``earlier_cells``."""
     weight = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight")
-    members = stage(
+    members = (
         buckets.groupBy("node")
         .agg(F.collect_set("leader").alias("cells"))
         .join(nodes, "node")
-        .select("node", "digest", "copies", weight, F.explode("cells").alias("cell"))
-    )
-    sizes = members.groupBy("cell").agg(
-        F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*")).alias("blocks")
-    )
-    placed = (
-        join_lookup(members, sizes, "cell")
-        .groupBy("digest", "node", "copies")
-        .agg(F.collect_list(F.struct("cell", "blocks")).alias("cells"))
+        .select("digest", "rank", "copies", weight, "cells", F.explode("cells").alias("cell"))
     )
+    blocks = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*")).alias("blocks")
+    large_cells = members.groupBy("cell").agg(blocks).where("blocks > 1")
     texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
     return (
-        placed.join(texts.dropDuplicates(["digest"]), "digest")
-        .select("*", F.inline("cells"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        join_lookup(members, large_cells, "cell", how="left")
+        .fillna(1, "blocks")
+        .join(texts.dropDuplicates(["digest"]), "digest")
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "cell",
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
             "block",
-            "node",
+            F.struct("rank", "digest").alias("label"),
             "copies",
-            F.filter("cells.cell", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
+            F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
             "text",
         )
     )
@@ -167,7 +164,9 @@ def _compare_tiles(
         sets = shingles(rows["text"], width)
         earlier_cells = rows["earlier_cells"]
         earlier = Ragged(earlier_cells.flatten().to_numpy(), bounds_of(sizes_of(earlier_cells)))
-        nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
+        copies, blocks, labels = rows["copies"].to_numpy(), rows["block"].to_numpy(), rows["label"]
+        by_label = pc.sort_indices(labels, [("rank", "ascending"), ("digest", "ascending")]).to_numpy()
+        nodes = np.argsort(by_label)
         on_diagonal = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
         parents, links = nodes.copy(), np.zeros(len(rows), np.int64)
         for start, end in pairwise(bounds):
@@ -180,8 +179,8 @@ def _compare_tiles(
                 parents[tile] = _least_reachable(similar, nodes[tile])
                 similar &= on_diagonal[start] | (blocks[tile, None] != blocks[tile])
                 links[tile] = (similar & (_intersections(earlier, start, end) == 0)) @ copies[tile]
-        found = pa.record_batch({"node": nodes, "parent": parents, "links": links})
-        yield found.filter((links > 0) | (parents < nodes))
+        found = {"node": labels, "parent": labels.take(by_label[parents]), "links": links}
+        yield pa.record_batch(found).filter((links > 0) | (parents < nodes))
 
 
 def _intersections(sets: Ragged, start: int, end: int) -> np.ndarray:
