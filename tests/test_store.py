@@ -46,6 +46,22 @@ def test_append_binds_by_name_and_leaves_earlier_files_alone(spark, filled):
     assert draft.folders("facilities")[:-1] == [first_folder]
 
 
+def test_parts_are_read_and_replaced_separately(spark, store):
+    draft = store.begin()
+    draft.clear("facilities", FACILITIES.schema, divided_by="facility_id % 2")
+    draft.append("facilities", frame(spark, FACILITIES, [HILLTOP, RIVERSIDE]))
+    even, _ = draft.folders("facilities")
+    assert draft.parts_of("facilities", frame(spark, FACILITIES, [HILLTOP])) == {1}
+    assert rows_of(draft.read_parts("facilities", {1})) == [HILLTOP]
+
+    others = [(3, "Annex", "West"), (4, "Bay", "East")]
+    draft.replace_parts("facilities", {1}, frame(spark, FACILITIES, others))
+    stored = draft.publish()
+    assert rows_of(stored["facilities"]) == [RIVERSIDE, *others]
+    assert (stored.row_count("facilities"), stored.folders("facilities")[0]) == (3, even)
+    assert store.unused_folders() == []
+
+
 def test_create_keeps_refuses_or_resets_existing_tables(filled):
     draft = filled.begin()
     with pytest.raises(TablesExistError, match="facilities"):

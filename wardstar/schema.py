@@ -55,13 +55,19 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with its natural ``key`` and, for a dimension, the ``surrogate`` key it is given."""
+    """A table with its natural ``key`` and, for a dimension, the ``surrogate`` key it is given.
+
+    ``alternate_key`` identifies a row as well. A stored table is ``divided_by`` an integer SQL
+    expression into parts that are rewritten separately.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     surrogate: str | None = None
+    alternate_key: tuple[str, ...] = ()
+    divided_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

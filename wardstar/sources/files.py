@@ -1,5 +1,7 @@
 """Small-file operations through Hadoop, so that they work on any file system Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def uri_path(spark: SparkSession, location: str) -> str:
+    """The absolute, percent-encoded path of a location, without scheme and host."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().getRawPath()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in ``parent``, and remove that folder after the block."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _locate(spark, location)
     stream = system.open(path)

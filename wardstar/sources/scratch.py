@@ -33,13 +33,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+def stage(rows: DataFrame, *partition_by: str, within: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet, ``within`` a folder or else the shared one, and read them back.
 
     Unlike a checkpoint, the copy lets its readers skip columns and partitions, and has a known size
     from which Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
+    folder = f"{within}/{uuid4().hex}" if within else new_folder(spark, "staged")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -6,6 +6,9 @@ each table, and readers follow the highest manifest::
     <root>/_versions/0000000002.json
     <root>/<table>/<random name>/part-*.parquet
 
+A table may be divided into parts by an integer expression. Each part then has folders of its own,
+so that a job can read or replace some parts without touching the others.
+
 Nothing is overwritten or removed, so a job may read the table it replaces, and a job that stops
 halfway leaves the published tables as they were.
 """
@@ -15,11 +18,11 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Any, Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +34,8 @@ from wardstar.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+_PART = "part_no"
+
 
 class TablesExistError(RuntimeError):
     """The target holds tables that the job wasn't allowed to replace."""
@@ -63,7 +68,8 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Data folders of replaced tables and stopped runs, for a retention job to expire."""
         snapshot = self.latest()
-        used = {folder for name in snapshot for folder in snapshot.folders(name)}
+        folders = (folder for name in snapshot for folder in snapshot.folders(name))
+        used = {folder.rsplit(f"/{_PART}=", 1)[0] for folder in folders}
         names = [name for name in files.list_names(self.spark, self.root) if name[0] != "_"]
         found = (
             f"{self.root}/{name}/{folder}"
@@ -103,11 +109,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._entries = entries
 
     def __getitem__(self, name: str) -> DataFrame:
-        entry = self._entries[name]
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
-            return small_frame(self.store.spark, [], schema)
-        return self.store.spark.read.load(self.folders(name), entry["format"], schema)
+        return self._read(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self._entries
@@ -126,6 +128,24 @@ class Snapshot(Mapping[str, DataFrame]):
         """A table's rows as counted while they were written."""
         return self._entries[name]["rows"]
 
+    def parts_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The parts of a table in which ``rows`` belong. An undivided table is all part 0."""
+        return {number for (number,) in rows.select(self._part_no(name)).distinct().collect()}
+
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        """Some parts of a table. The files of the others aren't even listed."""
+        return self._read(name, [path for path in self.folders(name) if _part_in(path) in parts])
+
+    def _part_no(self, name: str) -> Column:
+        return F.zeroifnull(F.expr(self._entries[name].get("divided_by") or "0"))
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        entry = self._entries[name]
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return small_frame(self.store.spark, [], schema)
+        return self.store.spark.read.load(folders, entry["format"], schema)
+
 
 class Draft(Snapshot):
     """A version being written. It reads its own writes; others see them after :meth:`publish`.
@@ -143,11 +163,11 @@ class Draft(Snapshot):
             raise TablesExistError(self.store.root, existing)
         for table in tables:
             if table.name not in existing or if_exists == "reset":
-                self.clear(table.name, table.schema)
+                self.clear(table.name, table.schema, table.divided_by)
 
-    def clear(self, name: str, schema: StructType) -> None:
-        """Make a table empty, which takes no file."""
-        self._entries[name] = _empty_entry(schema, "parquet")
+    def clear(self, name: str, schema: StructType, divided_by: str | None = None) -> None:
+        """Make a table empty, which takes no file. Rows appended later are ``divided_by`` this."""
+        self._entries[name] = {**_empty_entry(schema, "parquet"), "divided_by": divided_by}
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this version. Their files stay for readers of earlier versions."""
@@ -156,7 +176,18 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(name, rows, _empty_entry(rows.schema, file_format))
+        self._entries[name] = _empty_entry(rows.schema, file_format)
+        return self._write(name, rows)
+
+    def replace_parts(self, name: str, parts: Collection[int], rows: DataFrame) -> None:
+        """Take some parts out of a table, and append ``rows`` to what is left."""
+        entry = self._entries[name]
+        self._entries[name] = {
+            **entry,
+            "folders": [path for path in entry["folders"] if _part_in(path) not in parts],
+            "rows": entry["rows"] - (self.read_parts(name, parts).count() if parts else 0),
+        }
+        self.append(name, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them at the same time."""
@@ -166,9 +197,8 @@ class Draft(Snapshot):
         """Add ``rows`` by column name, creating the table if absent, and return their number."""
         if name not in self:
             return self.replace(name, rows, file_format)
-        entry = self._entries[name]
-        schema = StructType.fromJson(entry["schema"])
-        return self._write(name, rows.select(*schema.names).to(schema), entry)
+        schema = StructType.fromJson(self._entries[name]["schema"])
+        return self._write(name, rows.select(*schema.names).to(schema))
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all changes visible at once. Fails if another job has published in the meantime."""
@@ -179,17 +209,27 @@ class Draft(Snapshot):
         log.info("Published version %d of %s with rows %s", version, self.store.root, counts)
         return Snapshot(self.store, version, dict(self._entries), notes)
 
-    def _write(self, name: str, rows: DataFrame, entry: dict) -> int:
-        folder = f"{name}/{uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame) -> int:
+        entry, folder = self._entries[name], f"{name}/{uuid4().hex}"
+        path, divided = f"{self.store.root}/{folder}", bool(entry.get("divided_by"))
+        if divided:
+            rows = rows.withColumn(_PART, self._part_no(name)).hint("rebalance", _PART)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(f"{self.store.root}/{folder}", entry["format"])
-        count = written.get["rows"]
-        folders = [*entry["folders"], folder] if count else entry["folders"]
-        self._entries[name] = {**entry, "folders": folders, "rows": entry["rows"] + count}
+        counted.write.save(path, entry["format"], partitionBy=_PART if divided else None)
+        if count := written.get["rows"]:
+            inner = files.list_names(self.store.spark, path) if divided else []
+            added = [f"{folder}/{part}" for part in inner if part.startswith(_PART)] or [folder]
+            grown = {"folders": [*entry["folders"], *added], "rows": entry["rows"] + count}
+            self._entries[name] = entry | grown
         return count
 
 
+def _part_in(folder: str) -> int:
+    label, _, number = folder.rpartition("/")[2].partition("=")
+    return int(number) if label == _PART else 0
+
+
 def _empty_entry(schema: StructType, file_format: str) -> dict:
     return {
         "schema": schema.toNullable().jsonValue(),
