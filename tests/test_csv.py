@@ -39,15 +39,25 @@ def test_files_read_back_as_written_even_when_split_among_tasks(spark, tmp_path,
     assert found == sorted((4, *row) for row in rows)
 
 
-@pytest.mark.parametrize(
-    "text",
-    ['1,"never closed\n2,B\n', '1,5" Hill\n2,6" Dale\n', '1,"closed too late\n\n\n\n\n"\n'],
-)
-def test_a_stray_quote_fails_instead_of_swallowing_records(spark, tmp_path, monkeypatch, text):
-    """The files are corrupted on purpose, and made up for the test."""
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
-    (tmp_path / "facilities.csv").write_text("facility_id,facility_name\n" + text)
-    with pytest.raises(ValueError, match="line 2 of .*facilities.csv"):
+def test_quotes_within_values_and_very_long_values_read_as_in_python(spark, tmp_path):
+    """The odd values are made up for the test."""
+    random = Random(2)
+    values = ['5" Hill', 'a""b"', '"x\n5"" Dale,\n"', '"\n,"', '""', "plain", '"a,b"', '",\n""\n"']
+    records = [",".join(random.choices(values, k=3)) for _ in range(400)]
+    records[200] = '1,"' + "\n" * 10_001 + '",North'
+    text = "\n".join([",".join(FACILITIES.columns), *records])
+    (tmp_path / "facilities.csv").write_text(text)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        found = Exports(csv_files.read_export(spark, str(tmp_path))).text_rows(FACILITIES)
+    _, *expected = map(tuple, csv.reader(text.splitlines(keepends=True)))
+    assert rows_of(found, *FACILITIES.columns) == sorted(expected)
+
+
+def test_an_unclosed_quote_fails_instead_of_swallowing_records(spark, tmp_path):
+    """The file is corrupted on purpose, and made up for the test."""
+    (tmp_path / "facilities.csv").write_text('facility_id,facility_name\n1,"never closed\n2,B\n')
+    with pytest.raises(ValueError, match="line 2 of facilities.csv"):
         csv_files.read_export(spark, str(tmp_path))
 
 
@@ -103,3 +113,21 @@ def test_appending_resumes_after_a_stop_and_counts_each_export(spark, store):
         "2": {"appended": 0, "left_out": 0},
         "3": {"appended": 1, "left_out": 0},
     }
+
+
+def test_appending_takes_in_late_and_corrected_files_and_skips_the_rest(spark, store):
+    def append(*lines: str):
+        header = ",".join(DIAGNOSES.columns)
+        files = (csv_file(1, "diagnoses", [header, line], no) for no, line in enumerate(lines))
+        records = frame(spark, EXPORT_RECORDS, [record for file in files for record in file])
+        return append_exports(records, DIAGNOSES, store)
+
+    first = append("E1,1,A1,,1", "E2,x,A1,,1")
+    late = append("E1,1,A1,,1", "E2,x,A1,,1", "E3,1,C3,,1")
+    assert rows_of(late["diagnoses"], "encounter_id") == [("E1",), ("E3",)]
+    assert late.folders("diagnoses")[:1] == first.folders("diagnoses")
+
+    corrected = append("E1,1,Z9,,1", "E2,1,A1,,1", "E3,1,C3,,1")
+    assert rows_of(corrected["diagnoses"], "icd10_code") == [("A1",), ("C3",), ("Z9",)]
+    assert corrected.notes["batches"]["diagnoses"] == {"1": {"appended": 3, "left_out": 0}}
+    assert append("E1,1,Z9,,1").version == corrected.version

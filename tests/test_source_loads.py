@@ -14,6 +14,7 @@ from tests.support import (
 )
 from wardstar.catalog import EXPORT_RECORDS
 from wardstar.plans import flow
+from wardstar.plans.export_changes import change_log, publish_changes
 from wardstar.plans.feed_merge import merge_feeds
 from wardstar.plans.source_refresh import load_log, refresh_sources
 from wardstar.quality.checks import QualityError
@@ -56,7 +57,40 @@ def test_a_refused_export_leaves_empty_tables_and_loads_once_corrected(spark, st
     assert contents(refresh_sources(frame(spark, EXPORT_RECORDS, export(1, FIRST)), store)) == FIRST
 
 
-def test_the_flow_skips_finished_stages_and_follows_new_exports(spark, tmp_path):
+def test_a_resent_export_is_loaded_again_only_if_its_content_differs(spark, store):
+    def refresh(*exports):
+        records = [record for no, rows in exports for record in export(no, rows)]
+        return refresh_sources(frame(spark, EXPORT_RECORDS, records), store)
+
+    grown = hospital(patients=[*FIRST["patients"], patient("P3")])
+    refresh((1, FIRST), (2, SECOND))
+    resent = refresh((2, grown))
+    assert contents(resent) == grown
+    assert refresh((1, FIRST), (2, grown)).version == resent.version
+    assert refresh((1, SECOND)).version == resent.version
+
+    spoilt = refresh((1, FIRST), (2, ORPHANED))
+    assert (contents(spoilt), spoilt.notes["export_no"]) == (FIRST, 1)
+    assert spoilt.version == resent.version + 1
+
+
+def test_exports_are_compared_with_the_last_faultless_one(spark, store):
+    later = {**SECOND, "diagnoses": FIRST["diagnoses"][1:]}
+    records = export(1, FIRST) + export(2, ORPHANED) + export(3, later)
+    changes = publish_changes(frame(spark, EXPORT_RECORDS, records), store)
+    found = rows_of(change_log(changes))
+    assert [row[:2] + row[4:] for row in found[:-3]] == [(1, None, "inserted", "")] * 12
+    assert found[-3:] == [
+        (3, 1, "diagnoses", "E1|1", "deleted", ""),
+        (3, 1, "encounters", "E2", "updated", "admit_date,discharge_date"),
+        (3, 1, "encounters", "E3", "updated", "facility_id,department_id,discharge_date"),
+    ]
+    moved = changes["encounters_changes"].where("export_no = 3 AND encounter_id = 'E2'").first()
+    assert (moved.old, moved.new) == (stay("E2", 10, 12), stay("E2", 50, 52))
+    assert changes.notes["refused"] == {"2": "orphan"}
+
+
+def test_the_flow_skips_finished_stages_and_follows_corrected_exports(spark, tmp_path):
     def run(records):
         report = flow.run_flow(frame(spark, EXPORT_RECORDS, records), str(tmp_path))
         assert rows_of(report["reconciliation"], "is_match") == [(True,)] * 5
@@ -65,8 +99,10 @@ def test_the_flow_skips_finished_stages_and_follows_new_exports(spark, tmp_path)
     def versions():
         return [TableStore(spark, tmp_path / name).latest().version for name in ("sources", "star")]
 
-    assert run(export(1, ORPHANED)) == []
+    mistyped = hospital(patients=[patient("P1"), patient("P9")])
+    assert run(export(1, ORPHANED) + export(2, mistyped)) == []
 
+    # The correction leaves the numbers of exports and of records as they were.
     records = export(1, ORPHANED) + export(2, FIRST)
     with stopped_at(flow, "publish_ward_report"):
         run(records)
@@ -76,6 +112,9 @@ def test_the_flow_skips_finished_stages_and_follows_new_exports(spark, tmp_path)
         ("Riverside", "Day Unit", 2, 1, 0, 0, None, None),
     ]
     assert versions() == finished
+    assert run(export(1, ORPHANED) + export(2, SECOND)) == [
+        ("Hilltop", "Heart Care", 2, 3, 3, 0, 0.0, 3.0)
+    ]
 
 
 def test_merging_feeds_quarantines_once_and_can_be_repeated(spark, store):

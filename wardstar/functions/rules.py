@@ -1,13 +1,13 @@
 """Row-level rules that follow from a table's declaration."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.schema import Table
+from wardstar.schema import TEXT, Table
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -42,3 +42,14 @@ def faults(table: Table) -> Column:
         {f"not_null:{name}": broken for name, broken in missing_values(table).items()}
         | {f"too_long:{name}": broken for name, broken in overlong_values(table).items()}
     )
+
+
+def uniform_key(table: Table, columns: Sequence[str]) -> list[Column]:
+    """A key of up to one text and one number in a shape that lets tables share an aggregation."""
+    by_kind = {field.dtype == TEXT: F.col(field.name) for field in table.pick(*columns)}
+    if len(by_kind) < len(columns):
+        raise ValueError(f"The key {columns} of {table.name} has two columns of a kind")
+    return [
+        by_kind.get(True, F.lit("")).alias("key_text"),
+        by_kind.get(False, F.lit(0)).cast("long").alias("key_number"),
+    ]

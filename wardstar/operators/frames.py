@@ -15,12 +15,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each ``table_name`` with its ``row_count``."""
-    return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each table, counted in one query."""
+    named = stack(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(named.groupBy("table_name").count().collect())
 
 
 def small_frame(

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.catalog import SOURCE_TABLES
+from wardstar.catalog import EXPORT_RECORDS, SOURCE_TABLES
+from wardstar.operators.changes import unseen
 from wardstar.operators.frames import stack
-from wardstar.schema import INT, Field, Table
+from wardstar.schema import Table
 from wardstar.sources.exports import Exports, convert
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Snapshot, TableStore
@@ -47,31 +48,43 @@ def convert_exports(
 
 
 def append_exports(records: DataFrame, table: Table, store: TableStore) -> Snapshot:
-    """Append each export's convertible records to one table, tagged with their ``export_no``.
+    """Append each export's convertible records to one table, tagged with their export and file.
 
-    Keys aren't checked. The store's notes hold the ``appended`` and ``left_out`` counts of all
-    ``batches``, and a rerun skips the exports listed there.
+    Keys aren't checked. ``<table>_files`` lists the files that were taken in. A rerun skips those
+    whose content is the same and appends late ones. Stored rows are rewritten only to take out what
+    a corrected file held before. The store's notes count each export's ``appended`` and
+    ``left_out`` records under ``batches``.
     """
-    target = Table(table.name, (Field("export_no", INT), *table.fields), key=())
+    file, ledger = ["export_no", "file_id"], f"{table.name}_files"
+    target = Table(table.name, (*EXPORT_RECORDS.pick(*file), *table.fields), key=())
+    exports = _exports_of(records, table)
     draft = store.begin()
-    done = [int(export_no) for export_no in draft.notes.get("batches", {}).get(table.name, {})]
-    if table.name not in draft:
-        draft.create([target])
+    if ledger not in draft:
+        draft.create([target], if_exists="refuse")
+        draft.clear(ledger, exports.files.select(*file, "fingerprint", "record_count").schema)
         draft.publish()
 
-    exports = _exports_of(records.where(~F.col("export_no").isin(done)), table)
-    typed, _ = convert(exports.text_rows(table), table)
+    known = draft[ledger].select(*file, F.struct("fingerprint", "record_count").alias("known"))
+    changed = exports.files.join(known, file, "left").where(
+        ~F.col("fingerprint").eqNullSafe(F.col("known.fingerprint"))
+    )
+    added_records = F.sum(F.col("record_count") - F.zeroifnull("known.record_count"))
+    batches = sorted(changed.groupBy("export_no").agg(added_records, F.count("known")).collect())
+    typed, _ = convert(exports.only([no for no, *_ in batches], changed).text_rows(table), table)
     typed = stage(target.conform(typed), "export_no")
-    convertible = typed.groupBy("export_no").count()
-    delivered = exports.files.groupBy("export_no").agg(F.sum("record_count"))
-    batches = delivered.join(convertible, "export_no", "left").fillna(0)
-
-    for export_no, record_count, row_count in sorted(batches.collect()):
-        draft = store.begin()
-        batch = typed.where(F.col("export_no") == export_no)
-        appended = draft.append(table.name, batch) if row_count else 0
-        counts = {"appended": appended, "left_out": record_count - appended}
-        draft.notes.setdefault("batches", {}).setdefault(table.name, {})[str(export_no)] = counts
+
+    for export_no, record_count, corrections in batches:
+        draft, own = store.begin(), F.col("export_no") == export_no
+        rows_before = draft.row_count(table.name)
+        for name in (table.name, ledger) if corrections else ():
+            draft.replace(name, unseen(draft[name], changed.where(own), file))
+        draft.append(table.name, typed.where(own))
+        draft.append(ledger, changed.where(own))
+        appended = draft.row_count(table.name) - rows_before
+        by_export = draft.notes.setdefault("batches", {}).setdefault(table.name, {})
+        counts = by_export.setdefault(str(export_no), {"appended": 0, "left_out": 0})
+        counts["appended"] += appended
+        counts["left_out"] += record_count - appended
         draft.publish()
         log.info("Export %d of %s: %s", export_no, table.name, counts)
     return store.latest()

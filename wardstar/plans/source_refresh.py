@@ -1,59 +1,50 @@
 """Replacing the five source tables from full CSV exports, all together or not at all."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.catalog import SOURCE_TABLES
-from wardstar.functions.rules import any_of, overlong_values
-from wardstar.operators.frames import row_counts, small_frame, stack
-from wardstar.quality.checks import missing_parents, repeated_keys
-from wardstar.schema import Table
-from wardstar.session import map_concurrently
-from wardstar.sources.exports import Exports, is_convertible, typed_columns
-from wardstar.sources.scratch import stage
+from wardstar.operators.frames import row_counts, small_frame
+from wardstar.plans.export_validation import (
+    TABLE_NAMES,
+    Delivery,
+    convert_and_validate,
+    list_deliveries,
+)
+from wardstar.sources.exports import Exports
 from wardstar.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-# Reasons to refuse an export. The first that applies anywhere in it is reported.
-FAULTS = ("missing_file", "missing_column", "bad_value", "too_long", "duplicate_key", "orphan")
-
-_TABLE_NAMES = [table.name for table in SOURCE_TABLES]
-
-
-class Verdict(NamedTuple):
-    export_no: int
-    record_counts: dict[str, int]
-    fault: str | None
-
 
 def refresh_sources(records: DataFrame, store: TableStore) -> Snapshot:
     """Load the exports in order. A faultless one replaces all tables; a faulty one, none.
 
     All exports are converted and validated in scratch space before the first write to the store.
-    Exports up to the one already loaded are skipped, so a rerun never goes back to older data. The
-    store's notes name the loaded ``export_no`` and keep a log of all ``exports``.
+    An export is skipped only if its content is what an earlier run handled, or if the store holds
+    a newer one that isn't among ``records``. The store's notes name the loaded ``export_no`` and its
+    ``fingerprint``, and keep a log of all ``exports``.
     """
-    snapshot = store.latest()
-    if "export_no" in snapshot.notes:
-        records = records.where(F.col("export_no") > snapshot.notes["export_no"])
-    exports = Exports(records)
-    converted = map_concurrently(store.spark, lambda table: _convert(exports, table), SOURCE_TABLES)
-    tables = dict(zip(_TABLE_NAMES, converted, strict=True))
-    verdicts = _validate(exports, tables)
-
-    if not all(name in snapshot for name in _TABLE_NAMES):
-        draft = store.begin()
+    draft, exports = store.begin(), Exports(records)
+    pending = _pending(list_deliveries(exports), draft.notes)
+    tables, faults = convert_and_validate(exports, pending) if pending else ({}, {})
+
+    if not all(name in draft for name in TABLE_NAMES):
         draft.create(SOURCE_TABLES)
-        snapshot = draft.publish()
-    for verdict in verdicts:
-        snapshot = _apply(store.begin(), tables, verdict)
-    return snapshot
+        draft.publish()
+        draft = store.begin()
+    loaded, handled = draft.notes.get("export_no"), draft.notes.get("exports", {})
+    draft.notes["exports"] = {no: entry for no, entry in handled.items() if int(no) not in pending}
+    for export_no, delivery in pending.items():
+        _apply(draft, tables, export_no, delivery._replace(fault=faults[export_no]))
+        # While older exports are gone through again, readers keep the newer one that they had.
+        if loaded is None or export_no >= loaded:
+            draft.publish()
+            draft = store.begin()
+    return store.latest()
 
 
 def load_log(snapshot: Snapshot) -> DataFrame:
@@ -61,7 +52,7 @@ def load_log(snapshot: Snapshot) -> DataFrame:
     rows = [
         (int(export_no), name, entry["records"][name], entry["fault"], entry["stored"][name])
         for export_no, entry in snapshot.notes.get("exports", {}).items()
-        for name in _TABLE_NAMES
+        for name in TABLE_NAMES
     ]
     return small_frame(
         snapshot.store.spark,
@@ -71,68 +62,44 @@ def load_log(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _convert(exports: Exports, table: Table) -> DataFrame:
-    """The typed rows of all exports, each with the first ``fault`` that it has by itself."""
-    fault = F.when(~is_convertible(table), "bad_value").when(
-        any_of(overlong_values(table).values()), "too_long"
-    )
-    rows = exports.text_rows(table).select("export_no", *typed_columns(table), fault.alias("fault"))
-    return stage(rows, "export_no")
-
-
-def _validate(exports: Exports, tables: Mapping[str, DataFrame]) -> list[Verdict]:
-    """Validate all exports at once. A few rows per export are collected."""
-    by_table = exports.files.groupBy("export_no", "table_name").agg(F.sum("record_count"))
-    counts = defaultdict(dict)
-    for export_no, table_name, record_count in by_table.collect():
-        counts[export_no][table_name] = record_count
-
-    faults = defaultdict(set)
-    for export_no, fault in _find_faults(exports, tables).collect():
-        faults[export_no].add(fault)
-
-    verdicts = []
-    for export_no, delivered in sorted(counts.items()):
-        if not all(name in delivered for name in _TABLE_NAMES):
-            faults[export_no].add("missing_file")
-        record_counts = {name: delivered.get(name, 0) for name in _TABLE_NAMES}
-        first_fault = min(faults[export_no], key=FAULTS.index, default=None)
-        verdicts.append(Verdict(export_no, record_counts, first_fault))
-    return verdicts
-
-
-def _find_faults(exports: Exports, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct ``export_no`` and ``fault`` found in headers, values, keys and parents."""
-
-    def named(fault: str, rows: DataFrame) -> DataFrame:
-        return rows.select("export_no", F.lit(fault).alias("fault"))
-
-    found = [
-        named("missing_column", exports.refused_files()),
-        named("orphan", missing_parents(tables, SOURCE_TABLES, scope=["export_no"])),
-    ]
-    for table in SOURCE_TABLES:
-        rows = tables[table.name]
-        found.append(rows.select("export_no", "fault").dropna())
-        found.append(named("duplicate_key", repeated_keys(rows, ["export_no", *table.key])))
-    return stack(found).distinct()
-
-
-def _apply(draft: Draft, tables: Mapping[str, DataFrame], verdict: Verdict) -> Snapshot:
-    """Publish one export's outcome: its tables if it is faultless, and its log entry."""
-    if verdict.fault:
-        log.warning("Refused export %d: %s", verdict.export_no, verdict.fault)
-        stored = {name: draft.row_count(name) for name in _TABLE_NAMES}
+def _pending(deliveries: Mapping[int, Delivery], notes: Mapping) -> dict[int, Delivery]:
+    """The exports to go through so that the store ends as if it had seen them all in order."""
+    handled, loaded = notes.get("exports", {}), notes.get("export_no")
+    if loaded is not None and loaded not in deliveries:
+        if superseded := [no for no in deliveries if no < loaded]:
+            log.warning("Skipped exports %s, which are older than export %d", superseded, loaded)
+        deliveries = {no: delivery for no, delivery in deliveries.items() if no > loaded}
+
+    def is_changed(export_no: int) -> bool:
+        known = handled.get(str(export_no), {})
+        return known.get("fingerprint") != deliveries[export_no].fingerprint
+
+    first = min(filter(is_changed, deliveries), default=None)
+    if first is None:
+        return {}
+    if loaded is not None and first <= loaded:
+        # A changed export may now be refused, and then the last good one before it counts.
+        earlier = (no for no in deliveries if no < first and not handled[str(no)]["fault"])
+        first = max(earlier, default=first)
+    return {no: delivery for no, delivery in deliveries.items() if no >= first}
+
+
+def _apply(
+    draft: Draft, tables: Mapping[str, DataFrame], export_no: int, delivery: Delivery
+) -> None:
+    """Write one export's outcome: its tables if it is faultless, and its log entry."""
+    if delivery.fault:
+        log.warning("Refused export %d: %s", export_no, delivery.fault)
+        stored = {name: draft.row_count(name) for name in TABLE_NAMES}
     else:
-        of_export = F.col("export_no") == verdict.export_no
-        draft.replace_all(
-            {
-                name: rows.where(of_export).drop("export_no", "fault")
-                for name, rows in tables.items()
-            }
-        )
-        stored = dict(row_counts({name: draft[name] for name in _TABLE_NAMES}).collect())
-        draft.notes["export_no"] = verdict.export_no
-        log.info("Loaded export %d with rows %s", verdict.export_no, stored)
-    entry = {"records": verdict.record_counts, "fault": verdict.fault, "stored": stored}
-    return draft.publish(exports={**draft.notes.get("exports", {}), str(verdict.export_no): entry})
+        own = F.col("export_no") == export_no
+        draft.replace_all({name: rows.where(own).drop("export_no") for name, rows in tables.items()})
+        stored = row_counts({name: draft[name] for name in TABLE_NAMES})
+        draft.notes.update(export_no=export_no, fingerprint=delivery.fingerprint)
+        log.info("Loaded export %d with rows %s", export_no, stored)
+    draft.notes["exports"][str(export_no)] = {
+        "records": delivery.record_counts,
+        "fingerprint": delivery.fingerprint,
+        "fault": delivery.fault,
+        "stored": stored,
+    }

@@ -101,7 +101,7 @@ _WITH_ORPHANS = union_all(
     for link in table.foreign_keys
 )
 
-_VERDICTS = f"""
+VERDICTS = f"""
 {_CELLS},
 {", ".join(f"typed_{table.name} AS ({_typed_rows(table)})" for table in SOURCE_TABLES)},
 verdicts AS (
@@ -120,7 +120,7 @@ verdicts AS (
 """
 
 SOURCE_FULL_REFRESH = f"""
-{_VERDICTS},
+{VERDICTS},
 counts AS (
     SELECT export_no, table_name, count(record_no) AS record_count, export_fault
     FROM (SELECT *, unnest({[table.name for table in SOURCE_TABLES]}) AS table_name FROM verdicts)
@@ -136,7 +136,7 @@ FROM counts
 """
 
 EXPORTS_TO_DASHBOARD = f"""
-{_VERDICTS}
+{VERDICTS}
 SELECT facility_name, department_name, export_no, {HEADLINE_FIGURES}
 FROM (
     SELECT *, {NEXT_FLAG} AS readmission_30d_flag,

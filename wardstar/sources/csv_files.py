@@ -1,52 +1,56 @@
 """Turning a folder of CSV files into export records, one row per CSV record.
 
 Spark's CSV reader gives a whole file to one task as soon as values may hold line feeds. Here files
-are read as lines, in as many splits as their size calls for. A line with an odd number of quotes
-opens or closes a value, and only the lines from one such line to the next are brought together.
+are read as lines, in as many splits as their size calls for. Each line says for itself how it would
+end if it began inside a quoted value, and how if outside. Chaining these answers finds the records
+that span several lines, and only their lines are brought together.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.catalog import EXPORT_RECORDS, SOURCE_TABLES
 from wardstar.sources.scratch import stage
+from wardstar.sources.text_files import relative_path
 
-# A record of more lines than this is taken to be the result of a stray quote.
-MAX_RECORD_LINES = 10_000
+# A line that ends inside a quoted value. A quote in the middle of an unquoted value is plain text.
+_OPENS_VALUE = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
-# A line that ends inside a quoted value, and has no quote in the middle of an unquoted one.
-_OPENS_VALUE = r'\A(?:(?:"[^"]*+")*+[^",]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+_SPLIT = ["file_id", "split"]
 
 
 def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
     """The records of the UTF-8 files ``<table>.csv`` or ``<table>/*.csv`` in ``folder``.
 
-    ``record_no`` is the line, from 0, on which a record starts, and ``file_id`` a hash of the path.
-    Raises ``ValueError`` for a stray quote, which would make it uncertain where records end.
+    ``record_no`` is the line, from 0, on which a record starts, and ``file_id`` a hash of the file's
+    path within the folder. Raises ``ValueError`` for a quoted value that is never closed.
     """
-    lines = _numbered_lines(spark, folder)
-    spans = stage(_multiline_records(lines))
-    too_long = F.col("last_line") - F.col("record_no") >= MAX_RECORD_LINES
-    if stray := spans.where(~F.col("well_formed") | too_long).orderBy("path", "record_no").first():
-        raise ValueError(f"Stray quote on line {stray.record_no + 1} of {stray.path}")
+    return _records(_numbered_lines(spark, folder, F.lit(export_no)))
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_export`, for each subfolder whose name ends in the number of its export."""
+    export_no = F.regexp_extract("path", r"\A[^/]*?(\A-[0-9]+|[0-9]+)/", 1).try_cast("int")
+    return _records(_numbered_lines(spark, folder, export_no).dropna(subset="export_no"))
+
 
+def _records(lines: DataFrame) -> DataFrame:
     line = ["file_id", "line_no"]
-    members = spans.select(
+    members = _multiline_records(lines).select(
         "file_id", "record_no", F.explode(F.sequence("record_no", "last_line")).alias("line_no")
     )
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     joined = (
         lines.join(members, line)
-        .groupBy("table_name", "file_id", "record_no")
+        .groupBy("export_no", "table_name", "file_id", "record_no")
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
-    single = lines.join(members, line, "left_anti").select("table_name", *line, "text")
+    single = lines.join(members, line, "left_anti").select("export_no", "table_name", *line, "text")
     text = F.col("text")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return EXPORT_RECORDS.conform(
-        stage(joined).union(single),
-        {"export_no": F.lit(export_no), "record_text": without_line_end},
-    )
+    return EXPORT_RECORDS.conform(stage(joined).union(single), {"record_text": without_line_end})
 
 
 def _table_name(path: Column) -> Column:
@@ -57,47 +61,80 @@ def _table_name(path: Column) -> Column:
     )
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, folder: str, export_no: Column) -> DataFrame:
     """Each file's lines with their ``line_no``, which takes no shuffle of the lines themselves.
 
-    ``odd_before`` counts the lines with an odd number of quotes in the file's earlier splits.
+    ``opens`` and ``stays_open`` say whether a line ends inside a quoted value if it begins outside
+    or inside of one.
     """
     files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    text = F.col("value")
     lines = stage(
         files.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("text"),
-            (quotes % 2 == 1).alias("is_odd"),
+            text.alias("text"),
+            (text.contains('"') & text.rlike(_OPENS_VALUE)).alias("opens"),
+            (~text.contains('"') | F.concat(F.lit('"'), text).rlike(_OPENS_VALUE)).alias("stays_open"),
         ).withColumn("serial", F.monotonically_increasing_id())
     )
-    in_order = Window.partitionBy("path").orderBy("split")
-
-    def before(count: Column) -> Column:
-        return F.sum(count).over(in_order) - count
-
-    splits = lines.groupBy("path", "file_id", "split").agg(
-        _table_name(F.col("path")).alias("table_name"),
-        (before(F.count("*")) - F.min("serial")).alias("offset"),
-        before(F.count_if("is_odd")).alias("odd_before"),
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("split"))
+    splits = (
+        lines.groupBy("uri", "split")
+        .agg((lines_so_far - F.count("*") - F.min("serial")).alias("offset"))
+        .withColumn("path", relative_path(spark, folder, F.col("uri")))
+        .withColumns(
+            {
+                "export_no": export_no,
+                "table_name": _table_name(F.col("path")),
+                "file_id": F.xxhash64("path"),
+            }
+        )
     )
-    placed = lines.join(stage(splits.drop("path")), ["file_id", "split"])
+    placed = lines.join(stage(splits), ["uri", "split"])
     return placed.withColumn("line_no", F.col("serial") + F.col("offset"))
 
 
 def _multiline_records(lines: DataFrame) -> DataFrame:
-    """Pair up each file's odd lines as the ``record_no`` and the ``last_line`` of a record."""
-    in_split = Window.partitionBy("path", "split").orderBy("line_no")
-    opens_value = F.min_by(F.col("text").rlike(_OPENS_VALUE), "line_no")
+    """The first line, as ``record_no``, and the ``last_line`` of each record that has several.
+
+    A line either keeps the state, inside or outside, or turns it over, or ends in the same state
+    whatever came before. The state is that of the last such anchor, turned over as often as since.
+    """
+    opens, stays_open, line_no = F.col("opens"), F.col("stays_open"), F.col("line_no")
+    marks = lines.where(opens | ~stays_open).select(*_SPLIT, "path", line_no, opens, stays_open)
+    marks = _with_earlier(marks, "turns", F.sum, (opens & ~stays_open).cast("long"))
+    turned = F.zeroifnull("turns") % 2 == 1
+    anchor = F.when(opens == stays_open, F.struct(line_no, (opens != turned).alias("inside")))
+    marks = _with_earlier(marks, "anchor", F.max, anchor)
+
+    begins_inside = F.nvl(F.col("anchor.inside"), F.lit(False)) != turned
+    edges = marks.where(F.when(begins_inside, ~stays_open).otherwise(opens))
+    opening = F.when(~begins_inside, line_no)
+    spans = stage(
+        _with_earlier(stage(edges), "opened", F.max, opening)
+        .groupBy("path", "file_id", F.coalesce(opening, "opened").alias("record_no"))
+        .agg(F.max(F.when(begins_inside, line_no)).alias("last_line"))
+    )
+    if unclosed := spans.where(F.isnull("last_line")).orderBy("path").first():
+        raise ValueError(f"Unclosed quote on line {unclosed.record_no + 1} of {unclosed.path}")
+    return spans
+
+
+def _with_earlier(
+    lines: DataFrame, name: str, combine: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add ``value`` combined over the file's earlier lines, without a file meeting in one task.
+
+    Each split's window starts with an extra row that stands for all splits before it.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    splits_before = Window.partitionBy("file_id").orderBy("split").rowsBetween(*earlier)
+    lines_before = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(*earlier)
+    carried = lines.groupBy(*_SPLIT).agg(combine(combine(value)).over(splits_before).alias(name))
     return (
-        lines.where("is_odd")
-        .withColumn("pair", F.ceil((F.col("odd_before") + F.row_number().over(in_split)) / 2))
-        .groupBy("path", "file_id", "pair")
-        .agg(
-            F.min("line_no").alias("record_no"),
-            F.max("line_no").alias("last_line"),
-            (opens_value & (F.count("*") == 2)).alias("well_formed"),
-        )
+        lines.withColumn(name, value)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, combine(F.col(name)).over(lines_before))
+        .dropna(subset="line_no")
     )

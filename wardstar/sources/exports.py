@@ -1,6 +1,8 @@
 """Reading CSV exports: binding each file's columns by header name and converting their text."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.catalog import SOURCE_TABLES
 from wardstar.functions import csv
 from wardstar.functions.rules import any_of
+from wardstar.functions.sketches import fingerprint
 from wardstar.operators.frames import compute_once
 from wardstar.schema import Field, Table
 from wardstar.sources.scratch import stage
@@ -19,17 +22,25 @@ ORIGIN = [*FILE, "record_no"]
 class Exports:
     """CSV files held as export records. Each file has its own header.
 
-    ``files`` has one row per file, with its ``record_count``, the ``missing_columns`` of its header
-    and the ``positions`` of the declared columns in it. The last two are null for unknown tables.
+    ``files`` has one row per file, with its ``record_count``, a ``fingerprint`` of its content, the
+    ``missing_columns`` of its header and the ``positions`` of the declared columns in it. The last
+    two are null for unknown tables.
     """
 
     def __init__(self, records: DataFrame, tables: Sequence[Table] = SOURCE_TABLES):
         self._data = records.where(_is_data())
         self.files = stage(_describe_files(records, tables))
 
+    def only(self, export_nos: Sequence[int], files: DataFrame | None = None) -> Self:
+        """Some of the exports, with all their files or just the given rows of ``files``."""
+        narrowed, wanted = copy(self), F.col("export_no").isin(*export_nos)
+        narrowed._data = self._data.where(wanted)
+        narrowed.files = (self.files if files is None else files).where(wanted)
+        return narrowed
+
     def refused_files(self) -> DataFrame:
         """The files whose header lacks a declared column. They give no rows."""
-        return self.files.where(F.size("missing_columns") > 0).drop("positions")
+        return self.files.where(F.size("missing_columns") > 0).drop("positions", "fingerprint")
 
     def text_rows(self, table: Table) -> DataFrame:
         """Each record's origin and its declared columns as unquoted, otherwise unchanged text.
@@ -103,11 +114,15 @@ def _describe_files(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     positions = F.transform(declared, lambda name: csv.header_position(header, name))
     return (
         records.groupBy(*FILE)
-        .agg(F.count_if(_is_data()).alias("record_count"))
+        .agg(
+            F.count_if(_is_data()).alias("record_count"),
+            fingerprint(*ORIGIN, "record_text").alias("fingerprint"),
+        )
         .join(headers, FILE, "left")
         .select(
             *FILE,
             "record_count",
+            "fingerprint",
             F.array_except(declared, header).alias("missing_columns"),
             positions.alias("positions"),
         )
