@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from tests.odd_tables import odd_tables
 from tests.support import frame, rows_of, stopped_at
 from wardstar.catalog import AGENT_PAYLOADS, SAVED_REPLIES, SQL_SCRIPTS
 from wardstar.scripts import jobs
@@ -41,6 +42,27 @@ def test_reply_text_joins_strings_and_names_what_is_wrong(spark):
     assert {row[0]: row[1:] for row in found} == cases
 
 
+def test_size_depth_and_repeated_members_make_no_json_invalid(spark):
+    deep, long = "[" * 1200 + "]" * 1200, f'"{"x" * 21_000_000}"'
+    extras = [f'"a": {long}', f'"a": {"9" * 1200}', f'"a": {deep}', '"a": "\\"", "a": 2']
+    texts = [payload("one").replace("{", f"{{{extra},", depth) for extra in extras for depth in (1, 3)]
+    responses = frame(spark, AGENT_PAYLOADS, [(1, text, None, None) for text in texts[:1] + texts[2:]])
+    before = spark.conf.getAll
+    assert rows_of(with_reply_text(responses), "reply_text", "error_code") == [("one", None)] * 7
+    assert spark.conf.getAll == before
+
+
+def test_a_repeated_member_changes_nothing_else(spark):
+    payloads = [row[1] for row in odd_tables()["agent_payloads"] if row[1]]
+    payloads.append(json.dumps({"output": json.dumps([{"content": [{"text": "quoted"}]}])}))
+    found = [
+        rows_of(with_reply_text(frame(spark, AGENT_PAYLOADS, rows)).drop("payload"))
+        for opening in ('{"', '{"a": 1, "a": 2, "')
+        if (rows := [(no, text.replace('{"', opening, 1), "", "") for no, text in enumerate(payloads)])
+    ]
+    assert found[0] == found[1]
+
+
 def test_a_script_orders_the_sections_and_takes_the_last_of_a_repeated_one(spark):
     assert rows_of(with_script(frame(spark, SAVED_REPLIES, [(1, reply())])), "script") == [
         (
@@ -82,6 +104,10 @@ def test_statistics_skip_comments_and_blank_pieces(spark):
         ("DELETE FROM t; SELECT 1 WHERE x", "dev", "Kim", [], ["delete_without_where"]),
         ("DELETE FROM t\nGO\nSELECT 1 WHERE x", "dev", "Kim", [], []),
         ("TRUNCATE TABLE t; SELECT éexec", "dev", "Kim", [], ["destructive_table_reset"]),
+        ("SELECT \U00020000exec, exec\U00020000", "dev", "Kim", [], []),
+        ("SELECT \U0001f600exec\U0001f600", "dev", "Kim", ["forbidden_execution_statement"], []),
+        ("SELECT 1; DELETE FROM \U00020000where", "dev", "Kim", [], ["delete_without_where"]),
+        ("SELECT 1; DELETE FROM where\U00020000", "dev", "Kim", [], ["delete_without_where"]),
     ],
 )
 def test_policy_rules(spark, sql, environment, approver, blocking, warnings):
@@ -155,3 +181,28 @@ def test_each_response_is_gated_once_across_stops_and_reruns(spark, store):
         (3, "failed", ["no_sections"]),
         (4, "failed", ["invalid_json"]),
     ]
+
+
+def test_a_folder_is_screened_file_by_file_and_a_rerun_replaces_the_release(spark, store, tmp_path):
+    folder = tmp_path / "to screen+1%"
+    with pytest.raises(FileNotFoundError):
+        jobs.gate_folder(str(folder), store, "dev", "Kim")
+    (folder / "new").mkdir(parents=True)
+    texts = {
+        "a b+é.sql": "SELECT 1\rGO\r\nSELECT 2",
+        "empty.sql": "",
+        "new/empty.md": "",
+        "new/reply.md": reply(),
+        "notes.txt": "EXEC p",
+    }
+    for name, text in texts.items():
+        (folder / name).write_text(text, newline="")
+    gated = jobs.gate_folder(str(folder), store, "dev", "Kim")
+    assert rows_of(gated["outcomes"], "file_path", "status", "statement_count", "reasons") == [
+        ("a b+é.sql", "released", 2, []),
+        ("empty.sql", "blocked", 0, ["empty_sql"]),
+        ("new/empty.md", "failed", None, ["no_sections"]),
+        ("new/reply.md", "released", 4, []),
+    ]
+    assert (gated.notes["refused_files"], gated.row_count("audit_reports")) == (2, 3)
+    assert rows_of(jobs.gate_folder(str(folder), store, "prod", "Kim")["released"]) == []

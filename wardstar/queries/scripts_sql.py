@@ -113,7 +113,7 @@ def _pieces(text: str) -> str:
     return f"len([piece FOR piece IN {pieces} IF {_strip('piece')} <> ''])::INT"
 
 
-def _with_statistics(scripts: str) -> str:
+def with_statistics(scripts: str) -> str:
     return rf"""(
         SELECT *, {_pieces("replace(clean_sql, ';', chr(0))")} AS statement_count,
             {_pieces("coalesce(sql_text, '')")} AS batch_count
@@ -135,7 +135,7 @@ _AFTER_LAST_DELETE = (
     f"regexp_extract(piece, '(?is)^(.*{_NO_WORD})?DELETE{_SPACE}+FROM({_NO_WORD}.*)?$', 2)"
 )
 
-_RULE_LISTS = rf"""
+RULE_LISTS = rf"""
 concat_ws(',',
     if(lower(target_environment) = 'dev', NULL, 'non_dev_environment'),
     if(approved_by <> '', NULL, 'missing_approval'),
@@ -158,12 +158,12 @@ concat_ws(',',
 """
 
 SCRIPT_STATISTICS = f"""
-SELECT script_id, clean_sql, statement_count, batch_count FROM {_with_statistics("sql_scripts")}
+SELECT script_id, clean_sql, statement_count, batch_count FROM {with_statistics("sql_scripts")}
 """
 
 SCRIPT_POLICY_AUDIT = f"""
-SELECT script_id, statement_count, {_RULE_LISTS}, blocking_rules = '' AS execution_allowed
-FROM {_with_statistics("sql_scripts")}
+SELECT script_id, statement_count, {RULE_LISTS}, blocking_rules = '' AS execution_allowed
+FROM {with_statistics("sql_scripts")}
 """
 
 GENERATE_AND_GATE_SCRIPTS = f"""
@@ -171,8 +171,8 @@ WITH generated AS (
     SELECT *, script AS sql_text FROM ({GENERATE_SCRIPTS}) JOIN agent_payloads USING (response_id)
 ),
 audits AS (
-    SELECT response_id, statement_count, {_RULE_LISTS}
-    FROM {_with_statistics("generated")} WHERE script IS NOT NULL
+    SELECT response_id, statement_count, {RULE_LISTS}
+    FROM {with_statistics("generated")} WHERE script IS NOT NULL
 )
 SELECT response_id,
     CASE WHEN script IS NULL THEN 'failed' WHEN blocking_rules <> '' THEN 'blocked'

@@ -13,6 +13,7 @@ from wardstar.scripts.responses import with_reply_text
 from wardstar.session import map_concurrently
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Snapshot, TableStore
+from wardstar.sources.text_files import read_text_files
 
 log = logging.getLogger(__name__)
 
@@ -69,14 +70,8 @@ def release_scripts(responses: DataFrame, store: TableStore) -> Snapshot:
     if "outcomes" in draft:
         responses = unseen(responses, draft["outcomes"], ["response_id"])
 
-    has_script, allowed = F.isnotnull("script"), F.col("execution_allowed")
-    status = F.when(~has_script, "failed").when(allowed, "released").otherwise("blocked")
-    reasons = F.when(has_script, F.col("blocking_findings.rule")).otherwise(F.array("error_code"))
-    gated = stage(
-        with_audit(generate(responses).drop("reply_text"), "script")
-        .withColumns({"status": status, "reasons": reasons})
-        .withColumns({name: F.when(has_script, F.col(name)) for name in _FINDINGS})
-    )
+    gated = stage(_gate(generate(responses).drop("reply_text")))
+    has_script = F.isnotnull("script")
     released = F.col("status") == "released"
     additions = [
         ("outcomes", gated.select("response_id", "status", "error_code", *_FINDINGS)),
@@ -86,3 +81,42 @@ def release_scripts(responses: DataFrame, store: TableStore) -> Snapshot:
     ]
     map_concurrently(store.spark, lambda addition: draft.append(*addition), additions)
     return draft.publish()
+
+
+def gate_folder(folder: str, store: TableStore, environment: str, approver: str | None) -> Snapshot:
+    """Screen a folder of ``.sql`` files and ``.md`` replies, and release the scripts that may run.
+
+    Replaces the ``outcomes`` of all files, the JSON ``audit_reports`` of those that gave a script,
+    the ``released`` scripts and the ``quarantine``. The store's notes count the ``refused_files``.
+    """
+    is_reply = F.col("file_path").endswith(".md")
+    texts = read_text_files(store.spark, folder, ("sql", "md"))
+    scripts = with_script(texts.withColumn("markdown", F.when(is_reply, F.col("text")))).select(
+        "file_path",
+        F.when(is_reply, F.col("script")).otherwise(F.col("text")).alias("script"),
+        F.when(is_reply, F.col("error_code")).alias("error_code"),
+        F.lit(environment).cast("string").alias("target_environment"),
+        F.lit(approver).cast("string").alias("approved_by"),
+    )
+    draft = store.begin()
+    draft.replace("outcomes", _gate(scripts))
+    gated, released = draft["outcomes"], F.col("status") == "released"
+    replacements = [
+        ("released", gated.where(released).select("file_path", "script", "approved_by")),
+        ("quarantine", gated.where(~released).select("file_path", "status", "reasons", "script")),
+        ("audit_reports", gated.dropna(subset="script").select("file_path", *_AUDIT_REPORT), "json"),
+    ]
+    map_concurrently(store.spark, lambda replacement: draft.replace(*replacement), replacements)
+    return draft.publish(refused_files=draft.row_count("quarantine"))
+
+
+def _gate(scripts: DataFrame) -> DataFrame:
+    """Audit each ``script``, and add its ``status`` with the ``reasons`` against releasing it."""
+    has_script, allowed = F.isnotnull("script"), F.col("execution_allowed")
+    status = F.when(~has_script, "failed").when(allowed, "released").otherwise("blocked")
+    reasons = F.when(has_script, F.col("blocking_findings.rule")).otherwise(F.array("error_code"))
+    return (
+        with_audit(scripts, "script")
+        .withColumns({"status": status, "reasons": reasons})
+        .withColumns({name: F.when(has_script, F.col(name)) for name in _FINDINGS})
+    )

@@ -37,7 +37,8 @@ class PolicyRule(NamedTuple):
 def words(*phrases: str) -> str:
     """A pattern for any of the phrases as whole words, in any case and with any white space."""
     choices = "|".join(phrase.replace(" ", f"{SPACE}++") for phrase in phrases)
-    return rf"(?<!{WORD_CHARACTER})(?i:{choices})(?!{WORD_CHARACTER})"
+    # Java looks behind by 16-bit units, of which a letter above U+FFFF has two.
+    return rf"(?<!{WORD_CHARACTER}{{1,2}})(?i:{choices})(?!{WORD_CHARACTER})"
 
 
 def mentions(*phrases: str) -> Callable[[Submission], Column]:

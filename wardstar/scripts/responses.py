@@ -4,55 +4,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.text import stripped_pieces
+from wardstar.operators.frames import compute_once
 
 # The part of a response that holds text. Members of any other type become null when cast to it.
 RESPONSE_SHAPE = "struct<output: array<struct<content: array<struct<text: variant>>>>>"
 
+# By default the parser takes some things that aren't JSON, and refuses JSON that is long or deep.
+_STRICT_JSON = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def with_reply_text(responses: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``reply_text``, its ``text_count`` and an ``error_code``.
 
     The reply joins the stripped, non-blank strings at ``output[].content[].text`` with a blank line
     between them. The error is 'invalid_json' unless the payload is one complete JSON object, and
-    'no_text' if it has no such string.
-
-    JSON allows an object to repeat a member, and then the last counts. Spark can be told so only
-    for the whole session, which this function does.
+    'no_text' if it has no such string. Where an object repeats a member, the last counts.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = F.col("_texts")
-    error = F.when(F.isnull("_response"), "invalid_json").when(F.size(texts) == 0, "no_text")
+    error = F.when(texts.isNull(), "invalid_json").when(F.size(texts) == 0, "no_text")
+    strings = F.coalesce(_strings_by_variant(F.col(payload)), _strings_by_level(F.col(payload)))
     return (
-        responses.withColumn("_sealed", _parse_sealed(F.col(payload)))
-        .withColumn("_response", _unseal(F.col("_sealed"), F.col(payload)))
-        .withColumn("_texts", F.coalesce(_texts_of(F.col("_response")), F.array()))
+        compute_once(responses, _texts=stripped_pieces(strings))
         .select(
             *responses.columns,
             F.when(F.size(texts) > 0, F.array_join(texts, "\n\n")).alias("reply_text"),
-            F.size(texts).alias("text_count"),
+            F.zeroifnull(F.array_size(texts)).alias("text_count"),
             error.alias("error_code"),
         )
     )
 
 
-def _parse_sealed(payload: Column) -> Column:
-    """Parse the payload followed by its own hash.
+def _parse_whole(json: Column, shape: str) -> Column:
+    """An array of ``json`` in ``shape``: empty or null unless it is exactly one value.
 
-    Spark's JSON parsers stop after the first value and ignore what follows. The hash comes
-    second only if that value was the whole payload.
+    Spark's JSON parsers stop after the first value and ignore what follows. So the text is parsed
+    with its own hash after it, which comes second only if that value was the whole text.
     """
-    sealed = F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload), F.lit("]"))
-    return F.try_parse_json(sealed).try_cast("array<variant>")
+    seal = F.xxhash64(json)
+    sealed = F.concat(F.lit("["), json, F.lit(',{"seal":'), seal, F.lit("}]"))
+
+    def is_whole(values: Column) -> Column:
+        return F.to_json(F.get(values, 1)) == F.concat(F.lit('{"seal":'), seal, F.lit("}"))
 
+    parsed = F.array(F.from_json(sealed, f"array<{shape}>", _STRICT_JSON))
+    return F.transform(F.filter(parsed, is_whole), lambda values: values[0])
 
-def _unseal(sealed: Column, payload: Column) -> Column:
-    is_whole = F.get(sealed, 1).try_cast("bigint") == F.xxhash64(payload)
-    return F.when(is_whole, F.get(sealed, 0).try_cast(RESPONSE_SHAPE))
 
+def _strings_by_variant(payload: Column) -> Column:
+    """The reply's strings. Null for a payload that is invalid, or that a variant can't hold."""
 
-def _texts_of(response: Column) -> Column:
     def string_only(part: Column) -> Column:
         return F.when(F.schema_of_variant(part["text"]) == "STRING", part["text"].cast("string"))
 
-    parts = F.flatten(F.array_compact(response["output"]["content"]))
-    return stripped_pieces(F.transform(parts, string_only))
+    def strings(response: Column) -> Column:
+        parts = F.flatten(F.array_compact(response["output"]["content"]))
+        return F.when(response.isNotNull(), F.nvl(F.transform(parts, string_only), F.array()))
+
+    responses = _parse_whole(payload, "variant").try_cast(f"array<{RESPONSE_SHAPE}>")
+    return F.get(F.transform(responses, strings), 0)
+
+
+def _strings_by_level(payload: Column) -> Column:
+    """The same, more slowly, for a payload that repeats a member or is too large for a variant.
+
+    Each level is read as text. Every string, names included, first gets a leading underscore, so
+    that none can be mistaken for the text of a number, a list or an object.
+    """
+
+    def member(json: Column, name: str) -> Column:
+        return F.from_json(json, f"_{name} string", _STRICT_JSON)[f"_{name}"]
+
+    def objects(json: Column) -> Column:
+        items = F.when(json.startswith("["), F.from_json(json, "array<string>", _STRICT_JSON))
+        return F.filter(F.nvl(items, F.array()), lambda item: item.startswith("{"))
+
+    def strings(response: Column) -> Column:
+        parts = F.transform(objects(response["_output"]), lambda it: objects(member(it, "content")))
+        texts = F.transform(F.flatten(parts), lambda part: member(part, "text"))
+        found = F.transform(texts, lambda it: F.when(it.startswith("_"), F.substr(it, F.lit(2))))
+        return F.when(response.isNotNull(), found)
+
+    marked = F.regexp_replace(payload, _STRING, '"_$1')
+    return F.get(F.transform(_parse_whole(marked, "struct<_output: string, seal: long>"), strings), 0)
