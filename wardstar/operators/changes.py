@@ -60,10 +60,13 @@ def assign_keys(members: DataFrame, table: Table, stored: DataFrame | None = Non
     return number_rows(members, table.key, table.surrogate, start=(last_key or 0) + 1)
 
 
-def classify_changes(offered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def classify_changes(
+    offered: DataFrame, stored: DataFrame, table: Table, replaced: str | None = None
+) -> DataFrame:
     """The offered rows with their ``change_kind`` and any surrogate key that is stored for them.
 
-    The kind is 'inserted', 'updated' or 'unchanged'. In the comparison null equals null.
+    The kind is 'inserted', 'updated' or 'unchanged'. In the comparison null equals null. The values
+    stored so far are added as a struct if ``replaced`` names one.
     """
     kept = [table.surrogate] if table.surrogate else []
     values = F.struct(*(name for name in table.columns if name not in (*table.key, *kept)))
@@ -73,8 +76,9 @@ def classify_changes(offered: DataFrame, stored: DataFrame, table: Table) -> Dat
         .otherwise("updated")
     )
     known = stored.select(*table.key, *kept, values.alias("_stored"))
+    before = [F.col("_stored").alias(replaced)] if replaced else []
     return offered.join(known, list(table.key), "left").select(
-        *kept, *offered.columns, kind.alias("change_kind")
+        *kept, *offered.columns, kind.alias("change_kind"), *before
     )
 
 

@@ -1,7 +1,7 @@
 """Publishing report datasets from a stored star, once their figures agree with the fact."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from wardstar.operators.readmissions import FLAG
 from wardstar.operators.stays import Stays
 from wardstar.plans.star import Star, fact_totals
 from wardstar.reporting import datasets
+from wardstar.reporting.metrics import Sliced, additive_parts, breakdown
 from wardstar.session import map_concurrently, run_concurrently
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, Snapshot, TableStore
@@ -30,6 +31,15 @@ DATASETS: Mapping[str, Callable[[Stays], DataFrame]] = {
     "calendar": datasets.calendar,
 }
 
+SLICERS = (
+    "facility_name",
+    "department_name",
+    "diagnosis_description",
+    "age_group",
+    "gender",
+    "insurance_type",
+)
+
 # What the datasets read. The star is joined once for all of them.
 _FLAT_COLUMNS = (
     "encounter_id",
@@ -54,18 +64,37 @@ class ReconciliationError(RuntimeError):
     """Report figures differ from the fact's totals."""
 
 
-def refresh_dashboard(star: Star, store: TableStore) -> Snapshot:
-    """Replace all ``DATASETS`` together, and add the ``reconciliation`` of the overview."""
+def slicer_values(stays: Stays) -> DataFrame:
+    """Each ``value`` that each ``slicer`` offers, with its ``encounter_count``."""
+    offered = breakdown(stays, ["encounter_count"], {name: name for name in SLICERS})
+    return offered.withColumnsRenamed({"breakdown": "slicer", "member": "value"})
+
+
+def refresh_dashboard(
+    star: Star, store: TableStore, slicers: Mapping[str, Collection] | None = None
+) -> Snapshot:
+    """Replace all ``DATASETS`` together, over the stays that match all ``slicers``.
+
+    Adds the ``slicer_values`` of all stays and the ``reconciliation`` of the overview. The store's
+    notes keep the ``slicers``.
+    """
+    selection = {name: list(values) for name, values in (slicers or {}).items()}
+    if unknown := sorted(set(selection).difference(SLICERS)):
+        raise ValueError(f"Unknown slicers {unknown}; choose from {', '.join(SLICERS)}")
     stays = stage(star.select(*_FLAT_COLUMNS))
+    chosen = Sliced(stays, selection)
+    builders = {**DATASETS, "slicer_values": lambda _: slicer_values(stays)}
     draft = store.begin()
-    map_concurrently(store.spark, lambda name: draft.replace(name, DATASETS[name](stays)), DATASETS)
-    return publish_reconciled(draft, star, draft["overview"])
+    map_concurrently(store.spark, lambda name: draft.replace(name, builders[name](chosen)), builders)
+    draft.notes["slicers"] = selection
+    fact = Sliced(star, selection).select(*additive_parts(datasets.HEADLINE_METRICS))
+    return publish_reconciled(draft, fact, draft["overview"])
 
 
-def publish_reconciled(draft: Draft, star: Star, figures: DataFrame) -> Snapshot:
+def publish_reconciled(draft: Draft, fact: DataFrame, figures: DataFrame) -> Snapshot:
     """Publish ``draft`` only if the row of ``figures`` read from it equals the fact's totals."""
     spark = draft.store.spark
-    expected, reported = run_concurrently(spark, fact_totals(star.fact).first, figures.first)
+    expected, reported = run_concurrently(spark, fact_totals(fact).first, figures.first)
     rows = [
         (metric, expected[metric], value, _agree(expected[metric], value))
         for metric, value in reported.asDict().items()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from wardstar.catalog import FEED_OF
+from wardstar.catalog import DIAGNOSES, ENCOUNTERS, FEED_OF, PATIENTS
 from wardstar.operators.changes import (
     apply_changes,
     classify_changes,
@@ -12,6 +12,8 @@ from wardstar.operators.changes import (
     unsound_messages,
     upsert,
 )
+from wardstar.operators.frames import stack
+from wardstar.operators.skew import join_lookup
 from wardstar.quality.checks import repeated_keys, require_none
 from wardstar.schema import Table
 from wardstar.session import map_concurrently
@@ -19,17 +21,45 @@ from wardstar.sources.scratch import stage
 from wardstar.sources.store import Snapshot, TableStore
 
 
-def with_feeds_applied(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``tables`` with each key's latest sound message upserted, for every feed among them."""
+def feed_changes(tables: Mapping[str, DataFrame]) -> dict[Table, DataFrame]:
+    """For each source table whose feed is among ``tables``: each key's latest sound row."""
     fed = [table for table, feed in FEED_OF.items() if feed.name in tables]
 
-    def merge(table: Table) -> tuple[str, DataFrame]:
+    def winners(table: Table) -> DataFrame:
         feed = FEED_OF[table]
-        winners = latest_sound(tables[feed.name], feed)
-        return table.name, stage(upsert(tables[table.name], winners, table.key))
+        return stage(latest_sound(tables[feed.name], feed).select(*table.columns))
 
     spark = next(iter(tables.values())).sparkSession
-    return {**tables, **dict(map_concurrently(spark, merge, fed))}
+    return dict(zip(fed, map_concurrently(spark, winners, fed), strict=True))
+
+
+def with_changes(
+    tables: Mapping[str, DataFrame], changes: Mapping[Table, DataFrame]
+) -> dict[str, DataFrame]:
+    """``tables`` with the changed rows upserted as they are read. Nothing is copied."""
+    upserted = {
+        table.name: upsert(tables[table.name], rows, table.key) for table, rows in changes.items()
+    }
+    return {**tables, **upserted}
+
+
+def affected_sources(
+    tables: Mapping[str, DataFrame], changes: Mapping[Table, DataFrame]
+) -> dict[str, DataFrame]:
+    """:func:`with_changes`, with only the encounters of patients whose stays the changes can alter.
+
+    Those are the changed patients, and the earlier and present patients of each encounter that
+    changed or was recoded. A stay depends on no other patient's rows.
+    """
+    encounters, diagnoses = tables[ENCOUNTERS.name], tables[DIAGNOSES.name]
+    touched = stack(changes[table].select("encounter_id") for table in (ENCOUNTERS, DIAGNOSES))
+    earlier = encounters.join(touched, "encounter_id", "left_semi")
+    named = (changes[PATIENTS], changes[ENCOUNTERS], earlier)
+    patients = stack(rows.select("patient_id") for rows in named).distinct()
+    theirs = join_lookup(encounters, patients, "patient_id", how="left_semi")
+    stays = stage(upsert(theirs, changes[ENCOUNTERS], ENCOUNTERS.key))
+    narrowed = {DIAGNOSES.name: diagnoses.join(stays, "encounter_id", "left_semi")}
+    return with_changes({**tables, **narrowed}, changes) | {ENCOUNTERS.name: stays}
 
 
 def merge_feeds(tables: Mapping[str, DataFrame], store: TableStore) -> Snapshot:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.sketches import fingerprint
 from wardstar.operators.readmissions import FLAG
 from wardstar.plans.dashboard import publish_reconciled
 from wardstar.plans.source_refresh import refresh_sources
@@ -20,8 +21,8 @@ log = logging.getLogger(__name__)
 def run_flow(records: DataFrame, root: str) -> Snapshot:
     """Bring the stores ``sources``, ``star`` and ``report`` under ``root`` up to date.
 
-    Each stage records the input that it finished. A restart, or a run without new records, skips
-    the stages whose input hasn't changed. Returns the report store's tables.
+    Each stage records a fingerprint of the input that it finished, and is skipped for as long as
+    that content stays the same. Returns the report store's tables.
     """
     spark = records.sparkSession
 
@@ -34,10 +35,11 @@ def run_flow(records: DataFrame, root: str) -> Snapshot:
         job(store)
         return store.begin().publish(finished=finished)
 
-    delivered = list(records.agg(F.max("export_no"), F.count("*")).first())
+    delivered = list(records.agg(F.count("*"), fingerprint(*records.columns).cast("string")).first())
     sources = run_stage("sources", delivered, lambda store: refresh_sources(records, store))
     export_no = sources.notes.get("export_no")
-    star = run_stage("star", export_no, lambda store: load_star(sources, store, reset=True))
+    loaded = [export_no, sources.notes.get("fingerprint")]
+    star = run_stage("star", loaded, lambda store: load_star(sources, store, reset=True))
     return run_stage(
         "report", star.version, lambda store: publish_ward_report(Star(star), export_no, store)
     )
@@ -53,4 +55,4 @@ def publish_ward_report(star: Star, export_no: int | None, store: TableStore) ->
     sums = draft["ward_report"].withColumnsRenamed(
         {"readmission_count_30d": FLAG, "total_days": "length_of_stay_days"}
     )
-    return publish_reconciled(draft, star, measure(sums, HEADLINE_METRICS))
+    return publish_reconciled(draft, star.fact, measure(sums, HEADLINE_METRICS))

@@ -8,6 +8,7 @@ from wardstar.queries.shared_sql import (
     STAYS,
     any_flag,
     stays,
+    union_all,
     with_feed_applied,
 )
 
@@ -64,3 +65,61 @@ SELECT metric, figure AS fact_value, figure AS report_value, true AS is_match
 FROM (SELECT COLUMNS(*)::DOUBLE FROM (SELECT {HEADLINE_FIGURES} FROM {STAYS}))
 UNPIVOT INCLUDE NULLS (figure FOR metric IN (COLUMNS(*)))
 """
+
+
+def _commonest(attribute: str) -> str:
+    return f"""(
+        SELECT {attribute} FROM stays WHERE {attribute} IS NOT NULL
+        GROUP BY {attribute} ORDER BY count(*) DESC, {attribute} LIMIT 1
+    )"""
+
+
+def _view_figures(view: str, condition: str) -> str:
+    rate = "sum(readmission_30d_flag) / nullif(count(discharge_date), 0)"
+    length = "avg(length_of_stay_days)"
+    top_ten = "HAVING member IS NOT NULL ORDER BY metric_value DESC, member LIMIT 10"
+    return union_all(
+        f"""SELECT '{view}' AS view_name, '{dataset}' AS dataset, '{item}' AS item,
+            {member or "NULL::VARCHAR"} AS member, ({figure})::DOUBLE AS metric_value
+        FROM stays WHERE {condition} {f"GROUP BY {member}" if member else ""}
+        {top_ten if dataset == "top_diagnoses" else ""}"""
+        for dataset, item, member, figure in [
+            ("kpi_overview", "readmission_rate_30d", None, rate),
+            ("kpi_overview", "average_length_of_stay", None, length),
+            ("kpi_overview", "encounter_count", None, "count(*)"),
+            ("readmission_rate_breakdown", "facility", "facility_name", rate),
+            ("readmission_rate_breakdown", "age_group", "age_group", rate),
+            ("los_breakdown", "department", "department_name", length),
+            ("los_breakdown", "facility", "facility_name", length),
+            ("top_diagnoses", "diagnosis", "icd10_code", "sum(readmission_30d_flag)"),
+        ]
+    )
+
+
+_SITE = f"""facility_name = {_commonest("facility_name")}
+    AND department_name IN ('Adult Medicine', 'Heart Care')"""
+_COHORT = f"""diagnosis_description = {_commonest("diagnosis_description")}
+    AND age_group IN ('50-64', '65+') AND gender = 'F' AND insurance_type = 'Senior Public'"""
+
+DASHBOARD_SLICER_VIEWS = f"""
+WITH stays AS MATERIALIZED {STAYS}
+{_view_figures("site", _SITE)} UNION ALL {_view_figures("cohort", _COHORT)}
+"""
+
+STAR_DATABASE_PUBLISH = f"""
+WITH figures AS ({TARGET_MODEL_RUN})
+SELECT * FROM (VALUES
+    ('dim_patient', (SELECT patient_rows FROM figures), 'patient_key', 'patient_id', 0, ''),
+    ('dim_facility', (SELECT facility_rows FROM figures), 'facility_key', 'facility_id', 0, ''),
+    (
+        'dim_department', (SELECT department_rows FROM figures), 'department_key', 'department_id',
+        0, 'bed_count'
+    ),
+    ('dim_diagnosis', (SELECT diagnosis_rows FROM figures), 'diagnosis_key', 'icd10_code', 0, ''),
+    ('dim_date', (SELECT date_rows FROM figures), 'date_key', 'date_value', 0, ''),
+    (
+        'fact_encounter_outcomes', (SELECT fact_rows FROM figures), 'encounter_id', NULL,
+        6, 'diagnosis_key,discharge_date,discharge_date_key,length_of_stay_days'
+    )
+) tables (table_name, row_count, primary_key, unique_key, foreign_key_count, nullable_columns)
+"""
