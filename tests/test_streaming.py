@@ -1,4 +1,5 @@
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -13,9 +14,10 @@ from tests.support import (
     stopped_at,
     write_data_dir,
 )
-from wardstar.catalog import DIAGNOSIS_FEED, ENCOUNTER_FEED, ENCOUNTERS
+from wardstar.catalog import ENCOUNTER_FEED, ENCOUNTERS, FEEDS, PATIENTS
 from wardstar.operators.frames import small_frame
 from wardstar.queries import streams, streams_sql
+from wardstar.sources.scratch import shared_root
 from wardstar.sources.store import Draft
 from wardstar.streaming.live_table import LiveTable
 
@@ -25,6 +27,7 @@ JOBS = [
     "stream_readmission_alerts",
     "stream_primary_diagnosis_join",
     "stream_feed_quality",
+    "stream_late_patients",
 ]
 
 
@@ -32,7 +35,8 @@ JOBS = [
 def test_batches_stops_and_replays_change_nothing(spark, store, tmp_path, monkeypatch, name):
     rows, data_dir = odd_tables(seed=1), tmp_path / "data"
     add_file(data_dir, ENCOUNTERS, rows["encounters"])
-    for feed in (ENCOUNTER_FEED, DIAGNOSIS_FEED):
+    add_file(data_dir, PATIENTS, rows["patients"])
+    for feed in FEEDS:
         for part in range(3):
             add_file(data_dir, feed, rows[feed.name][part::3])
     monkeypatch.setattr(streams, "stream_table", partial(streams.stream_table, files_per_batch=1))
@@ -50,6 +54,7 @@ def test_batches_stops_and_replays_change_nothing(spark, store, tmp_path, monkey
             run()
     assert_matches_sql(run(), getattr(streams_sql, name.upper()), data_dir)
     assert store.latest().notes["batch_id"] == 2
+    assert not list(Path(shared_root(spark)).glob("temporary-*"))
 
 
 def test_an_unsound_message_is_quarantined_once_and_changes_nothing(spark, store, tmp_path):
@@ -85,3 +90,11 @@ def test_a_live_table_appends_then_merges_then_folds_without_changing_its_rows(s
         assert rows_of(table.read(draft)) == sorted(expected.items())
         layouts.append((draft.row_count(table.base), len(draft.folders(table.recent))))
     assert layouts == [(2, 1), (2, 2), (2, 1), (2, 2), (5, 0)]
+
+
+def test_a_lookup_of_one_key_reads_one_part_of_the_stored_rows(spark, store):
+    table, draft = LiveTable("t", ("id",), ("version",), part_rows=100), store.begin()
+    table.reset(draft, spark.range(1000).selectExpr("id", "0 AS version"))
+    found = table.look_up(draft, spark.range(7, 8))
+    assert rows_of(found) == [(7, 0)]
+    assert (len(found.inputFiles()), len(table.read(draft).inputFiles())) == (1, 10)

@@ -5,7 +5,7 @@ Called again with the same ``target``, a query reads only the files that have ar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.catalog import DIAGNOSIS_FEED, ENCOUNTER_FEED, ENCOUNTERS
+from wardstar.catalog import DIAGNOSIS_FEED, ENCOUNTER_FEED, ENCOUNTERS, PATIENT_FEED, PATIENTS
 from wardstar.sources.parquet import read_table, stream_table
 from wardstar.sources.store import TableStore
 from wardstar.streaming.alerts import current_alerts, start_readmission_alerts
@@ -13,6 +13,7 @@ from wardstar.streaming.coding_delay import start_coding_delay
 from wardstar.streaming.discharges import daily_discharges, start_daily_discharges
 from wardstar.streaming.encounters import ENCOUNTER_STATES, start_encounter_upsert
 from wardstar.streaming.feed_quality import start_feed_quality
+from wardstar.streaming.late_patients import start_late_patients, stays_with_patients
 
 
 def stream_encounter_upsert(
@@ -59,3 +60,12 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, target: str | None =
     store, messages = TableStore(spark, target), stream_table(spark, data_dir, ENCOUNTER_FEED)
     start_feed_quality(messages, store).awaitTermination()
     return store.latest()["feed_quality"]
+
+
+def stream_late_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every stay with its patient's details, and whether that patient arrived in time for it."""
+    store = TableStore(spark, target)
+    feeds = (stream_table(spark, data_dir, feed) for feed in (ENCOUNTER_FEED, PATIENT_FEED))
+    tables = (read_table(spark, data_dir, table) for table in (ENCOUNTERS, PATIENTS))
+    start_late_patients(*feeds, *tables, store).awaitTermination()
+    return stays_with_patients(store.latest())

@@ -1,7 +1,7 @@
 """What the streaming jobs hold once they have caught up, stated in DuckDB SQL."""
 
-from wardstar.catalog import ENCOUNTER_FEED, ENCOUNTERS
-from wardstar.queries.shared_sql import is_sound, latest_sound, with_feed_applied
+from wardstar.catalog import ENCOUNTER_FEED, ENCOUNTERS, PATIENT_FEED, PATIENTS
+from wardstar.queries.shared_sql import AGE_GROUP, is_sound, latest_sound, with_feed_applied
 
 STREAM_ENCOUNTER_UPSERT = f"SELECT * FROM {with_feed_applied(ENCOUNTERS)}"
 
@@ -37,3 +37,26 @@ SELECT changed_at::DATE AS change_date, count(*) AS row_count,
     count(DISTINCT message_id) FILTER (NOT {is_sound(ENCOUNTER_FEED)}) AS unsound_messages
 FROM encounter_feed GROUP BY ALL
 """
+
+STREAM_LATE_PATIENTS = f"""
+WITH patient_arrivals AS (
+    SELECT patient_id, min(received_at) AS patient_came FROM (
+        SELECT patient_id, received_at FROM patient_feed WHERE {is_sound(PATIENT_FEED)}
+        UNION ALL SELECT patient_id, '-infinity'::TIMESTAMP FROM patients
+    ) GROUP BY ALL
+),
+stay_arrivals AS (
+    SELECT encounter_id, patient_id, min(received_at) AS stay_came FROM (
+        SELECT encounter_id, patient_id, received_at FROM encounter_feed
+        WHERE {is_sound(ENCOUNTER_FEED)}
+        UNION ALL SELECT encounter_id, patient_id, '-infinity'::TIMESTAMP FROM encounters
+    ) GROUP BY ALL
+)
+SELECT encounter_id, patient_id, admit_date, insurance_type,
+    if(birth_date IS NULL, NULL, {AGE_GROUP}) AS age_group,
+    CASE WHEN patient_came IS NULL THEN 'missing' WHEN patient_came > stay_came THEN 'late'
+        ELSE 'on_time' END AS patient_arrival
+FROM {with_feed_applied(ENCOUNTERS)} JOIN stay_arrivals USING (encounter_id, patient_id)
+LEFT JOIN {with_feed_applied(PATIENTS)} USING (patient_id)
+LEFT JOIN patient_arrivals USING (patient_id)
+"""

@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardstar.functions.dates import READMISSION_DAYS
-from wardstar.operators.frames import small_frame
+from wardstar.operators.calendars import STAY_DATES
+from wardstar.operators.changes import MESSAGE_ORDER
 from wardstar.operators.readmissions import with_prior_discharge
-from wardstar.operators.skew import join_lookup
-from wardstar.sources.scratch import stage
+from wardstar.session import run_concurrently
 from wardstar.sources.store import Draft, Snapshot, TableStore
-from wardstar.streaming.batches import follow
-from wardstar.streaming.encounters import ENCOUNTER_STATES, newer_states, seed_states
+from wardstar.streaming.batches import Stage, follow
+from wardstar.streaming.encounters import ENCOUNTER_STATES, before_all_messages, newer_states
 from wardstar.streaming.live_table import LiveTable
 
+_STAY = ("patient_id", "encounter_id")
+
+# The stays again, to be found by patient. One that has moved to another patient has no dates.
+PATIENT_STAYS = LiveTable("patient_stays", _STAY, MESSAGE_ORDER)
+
 # Each row raises, revises or (with a null ``alert``) withdraws the alert of an encounter.
-ALERT_EVENTS = LiveTable("alerts", key=("encounter_id",), version=("store_version",))
+ALERT_EVENTS = LiveTable("alerts", _STAY, version=("store_version",))
 
 _EVENT_SCHEMA = (
-    "encounter_id string, store_version bigint,"
-    " alert struct<patient_id: string, admit_date: date, prior_discharge_date: date>"
+    "patient_id string, encounter_id string, store_version bigint,"
+    " alert struct<admit_date: date, prior_discharge_date: date>"
 )
 
 
@@ -37,16 +43,22 @@ def start_readmission_alerts(
     """
 
     def create_tables(draft: Draft) -> None:
-        seed_states(
-            draft, history.select("encounter_id", "patient_id", "admit_date", "discharge_date")
+        stays = before_all_messages(history.select(*_STAY, *STAY_DATES))
+        run_concurrently(
+            store.spark,
+            lambda: ENCOUNTER_STATES.reset(draft, stays.drop(*STAY_DATES)),
+            lambda: PATIENT_STAYS.reset(draft, stays),
         )
-        ALERT_EVENTS.reset(draft, small_frame(store.spark, [], _EVENT_SCHEMA))
+        ALERT_EVENTS.clear(draft, StructType.fromDDL(_EVENT_SCHEMA))
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        states = stage(newer_states(draft, batch, previous=["patient_id"]))
+    def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
+        states = stage(newer_states(draft, batch, stage))
+        moved = states.where(F.col("previous.patient_id") != F.col("patient_id"))
+        vacated = moved.select("previous.patient_id", "encounter_id", *MESSAGE_ORDER)
+        stays = states.unionByName(vacated, allowMissingColumns=True)
         ENCOUNTER_STATES.put(draft, states)
-        named = F.explode(F.array("patient_id", "previous.patient_id")).alias("patient_id")
-        ALERT_EVENTS.put(draft, _changed_alerts(draft, states.select(named).distinct(), days))
+        PATIENT_STAYS.put(draft, stays)
+        ALERT_EVENTS.put(draft, _changed_alerts(draft, stage(PATIENT_STAYS.look_up(draft, stays)), days))
 
     return follow(messages, store, create_tables, apply_batch, interval)
 
@@ -56,24 +68,21 @@ def current_alerts(snapshot: Snapshot) -> DataFrame:
     return (
         ALERT_EVENTS.read(snapshot)
         .where(F.isnotnull("alert"))
-        .select("encounter_id", "alert.*")
+        .select("encounter_id", "patient_id", "alert.*")
         .withColumn("days_since_discharge", F.datediff("admit_date", "prior_discharge_date"))
     )
 
 
-def _changed_alerts(draft: Draft, patients: DataFrame, days: int) -> DataFrame:
-    def of_patients(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, patients, "patient_id", how="left_semi")
-
-    alert = F.struct("patient_id", "admit_date", "prior_discharge_date")
+def _changed_alerts(draft: Draft, stays: DataFrame, days: int) -> DataFrame:
+    """The events that bring the alerts in line with all ``stays`` of some patients."""
     due = (
-        with_prior_discharge(of_patients(ENCOUNTER_STATES.read(draft)), days)
+        with_prior_discharge(stays, days)
         .where(F.isnotnull("message_id") & F.isnotnull("prior_discharge_date"))
-        .select("encounter_id", alert.alias("alert"))
+        .select(*_STAY, F.struct("admit_date", "prior_discharge_date").alias("alert"))
     )
-    standing = of_patients(current_alerts(draft)).select("encounter_id", alert.alias("standing"))
+    standing = ALERT_EVENTS.look_up(draft, stays).select(*_STAY, F.col("alert").alias("standing"))
     return (
-        due.join(standing, "encounter_id", "full")
+        due.join(standing, list(_STAY), "full")
         .where(~F.col("alert").eqNullSafe(F.col("standing")))
         .withColumn("store_version", F.lit(draft.version + 1))
     )

@@ -1,26 +1,32 @@
 """Applying the micro-batches of a stream to a table store, each exactly once."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardstar.sources.files import temporary_folder
+from wardstar.sources.scratch import shared_root, stage
 from wardstar.sources.store import Draft, TableStore
 
+# Writes rows that a batch uses more than once, and reads them back. They last as long as the batch.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def follow(
     stream: DataFrame,
     store: TableStore,
     create_tables: Callable[[Draft], object],
-    apply_batch: Callable[[Draft, DataFrame], object],
+    apply_batch: Callable[[Draft, DataFrame, Stage], object],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Create the tables if the store is new, then publish one version of it per micro-batch.
 
     The batch's number is published together with its tables, so a batch that Spark replays after a
-    stop is recognised. Progress is saved under the store's root. The query ends once it has caught
-    up, unless an ``interval`` such as '1 minute' keeps it polling.
+    stop is recognised. All state is in the store's tables, and progress is saved under its root. The
+    query ends once it has caught up, unless an ``interval`` such as '1 minute' keeps it polling.
     """
     if not (first_draft := store.begin()):
         create_tables(first_draft)
@@ -29,17 +35,25 @@ def follow(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
         if batch_id > draft.notes.get("batch_id", -1):
-            apply_batch(draft, batch)
+            with temporary_folder(store.spark, shared_root(store.spark)) as scratch:
+                apply_batch(draft, batch, partial(stage, within=scratch))
             draft.publish(batch_id=batch_id)
-        else:
-            # Stateful operators upstream save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(publish_batch)
+        stream.writeStream.foreachBatch(publish_batch)
         .option("checkpointLocation", f"{store.root}/_progress")
         .trigger(**trigger)
         .start()
     )
+
+
+def interleave(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, each of whose rows has one struct filled, named for its stream."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), packed)
+
+
+def rows_from(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the interleaved streams added to a batch."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

@@ -5,23 +5,34 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardstar.operators.diagnoses import primary_diagnoses
+from wardstar.operators.skew import salted_join
 from wardstar.operators.stays import completed
-from wardstar.sources.store import TableStore
-from wardstar.streaming.batches import follow
-from wardstar.streaming.redeliveries import once_each
+from wardstar.sources.store import Draft, TableStore
+from wardstar.streaming.batches import Stage, follow, interleave, rows_from
+from wardstar.streaming.live_table import LiveTable
+from wardstar.streaming.redeliveries import first_deliveries
 
 PAIRING_DAYS = 14
 
+DISCHARGES = LiveTable("discharges", ("encounter_id", "encounter_message_id"), ("discharged_at",))
+CODINGS = LiveTable("codings", ("encounter_id", "diagnosis_message_id"), ("coded_at",))
+
+_PAIR_SCHEMA = (
+    "encounter_message_id bigint, diagnosis_message_id bigint, encounter_id string,"
+    " icd10_code string, coding_delay_days int"
+)
+
 
 def pair_with_coding(
-    encounter_messages: DataFrame, diagnosis_messages: DataFrame, days: int = PAIRING_DAYS
+    discharges: DataFrame, codings: DataFrame, days: int = PAIRING_DAYS
 ) -> DataFrame:
-    """Each discharge message with each primary diagnosis of its encounter at most ``days`` away.
+    """Each discharge with each coding of its encounter at most ``days`` away.
 
-    The join key includes a period of time, so the messages of a much-changed encounter are spread
-    out and compared only with their neighbours. Works on two streams or two batches.
+    The join key includes a period of time, so messages are compared only with their neighbours, and
+    the discharges of a much-changed encounter are dealt out over many tasks.
     """
     reach = timedelta(days=days)
 
@@ -29,18 +40,11 @@ def pair_with_coding(
         return F.floor(F.unix_date(F.to_date(moment)) / (2 * days + 1))
 
     discharged_at, coded_at = F.col("discharged_at"), F.col("coded_at")
-    columns = ("encounter_id", "message_id", "changed_at")
-    discharges = once_each(completed(encounter_messages).select(*columns)).withColumnsRenamed(
-        {"message_id": "encounter_message_id", "changed_at": "discharged_at"}
-    )
-    primaries = primary_diagnoses(diagnosis_messages).select(*columns, "icd10_code")
-    codings = once_each(primaries).withColumnsRenamed(
-        {"message_id": "diagnosis_message_id", "changed_at": "coded_at"}
-    )
     within_reach = F.sequence(period(coded_at - reach), period(coded_at + reach))
+    discharges = discharges.withColumn("period", period(discharged_at))
+    codings = codings.withColumn("period", F.explode(within_reach))
     return (
-        discharges.withColumn("period", period(discharged_at))
-        .join(codings.withColumn("period", F.explode(within_reach)), ["encounter_id", "period"])
+        salted_join(discharges, codings, "encounter_id", "period")
         .where(discharged_at.between(coded_at - reach, coded_at + reach))
         .select(
             "encounter_message_id",
@@ -59,11 +63,28 @@ def start_coding_delay(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each pair once to ``coding_pairs``. There is no watermark, so no row is too late."""
-    pairs = pair_with_coding(encounter_messages, diagnosis_messages)
-    return follow(
-        pairs,
-        store,
-        create_tables=lambda draft: draft.clear("coding_pairs", pairs.schema),
-        apply_batch=lambda draft, batch: draft.append("coding_pairs", batch),
-        interval=interval,
-    )
+    columns = ("encounter_id", "message_id", "changed_at")
+    discharges = completed(encounter_messages).select(*columns)
+    discharges = discharges.toDF(*DISCHARGES.key, *DISCHARGES.version)
+    codings = primary_diagnoses(diagnosis_messages).select(*columns, "icd10_code")
+    codings = codings.toDF(*CODINGS.key, *CODINGS.version, "icd10_code")
+
+    def create_tables(draft: Draft) -> None:
+        DISCHARGES.clear(draft, discharges.schema)
+        CODINGS.clear(draft, codings.schema)
+        draft.clear("coding_pairs", StructType.fromDDL(_PAIR_SCHEMA))
+
+    def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
+        def arrivals(log: LiveTable) -> DataFrame:
+            messages = rows_from(batch, log.name).dropna(subset="encounter_id")
+            return first_deliveries(draft, log, messages, stage)
+
+        # A pair is written when the second of its messages is logged, and so exactly once.
+        coded = arrivals(CODINGS)
+        by_coding = pair_with_coding(DISCHARGES.look_up(draft, coded), coded)
+        discharged = arrivals(DISCHARGES)
+        by_discharge = pair_with_coding(discharged, CODINGS.look_up(draft, discharged))
+        draft.append("coding_pairs", by_coding.union(by_discharge))
+
+    stream = interleave(discharges=discharges, codings=codings)
+    return follow(stream, store, create_tables, apply_batch, interval)

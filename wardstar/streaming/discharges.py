@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.catalog import ENCOUNTERS
 from wardstar.functions.dates import length_of_stay
-from wardstar.operators.frames import small_frame, stack
+from wardstar.operators.changes import MESSAGE_ORDER
+from wardstar.operators.frames import stack
 from wardstar.operators.stays import completed
 from wardstar.schema import BIGINT, Field, Table
 from wardstar.session import run_concurrently
-from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, Snapshot, TableStore
-from wardstar.streaming.batches import follow
-from wardstar.streaming.encounters import ENCOUNTER_STATES, newer_states, seed_states
+from wardstar.streaming.batches import Stage, follow
+from wardstar.streaming.encounters import ENCOUNTER_STATES, newer_states
 
 DAILY_TOTALS = Table(
     "daily_discharges",
@@ -25,7 +25,7 @@ DAILY_TOTALS = Table(
     key=("facility_id", "discharge_date"),
 )
 
-_COUNTED_BY = ("facility_id", "admit_date", "discharge_date")
+_STATE = ("encounter_id", "facility_id", "admit_date", "discharge_date", *MESSAGE_ORDER)
 
 
 def start_daily_discharges(
@@ -34,12 +34,11 @@ def start_daily_discharges(
     """Keep ``DAILY_TOTALS`` current: each new state is added and the one it replaces taken back."""
 
     def create_tables(draft: Draft) -> None:
-        nothing = small_frame(store.spark, [], ENCOUNTERS.schema)
-        seed_states(draft, nothing.select("encounter_id", *_COUNTED_BY))
+        ENCOUNTER_STATES.clear(draft, messages.select(*_STATE).schema)
         draft.create([DAILY_TOTALS])
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        states = stage(newer_states(draft, batch, previous=_COUNTED_BY))
+    def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
+        states = stage(newer_states(draft, batch, stage))
         moves = [_contribution(states, sign=1), _contribution(states.select("previous.*"), sign=-1)]
         totals = (
             stack([draft[DAILY_TOTALS.name], *moves])

@@ -4,8 +4,6 @@ The state of an encounter is its latest sound message. Messages are compared by
 change and not of their arrival, so none is ever too late, and neither repeats nor batching matter.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.catalog import ENCOUNTER_FEED
 from wardstar.operators.changes import MESSAGE_ORDER, latest_sound, unseen, unsound_messages
 from wardstar.session import run_concurrently
-from wardstar.sources.scratch import stage
 from wardstar.sources.store import Draft, TableStore
-from wardstar.streaming.batches import follow
+from wardstar.streaming.batches import Stage, follow
 from wardstar.streaming.live_table import LiveTable
 
 ENCOUNTER_STATES = LiveTable("encounters", ENCOUNTER_FEED.key, MESSAGE_ORDER)
@@ -30,34 +27,34 @@ def start_encounter_upsert(
     """
 
     def create_tables(draft: Draft) -> None:
-        seed_states(draft, encounters)
+        ENCOUNTER_STATES.reset(draft, before_all_messages(encounters))
         draft.clear("quarantine", unsound_messages(messages, ENCOUNTER_FEED).schema)
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+    def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
         unsound = unseen(
             unsound_messages(batch, ENCOUNTER_FEED), draft["quarantine"], ["message_id"]
         )
         run_concurrently(
             store.spark,
             lambda: draft.append("quarantine", unsound),
-            lambda: ENCOUNTER_STATES.put(draft, newer_states(draft, batch)),
+            lambda: ENCOUNTER_STATES.put(draft, newer_states(draft, batch, stage)),
         )
 
     return follow(messages, store, create_tables, apply_batch, interval)
 
 
-def seed_states(draft: Draft, encounters: DataFrame) -> None:
-    """Start ``ENCOUNTER_STATES`` with these rows and columns, as older than any message."""
+def before_all_messages(rows: DataFrame) -> DataFrame:
+    """Source rows as states that are older than any message."""
     no_message = {
         field.name: F.lit(None).cast(field.dtype) for field in ENCOUNTER_FEED.pick(*MESSAGE_ORDER)
     }
-    ENCOUNTER_STATES.reset(draft, encounters.withColumns(no_message))
+    return rows.withColumns(no_message)
 
 
-def newer_states(draft: Draft, batch: DataFrame, previous: Sequence[str] = ()) -> DataFrame:
-    """The batch's messages that replace a state, whose named columns they carry as ``previous``."""
+def newer_states(draft: Draft, batch: DataFrame, stage: Stage) -> DataFrame:
+    """The batch's messages that add or replace a state, which they carry as ``previous``."""
     offered = stage(latest_sound(batch, ENCOUNTER_FEED))
-    held = ENCOUNTER_STATES.look_up(draft, offered, previous)
+    held = ENCOUNTER_STATES.look_up(draft, offered)
     held_version = F.struct(*(f"previous.{name}" for name in MESSAGE_ORDER))
     return offered.join(
         held.select("encounter_id", F.struct("*").alias("previous")), "encounter_id", "left"

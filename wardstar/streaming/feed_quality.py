@@ -8,39 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.catalog import ENCOUNTER_FEED
 from wardstar.functions.rules import is_sound
-from wardstar.schema import Table
-from wardstar.sources.store import TableStore
-from wardstar.streaming.batches import follow
-from wardstar.streaming.redeliveries import once_each
+from wardstar.schema import BIGINT, DATE, Field, Table
+from wardstar.sources.store import Draft, TableStore
+from wardstar.streaming.batches import Stage, follow
+from wardstar.streaming.live_table import LiveTable
+from wardstar.streaming.redeliveries import first_deliveries
 
 LATE_AFTER = timedelta(hours=24)
 
+_COUNTS = ("row_count", "message_count", "late_messages", "unsound_messages")
 
-def daily_feed_quality(
-    messages: DataFrame, feed: Table = ENCOUNTER_FEED, late_after: timedelta = LATE_AFTER
-) -> DataFrame:
-    """Per ``change_date``: all rows, and the distinct messages in all, late and unsound.
-
-    A stream can't count distinct values, so it counts every delivery together with a copy of the
-    stream from which repeats are dropped. The function works on a batch just as well.
-    """
-    deliveries = messages.select(
-        "message_id",
-        F.to_date("changed_at").alias("change_date"),
-        (F.col("received_at") > F.col("changed_at") + late_after).alias("late"),
-        (~is_sound(feed)).alias("unsound"),
-    )
-    return (
-        deliveries.select("change_date")
-        .unionByName(once_each(deliveries), allowMissingColumns=True)
-        .groupBy("change_date")
-        .agg(
-            F.count_if(F.isnull("message_id")).alias("row_count"),
-            F.count("message_id").alias("message_count"),
-            F.count_if("late").alias("late_messages"),
-            F.count_if("unsound").alias("unsound_messages"),
-        )
-    )
+FEED_QUALITY = Table(
+    "feed_quality",
+    (Field("change_date", DATE), *(Field(name, BIGINT) for name in _COUNTS)),
+    key=("change_date",),
+)
+SEEN_MESSAGES = LiveTable("messages", key=("message_id",), version=("change_date",))
 
 
 def start_feed_quality(
@@ -48,14 +31,33 @@ def start_feed_quality(
     store: TableStore,
     interval: str | None = None,
     feed: Table = ENCOUNTER_FEED,
+    late_after: timedelta = LATE_AFTER,
 ) -> StreamingQuery:
-    """Keep the table ``feed_quality`` current. There is no watermark, so no row is too late."""
-    days = daily_feed_quality(messages, feed)
-    return follow(
-        days,
-        store,
-        create_tables=lambda draft: draft.clear("feed_quality", days.schema),
-        apply_batch=lambda draft, batch: draft.replace("feed_quality", batch.hint("rebalance")),
-        interval=interval,
-        output_mode="complete",
+    """Keep ``FEED_QUALITY`` current: all rows, and the distinct messages in all, late and unsound.
+
+    There is no watermark, so no row is too late.
+    """
+    deliveries = messages.select(
+        "message_id",
+        F.to_date("changed_at").alias("change_date"),
+        F.lit(1).alias("message_count"),
+        (F.col("received_at") > F.col("changed_at") + late_after).cast("int").alias("late_messages"),
+        (~is_sound(feed)).cast("int").alias("unsound_messages"),
     )
+
+    def create_tables(draft: Draft) -> None:
+        SEEN_MESSAGES.clear(draft, deliveries.select("message_id", "change_date").schema)
+        draft.create([FEED_QUALITY])
+
+    def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
+        rows = batch.select("change_date", F.lit(1).alias("row_count"))
+        totals = (
+            first_deliveries(draft, SEEN_MESSAGES, batch, stage)
+            .unionByName(rows, allowMissingColumns=True)
+            .unionByName(draft[FEED_QUALITY.name], allowMissingColumns=True)
+            .groupBy("change_date")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        )
+        draft.replace(FEED_QUALITY.name, totals)
+
+    return follow(deliveries, store, create_tables, apply_batch, interval)

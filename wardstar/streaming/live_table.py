@@ -1,11 +1,12 @@
 """Keyed tables that a stream updates without rewriting them for every batch."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wardstar.operators.changes import latest, upsert
+from wardstar.operators.skew import join_lookup
 from wardstar.sources.store import Draft, Snapshot
 
 
@@ -16,6 +17,9 @@ class LiveTable:
     A batch writes only its own rows. The recent rows are folded into the base once they exceed both
     ``fold_rows`` and ``fold_share`` of it, which keeps the cost per changed row constant, and are
     merged among themselves when they lie in more than ``max_folders``.
+
+    The base is divided by a hash of the first key column, into more parts as it grows, and a lookup
+    reads only the parts that it addresses.
     """
 
     name: str
@@ -24,6 +28,8 @@ class LiveTable:
     fold_rows: int = 1_000_000
     fold_share: float = 0.1
     max_folders: int = 32
+    min_parts: int = 8
+    part_rows: int = 2_000_000
 
     @property
     def base(self) -> str:
@@ -35,19 +41,28 @@ class LiveTable:
 
     def reset(self, draft: Draft, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        draft.replace(self.base, rows)
+        parts = max(self.min_parts, rows.count() // self.part_rows)
+        draft.clear(self.base, rows.schema, divided_by=f"pmod(xxhash64({self.key[0]}), {parts})")
+        draft.append(self.base, rows)
         draft.clear(self.recent, rows.schema)
 
+    def clear(self, draft: Draft, schema: StructType) -> None:
+        """Make the table empty."""
+        draft.clear(self.base, schema)
+        draft.clear(self.recent, schema)
+
     def read(self, snapshot: Snapshot) -> DataFrame:
         """Each key's current row."""
         newest = latest(snapshot[self.recent], self.key, self.version)
         return upsert(snapshot[self.base], newest, self.key)
 
-    def look_up(self, snapshot: Snapshot, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current version and the further ``columns`` of some keys."""
-        versions = snapshot[self.base].unionByName(snapshot[self.recent])
-        wanted = versions.join(keys.select(*self.key), list(self.key), "left_semi")
-        return latest(wanted.select(*self.key, *self.version, *columns), self.key, self.version)
+    def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value that occurs in ``wanted``."""
+        values = wanted.select(self.key[0]).distinct()
+        parts = snapshot.parts_of(self.base, wanted) if snapshot.row_count(self.base) else ()
+        versions = snapshot.read_parts(self.base, parts).unionByName(snapshot[self.recent])
+        addressed = join_lookup(versions, values, self.key[0], how="left_semi")
+        return latest(addressed, self.key, self.version)
 
     def put(self, draft: Draft, rows: DataFrame) -> None:
         """Upsert rows, each of a greater ``version`` than the one stored for its key."""

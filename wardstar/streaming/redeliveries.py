@@ -1,18 +1,21 @@
 """Dropping the repeated deliveries of messages from a stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wardstar.operators.changes import unseen
+from wardstar.sources.store import Draft
+from wardstar.streaming.batches import Stage
+from wardstar.streaming.live_table import LiveTable
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """The first delivery of each ``message_id``.
 
-    A stream drops duplicates only after its shuffle, so a flood of copies would meet in one task.
-    A first pass therefore leaves one copy for each input partition.
+def first_deliveries(draft: Draft, log: LiveTable, batch: DataFrame, stage: Stage) -> DataFrame:
+    """The messages of a batch that ``log`` doesn't have yet, once each. They are added to it.
+
+    A log has one stored row per message, whatever state store the session uses. A flood of copies
+    is reduced before the shuffle.
     """
-    return (
-        messages.withColumn("_partition", F.spark_partition_id())
-        .dropDuplicates(["message_id", "_partition"])
-        .drop("_partition")
-        .dropDuplicates(["message_id"])
-    )
+    offered = stage(batch.distinct())
+    if draft.row_count(log.base) or draft.row_count(log.recent):
+        offered = stage(unseen(offered, log.look_up(draft, offered), log.key))
+    log.put(draft, offered)
+    return offered
