@@ -9,6 +9,7 @@ from wardstar.operators import skew
 from wardstar.operators.numbering import number_rows
 from wardstar.operators.readmissions import flag_readmissions
 from wardstar.queries import readmissions, readmissions_sql, reports, reports_sql
+from wardstar.streaming.coding_delay import pair_with_coding
 
 # Small data then behaves like large data: nothing is broadcast and partitions aren't merged.
 AS_IF_LARGE = {
@@ -82,6 +83,42 @@ def test_a_hot_group_gets_its_minimum_in_many_tasks(skewed_encounters):
     assert rows_of(rows.select("patient_id", "least").distinct()) == rows_of(expected)
 
 
+def test_the_pairs_of_a_hot_encounter_are_made_in_many_tasks(spark, skewed_encounters):
+    moment = "TIMESTAMP_NTZ '2026-01-10 00:00:00'"
+    discharges = skewed_encounters.selectExpr(
+        "patient_id AS encounter_id",
+        "xxhash64(encounter_id) AS encounter_message_id",
+        f"{moment} AS discharged_at",
+    )
+    codings = skewed_encounters.select("patient_id").distinct().selectExpr(
+        "patient_id AS encounter_id",
+        "1 AS diagnosis_message_id",
+        f"{moment} AS coded_at",
+        "'A1' AS icd10_code",
+    )
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": False}):
+        assert largest_task_share(pair_with_coding(discharges, codings)) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("query", "hot", "scans", "exchanges"),
+    [
+        (readmissions.readmission_any, [], 1, 1),
+        (readmissions.readmission_rule_comparison, [], 1, 2),
+        (readmissions.readmission_rule_comparison, ["P-UNKNOWN"], 4, 10),
+        (readmissions.readmission_chains, [], 1, 1),
+        (readmissions.readmission_chains, ["P-UNKNOWN"], 1, 2),
+    ],
+)
+def test_hot_patients_are_routed_once(spark, data_dir, monkeypatch, query, hot, scans, exchanges):
+    answers = [hot]
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: answers.pop())
+    result = query(spark, data_dir)
+    plan = physical_plan(result)
+    assert (plan.count("FileScan"), plan.count("Exchange hash")) == (scans, exchanges)
+    assert_matches_sql(result, getattr(readmissions_sql, query.__name__.upper()), data_dir)
+
+
 @pytest.mark.parametrize("count", [0, 3, 1000])
 def test_numbering_has_no_gaps_across_partitions(spark, count):
     numbered = number_rows(spark.range(count).repartition(5), [F.desc("id")], "place", start=7)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.catalog import ENCOUNTER_FEED
 from wardstar.functions.dates import in_window
 from wardstar.operators.changes import latest_sound, upsert
-from wardstar.operators.readmissions import FLAG, flag_readmissions
+from wardstar.operators.readmissions import FLAG, flag_readmissions, match_both_rules
 from wardstar.operators.skew import join_lookup
 from wardstar.operators.stays import Stays, completed
 from wardstar.sources.scratch import stage
@@ -21,7 +21,7 @@ def compare_rules(encounters: DataFrame, windows: Sequence[int] = (7, 30, 90)) -
 
     Stays are matched once, for the longest window, and the shorter ones are read off the dates.
     """
-    matched = flag_readmissions(flag_readmissions(encounters, "next"), "any", max(windows))
+    matched = match_both_rules(encounters, max(windows))
 
     def readmissions(return_date: str) -> Column:
         return F.count_if(in_window("discharge_date", return_date, F.col("window_days")))

@@ -1,61 +1,81 @@
-"""Where and how soon patients return."""
+"""Where and how soon patients return.
+
+A stay that ends before it begins has no credible discharge, and would count as its own return. Here
+it is an admission like any other, but no discharge.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.catalog import PLACEHOLDER_PATIENTS
 from wardstar.functions.dates import READMISSION_DAYS
-from wardstar.operators.readmissions import flag_readmissions, flag_returns
-from wardstar.operators.stays import completed
+from wardstar.operators.calendars import STAY_DATES
+from wardstar.operators.readmissions import FLAG, RETURN_DATES, flag_returns
+from wardstar.operators.stays import SourceStays
 
 
-def return_flows(encounters: DataFrame) -> DataFrame:
-    """Returns by the facility that discharged the patient and the facility that took them back.
+def return_flows(
+    encounters: DataFrame, placeholders: Collection[str] = PLACEHOLDER_PATIENTS
+) -> DataFrame:
+    """Returning stays by the facility that discharged the patient and the one that took them back.
 
     A facility that sees only its own records misses those who return elsewhere. ``return_share`` is
-    the pair's part of all returns after the discharging facility's stays.
+    the pair's part of all returns after the discharging facility's stays. Under one of the
+    ``placeholders`` a return is probably another person, so it counts only as ``placeholder_count``.
     """
-    sums = [F.sum(name).alias(name) for name in ("return_count", "days")]
+    identified = ~F.col("patient_id").isin(*placeholders)
     # One discharge can be followed by any number of returns, so they are summed before the join.
     returns = (
-        flag_returns(encounters)
+        flag_returns(_with_credible_discharges(encounters))
         .where(F.isnotnull("index_encounter_id"))
         .groupBy(
             F.col("index_encounter_id").alias("encounter_id"),
             F.col("facility_id").alias("return_facility_id"),
         )
-        .agg(F.count("*").alias("return_count"), F.sum("days_since_discharge").alias("days"))
+        .agg(
+            F.count_if(identified).alias("return_count"),
+            F.sum(F.when(identified, F.col("days_since_discharge"))).alias("days"),
+            F.count_if(~identified).alias("placeholder_count"),
+        )
     )
     count = F.col("return_count")
+    of_facility = F.sum(count).over(Window.partitionBy("facility_id"))
     return (
         returns.join(encounters, "encounter_id")
         .groupBy("facility_id", "return_facility_id")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in ("return_count", "days", "placeholder_count")))
         .select(
             F.col("facility_id").alias("discharge_facility_id"),
             "return_facility_id",
             count,
-            (count / F.sum(count).over(Window.partitionBy("facility_id"))).alias("return_share"),
-            (F.col("days") / count).alias("average_days_to_return"),
+            F.try_divide(count, of_facility).alias("return_share"),
+            F.try_divide("days", count).alias("average_days_to_return"),
+            "placeholder_count",
         )
     )
 
 
-def return_curve(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Each facility's share of discharges readmitted by day 1 to ``days``, after Kaplan and Meier.
+def return_curve(stays: SourceStays) -> DataFrame:
+    """Each facility's share of discharges readmitted by day 1 to 30, after Kaplan and Meier.
 
-    The plain rate treats a discharge of last week as if it had stayed out for the whole window.
-    Here a discharge is ``at_risk`` only until its first return or the last admission in the data.
+    Returns are matched by the rule of ``stays``. The plain rate treats a discharge of last week as
+    if it had stayed out for the whole window. Here a discharge is ``at_risk`` only until its return
+    or the last admission in the data.
     """
-    data_end = encounters.agg(F.max("admit_date")).scalar()
-    days_seen = F.datediff(F.coalesce("first_return_date", data_end), "discharge_date")
+    returned = F.when(F.col(FLAG) == 1, F.col(RETURN_DATES[stays.rule]))
+    data_end = stays.tables["encounters"].agg(F.max("admit_date")).scalar()
+    days_seen = F.datediff(F.coalesce(returned, data_end), "discharge_date")
     day, last_day = F.col("days_since_discharge"), F.col("last_day")
     stayed_out = F.product(1 - F.col("readmissions") / F.col("at_risk"))
     return (
-        completed(flag_readmissions(encounters, "any", days))
-        .withColumn("last_day", F.least(days_seen, F.lit(days)))
-        .where(last_day >= 1)
-        .groupBy("facility_id", last_day)
-        .agg(F.count("*").alias("discharges"), F.count("first_return_date").alias("returns"))
+        _with_credible_discharges(
+            stays.select("facility_id", *STAY_DATES, FLAG, RETURN_DATES[stays.rule])
+        )
+        .where(days_seen >= 1)
+        .groupBy("facility_id", F.least(days_seen, F.lit(READMISSION_DAYS)).alias("last_day"))
+        .agg(F.count("*").alias("discharges"), F.sum(FLAG).alias("returns"))
         .withColumn("days_since_discharge", F.explode(F.sequence(F.lit(1), last_day)))
         .groupBy("facility_id", day)
         .agg(
@@ -66,3 +86,9 @@ def return_curve(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFra
             "cumulative_rate", 1 - stayed_out.over(Window.partitionBy("facility_id").orderBy(day))
         )
     )
+
+
+def _with_credible_discharges(encounters: DataFrame) -> DataFrame:
+    discharged = F.col("discharge_date")
+    credible = F.when(discharged >= F.col("admit_date"), discharged)
+    return encounters.withColumn("discharge_date", credible)

@@ -75,6 +75,9 @@ DIAGNOSES = Table(
 
 SOURCE_TABLES = (FACILITIES, DEPARTMENTS, PATIENTS, ENCOUNTERS, DIAGNOSES)
 
+# Ids that stand for all unidentified people, not for one person.
+PLACEHOLDER_PATIENTS = ("P-UNKNOWN",)
+
 # Allowed values and allowed ranges (ends included), by table and column.
 ACCEPTED_VALUES = {
     ("patients", "gender"): ("F", "M", "U"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import READMISSION_DAYS, in_window
 from wardstar.operators.numbering import number_rows
+from wardstar.operators.skew import route_hot_keys
 
 
 def merge_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
@@ -41,16 +42,53 @@ def merge_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataF
 
 
 def follow_chains(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """One row per longest run of stays in which each is a readmission after the one before.
-
-    All stays are numbered in one order, which spreads a busy patient over many tasks. A stay's
-    successor is then the next number, and a chain is a run of consecutive links.
-    """
-    stays = number_rows(
+    """One row per longest run of stays in which each is a readmission after the one before."""
+    chains = route_hot_keys(
+        "patient_id",
         encounters.select("patient_id", "admit_date", "encounter_id", "discharge_date"),
-        ["patient_id", "admit_date", "encounter_id"],
-        "position",
+        ordinary=lambda stays: _chains_by_window(stays, days),
+        hot=lambda stays: _chains_by_position(stays, days),
+    )
+    return chains.select(
+        "first_encounter_id",
+        "patient_id",
+        "last_encounter_id",
+        "first_admit_date",
+        "last_admit_date",
+        "chain_length",
     )
+
+
+def _chains_by_window(encounters: DataFrame, days: int) -> DataFrame:
+    """Carry each chain's first stay forward to its last, within one sort of the patient's stays."""
+    in_order = Window.partitionBy("patient_id").orderBy("admit_date", "encounter_id")
+    links = {
+        "place": F.row_number().over(in_order).cast("long"),
+        "follows": in_window(F.lag("discharge_date").over(in_order), "admit_date", days),
+        "is_followed": in_window("discharge_date", F.lead("admit_date").over(in_order), days),
+    }
+    opening = F.when(~F.col("follows"), F.struct("place", "encounter_id", "admit_date"))
+    return (
+        encounters.withColumns(links)
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(in_order))
+        .where(F.col("follows") & ~F.col("is_followed"))
+        .select(
+            "patient_id",
+            F.col("opening.encounter_id").alias("first_encounter_id"),
+            F.col("encounter_id").alias("last_encounter_id"),
+            F.col("opening.admit_date").alias("first_admit_date"),
+            F.col("admit_date").alias("last_admit_date"),
+            (F.col("place") - F.col("opening.place") + 1).alias("chain_length"),
+        )
+    )
+
+
+def _chains_by_position(encounters: DataFrame, days: int) -> DataFrame:
+    """Number all stays in one order, which spreads a hot patient over many tasks.
+
+    A stay's successor is then the next number, and a chain is a run of consecutive links.
+    """
+    stays = number_rows(encounters, ["patient_id", "admit_date", "encounter_id"], "position")
     successors = stays.select(
         (F.col("position") - 1).alias("position"),
         "patient_id",
@@ -70,12 +108,5 @@ def follow_chains(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFr
             F.max("next_admit_date").alias("last_admit_date"),
             (F.count("*") + 1).alias("chain_length"),
         )
-        .select(
-            "first_encounter_id",
-            "patient_id",
-            "last_encounter_id",
-            "first_admit_date",
-            "last_admit_date",
-            "chain_length",
-        )
+        .drop("chain")
     )

@@ -23,6 +23,9 @@ Rule = Literal["next", "any"]
 
 FLAG = "readmission_30d_flag"
 
+# The column in which each rule gives the admission that decided the flag.
+RETURN_DATES = {"next": "next_admit_date", "any": "first_return_date"}
+
 
 def flag_readmissions(
     encounters: DataFrame, rule: Rule = "next", days: int = READMISSION_DAYS
@@ -54,6 +57,16 @@ def flag_and_join_patients(encounters: DataFrame, patients: DataFrame, rule: Rul
     )
 
 
+def match_both_rules(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Add both ``RETURN_DATES``. Hot patients are found and routed once for the two rules."""
+    return route_hot_keys(
+        "patient_id",
+        encounters,
+        ordinary=lambda stays: _next_by_window(_first_return_by_window(stays, days)),
+        hot=lambda stays: _first_return_by_day(_next_by_day(stays), days, among=stays),
+    )
+
+
 def flag_returns(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Flag the returning stay instead of the index stay.
 
@@ -105,15 +118,14 @@ def with_history(encounters: DataFrame, days: int = 365) -> DataFrame:
 def _flaggers(rule: Rule, days: int) -> list[Transform]:
     """The rule's two equivalent ways to flag stays: by one window, and by way of patient days."""
     if rule == "next":
-        returned, ways = "next_admit_date", [_next_by_window, _next_by_day]
+        ways = [_next_by_window, _next_by_day]
     elif rule == "any":
-        returned = "first_return_date"
         ways = [partial(way, days=days) for way in (_first_return_by_window, _first_return_by_day)]
     else:
         raise ValueError(f"Unknown readmission rule {rule!r}; use 'next' or 'any'")
 
     def flag(match: Transform, stays: DataFrame) -> DataFrame:
-        readmitted = in_window("discharge_date", returned, days)
+        readmitted = in_window("discharge_date", RETURN_DATES[rule], days)
         return match(stays).withColumn(FLAG, readmitted.cast("int"))
 
     return [partial(flag, match) for match in ways]
@@ -143,26 +155,33 @@ def _next_by_day(encounters: DataFrame) -> DataFrame:
 
 
 def _first_return_by_window(encounters: DataFrame, days: int) -> DataFrame:
-    """Sort each stay, at its discharge, among the patient's admissions, and read back in time."""
-    admissions = encounters.select("patient_id", F.col("admit_date").alias("_admission"))
+    """Sort each stay, at its discharge, among the patient's admissions, and read back in time.
+
+    A stay becomes its two events only after the shuffle, so it is read and sent once.
+    """
     backwards = (
         Window.partitionBy("patient_id")
-        .orderBy(F.coalesce("_admission", "discharge_date").desc(), F.asc_nulls_first("_admission"))
+        .orderBy(F.coalesce("_admission", "discharge_date").desc(), "_is_admission")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_time = F.when(in_window("discharge_date", "_first", days), F.col("_first"))
     return (
-        encounters.unionByName(admissions, allowMissingColumns=True)
+        encounters.repartition("patient_id")
+        .withColumn("_is_admission", F.explode(F.lit([False, True])))
+        .withColumn("_admission", F.when(F.col("_is_admission"), F.col("admit_date")))
         .withColumn("_first", F.min("_admission").over(backwards))
-        .where(F.isnull("_admission"))
+        .where(~F.col("_is_admission"))
         .select(*encounters.columns, in_time.alias("first_return_date"))
     )
 
 
-def _first_return_by_day(encounters: DataFrame, days: int) -> DataFrame:
+def _first_return_by_day(
+    encounters: DataFrame, days: int, among: DataFrame | None = None
+) -> DataFrame:
+    """Look up returns by patient day, ``among`` a cheaper form of the same encounters if given."""
     admission = F.when(F.col("admitted"), F.col("day"))
     returns = (
-        _patient_days(encounters)
+        _patient_days(encounters if among is None else among)
         .withColumn("first_return_date", F.min(admission).over(_days_so_far(F.desc("day"))))
         .where((F.col("discharges") > 0) & in_window("day", "first_return_date", days))
         .select("patient_id", F.col("day").alias("discharge_date"), "first_return_date")

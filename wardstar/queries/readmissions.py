@@ -8,7 +8,7 @@ from wardstar.analytics.returns import return_curve, return_flows
 from wardstar.catalog import DEPARTMENTS, ENCOUNTER_FEED, ENCOUNTERS
 from wardstar.functions.dates import window_end
 from wardstar.operators.episodes import follow_chains, merge_episodes
-from wardstar.operators.readmissions import FLAG, flag_readmissions, flag_returns
+from wardstar.operators.readmissions import FLAG, Rule, flag_readmissions, flag_returns
 from wardstar.operators.stays import SourceStays, in_scope
 from wardstar.sources.parquet import read_table, read_tables
 
@@ -86,10 +86,10 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many patients of each facility return to each facility, and how soon."""
+    """How many stays at each facility are returns after a discharge from each, and how soon."""
     return return_flows(read_table(spark, data_dir, ENCOUNTERS))
 
 
-def readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_curve(spark: SparkSession, data_dir: str, rule: Rule = "next") -> DataFrame:
     """Each facility's readmission rate day by day, allowing for discharges that are too recent."""
-    return return_curve(read_table(spark, data_dir, ENCOUNTERS))
+    return return_curve(SourceStays(read_tables(spark, data_dir), rule))

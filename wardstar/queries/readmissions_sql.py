@@ -109,20 +109,28 @@ SELECT first(encounter_id ORDER BY admit_date, encounter_id) AS first_encounter_
 FROM numbered GROUP BY patient_id, chain_no HAVING count(*) > 1
 """
 
-READMISSION_FLOWS = f"""
-SELECT i.facility_id AS discharge_facility_id, e.facility_id AS return_facility_id,
-    count(*) AS return_count,
-    count(*) / sum(count(*)) OVER (PARTITION BY i.facility_id) AS return_share,
-    avg(days_since_discharge) AS average_days_to_return
-FROM ({READMISSION_RETURN_SIDE}) JOIN encounters e USING (encounter_id)
-JOIN encounters i ON i.encounter_id = index_encounter_id
-GROUP BY i.facility_id, e.facility_id
+READMISSION_FLOWS = """
+WITH returns AS (
+    SELECT i.facility_id AS discharge_facility_id, e.facility_id AS return_facility_id,
+        if(patient_id = 'P-UNKNOWN', NULL, e.admit_date - i.discharge_date) AS days
+    FROM encounters e JOIN encounters i USING (patient_id)
+    WHERE e.admit_date - i.discharge_date BETWEEN 1 AND 30 AND i.discharge_date >= i.admit_date
+    QUALIFY row_number() OVER (
+        PARTITION BY e.encounter_id ORDER BY i.discharge_date DESC, i.encounter_id DESC
+    ) = 1
+)
+SELECT discharge_facility_id, return_facility_id, count(days) AS return_count,
+    count(days) / nullif(sum(count(days)) OVER (PARTITION BY discharge_facility_id), 0)
+        AS return_share,
+    avg(days) AS average_days_to_return, count(*) - count(days) AS placeholder_count
+FROM returns GROUP BY discharge_facility_id, return_facility_id
 """
 
 READMISSION_CURVE = f"""
 WITH days AS (
-    SELECT facility_id, e.discharge_date, first_return_date, unnest(range(1, 31))::INT AS day
-    FROM ({READMISSION_ANY}) JOIN encounters e USING (encounter_id)
+    SELECT facility_id, s.discharge_date, unnest(range(1, 31))::INT AS day,
+        if(s.readmission_30d_flag = 1, next_admit_date, NULL) AS first_return_date
+    FROM {STAYS} s JOIN ({READMISSION_NEXT}) USING (encounter_id) WHERE length_of_stay_days >= 0
 ),
 counts AS (
     SELECT facility_id, day AS days_since_discharge, count(*) AS at_risk,
