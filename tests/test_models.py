@@ -43,6 +43,7 @@ def test_readmission_risk_ranks_and_is_calibrated_on_a_later_year(spark, data_di
     notes = store.latest().notes
     assert notes["quality"]["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert PipelineModel.load(notes["model_path"]).stages
+    assert notes["iterations"] > 20
 
 
 def test_predicted_length_beats_the_median_on_a_later_year(spark, data_dir, store):

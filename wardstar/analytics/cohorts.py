@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.analytics.prediction import UNLIMITED_ITERATIONS
 from wardstar.functions.dates import length_of_stay
 from wardstar.sources.scratch import stage
 from wardstar.sources.store import Snapshot, TableStore
@@ -14,6 +15,9 @@ from wardstar.sources.store import Snapshot, TableStore
 FEATURES = ("encounter_count", "total_days", "code_count", "age_years")
 OLDEST_AGE = 100
 
+# Clustering ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-3
+
 
 def describe_patients(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The ``FEATURES`` of each patient with an encounter. Open and reversed stays add no days."""
@@ -41,24 +45,29 @@ def describe_patients(sources: Mapping[str, DataFrame]) -> DataFrame:
 def cluster_patients(
     sources: Mapping[str, DataFrame], store: TableStore, cohorts: int = 6, seed: int = 0
 ) -> Snapshot:
-    """Publish each patient's ``cohort_id`` in ``patient_cohorts``, and a ``cohort_summary``."""
+    """Publish each patient's ``cohort_id`` in ``patient_cohorts``, and a ``cohort_summary``.
+
+    The store's notes give the ``iterations`` that clustering took.
+    """
     draft = store.begin()
-    draft.replace("patient_cohorts", _with_cohort(stage(describe_patients(sources)), cohorts, seed))
+    members, iterations = _with_cohort(stage(describe_patients(sources)), cohorts, seed)
+    draft.replace("patient_cohorts", members)
     means = (F.avg(name).alias(f"mean_{name}") for name in FEATURES)
     by_cohort = draft["patient_cohorts"].groupBy("cohort_id")
     draft.replace("cohort_summary", by_cohort.agg(F.count("*").alias("patients"), *means))
-    return draft.publish()
+    return draft.publish(iterations=iterations)
 
 
-def _with_cohort(patients: DataFrame, cohorts: int, seed: int) -> DataFrame:
+def _with_cohort(patients: DataFrame, cohorts: int, seed: int) -> tuple[DataFrame, int]:
     """Cluster by k-means over the distinct feature rows, which are far fewer than the patients."""
     points = stage(patients.groupBy(*FEATURES).count())
     if len(points.head(2)) < 2:
-        return patients.withColumn("cohort_id", F.lit(0))
+        return patients.withColumn("cohort_id", F.lit(0)), 0
     position = _standardised(patients).alias("features")
     k_means = KMeans(k=cohorts, seed=seed, weightCol="count", predictionCol="cohort_id")
+    k_means.setParams(tol=TOLERANCE, maxIter=UNLIMITED_ITERATIONS)
     model = k_means.fit(points.select(position, "count"))
-    return model.transform(patients.select("*", position)).drop("features")
+    return model.transform(patients.select("*", position)).drop("features"), model.summary.numIter
 
 
 def _standardised(patients: DataFrame) -> Column:

@@ -9,6 +9,7 @@ those are only asked whether they hold the sets found elsewhere. All counts are
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,13 +84,19 @@ def _frequent_sets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     prefixes = codes.select(F.array("code"), "code_stays", "code_marks")
     occurrences = _extend(baskets.where(F.col("mark") == 0), F.array(), F.col("basket"))
     marks = F.col("prefix_marks").bitwiseAND(F.col("code_marks"))
-    while True:
+    for prefix_size in count(1):
         prefixes = prefixes.toDF("prefix", "prefix_stays", "prefix_marks")
-        frequent = occurrences.withColumn("prefix", F.concat("prefix", F.array("code"))).join(
-            prefixes, "prefix", "left_semi"
+        frequent = (
+            occurrences.where(F.col("index") + 1 < F.size("rest"))
+            .select(
+                F.concat("prefix", F.array("code")).alias("prefix"),
+                F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+            )
+            .join(prefixes, "prefix", "left_semi")
         )
-        later_codes = F.slice("rest", F.col("index") + 2, F.size("rest"))
-        occurrences = _extend(frequent, F.col("prefix"), later_codes)
+        # Each level starts from what survived the last. Single codes come cheaply from the baskets.
+        frequent = stage(frequent) if prefix_size > 1 else frequent
+        occurrences = _extend(frequent, F.col("prefix"), F.col("rest"))
         sets = stage(
             occurrences.groupBy("prefix", "code")
             .count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import length_of_stay, year_month
 from wardstar.functions.sketches import distinct_sketch
+from wardstar.operators.frames import small_frame
 from wardstar.operators.stays import completed
 
 
@@ -19,11 +20,13 @@ def distinct_patients(encounters: DataFrame) -> DataFrame:
         encounters.groupBy("facility_id", F.trunc("admit_date", "month").alias("month"))
         .agg(F.count("*").alias("stays"), distinct_sketch("patient_id").alias("patients"))
         .withColumn("admit_month", year_month("month"))
+        .transform(_with_empty_cell)
         .cube("facility_id", "admit_month")
         .agg(
             F.sum("stays").alias("encounter_count"),
             F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("distinct_patients"),
         )
+        .where((F.col("encounter_count") > 0) | (F.grouping_id() == 0b11))
     )
 
 
@@ -35,9 +38,10 @@ def length_percentiles(encounters: DataFrame, percents: Sequence[int] = (50, 90,
     department = Window.partitionBy("department_id")
     histogram = (
         completed(encounters)
-        .select("department_id", length_of_stay().alias("days"))
+        .select("department_id", length_of_stay().alias("days"), F.lit(1).alias("stays"))
+        .transform(_with_empty_cell)
         .groupingSets([["department_id", "days"], ["days"]], "department_id", "days")
-        .agg(F.count("*").alias("stays"))
+        .agg(F.sum("stays").alias("stays"))
         .withColumn("so_far", F.sum("stays").over(department.orderBy("days")))
         .withColumn("total", F.sum("stays").over(department))
     )
@@ -49,3 +53,9 @@ def length_percentiles(encounters: DataFrame, percents: Sequence[int] = (50, 90,
     return histogram.groupBy("department_id").agg(
         F.sum("stays").alias("discharge_count"), *map(percentile, percents)
     )
+
+
+def _with_empty_cell(cells: DataFrame) -> DataFrame:
+    """Add a cell of no ``stays``, because Spark's grouping sets give no total over no rows."""
+    empty = small_frame(cells.sparkSession, [(0,)], "stays long")
+    return cells.unionByName(empty, allowMissingColumns=True)

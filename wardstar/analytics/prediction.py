@@ -2,7 +2,8 @@
 
 Both are linear in hashed categories, with numbers put into bands, so a code that training never saw
 needs no special care. Each is trained on an earlier period and tested on a later one. A job
-publishes the table ``scores``; the store's notes give the ``model_path`` and the ``quality``.
+publishes the table ``scores``; the store's notes give the ``model_path``, the ``iterations`` that
+fitting took and the ``quality``.
 """
 
 import logging
@@ -28,7 +29,10 @@ from wardstar.sources.store import Draft, Snapshot, TableStore
 log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 15
-MAX_ITERATIONS = 20
+
+# Fitting ends when the objective improves by less than this share, however long that takes.
+TOLERANCE = 1e-5
+UNLIMITED_ITERATIONS = 2**31 - 1
 
 # The weight of the ridge penalty, in training rows.
 PENALTY_ROWS = 8
@@ -128,7 +132,7 @@ def _known_on_admission() -> dict[str, Column]:
     return {name: F.col(name) for name in _ADMISSION_CATEGORIES} | {
         "decade": F.floor(F.col("age_at_admit") / 10),
         "weekday": F.dayofweek("admit_date"),
-        "recent_stays": _doubling_band(F.least("recent_stays", F.lit(63))),
+        "recent_stays": _doubling_band(F.col("recent_stays")),
         "days_at_home": _doubling_band(F.col("days_at_home")),
     }
 
@@ -157,7 +161,10 @@ def _fit(
     examples = examples.select("label", "traits").union(priors)
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(
-        regParam=PENALTY_ROWS / examples.count(), standardization=False, maxIter=MAX_ITERATIONS
+        regParam=PENALTY_ROWS / examples.count(),
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=UNLIMITED_ITERATIONS,
     )
     return PipelineModel([hashing, estimator.fit(hashing.transform(examples))])
 
@@ -168,6 +175,7 @@ def _save(draft: Draft, model: PipelineModel) -> PipelineModel:
     The copy also lacks the training summary, which holds the session and can't be sent to tasks.
     """
     path = draft.notes["model_path"] = f"{draft.store.root}/_models/{uuid4().hex}"
+    draft.notes["iterations"] = model.stages[-1].summary.totalIterations
     model.save(path)
     return PipelineModel.load(path)
 

@@ -10,7 +10,7 @@ from wardstar.catalog import FEED_OF, FEEDS
 from wardstar.functions.rules import any_of, missing_values, names_where, overlong_values
 from wardstar.operators.calendars import STAY_DATES
 from wardstar.operators.diagnoses import description_counts, primary_diagnoses
-from wardstar.operators.frames import stack
+from wardstar.operators.frames import small_frame, stack
 from wardstar.operators.skew import join_lookup
 from wardstar.schema import TEXT, ForeignKey, Table
 from wardstar.sources.scratch import stage
@@ -81,6 +81,9 @@ def missing_parents(
     reduced before it.
     """
     links = [(child, link) for child in children for link in child.foreign_keys]
+    if not links:
+        schema = "table_name string, column_name string, missing_value string, row_count long"
+        return small_frame(next(iter(tables.values())).sparkSession, [], schema)
     mentions = defaultdict(list)
     for link_no, (child, link) in enumerate(links):
         is_text = child.pick(link.column)[0].dtype == TEXT
@@ -105,15 +108,16 @@ def missing_parents(
     )
 
 
-def with_unknown_parents(tables: Mapping[str, DataFrame], child: Table) -> DataFrame:
+def with_unknown_parents(
+    tables: Mapping[str, DataFrame], child: Table, missing: DataFrame | None = None
+) -> DataFrame:
     """The child's rows with ``unknown_<column>`` for each foreign key: whether it lacks a parent.
 
-    Rows are joined to the missing values, which are usually few, rather than to all parents.
+    Rows are joined to the ``missing`` parents, which are usually few, rather than to all parents.
     """
     rows = tables[child.name]
-    if not child.foreign_keys:
-        return rows
-    missing = stage(missing_parents(tables, [child]))
+    missing = stage(missing_parents(tables, [child])) if missing is None else missing
+    missing = missing.where(F.col("table_name") == child.name)
     for link in child.foreign_keys:
         values = missing.where(F.col("column_name") == link.column).select(
             F.col("missing_value").try_cast(rows.schema[link.column].dataType).alias(link.column),

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.catalog import ENCOUNTERS
-from wardstar.functions.rules import any_of, missing_values, overlong_values
+from wardstar.functions.rules import any_of, missing_values, overlong_values, uniform_key
 from wardstar.operators.diagnoses import primary_diagnoses
-from wardstar.operators.frames import small_frame
-from wardstar.quality.checks import with_unknown_parents
+from wardstar.operators.frames import small_frame, stack
+from wardstar.quality.checks import missing_parents, with_unknown_parents
 from wardstar.schema import Table
-from wardstar.session import map_concurrently
+from wardstar.sources.scratch import stage
 from wardstar.sources.store import TableStore
 
+TABLE_RULES = ("duplicate_key", "not_null", "too_long", "orphan")
+STAY_RULES = ("several_primaries", "no_primary", "date_order")
+
 # Rules that only warn. Breaking any other stops a strict load.
 WARNING_RULES = ("no_primary", "date_order")
 
@@ -39,20 +42,40 @@ class QualityReport(NamedTuple):
 
 
 def check_rules(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> list[RuleOutcome]:
-    """Check the declared tables. A row counts once per rule, however many columns break it."""
+    """Check the declared tables. A row counts once per rule, however many columns break it.
+
+    One aggregation finds the missing parents of all tables, and one more counts everything else.
+    """
+    missing = stage(missing_parents(tables, declared))
+    marks = stack(_mark(tables, table, missing) for table in declared)
+    key, row_rules = ("key_text", "key_number"), (*TABLE_RULES[1:], *STAY_RULES)
+    repeated = (F.col("rows") > 1) & ~any_of(map(F.isnull, key))
+    by_key = (
+        marks.groupBy("table_name", *key)
+        .agg(F.count("*").alias("rows"), *(F.count_if(rule).alias(rule) for rule in row_rules))
+        .withColumn("duplicate_key", F.when(repeated, F.col("rows")))
+    )
+    # With a single foreign key no row can be an orphan twice, so the counts by value are the answer.
+    plain_orphans = missing.where(
+        F.col("table_name").isin([table.name for table in declared if len(table.foreign_keys) == 1])
+    ).select("table_name", F.col("row_count").alias("orphan"))
+    totals = (
+        by_key.unionByName(plain_orphans, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", *TABLE_RULES, *STAY_RULES)))
+    )
+    counts = {row.table_name: row.asDict() for row in totals.collect()}
 
-    def check(table: Table) -> list[RuleOutcome]:
-        counts = _count(_mark(tables, table), table).first().asDict()
-        rows = counts.pop("rows")
-        return [
-            RuleOutcome(table.name, rule, "warn", rows, broken, blocks_load=False)
-            if rule in WARNING_RULES
-            else RuleOutcome(table.name, rule, "stop", rows, broken, blocks_load=broken > 0)
-            for rule, broken in counts.items()
-        ]
+    def outcome(table: Table, rule: str) -> RuleOutcome:
+        rows, broken = (counts.get(table.name, {}).get(name) or 0 for name in ("rows", rule))
+        severity = "warn" if rule in WARNING_RULES else "stop"
+        return RuleOutcome(table.name, rule, severity, rows, broken, severity == "stop" and broken > 0)
 
-    spark = tables[declared[0].name].sparkSession
-    return [outcome for found in map_concurrently(spark, check, declared) for outcome in found]
+    return [
+        outcome(table, rule)
+        for table in declared
+        for rule in (*TABLE_RULES, *(STAY_RULES if table == ENCOUNTERS else ()))
+    ]
 
 
 def publish_quality_report(
@@ -66,29 +89,24 @@ def publish_quality_report(
     return QualityReport(draft.publish(may_load=may_load)["quality_report"], may_load)
 
 
-def _mark(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """Each row's key, and one column per rule that says whether the row breaks it."""
-    rows = with_unknown_parents(tables, table)
-    rules = {
+def _mark(tables: Mapping[str, DataFrame], table: Table, missing: DataFrame) -> DataFrame:
+    """Each row's table and key, and one column per rule that says whether the row breaks it."""
+    rows = tables[table.name]
+    rules = dict.fromkeys(("orphan", *STAY_RULES), F.lit(False)) | {
         "not_null": any_of(missing_values(table).values()),
         "too_long": any_of(overlong_values(table).values()),
-        "orphan": any_of(F.col(f"unknown_{link.column}") for link in table.foreign_keys),
     }
+    if len(table.foreign_keys) > 1:
+        rows = with_unknown_parents(tables, table, missing)
+        rules["orphan"] = any_of(F.col(f"unknown_{link.column}") for link in table.foreign_keys)
     if table == ENCOUNTERS:
         primaries = primary_diagnoses(tables["diagnoses"]).groupBy("encounter_id").count()
         rows = rows.join(primaries, "encounter_id", "left")
         rules["several_primaries"] = F.col("count") > 1
         rules["no_primary"] = F.isnull("count")
         rules["date_order"] = F.col("discharge_date") < F.col("admit_date")
-    return rows.select(*table.key, *(broken.alias(rule) for rule, broken in rules.items()))
-
-
-def _count(marks: DataFrame, table: Table) -> DataFrame:
-    rules = [name for name in marks.columns if name not in table.key]
-    repeated = (F.col("rows") > 1) & ~any_of(map(F.isnull, table.key))
-    return (
-        marks.groupBy(*table.key)
-        .agg(F.count("*").alias("rows"), *(F.count_if(rule).alias(rule) for rule in rules))
-        .withColumn("duplicate_key", F.when(repeated, F.col("rows")))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "duplicate_key", *rules)))
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        *uniform_key(table, table.key),
+        *(broken.alias(rule) for rule, broken in rules.items()),
     )

@@ -88,5 +88,5 @@ APPROX_LOS_PERCENTILES = """
 SELECT department_id, count(*) AS discharge_count, quantile_disc(days, 0.5) AS p50_days,
     quantile_disc(days, 0.9) AS p90_days, quantile_disc(days, 0.99) AS p99_days
 FROM (SELECT department_id, (discharge_date - admit_date)::INT AS days FROM encounters)
-WHERE days IS NOT NULL GROUP BY ROLLUP (department_id) HAVING count(*) > 0
+WHERE days IS NOT NULL GROUP BY ROLLUP (department_id)
 """
