@@ -33,6 +33,13 @@ def test_csv_files_become_source_tables_and_then_a_star(spark, tmp_path, capsys,
     copied = read_jdbc(spark, REBUILD.fact, database, split_by="patient_key")
     assert rows_of(copied) == rows_of(TableStore(spark, star).latest()[FACT])
 
+    assert run("to-database", star, database.url) == 1
+
+    assert run("dashboard", star, tmp_path / "view", "--facility-name", "Riverside", "Other") == 0
+    assert TableStore(spark, tmp_path / "view").latest()["overview"].first().encounter_count == 1
+
+    assert run("update", sources, star, "--feeds", feeds) == 1
+    assert run("query", feeds, "target_model_run", "--target", star) == 1
     assert run("star", sources, star) == 1
     assert "already holds the tables" in caplog.text
     (files / "patients.csv").write_text("patient_id\nP1\n")
@@ -48,6 +55,13 @@ def test_the_audit_fails_only_if_a_script_is_blocked(spark, tmp_path):
         ) == status
 
 
+def test_the_gate_fails_unless_every_file_is_released(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "check.sql").write_text("SELECT 1")
+    command = ("gate", tmp_path / "in", tmp_path / "out", "--environment", "dev")
+    assert (run(*command), run(*command, "--approver", "Kim")) == (1, 0)
+
+
 def test_queries_and_streams_run_by_name(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", odd_tables())
     assert run("query", data_dir, "dim_patient", "--output", tmp_path / "result") == 0

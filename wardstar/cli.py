@@ -19,22 +19,25 @@ from wardstar.catalog import (
     ENCOUNTERS,
     EXPORT_RECORDS,
     FEEDS,
+    PATIENT_FEED,
+    PATIENTS,
     SOURCE_TABLES,
     SQL_SCRIPTS,
 )
-from wardstar.plans.dashboard import ReconciliationError, refresh_dashboard
-from wardstar.plans.feed_merge import merge_feeds, with_feeds_applied
+from wardstar.plans.dashboard import SLICERS, ReconciliationError, refresh_dashboard
+from wardstar.plans.export_changes import publish_changes
+from wardstar.plans.feed_merge import feed_changes, merge_feeds, with_changes
 from wardstar.plans.flow import run_flow
 from wardstar.plans.source_refresh import load_log, refresh_sources
-from wardstar.plans.star import Star, load_star, validation_figures
+from wardstar.plans.star import Star, load_star, update_star, validation_figures
 from wardstar.plans.star_design import DESIGNS
 from wardstar.quality.checks import QualityError
 from wardstar.quality.report import publish_quality_report
 from wardstar.queries.registry import all_queries
-from wardstar.scripts.jobs import publish_audit, publish_scripts, release_scripts
+from wardstar.scripts.jobs import gate_folder, publish_audit, publish_scripts, release_scripts
 from wardstar.session import build_session
-from wardstar.sources.csv_files import read_export
-from wardstar.sources.jdbc import Database, write_jdbc
+from wardstar.sources.csv_files import read_export, read_exports
+from wardstar.sources.jdbc import Database, describe_tables, publish_tables
 from wardstar.sources.parquet import read_table, read_tables, stream_table
 from wardstar.sources.store import Snapshot, TablesExistError, TableStore
 from wardstar.streaming.alerts import start_readmission_alerts
@@ -42,6 +45,7 @@ from wardstar.streaming.coding_delay import start_coding_delay
 from wardstar.streaming.discharges import start_daily_discharges
 from wardstar.streaming.encounters import start_encounter_upsert
 from wardstar.streaming.feed_quality import start_feed_quality
+from wardstar.streaming.late_patients import start_late_patients
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +58,7 @@ STREAMS = {
     "alerts": (start_readmission_alerts, [ENCOUNTERS]),
     "coding-delay": (start_coding_delay, [DIAGNOSIS_FEED]),
     "feed-quality": (start_feed_quality, []),
+    "late-patients": (start_late_patients, [PATIENT_FEED, ENCOUNTERS, PATIENTS]),
 }
 
 
@@ -68,7 +73,9 @@ def load_sources(spark: SparkSession, args: argparse.Namespace) -> None:
     exports = snapshot.notes.get("exports")
     if not exports:
         raise Refused(f"{args.source} holds no export")
-    newest = max(exports, key=int)
+    if args.csv_export is not None and args.csv_export < snapshot.notes.get("export_no", 0):
+        raise Refused(f"{args.target} already holds export {snapshot.notes['export_no']}")
+    newest = str(args.csv_export) if str(args.csv_export) in exports else max(exports, key=int)
     if fault := exports[newest]["fault"]:
         raise Refused(f"Export {newest} wasn't loaded: {fault}")
 
@@ -78,6 +85,11 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_flow(_export_records(spark, args), args.target)["ward_report"])
 
 
+def compare_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the rows that each of several CSV exports adds, changes or removes."""
+    _describe(publish_changes(read_exports(spark, args.source), TableStore(spark, args.target)))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the change feeds into the source tables."""
     _describe(merge_feeds(_sources(spark, args), TableStore(spark, args.target)))
@@ -94,23 +106,33 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the star schema and show its validation figures."""
-    sources, store = with_feeds_applied(_sources(spark, args)), TableStore(spark, args.target)
-    loaded = load_star(sources, store, DESIGNS[args.design], args.reset, args.strict)
-    _show(validation_figures(loaded))
+    sources, store = _sources(spark, args), TableStore(spark, args.target)
+    changed = with_changes(sources, feed_changes(sources))
+    _show(validation_figures(load_star(changed, store, DESIGNS[args.design], args.reset, args.strict)))
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the feeds to a merge or append star of these sources, redoing only affected patients."""
+    if _published(spark, args.target).notes.get("design", "rebuild") == "rebuild":
+        raise Refused(f"{args.target} holds no merge or append star")
+    sources, store = _sources(spark, args), TableStore(spark, args.target)
+    _show(validation_figures(update_star(sources, feed_changes(sources), store)))
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh the dashboard's datasets from a stored star."""
+    """Refresh the dashboard's datasets from a stored star, under any slicers."""
     stored = Star(_published(spark, args.source))
-    _show(refresh_dashboard(stored, TableStore(spark, args.target))["reconciliation"])
+    slicers = {name: values for name in SLICERS if (values := getattr(args, name))}
+    _show(refresh_dashboard(stored, TableStore(spark, args.target), slicers)["reconciliation"])
 
 
 def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a stored star's tables into a relational database, replacing those of the same names."""
-    stored = Star(_published(spark, args.source))
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    for table in stored.design.tables:
-        write_jdbc(stored.tables[table.name], table, Database(args.url, properties))
+    """Publish a stored star, or else stored source tables, to a database that enforces their keys."""
+    stored = _published(spark, args.source)
+    tables = Star(stored).design.tables if "design" in stored.notes else SOURCE_TABLES
+    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+    publish_tables(stored, tables, database, args.reset)
+    _show(describe_tables(spark, tables, database))
 
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +154,15 @@ def release(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(release_scripts(responses, TableStore(spark, args.target)))
 
 
+def gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen a folder of .sql files and .md replies, and fail unless all may be released."""
+    gated = gate_folder(args.source, TableStore(spark, args.target), args.environment, args.approver)
+    if refused := gated.notes["refused_files"]:
+        _show(gated["quarantine"].drop("script"))
+        raise Refused(f"{refused} files are blocked or gave no script")
+    _describe(gated)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the change feeds with a streaming job."""
     start, further = STREAMS[args.job]
@@ -147,9 +178,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
     function = all_queries()[args.name]
-    if args.target and "target" not in inspect.signature(function).parameters:
-        raise Refused(f"{args.name} stores no tables and takes no target")
-    result = function(spark, args.source, **({"target": args.target} if args.target else {}))
+    options = {name: value for name in ("target", "reset") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise Refused(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = function(spark, args.source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -198,24 +230,35 @@ def build_parser() -> argparse.ArgumentParser:
             help="read CSV files as the export of this number",
         )
 
+    add(compare_exports, "folder with a numbered folder of CSV files for each export")
+
     tables = f"{data_folder}, or a store written by load-sources"
-    add(merge, tables).add_argument("--feeds", required=True, help="data folder with the feeds")
+    for run in (merge, update):
+        add(run, tables).add_argument("--feeds", required=True, help="data folder with the feeds")
     add(check, tables).add_argument("--feeds", help="also check the feeds in this data folder")
 
     command = add(star, tables)
     command.add_argument("--design", choices=DESIGNS, default="rebuild")
     command.add_argument("--feeds", help="first apply the feeds in this data folder")
-    command.add_argument("--reset", action="store_true", help="replace whatever the target holds")
+    command.add_argument("--reset", action="store_true", help="replace the target's star")
     command.add_argument("--strict", action="store_true", help="refuse ambiguous sources")
 
-    add(dashboard, "store written by star")
-    command = add(to_database, "store written by star", target=False)
+    command = add(dashboard, "store written by star")
+    for name in SLICERS:
+        command.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="VALUE")
+
+    command = add(to_database, "store written by star or load-sources", target=False)
+    command.add_argument("--reset", action="store_true", help="replace tables of the same names")
     command.add_argument("url", help="JDBC address")
     command.add_argument("--properties", type=Path, help="JSON file of connection properties")
 
     for run in (generate, audit, release):
         add(run, data_folder)
 
+    command = add(gate, "folder of .sql files and .md replies")
+    command.add_argument("--environment", required=True, help="where the scripts are meant to run")
+    command.add_argument("--approver")
+
     command = add(stream, data_folder)
     command.add_argument("--job", choices=STREAMS, required=True)
     command.add_argument("--interval", help="keep polling, for example every '1 minute'")
@@ -224,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(query, data_folder, target=False)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--target", help="where the query stores its tables, if it has any")
+    command.add_argument("--reset", action="store_true", help="let it replace the target's star")
     command.add_argument("--output", help="new folder for the result as Parquet")
 
     add(show, "store of published tables", target=False).add_argument("table", nargs="?")
