@@ -5,7 +5,9 @@ import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import duckdb
@@ -22,6 +24,9 @@ from wardstar.schema import Table
 DAY_ZERO = date(2025, 1, 1)
 TABLES = {table.name: table for table in INPUT_TABLES}
 
+# DuckDB's types that Spark names otherwise. DuckDB sums integers as HUGEINT.
+SPARK_TYPES = {"integer": "int", "hugeint": "bigint", "varchar": "string"}
+
 Rows = Mapping[str, Sequence[tuple]]
 
 
@@ -135,9 +140,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     with duckdb_over(data_dir) as connection:
         relation = connection.sql(sql)
-        columns, expected = relation.columns, in_order(relation.fetchall())
+        types = [SPARK_TYPES.get(kind.id, kind.id) for kind in relation.types]
+        columns = list(zip(relation.columns, types, strict=True))
+        expected = in_order(relation.fetchall())
     found = rows_of(result)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert len(found) == len(expected)
     for found_row, expected_row in zip(found, expected, strict=True):
         assert found_row == expected_row or found_row == tuple(
@@ -159,6 +166,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended: the ``plans`` of all queries that it ran, and its ``jobs``."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return (executions.apply(no) for no in reversed(range(executions.size())))
+
+    last_before = next((execution.executionId() for execution in latest_first()), -1)
+    work = SimpleNamespace()
+    yield work
+    own = list(takewhile(lambda execution: execution.executionId() > last_before, latest_first()))
+    work.plans = [execution.physicalPlanDescription() for execution in own]
+    work.jobs = sum(execution.jobs().size() for execution in own)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
