@@ -5,6 +5,7 @@ folder. All but the last return the columns that they were given, whatever these
 gives an empty table for an empty table, and treats odd rows as its operator does.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from wardstar.llm.near_duplicates import drop_near_duplicates
 from wardstar.llm.pieces import PieceModel, encode_and_decode
 from wardstar.llm.quality import judge_quality
 from wardstar.llm.queries import token_report
+from wardstar.session import build_session
 from wardstar.sources.scratch import stage
 
 
@@ -46,7 +48,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold an item of the folder's benchmark. Null and empty texts stay."""
     benchmark = read_benchmark(spark, sf_dir)
-    return _on_texts(docs, lambda rows: mark_contamination(rows, benchmark).where("NOT contaminated"))
+
+    def clean(texts: DataFrame) -> DataFrame:
+        return mark_contamination(texts, benchmark).where("NOT contaminated")
+
+    return _on_texts(docs, clean)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,3 +92,11 @@ def _on_texts(
             row = row.withField("n_chars", F.length("text").cast("long"))
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return step(packed).select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenize a corpus.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)

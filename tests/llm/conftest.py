@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import settings
 
-# Tiny Arrow batches and unmerged partitions put small data across every boundary that large data meets.
+# Tiny Arrow batches and unmerged partitions give small data the boundaries that large data meets.
 FRAGMENTED = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -56,7 +56,8 @@ def test_whole_and_reordered_items_leak_and_fragments_do_not(spark):
         (6, f"{LONG_TEXT} {' '.join(item)}"),
         *ODD_ROWS,
     ]
-    items = [(7, " ".join(item))] * 2 + [(None, " ".join(other)), (8, None), (9, " ".join(item[:3]))]
+    items = [(7, " ".join(item))] * 2
+    items += [(None, " ".join(other)), (8, None), (9, " ".join(item[:3]))]
     marked = mark_contamination(documents(spark, rows, "leaks"), benchmark(spark, items))
     found = results_of(marked, rows)
     assert all(row.contaminated == bool(row.leaks) for row in found)
@@ -85,7 +86,8 @@ def test_leaks_equal_brute_force_with_templates_and_a_full_filter(spark, monkeyp
     for row in found:
         text, expected = re.findall(r"\w+", row.text), []
         for no, item in enumerate(items):
-            tiles = plain_tiles(item, text, 4) if set(windows(item, 4)) & set(windows(text, 4)) else []
+            shares_seed = set(windows(item, 4)) & set(windows(text, 4))
+            tiles = plain_tiles(item, text, 4) if shares_seed else []
             if (coverage := sum(length for *_, length in tiles) / len(item)) >= 0.6:
                 expected.append((coverage, no, tiles))
         assert row.leaks == sorted(expected, reverse=True)

@@ -30,8 +30,8 @@ def plain_report(text: str | None) -> tuple:
 def test_key_phrases_equal_brute_force(spark, tmp_path):
     random = Random(1)
     pieces = [
-        "Under the ", "MIT_License ", "mıt license ", "Apache License, ", "Version 2.0 ", "CC BY-NC\n",
-        "cc ", "by ", "nc", "é", "under the MIT license ",
+        "Under the ", "MIT_License ", "mıt license ", "Apache License, ", "Version 2.0 ",
+        "CC BY-NC\n", "cc ", "by ", "nc", "é", "under the MIT license ",
     ]
     rows = [(no, "".join(random.choices(pieces, k=no))) for no in range(60)]
     rows += [(100, f"{LONG_TEXT} CC BY-NC"), (101, "cc by nc " * 500), (101, "cc by nc " * 500)]
@@ -41,7 +41,7 @@ def test_key_phrases_equal_brute_force(spark, tmp_path):
 
 
 def test_edited_notices_are_found_across_diagonals_and_scrambled_ones_are_not(spark):
-    edited = NOTICE["mit"].replace("any person", "any natural or legal person").replace("merge, ", "")
+    edited = NOTICE["mit"].replace("person", "natural or legal person").replace("merge, ", "")
     parts = NOTICE["bsd"].split()
     rows = [
         (1, f"Three words first. {edited}"),

@@ -29,7 +29,7 @@ def plain_dedup(rows) -> Counter:
 def test_lines_equal_brute_force_when_one_line_fills_many_ranges(spark, tmp_path):
     random = Random(1)
     pool = ["the line that all share"] * 12 + [f"line number {no}" for no in range(8)]
-    pool += [" THE line that all share\r", "123456789", "1234567890", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", ""]
+    pool += [" THE line that all share\r", "123456789", "1234567890", "É" * 10, "é" * 10, ""]
     ids = random.sample(range(-500, 500), 150)
     rows = [(doc_id, "\n".join(random.choices(pool, k=random.randrange(12)))) for doc_id in ids]
     rows += [*ODD_ROWS, (7, ODD_ROWS[-1][1][5000:90_000])]

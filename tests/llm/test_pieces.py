@@ -42,7 +42,8 @@ def test_the_report_digests_what_the_library_gives(spark, tmp_path, library):
 
 def test_the_table_holds_the_commonest_chunks_once(spark, library):
     docs = documents(spark, [(no, "one one one one one two two three") for no in range(9)])
-    assert chunk_table(docs, PieceModel(), max_chunks=1).collect() == [(" one", library.encode("one"))]
+    table = chunk_table(docs, PieceModel(), max_chunks=1)
+    assert table.collect() == [(" one", library.encode("one"))]
 
 
 def test_null_ids_decode_to_the_empty_text(spark):

@@ -72,7 +72,7 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float) -> list[D
     """The members of the buckets that each pass finishes. Buckets that go on shrink every time."""
     roots = F.sequence(F.lit(runs[0]).cast("long"), F.lit(runs[-1]))
     members = sets.select(
-        "node", "tokens", F.explode(roots).alias("path"), F.lit(None).cast("long").alias("parent_size")
+        "*", F.explode(roots).alias("path"), F.lit(None).cast("long").alias("parent_size")
     )
     is_dense = F.nvl(F.col("size") >= DENSE_SHARE * F.col("parent_size"), F.lit(False))
     leaves = []
@@ -104,8 +104,9 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     chance = F.pmod(F.xxhash64("path"), F.lit(2**20)) / 2**20
     samples = F.floor(1 / threshold + chance).cast("int")
     position = F.pmod(F.xxhash64("path", "sample"), F.lit(TOKENS)).cast("int")
+    token = F.substring("tokens", 2 * position + 1, 2)
     return (
         members.withColumn("sample", F.explode(F.sequence(F.lit(1), samples)))
-        .withColumn("path", F.xxhash64("path", "sample", F.substring("tokens", 2 * position + 1, 2)))
+        .withColumn("path", F.xxhash64("path", "sample", token))
         .drop("sample")
     )

@@ -48,7 +48,9 @@ def mark_contamination(
     excerpts = stage(_excerpts(docs, items, min_tile))
 
     shared_seeds = join_lookup(
-        excerpts.select(*IDENTITY, F.explode("seeds").alias("seed")), _probes(items, min_tile), "seed"
+        excerpts.select(*IDENTITY, F.explode("seeds").alias("seed")),
+        _probes(items, min_tile),
+        "seed",
     )
     candidates = (
         shared_seeds.groupBy(*IDENTITY, "item_no", "needed")
@@ -88,7 +90,7 @@ def _plain_words(texts: pa.Array) -> Ragged:
 
 
 def _items(benchmark: DataFrame, width: int, min_coverage: float) -> DataFrame:
-    """Each distinct item's words and seeds, and a lower bound of the words ``needed`` for a leak."""
+    """Each distinct item's words and seeds, and a lower bound of the words ``needed`` to leak."""
 
     def describe(texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
@@ -96,7 +98,8 @@ def _items(benchmark: DataFrame, width: int, min_coverage: float) -> DataFrame:
         return struct_of(item_words=words.to_arrow(), seeds=seeds.to_arrow())
 
     distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    item = map_slices(describe, "struct<item_words: array<long>, seeds: array<long>>", distinct.text)
+    item_type = "struct<item_words: array<long>, seeds: array<long>>"
+    item = map_slices(describe, item_type, distinct.text)
     return (
         compute_once(distinct, item=item)
         .select("item_id", "item.*")

@@ -25,7 +25,7 @@ _NOT_LANGUAGE = (digits + punctuation).encode()
 # Without something easy to compress, a few words would be stored as they are in every language.
 _PADDING = bytes(64)
 
-# A text whose two best sizes are this close is measured again, with a slow search for the best code.
+# A text whose two best sizes are this close is measured again, with a slow, thorough search.
 _CLOSE_BYTES = 8
 _FAST_LEVEL, _THOROUGH_LEVEL = 3, 14
 
@@ -87,10 +87,11 @@ def identify_language(
         best, second = F.get(ranking, 0), F.get(ranking, 1)
         known = best.isNotNull() & _has_letter()
         saved = F.coalesce(1 - F.try_divide(best["size"], second["size"]), F.lit(1.0))
+        is_clear = known & (saved >= min_margin)
         return {
             "lang_nearest": F.when(known, best.lang).otherwise(UNDETERMINED),
             "lang_margin": F.when(known, saved).otherwise(0.0),
-            "lang_accepted": F.when(known & (saved >= min_margin), best.lang).otherwise(UNDETERMINED),
+            "lang_accepted": F.when(is_clear, best.lang).otherwise(UNDETERMINED),
         }
 
     languages = F.lit(list(dictionaries)).cast("array<string>")

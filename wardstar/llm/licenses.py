@@ -61,7 +61,7 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 
 def _vote(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The ``votes`` on each ``diagonal`` of a text and a template: at most one per template word."""
+    """The ``votes`` on each ``diagonal`` of a text and a template: at most one for each word."""
     rows = [(no, *template) for no, template in enumerate(templates)]
     places = _grams(small_frame(docs.sparkSession, rows, _TEMPLATE_SCHEMA)).withColumnsRenamed(
         {"position": "offset", "gram": "wording"}

@@ -33,6 +33,7 @@ _MATRIX_CELLS = 1 << 21
 
 # Edges name a text by its least id and then its digest, so the least of a class gives the class id.
 _LABEL_TYPE = "struct<rank: long, digest: binary>"
+_LABEL_ORDER = [("rank", "ascending"), ("digest", "ascending")]
 
 
 def jaccard_join(
@@ -89,7 +90,7 @@ def _digest() -> Column:
 def _link_texts(
     docs: DataFrame, threshold: float, width: int, recall: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All nodes, what the tiles found, and each linked ``node`` with its class's least ``parent``."""
+    """All nodes, the tiles' findings, and each linked ``node`` with the least of its class."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0):
         raise ValueError("Expected 0 < threshold <= 1, 0 < recall < 1 and shingle_words > 0")
     nodes = stage(_nodes(docs, width))
@@ -107,7 +108,7 @@ def _link_texts(
 
 
 def _nodes(docs: DataFrame, width: int) -> DataFrame:
-    """A numbered row for each distinct text, with its least ``rank``, ``copies`` and MinHash ``tokens``."""
+    """A numbered row for each distinct text, with its least ``rank``, ``copies`` and ``tokens``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = shingles(texts, width)
@@ -123,7 +124,7 @@ def _nodes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _tiles(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A row for each node in each of its tiles, with its ``text``, ``block`` and ``earlier_cells``."""
+    """Each node in each of its tiles, with its ``text``, ``block`` and ``earlier_cells``."""
     weight = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight")
     members = (
         buckets.groupBy("node")
@@ -165,7 +166,7 @@ def _compare_tiles(
         earlier_cells = rows["earlier_cells"]
         earlier = Ragged(earlier_cells.flatten().to_numpy(), bounds_of(sizes_of(earlier_cells)))
         copies, blocks, labels = rows["copies"].to_numpy(), rows["block"].to_numpy(), rows["label"]
-        by_label = pc.sort_indices(labels, [("rank", "ascending"), ("digest", "ascending")]).to_numpy()
+        by_label = pc.sort_indices(labels, _LABEL_ORDER).to_numpy()
         nodes = np.argsort(by_label)
         on_diagonal = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
         parents, links = nodes.copy(), np.zeros(len(rows), np.int64)
@@ -184,7 +185,7 @@ def _compare_tiles(
 
 
 def _intersections(sets: Ragged, start: int, end: int) -> np.ndarray:
-    """The number of distinct values that each two of the sets from ``start`` up to ``end`` share."""
+    """How many distinct values each two of the sets from ``start`` up to ``end`` share."""
     count = end - start
     values = sets.values[sets.bounds[start] : sets.bounds[end]]
     codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -58,7 +58,8 @@ class PieceModel:
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of all texts in order, with spaces for markers, and each text's bounds."""
         normalised = map(self._processor.normalize, texts.to_pylist())
-        marked = to_bytes(pa.array([text.replace(_MARKER, " ") for text in normalised], pa.string()))
+        spaced = [text.replace(_MARKER, " ") for text in normalised]
+        marked = to_bytes(pa.array(spaced, pa.string()))
         is_marker = marked.values == ord(" ")
         is_cut = np.append(is_marker, True)
         is_cut[1:] &= ~is_marker
@@ -68,7 +69,7 @@ class PieceModel:
         return chunks.dictionary_encode(), np.searchsorted(cuts, marked.bounds)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
-        """The ids of each chunk. The library adds the first marker itself, unless nothing follows."""
+        """The ids of each chunk. The library adds the first marker itself, if anything follows."""
         words = [chunk[1:] for chunk in chunks.to_numpy(zero_copy_only=False)]
         encoded = self._processor.encode(words, num_threads=1) if words else []
         lone_marker = [self._processor.piece_to_id(_MARKER)]
@@ -112,7 +113,9 @@ def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return with_derived(docs, both, lambda it: {"token_ids": it.ids, "decoded_text": it.text})
 
 
-def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = MAX_TABLE_CHUNKS) -> DataFrame:
+def chunk_table(
+    docs: DataFrame, model: PieceModel, max_chunks: int = MAX_TABLE_CHUNKS
+) -> DataFrame:
     """The most recurrent distinct chunks, ``max_chunks`` at most, each with its ``ids``."""
 
     def recurring(batches):
@@ -158,7 +161,10 @@ def _encoder(
         known = codes_of_known.drop_null().to_numpy()
         rare = np.delete(np.arange(len(chunks.dictionary)), known)
         ids = pa.concat_arrays(
-            [known_ids.filter(codes_of_known.is_valid()), model.segment(chunks.dictionary.take(rare))]
+            [
+                known_ids.filter(codes_of_known.is_valid()),
+                model.segment(chunks.dictionary.take(rare)),
+            ]
         )
         row_of_code = np.argsort(np.append(known, rare))
         by_position = ids.take(row_of_code[chunks.indices.to_numpy()])

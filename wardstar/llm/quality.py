@@ -85,7 +85,7 @@ def judge_quality(
     - ``clean_text``: the text without the lines that break one of ``rules``. Blank lines stay.
     - ``line_faults``: the first broken rule of each removed line.
     - ``lost_share``: the share of the characters that went.
-    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (words in an
+    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (in an
       8-word window that occurs twice) describe the text before cleaning.
     - ``base_failed``: it has under ``min_words``, or over ``max_repeat_percent`` repeated words.
     - ``kept``: it didn't fail so, and lost at most ``max_lost_share``.
@@ -136,4 +136,5 @@ def _count_words(texts: pa.Array) -> pa.Array:
     codes = pa.array(windows).dictionary_encode().indices.to_numpy()
     repeated = np.zeros(len(words.values), bool)
     repeated[starts] = np.bincount(codes)[codes] > 1
-    return struct_of(total=words.sizes, repeated=words.select(covered(repeated, REPEAT_WINDOW)).sizes)
+    in_repeats = words.select(covered(repeated, REPEAT_WINDOW))
+    return struct_of(total=words.sizes, repeated=in_repeats.sizes)

@@ -38,14 +38,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's base secrets, counted by kind and digested, and all its ``spans`` by start."""
+    """Each document's base secrets, counted and digested, and all its ``spans`` by start."""
     scanned = secret_scan.scan_secrets(read_documents(spark, data_dir))
     report = _span_report("secrets", secret_scan.KINDS, secret_scan.BASE_KINDS, ("start", "kind"))
     return scanned.select("doc_id", *report)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text statistics, what cleaning removes from it, and whether it is ``kept``."""
+    """Each document's statistics, what cleaning removes from it, and whether it is ``kept``."""
     return judge_quality(read_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "lost_share"),
@@ -54,7 +54,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds items of ``benchmark``: how many, and the best covered one."""
+    """Whether each document holds items of ``benchmark``: how many, how fully, and where."""
     marked = mark_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     best = F.get("leaks", 0)
     return marked.select(
@@ -73,7 +73,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's passages of 50 or more words that recur, and its text without later copies."""
+    """Each document's recurring passages of 50 words or more, and its text without later copies."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.size("repeated_spans") > 0).alias("has_repeats"),
@@ -86,7 +86,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest and bitmap of the rest."""
     return mark_repeated_lines(read_documents(spark, data_dir)).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2(kept_text(), 256).alias("kept_sha256"), "keep_bitmap"
+        *("doc_id", "n_lines", "n_dropped"),
+        F.sha2(kept_text(), 256).alias("kept_sha256"),
+        "keep_bitmap",
     )
 
 
@@ -146,7 +148,8 @@ def _span_report(
         return F.array_join(F.sort_array(F.transform(spans, entry)).label, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter(name, lambda span: span.base)
     digest = F.sha2(listed(base), 256).alias("base_sha256")

@@ -111,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _minimisers(words: Ragged, shape: _Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's head, the start of each window, and the place of the window's first least head."""
+    """Each word's head, the start of each window, and the place of its first least head."""
     heads = hash_windows(words, shape.head)
     least = (heads >> 32 << 32) | np.arange(len(heads), dtype=np.uint64)
     compared = 1
@@ -124,14 +124,15 @@ def _minimisers(words: Ragged, shape: _Shape) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _recurring_suffixes(docs: DataFrame, shape: _Shape) -> DataFrame:
-    """Each document's kept ``suffixes`` whose head recurs, with the ``parts`` that the head needs."""
+    """Each document's kept ``suffixes`` whose head recurs, with the head's number of ``parts``."""
 
     def sample(texts: pa.Array) -> pa.Array:
         words = hash_words(texts)
         heads, _, minimisers = _minimisers(words, shape)
         places = minimisers[run_starts(minimisers)]
         kept = struct_of(position=words.positions()[places], head=heads[places])
-        return pa.ListArray.from_arrays(np.searchsorted(places, words.bounds).astype(np.int32), kept)
+        bounds = np.searchsorted(places, words.bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, kept)
 
     sampled = map_slices(sample, "array<struct<position: int, head: long>>", F.col("text"))
     suffixes = stage(identified(docs).select(*IDENTITY, F.inline(sampled)))
@@ -208,7 +209,7 @@ def _common_prefixes(contexts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _compare_neighbours(
     batches: Iterable[pa.RecordBatch], shape: _Shape
 ) -> Iterator[pa.RecordBatch]:
-    """Mark how far each sorted suffix's matches extend: all of them, and those it is ``later`` than.
+    """Mark how far each sorted suffix's matches extend: all, and those that it is ``later`` than.
 
     Where a head was dealt into parts, the first occurrence of each window in a part may have its
     match in another. It is passed on as ``pending``, with a hash of the window.
@@ -308,7 +309,7 @@ def _merged(spans: Column) -> Column:
         )
 
     named = spans.cast("array<struct<start: int, end: int>>")
-    edges = F.struct(F.sort_array(named.start).alias("starts"), F.sort_array(named.end).alias("ends"))
+    edges = F.struct(*(F.sort_array(named[side]).alias(f"{side}s") for side in ("start", "end")))
     return F.transform(F.array(edges), merge)[0]
 
 

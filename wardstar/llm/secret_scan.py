@@ -89,7 +89,7 @@ def _sensitivity(name: str) -> float:
 
 
 def _plausibility(value: Assignment) -> float:
-    """How much a value looks like a secret. A bare word without a digit is usually prose or code."""
+    """How much a value looks like a secret. A bare word without a digit is mostly prose or code."""
     bits = value.length * log2(len(value.characters) or 1)
     deliberate = value.quoted or any(map(str.isdigit, value.characters))
     return min(bits / _CONVINCING_BITS, 1.0) * (1.0 if deliberate else 0.4)

@@ -32,7 +32,7 @@ def greedy_tiles(pattern: Tokens, text: Tokens, min_length: int) -> list[Tile]:
         while queue:
             negated_length, left, right = heapq.heappop(queue)
             length = -negated_length
-            free = [None not in (pattern[left + step], text[right + step]) for step in range(length)]
+            free = [None not in (pattern[left + no], text[right + no]) for no in range(length)]
             if all(free):
                 pattern[left : left + length] = text[right : right + length] = [None] * length
                 tiles.append(Tile(left, right, length))
