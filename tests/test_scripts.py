@@ -45,8 +45,9 @@ def test_reply_text_joins_strings_and_names_what_is_wrong(spark):
 def test_size_depth_and_repeated_members_make_no_json_invalid(spark):
     deep, long = "[" * 1200 + "]" * 1200, f'"{"x" * 21_000_000}"'
     extras = [f'"a": {long}', f'"a": {"9" * 1200}', f'"a": {deep}', '"a": "\\"", "a": 2']
-    texts = [payload("one").replace("{", f"{{{extra},", depth) for extra in extras for depth in (1, 3)]
-    responses = frame(spark, AGENT_PAYLOADS, [(1, text, None, None) for text in texts[:1] + texts[2:]])
+    texts = [payload("one").replace("{", f"{{{extra},", 1) for extra in extras]
+    texts += [payload("one").replace("{", f"{{{extra},") for extra in extras[1:]]
+    responses = frame(spark, AGENT_PAYLOADS, [(1, text, None, None) for text in texts])
     before = spark.conf.getAll
     assert rows_of(with_reply_text(responses), "reply_text", "error_code") == [("one", None)] * 7
     assert spark.conf.getAll == before
@@ -55,12 +56,12 @@ def test_size_depth_and_repeated_members_make_no_json_invalid(spark):
 def test_a_repeated_member_changes_nothing_else(spark):
     payloads = [row[1] for row in odd_tables()["agent_payloads"] if row[1]]
     payloads.append(json.dumps({"output": json.dumps([{"content": [{"text": "quoted"}]}])}))
-    found = [
-        rows_of(with_reply_text(frame(spark, AGENT_PAYLOADS, rows)).drop("payload"))
-        for opening in ('{"', '{"a": 1, "a": 2, "')
-        if (rows := [(no, text.replace('{"', opening, 1), "", "") for no, text in enumerate(payloads)])
-    ]
-    assert found[0] == found[1]
+
+    def read_with(opening: str) -> list[tuple]:
+        rows = [(no, text.replace('{"', opening, 1), "", "") for no, text in enumerate(payloads)]
+        return rows_of(with_reply_text(frame(spark, AGENT_PAYLOADS, rows)).drop("payload"))
+
+    assert read_with('{"a": 1, "a": 2, "') == read_with('{"')
 
 
 def test_a_script_orders_the_sections_and_takes_the_last_of_a_repeated_one(spark):

@@ -23,7 +23,7 @@ def return_flows(
 
     A facility that sees only its own records misses those who return elsewhere. ``return_share`` is
     the pair's part of all returns after the discharging facility's stays. Under one of the
-    ``placeholders`` a return is probably another person, so it counts only as ``placeholder_count``.
+    ``placeholders`` a return is probably another person, and adds only to ``placeholder_count``.
     """
     identified = ~F.col("patient_id").isin(*placeholders)
     # One discharge can be followed by any number of returns, so they are summed before the join.

@@ -108,11 +108,12 @@ def star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the star schema and show its validation figures."""
     sources, store = _sources(spark, args), TableStore(spark, args.target)
     changed = with_changes(sources, feed_changes(sources))
-    _show(validation_figures(load_star(changed, store, DESIGNS[args.design], args.reset, args.strict)))
+    loaded = load_star(changed, store, DESIGNS[args.design], args.reset, args.strict)
+    _show(validation_figures(loaded))
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the feeds to a merge or append star of these sources, redoing only affected patients."""
+    """Apply the feeds to a merge or append star of these sources, for affected patients only."""
     if _published(spark, args.target).notes.get("design", "rebuild") == "rebuild":
         raise Refused(f"{args.target} holds no merge or append star")
     sources, store = _sources(spark, args), TableStore(spark, args.target)
@@ -127,10 +128,11 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a stored star, or else stored source tables, to a database that enforces their keys."""
+    """Publish a stored star, or else source tables, to a database that enforces their keys."""
     stored = _published(spark, args.source)
     tables = Star(stored).design.tables if "design" in stored.notes else SOURCE_TABLES
-    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(args.url, properties)
     publish_tables(stored, tables, database, args.reset)
     _show(describe_tables(spark, tables, database))
 
@@ -156,7 +158,8 @@ def release(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a folder of .sql files and .md replies, and fail unless all may be released."""
-    gated = gate_folder(args.source, TableStore(spark, args.target), args.environment, args.approver)
+    store = TableStore(spark, args.target)
+    gated = gate_folder(args.source, store, args.environment, args.approver)
     if refused := gated.notes["refused_files"]:
         _show(gated["quarantine"].drop("script"))
         raise Refused(f"{refused} files are blocked or gave no script")

@@ -53,7 +53,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner
 def salted_join(rows: DataFrame, partners: DataFrame, key: str, *further: str) -> DataFrame:
     """An inner equi-join for keys with many rows on both sides, whose output is the larger part.
 
-    The ``rows`` of a hot ``key`` are dealt out over many tasks, each of which gets its ``partners``.
+    The ``rows`` of a hot ``key`` are dealt out over many tasks, and each gets its ``partners``.
     """
     salts = F.when(F.col(key).isin(hot_keys(rows, key)), JOIN_SALTS).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

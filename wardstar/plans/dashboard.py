@@ -85,7 +85,9 @@ def refresh_dashboard(
     chosen = Sliced(stays, selection)
     builders = {**DATASETS, "slicer_values": lambda _: slicer_values(stays)}
     draft = store.begin()
-    map_concurrently(store.spark, lambda name: draft.replace(name, builders[name](chosen)), builders)
+    map_concurrently(
+        store.spark, lambda name: draft.replace(name, builders[name](chosen)), builders
+    )
     draft.notes["slicers"] = selection
     fact = Sliced(star, selection).select(*additive_parts(datasets.HEADLINE_METRICS))
     return publish_reconciled(draft, fact, draft["overview"])

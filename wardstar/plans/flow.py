@@ -35,7 +35,8 @@ def run_flow(records: DataFrame, root: str) -> Snapshot:
         job(store)
         return store.begin().publish(finished=finished)
 
-    delivered = list(records.agg(F.count("*"), fingerprint(*records.columns).cast("string")).first())
+    content = fingerprint(*records.columns).cast("string")
+    delivered = list(records.agg(F.count("*"), content).first())
     sources = run_stage("sources", delivered, lambda store: refresh_sources(records, store))
     export_no = sources.notes.get("export_no")
     loaded = [export_no, sources.notes.get("fingerprint")]

@@ -25,7 +25,7 @@ def refresh_sources(records: DataFrame, store: TableStore) -> Snapshot:
 
     All exports are converted and validated in scratch space before the first write to the store.
     An export is skipped only if its content is what an earlier run handled, or if the store holds
-    a newer one that isn't among ``records``. The store's notes name the loaded ``export_no`` and its
+    a newer one that isn't among ``records``. The notes name the loaded ``export_no`` and its
     ``fingerprint``, and keep a log of all ``exports``.
     """
     draft, exports = store.begin(), Exports(records)
@@ -93,7 +93,7 @@ def _apply(
         stored = {name: draft.row_count(name) for name in TABLE_NAMES}
     else:
         own = F.col("export_no") == export_no
-        draft.replace_all({name: rows.where(own).drop("export_no") for name, rows in tables.items()})
+        draft.replace_all({name: tables[name].where(own).drop("export_no") for name in tables})
         stored = row_counts({name: draft[name] for name in TABLE_NAMES})
         draft.notes.update(export_no=export_no, fingerprint=delivery.fingerprint)
         log.info("Loaded export %d with rows %s", export_no, stored)

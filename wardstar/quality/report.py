@@ -55,7 +55,7 @@ def check_rules(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> l
         .agg(F.count("*").alias("rows"), *(F.count_if(rule).alias(rule) for rule in row_rules))
         .withColumn("duplicate_key", F.when(repeated, F.col("rows")))
     )
-    # With a single foreign key no row can be an orphan twice, so the counts by value are the answer.
+    # With one foreign key no row can be an orphan twice, so the counts by value are the answer.
     plain_orphans = missing.where(
         F.col("table_name").isin([table.name for table in declared if len(table.foreign_keys) == 1])
     ).select("table_name", F.col("row_count").alias("orphan"))
@@ -69,7 +69,8 @@ def check_rules(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> l
     def outcome(table: Table, rule: str) -> RuleOutcome:
         rows, broken = (counts.get(table.name, {}).get(name) or 0 for name in ("rows", rule))
         severity = "warn" if rule in WARNING_RULES else "stop"
-        return RuleOutcome(table.name, rule, severity, rows, broken, severity == "stop" and broken > 0)
+        blocks_load = severity == "stop" and broken > 0
+        return RuleOutcome(table.name, rule, severity, rows, broken, blocks_load)
 
     return [
         outcome(table, rule)

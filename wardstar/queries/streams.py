@@ -62,7 +62,9 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, target: str | None =
     return store.latest()["feed_quality"]
 
 
-def stream_late_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_late_patients(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Every stay with its patient's details, and whether that patient arrived in time for it."""
     store = TableStore(spark, target)
     feeds = (stream_table(spark, data_dir, feed) for feed in (ENCOUNTER_FEED, PATIENT_FEED))

@@ -101,10 +101,11 @@ def gate_folder(folder: str, store: TableStore, environment: str, approver: str
     draft = store.begin()
     draft.replace("outcomes", _gate(scripts))
     gated, released = draft["outcomes"], F.col("status") == "released"
+    reports = gated.dropna(subset="script").select("file_path", *_AUDIT_REPORT)
     replacements = [
         ("released", gated.where(released).select("file_path", "script", "approved_by")),
         ("quarantine", gated.where(~released).select("file_path", "status", "reasons", "script")),
-        ("audit_reports", gated.dropna(subset="script").select("file_path", *_AUDIT_REPORT), "json"),
+        ("audit_reports", reports, "json"),
     ]
     map_concurrently(store.spark, lambda replacement: draft.replace(*replacement), replacements)
     return draft.publish(refused_files=draft.row_count("quarantine"))

@@ -90,4 +90,5 @@ def _strings_by_level(payload: Column) -> Column:
         return F.when(response.isNotNull(), found)
 
     marked = F.regexp_replace(payload, _STRING, '"_$1')
-    return F.get(F.transform(_parse_whole(marked, "struct<_output: string, seal: long>"), strings), 0)
+    responses = _parse_whole(marked, "struct<_output: string, seal: long>")
+    return F.get(F.transform(responses, strings), 0)

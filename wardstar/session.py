@@ -23,14 +23,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-CLUSTER_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never forget a message, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+CLUSTER_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # On one machine, tables are small and should still be shared among all cores.
 LOCAL_SETTINGS = {

@@ -24,7 +24,7 @@ _SPLIT = ["file_id", "split"]
 def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
     """The records of the UTF-8 files ``<table>.csv`` or ``<table>/*.csv`` in ``folder``.
 
-    ``record_no`` is the line, from 0, on which a record starts, and ``file_id`` a hash of the file's
+    ``record_no`` is the line, from 0, on which a record starts, and ``file_id`` a hash of the
     path within the folder. Raises ``ValueError`` for a quoted value that is never closed.
     """
     return _records(_numbered_lines(spark, folder, F.lit(export_no)))
@@ -69,13 +69,14 @@ def _numbered_lines(spark: SparkSession, folder: str, export_no: Column) -> Data
     """
     files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     text = F.col("value")
+    continued = F.concat(F.lit('"'), text)
     lines = stage(
         files.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             text.alias("text"),
             (text.contains('"') & text.rlike(_OPENS_VALUE)).alias("opens"),
-            (~text.contains('"') | F.concat(F.lit('"'), text).rlike(_OPENS_VALUE)).alias("stays_open"),
+            (~text.contains('"') | continued.rlike(_OPENS_VALUE)).alias("stays_open"),
         ).withColumn("serial", F.monotonically_increasing_id())
     )
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("split"))

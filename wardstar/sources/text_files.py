@@ -12,13 +12,16 @@ from wardstar.sources import files
 def read_text_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
     """The ``file_path`` within ``folder`` and the whole UTF-8 ``text`` of each file, at any depth.
 
-    CRLF and a lone CR are read as line feeds. As everywhere in Spark, names that begin with a dot or
+    CRLF and a lone CR are read as line feeds. As always in Spark, names that begin with a dot or
     an underscore are hidden. Raises ``FileNotFoundError`` if there is no such folder.
     """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
     found = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=f"*.{{{','.join(extensions)}}}", recursiveFileLookup=True
+        folder,
+        "binaryFile",
+        pathGlobFilter=f"*.{{{','.join(extensions)}}}",
+        recursiveFileLookup=True,
     )
     name = relative_path(spark, folder, F.col("uri")).alias("file_path")
     text = F.regexp_replace(F.col("content").cast("string"), r"\r\n?", "\n").alias("text")

@@ -58,7 +58,8 @@ def start_readmission_alerts(
         stays = states.unionByName(vacated, allowMissingColumns=True)
         ENCOUNTER_STATES.put(draft, states)
         PATIENT_STAYS.put(draft, stays)
-        ALERT_EVENTS.put(draft, _changed_alerts(draft, stage(PATIENT_STAYS.look_up(draft, stays)), days))
+        all_their_stays = stage(PATIENT_STAYS.look_up(draft, stays))
+        ALERT_EVENTS.put(draft, _changed_alerts(draft, all_their_stays, days))
 
     return follow(messages, store, create_tables, apply_batch, interval)
 

@@ -25,7 +25,7 @@ def follow(
     """Create the tables if the store is new, then publish one version of it per micro-batch.
 
     The batch's number is published together with its tables, so a batch that Spark replays after a
-    stop is recognised. All state is in the store's tables, and progress is saved under its root. The
+    stop is recognised. All state is in the store's tables, with progress saved beside them. The
     query ends once it has caught up, unless an ``interval`` such as '1 minute' keeps it polling.
     """
     if not (first_draft := store.begin()):

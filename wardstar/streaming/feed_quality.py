@@ -37,11 +37,12 @@ def start_feed_quality(
 
     There is no watermark, so no row is too late.
     """
+    is_late = F.col("received_at") > F.col("changed_at") + late_after
     deliveries = messages.select(
         "message_id",
         F.to_date("changed_at").alias("change_date"),
         F.lit(1).alias("message_count"),
-        (F.col("received_at") > F.col("changed_at") + late_after).cast("int").alias("late_messages"),
+        is_late.cast("int").alias("late_messages"),
         (~is_sound(feed)).cast("int").alias("unsound_messages"),
     )
 

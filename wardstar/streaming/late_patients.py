@@ -47,7 +47,8 @@ def start_late_patients(
 
     def create_tables(draft: Draft) -> None:
         no_message = {field.name: F.lit(None).cast(field.dtype) for field in MESSAGE_FIELDS}
-        people, stays = (_as_versions(rows.withColumns(no_message)) for rows in (patients, encounters))
+        people = _as_versions(patients.withColumns(no_message))
+        stays = _as_versions(encounters.withColumns(no_message))
         members = _members(draft, people, stays, scratch.stage)
         tables = {
             DIM_PATIENT: members,
@@ -61,12 +62,14 @@ def start_late_patients(
     def apply_batch(draft: Draft, batch: DataFrame, stage: Stage) -> None:
         def sound_versions(feed: Table) -> DataFrame:
             messages, name = rows_from(batch, feed.name), f"{feed.name}_quarantine"
-            draft.append(name, unseen(unsound_messages(messages, feed), draft[name], ["message_id"]))
+            unsound = unsound_messages(messages, feed)
+            draft.append(name, unseen(unsound, draft[name], ["message_id"]))
             return stage(_as_versions(messages.where(is_sound(feed))))
 
         people, stays = map_concurrently(store.spark, sound_versions, feeds)
         named = people.select("patient_id").union(stays.select("patient_id"))
-        members = _members(draft, _together(people, DIM_PATIENT.look_up(draft, named)), stays, stage)
+        known = DIM_PATIENT.look_up(draft, named)
+        members = _members(draft, _together(people, known), stays, stage)
         namings = stage(
             _together(stays, NAMINGS.look_up(draft, named))
             .groupBy(*_PAIR)
@@ -83,7 +86,7 @@ def start_late_patients(
 
 
 def stays_with_patients(snapshot: Snapshot) -> DataFrame:
-    """Each stored stay, and whether its patient was 'on_time', came 'late' or is still 'missing'."""
+    """Each stored stay, and whether its patient was 'on_time', came 'late' or is 'missing'."""
     members = DIM_PATIENT.read(snapshot).withColumnRenamed("arrival", "patient_came")
     arrival = (
         F.when(F.col("is_placeholder"), "missing")
@@ -97,7 +100,7 @@ def stays_with_patients(snapshot: Snapshot) -> DataFrame:
 
 
 def _as_versions(messages: DataFrame) -> DataFrame:
-    """Wrap the time of ``arrival``, so that a source row's null comes first instead of counting as none."""
+    """Wrap the time of ``arrival``, so that a source row's null comes first and isn't ignored."""
     return messages.withColumn("arrival", F.struct("received_at")).drop("received_at")
 
 
