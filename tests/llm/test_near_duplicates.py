@@ -74,6 +74,32 @@ def test_large_groups_equal_brute_force_when_split_deeply_and_cut_into_tiles(spa
     assert_equals_brute_force(spark, numbered(random, texts))
 
 
+def test_cliques_with_texts_around_and_between_them_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    random = Random(4)
+    source, passage = words(random, 230), words(random, 60)
+    texts = [edited(random, source[:204], random.randrange(6)) for _ in range(90)]
+    texts += [edited(random, source[16:220], random.randrange(3)) for _ in range(60)]
+    texts += [" ".join(source[cut:204]) for cut in range(17, 24)]
+    texts += [" ".join(source[: 204 - cut]) for cut in range(17, 24)]
+    texts += [" ".join(passage + words(random, random.randrange(2, 40))) for _ in range(60)]
+    assert_equals_brute_force(spark, numbered(random, texts) + ODD_ROWS[:-1])
+
+
+def test_a_crowd_of_close_copies_is_linked_without_any_tile(spark, monkeypatch):
+    def refuse(batches, *_):
+        assert not any(map(len, batches))
+        return iter(())
+
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 20)
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", refuse)
+    source = " ".join(words(Random(5), 100))
+    rows = [(no, f"{source} {no % 150}") for no in range(200)]
+    found = results_of(jaccard_join(documents(spark, rows)), rows)
+    assert {(row.class_id, row.n_links) for row in found} == {(0, 199)}
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     random = Random(3)
     source = words(random, 200)

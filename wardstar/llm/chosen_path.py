@@ -55,7 +55,7 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
 
 
 def find_buckets(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Each ``node`` of ``sets`` with the ``leader``, the least node, of each of its final buckets.
+    """Each ``node`` with the ``size`` and ``leader``, the least node, of each of its final buckets.
 
     Runs go through Spark side by side. More are added until a pair at ``threshold`` shares a bucket
     with probability ``recall`` even at the greatest depth that any bucket reached.
@@ -90,7 +90,7 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float) -> list[D
             .withColumn("finished", (F.col("size") <= SMALL_BUCKET) | is_dense)
             .drop("parent_size")
         )
-        leaves.append(placed.where("finished").select("node", "leader"))
+        leaves.append(placed.where("finished").select("node", "leader", "size"))
         crowded = placed.where(~F.col("finished"))
         if crowded.isEmpty():
             return leaves

@@ -4,6 +4,9 @@ Equal texts become one *node*, and the chosen-path search puts similar nodes int
 Near copies meet in dozens of buckets, so all buckets with the same leader are compared as one
 *cell*. A large cell is cut into blocks, and each pair of blocks is a *tile* that any task can take.
 A tile is compared exactly and returns a count and one edge per node, never its pairs.
+
+Tiles grow with the square of a cell. Where a bucket is crowded, its closest texts are therefore
+linked as a clique first. That is the cell's *core*, and two blocks of a core make no tile.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.batches import map_slices, run_starts, sizes_of, struct_of, whole_groups
 from wardstar.llm.chosen_path import embed, find_buckets
+from wardstar.llm.cliques import clique_links, find_cliques, mark_cores
 from wardstar.llm.documents import LAST_RANK, id_rank, unused_name, whole_text
 from wardstar.llm.words import Ragged, bounds_of, shingles
 from wardstar.operators.components import connected_components
@@ -27,6 +31,8 @@ from wardstar.sources.scratch import stage
 # A block holds about this many texts, or fewer long ones with about this many shingles.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1 << 19
+# From this size on, copying a bucket's texts to all their tiles costs more than seeking a clique.
+CROWDED_BUCKET = 16 * BLOCK_TEXTS
 
 _TILE = ("cell", "low_block", "high_block")
 _MATRIX_CELLS = 1 << 21
@@ -90,19 +96,13 @@ def _digest() -> Column:
 def _link_texts(
     docs: DataFrame, threshold: float, width: int, recall: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All nodes, the tiles' findings, and each linked ``node`` with the least of its class."""
+    """All nodes, their counted links, and each linked ``node`` with the least of its class."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0):
         raise ValueError("Expected 0 < threshold <= 1, 0 < recall < 1 and shingle_words > 0")
     nodes = stage(_nodes(docs, width))
-    compared = stage(
-        _tiles(docs, nodes, find_buckets(nodes.select("node", "tokens"), threshold, recall))
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "block")
-        .mapInArrow(
-            lambda batches: _compare_tiles(batches, threshold, width),
-            f"node {_LABEL_TYPE}, parent {_LABEL_TYPE}, links long",
-        )
-    )
+    buckets = find_buckets(nodes.select("node", "tokens"), threshold, recall)
+    texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
+    compared = stage(_compare(buckets, nodes, texts.dropDuplicates(["digest"]), threshold, width))
     edges = compared.where("parent < node").select("node", "parent")
     return nodes, compared, connected_components(edges)
 
@@ -123,24 +123,68 @@ def _nodes(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each node in each of its tiles, with its ``text``, ``block`` and ``earlier_cells``."""
+def _compare(
+    buckets: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, width: int
+) -> DataFrame:
+    """The ``links`` of each ``node`` in each tile or clique, and a ``parent`` it reaches there."""
+
+    def in_tiles(members: DataFrame) -> DataFrame:
+        return (
+            _tiles(members, texts)
+            .repartition(*_TILE)
+            .sortWithinPartitions(*_TILE, "block")
+            .mapInArrow(
+                lambda batches: _compare_tiles(batches, threshold, width),
+                f"node {_LABEL_TYPE}, parent {_LABEL_TYPE}, links long",
+            )
+        )
+
+    members = _cell_members(buckets, nodes)
+    crowded = buckets.where(F.col("size") >= CROWDED_BUCKET)
+    if crowded.isEmpty():
+        no_core = {"clique": F.lit(None).cast("long"), "in_core": F.lit(False)}
+        return in_tiles(members.withColumns(no_core))
+    cliques = find_cliques(crowded, nodes.drop("tokens").join(texts, "digest"), threshold, width)
+    return in_tiles(mark_cores(members, cliques)).unionByName(clique_links(cliques))
+
+
+def _cell_members(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node in each ``cell`` of its ``cells``, with its ``weight`` in a block."""
     weight = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight")
-    members = (
+    return (
         buckets.groupBy("node")
         .agg(F.collect_set("leader").alias("cells"))
         .join(nodes, "node")
         .select("digest", "rank", "copies", weight, "cells", F.explode("cells").alias("cell"))
     )
-    blocks = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*")).alias("blocks")
-    large_cells = members.groupBy("cell").agg(blocks).where("blocks > 1")
-    texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
+
+
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node in each of its tiles, with its ``text``, ``block`` and ``earlier_cells``.
+
+    The blocks of a core are numbered after the loose ones, and are paired only with those.
+    """
+
+    def blocks(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("weight")))
+        return F.least(F.ceil(weight / BLOCK_SHINGLES), F.count_if(chosen))
+
+    in_core, loose, core = F.col("in_core"), F.col("loose_blocks"), F.col("core_blocks")
+    divided_cells = (
+        members.groupBy("cell")
+        .agg(blocks(~in_core).alias("loose_blocks"), blocks(in_core).alias("core_blocks"))
+        .where((loose > 1) | (core > 0))
+    )
+    draw = F.xxhash64("digest")
+    block = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_core, loose).otherwise(loose + core)
     return (
-        join_lookup(members, large_cells, "cell", how="left")
-        .fillna(1, "blocks")
-        .join(texts.dropDuplicates(["digest"]), "digest")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_lookup(members, divided_cells, "cell", how="left")
+        .fillna({"loose_blocks": 1, "core_blocks": 0})
+        .where(loose > 0)
+        .join(texts, "digest")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "cell",
             F.least("block", "other").alias("low_block"),
@@ -148,6 +192,7 @@ def _tiles(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
             "block",
             F.struct("rank", "digest").alias("label"),
             "copies",
+            "clique",
             F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
             "text",
         )
@@ -159,13 +204,14 @@ def _compare_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """For each linked node of each tile, its ``links`` and the least node it reaches there.
 
-    A pair that shares several cells counts only in the first of them.
+    A pair that shares several cells counts only in the first of them, and one of a clique in none.
     """
     for rows, bounds in whole_groups(batches, _TILE, "text"):
         sets = shingles(rows["text"], width)
         earlier_cells = rows["earlier_cells"]
         earlier = Ragged(earlier_cells.flatten().to_numpy(), bounds_of(sizes_of(earlier_cells)))
         copies, blocks, labels = rows["copies"].to_numpy(), rows["block"].to_numpy(), rows["label"]
+        cliques = rows["clique"].fill_null(-1).to_numpy()
         by_label = pc.sort_indices(labels, _LABEL_ORDER).to_numpy()
         nodes = np.argsort(by_label)
         on_diagonal = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
@@ -179,6 +225,7 @@ def _compare_tiles(
             if similar.any():
                 parents[tile] = _least_reachable(similar, nodes[tile])
                 similar &= on_diagonal[start] | (blocks[tile, None] != blocks[tile])
+                similar &= (cliques[tile] < 0) | (cliques[tile, None] != cliques[tile])
                 links[tile] = (similar & (_intersections(earlier, start, end) == 0)) @ copies[tile]
         found = {"node": labels, "parent": labels.take(by_label[parents]), "links": links}
         yield pa.record_batch(found).filter((links > 0) | (parents < nodes))
