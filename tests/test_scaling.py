@@ -8,6 +8,8 @@ from wardstar.catalog import ENCOUNTERS
 from wardstar.operators import skew
 from wardstar.operators.numbering import number_rows
 from wardstar.operators.readmissions import flag_readmissions
+from wardstar.plans.star import lookup_keys
+from wardstar.plans.star_design import DIM_PATIENT
 from wardstar.queries import readmissions, readmissions_sql, reports, reports_sql
 from wardstar.streaming.coding_delay import pair_with_coding
 
@@ -76,6 +78,12 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(skewed_encounters):
     assert "skew=true" in physical_plan(regrouped)
 
 
+def test_a_hot_patient_gets_a_key_in_many_tasks_without_forced_splitting(skewed_encounters):
+    members = skewed_encounters.select("patient_id").distinct()
+    tables = {DIM_PATIENT.name: members.withColumn("patient_key", F.xxhash64("patient_id"))}
+    assert largest_task_share(lookup_keys(skewed_encounters, tables, [DIM_PATIENT])) < 0.1
+
+
 def test_a_hot_group_gets_its_minimum_in_many_tasks(skewed_encounters):
     rows = skew.with_group_minimum(skewed_encounters, ["patient_id"], "encounter_id", "least")
     expected = skewed_encounters.groupBy("patient_id").agg(F.min("encounter_id"))

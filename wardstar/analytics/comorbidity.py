@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.frames import stack
+from wardstar.operators.skew import join_lookup
 from wardstar.sources.scratch import stage
 
 MIN_STAYS = 5
@@ -62,7 +63,7 @@ def _baskets(diagnoses: DataFrame, min_count: int) -> DataFrame:
     common = stage(diagnoses.groupBy("icd10_code").count().where(F.col("count") >= min_count))
     basket = F.sort_array(F.collect_set(F.when(F.isnotnull("count"), F.col("icd10_code"))))
     return stage(
-        diagnoses.join(common, "icd10_code", "left")
+        join_lookup(diagnoses, common, "icd10_code", how="left")
         .groupBy("encounter_id")
         .agg(basket.alias("basket"))
     )

@@ -44,7 +44,7 @@ def hidden_readmissions(encounters: DataFrame, patients: DataFrame) -> DataFrame
     """Discharges with no return under their own patient id, but one under another of the person."""
     people = stage(cluster_identities(patients).where(F.col("cluster_size") > 1))
     stays = stage(
-        encounters.join(people, "patient_id").select(
+        join_lookup(encounters, people, "patient_id").select(
             "encounter_id", "patient_id", "person_id", "admit_date", "discharge_date"
         )
     )

@@ -64,7 +64,7 @@ class SourceStays:
         if FLAG in columns:
             stays = flag_and_join_patients(encounters, patients, self.rule)
         else:
-            stays = encounters.join(patients, "patient_id")
+            stays = join_lookup(encounters, patients, "patient_id")
         if self.complete_only:
             stays = with_primary_diagnosis(completed(stays), diagnoses, required=True)
         elif {"icd10_code", "diagnosis_description"}.intersection(columns):

@@ -179,7 +179,8 @@ def without_one_primary(encounters: DataFrame, diagnoses: DataFrame) -> DataFram
 
 def impossible_dates(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter that ends before it begins or begins before birth, and by how many days."""
-    dated = encounters.join(patients.select("patient_id", "birth_date"), "patient_id", "left")
+    births = patients.select("patient_id", "birth_date")
+    dated = join_lookup(encounters, births, "patient_id", how="left")
     gaps = dated.select(
         "encounter_id",
         F.datediff("admit_date", "discharge_date").alias("discharge_before_admit"),
