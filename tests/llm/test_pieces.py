@@ -4,11 +4,14 @@ from random import Random
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, results_of, sha256, tally, write_corpus
 from wardstar.llm import queries
-from wardstar.llm.pieces import DEFAULT_MODEL, PieceModel, chunk_table, decode_pieces, encode_pieces
+from wardstar.llm.chunk_table import BLOCK_BYTES
+from wardstar.llm.pieces import DEFAULT_MODEL, PieceModel, decode_pieces, encode_pieces
 from wardstar.operators.frames import small_frame
+from wardstar.operators.skew import HOT_ROWS
 
 PIECES = [
     " ", " ", "   ", " " * 17, "▁", "\n", "\r\n", "\t", "the", "ing", "Zürich", "12", ";", "{", "一",
@@ -22,10 +25,10 @@ def library():
     return sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
 
 
-@pytest.mark.parametrize("table_size", [0, 300])
-def test_ids_and_decoded_texts_equal_the_library_whatever_the_table(spark, library, table_size):
+@pytest.mark.parametrize("block_bytes", [10_000, BLOCK_BYTES])
+def test_ids_and_decoded_texts_equal_the_library_whatever_the_blocks(spark, library, block_bytes):
     model = PieceModel()
-    encoded = encode_pieces(documents(spark, ROWS, "token_ids"), model, table_size)
+    encoded = encode_pieces(documents(spark, ROWS, "token_ids"), model, block_bytes)
     for row in results_of(decode_pieces(encoded, model), ROWS):
         assert row.token_ids == library.encode(row.text or "")
         assert row.decoded_text == (row.text or "").replace("▁", " ")
@@ -40,10 +43,46 @@ def test_the_report_digests_what_the_library_gives(spark, tmp_path, library):
     assert tally(found) == Counter(expected(*row) for row in ROWS)
 
 
-def test_the_table_holds_the_commonest_chunks_once(spark, library):
-    docs = documents(spark, [(no, "one one one one one two two three") for no in range(9)])
-    table = chunk_table(docs, PieceModel(), max_chunks=1)
-    assert table.collect() == [(" one", library.encode("one"))]
+def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark):
+    segmented = spark.sparkContext.accumulator(0)
+
+    class Counting(PieceModel):
+        def segment(self, chunks):
+            segmented.add(len(chunks))
+            return super().segment(chunks)
+
+    rows = [(no, f"one one two rare{no} shared{no % 7}") for no in range(200)]
+    encode_pieces(documents(spark, rows), Counting(), block_bytes=100).collect()
+    assert segmented.value == 2 + 200 + 7
+
+
+def test_ids_of_a_large_vocabulary_survive_the_packets(spark):
+    ids = [0, 255, 65_535, 65_536, 249_999]
+
+    class Large(PieceModel):
+        vocabulary_size = 250_000
+
+        def segment(self, chunks):
+            return [ids] * len(chunks)
+
+    assert encode_pieces(documents(spark, [(1, "a b")]), Large()).first().token_ids == ids * 2
+
+
+def test_a_much_repeated_row_is_read_once_in_each_pass(spark, library):
+    read = spark.sparkContext.accumulator(0)
+
+    class Counting(PieceModel):
+        def split(self, texts):
+            read.add(len(texts))
+            return super().split(texts)
+
+    doc_id = F.least("id", F.lit(9))
+    text = F.format_string("Row %d.", doc_id)
+    docs = spark.range(3 * HOT_ROWS).select(doc_id.alias("doc_id"), text.alias("text"))
+    found = encode_pieces(docs, Counting()).groupBy("doc_id", "token_ids").count().collect()
+    copies = [1] * 9 + [3 * HOT_ROWS - 9]
+    assert sorted(found) == [(no, library.encode(f"Row {no}."), copies[no]) for no in range(10)]
+    assert read.value == 2 * 10
 
 
 def test_null_ids_decode_to_the_empty_text(spark):

@@ -2,11 +2,7 @@
 
 A *chunk* is a word with the whitespace markers before it. If no piece of a model reaches from one
 chunk into the next, a text's ids are those of its chunks in order, and a chunk needs to be
-segmented only once however often it occurs.
-
-Spark gathers the corpus's recurring chunks into one table and segments each once. Tasks then join
-the ids back to the positions in their texts, so that no text is shuffled and the commonest words
-make no hot keys. Chunks too rare for the table are segmented once in each slice that has them.
+segmented only once however often it occurs. :mod:`wardstar.llm.chunk_table` shares out that work.
 """
 
 import os
@@ -16,22 +12,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.batches import map_slices, sizes_of, slices, struct_of
-from wardstar.llm.documents import whole_text, with_derived
+from wardstar.llm.batches import map_slices, struct_of
+from wardstar.llm.chunk_table import BLOCK_BYTES, join_ids
+from wardstar.llm.documents import Derive, attach, identified, unused_name, with_derived
 from wardstar.llm.words import from_bytes, to_bytes
-from wardstar.sources.scratch import stage
+from wardstar.operators.skew import route_hot_keys
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_TABLE_CHUNKS = 500_000
-MAX_TABLE_CHUNK_BYTES = 48
 
 _MARKER = "▁"
-_SLICE_BYTES = 2 << 20
 
 
 class PieceModel:
@@ -42,7 +35,7 @@ class PieceModel:
 
     def __init__(self, path: str | Path | None = None):
         self._proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-        pieces = self._processor.id_to_piece(list(range(self._processor.vocab_size())))
+        pieces = self._processor.id_to_piece(list(range(self.vocabulary_size)))
         if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
             raise ValueError("The model has pieces that cross whitespace")
         if self._processor.normalize("a") != f"{_MARKER}a":
@@ -55,9 +48,13 @@ class PieceModel:
     def _processor(self):
         return sentencepiece.SentencePieceProcessor(model_proto=self._proto)
 
-    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    @property
+    def vocabulary_size(self) -> int:
+        return self._processor.vocab_size()
+
+    def split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of all texts in order, with spaces for markers, and each text's bounds."""
-        normalised = map(self._processor.normalize, texts.to_pylist())
+        normalised = (self._processor.normalize(text.decode()) for text in texts)
         spaced = [text.replace(_MARKER, " ") for text in normalised]
         marked = to_bytes(pa.array(spaced, pa.string()))
         is_marker = marked.values == ord(" ")
@@ -65,15 +62,15 @@ class PieceModel:
         is_cut[1:] &= ~is_marker
         is_cut[marked.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = from_bytes(marked.values, cuts, pa.string())
+        chunks = from_bytes(marked.values, cuts, pa.binary())
         return chunks.dictionary_encode(), np.searchsorted(cuts, marked.bounds)
 
-    def segment(self, chunks: pa.Array) -> pa.ListArray:
+    def segment(self, chunks: list[bytes]) -> list[list[int]]:
         """The ids of each chunk. The library adds the first marker itself, if anything follows."""
-        words = [chunk[1:] for chunk in chunks.to_numpy(zero_copy_only=False)]
+        words = [chunk[1:].decode() for chunk in chunks]
         encoded = self._processor.encode(words, num_threads=1) if words else []
         lone_marker = [self._processor.piece_to_id(_MARKER)]
-        return pa.array([ids or lone_marker for ids in encoded], pa.list_(pa.int32()))
+        return [ids or lone_marker for ids in encoded]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         rows = id_lists.fill_null([]).to_numpy(zero_copy_only=False)
@@ -81,17 +78,15 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
-def encode_pieces(
-    docs: DataFrame, model: PieceModel, max_table_chunks: int = MAX_TABLE_CHUNKS
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add the ``token_ids`` of each whole text, as the library gives them without begin or end ids.
 
-    ``max_table_chunks`` bounds the table that is broadcast, and doesn't change the result. A null
-    or empty text has no ids.
+    ``block_bytes`` is the amount of text that asks the table for its chunks together, and doesn't
+    change the result. A null or empty text has no ids.
     """
-    join_ids = _encoder(docs, model, max_table_chunks)
-    token_ids = map_slices(join_ids, "array<int>", whole_text(), budget=_SLICE_BYTES)
-    return with_derived(docs, token_ids, lambda ids: {"token_ids": ids})
+    return _encode(
+        docs, model, lambda ids: ids, "array<int>", lambda ids: {"token_ids": ids}, block_bytes
+    )
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -102,72 +97,32 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """:func:`encode_pieces` and :func:`decode_pieces` with one Python worker per task, not two."""
-    join_ids = _encoder(docs, model, MAX_TABLE_CHUNKS)
-
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = join_ids(texts)
-        return struct_of(ids=ids, text=model.decode(ids))
-
-    result_type = "struct<ids: array<int>, text: string>"
-    both = map_slices(round_trip, result_type, whole_text(), budget=_SLICE_BYTES)
-    return with_derived(docs, both, lambda it: {"token_ids": it.ids, "decoded_text": it.text})
+    return _encode(
+        docs,
+        model,
+        lambda ids: struct_of(ids=ids, text=model.decode(ids)),
+        "struct<ids: array<int>, text: string>",
+        lambda both: {"token_ids": both.ids, "decoded_text": both.text},
+    )
 
 
-def chunk_table(
-    docs: DataFrame, model: PieceModel, max_chunks: int = MAX_TABLE_CHUNKS
+def _encode(
+    docs: DataFrame,
+    model: PieceModel,
+    finish: Callable[[pa.ListArray], pa.Array],
+    result_type: str,
+    derive: Derive,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The most recurrent distinct chunks, ``max_chunks`` at most, each with its ``ids``."""
-
-    def recurring(batches):
-        for batch in batches:
-            for rows in slices(sizes_of(batch[0]), _SLICE_BYTES):
-                chunks, _ = model.split(batch[0][rows])
-                counts = np.bincount(chunks.indices.to_numpy())
-                useful = (counts > 1) & (sizes_of(chunks.dictionary) <= MAX_TABLE_CHUNK_BYTES)
-                yield pa.record_batch({"chunk": chunks.dictionary, "uses": counts}).filter(useful)
-
-    # Tiers of about equal use give a cut-off from a few hundred rows, without a global sort.
-    tiers = stage(
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(recurring, "chunk string, uses long")
-        .groupBy("chunk")
-        .agg(F.floor(8 * F.log2(F.sum("uses"))).alias("tier"))
-    )
-    sizes = dict(tiers.groupBy("tier").count().collect())
-    fitting = [
-        tier for tier in sizes if sum(sizes[no] for no in sizes if no >= tier) <= max_chunks
-    ]
-    return tiers.where(F.col("tier").isin(fitting)).select(
-        "chunk", map_slices(model.segment, "array<int>", F.col("chunk")).alias("ids")
-    )
+    """Join ids to all rows. A row repeated so often that it would swell its block is done apart."""
 
+    def each(rows: DataFrame, columns: Derive = derive) -> DataFrame:
+        return join_ids(rows, model, finish, result_type, columns, block_bytes)
 
-def _encoder(
-    docs: DataFrame, model: PieceModel, max_table_chunks: int
-) -> Callable[[pa.Array], pa.Array]:
-    """Build the corpus's chunk table, and return a function that encodes texts through it."""
-    table = chunk_table(docs, model, max_table_chunks).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (
-            table["chunk"].cast(pa.string()).combine_chunks(),
-            table["ids"].cast(pa.list_(pa.int32())).combine_chunks(),
-        )
-    )
+    def once(rows: DataFrame) -> DataFrame:
+        encoded = each(identified(rows).distinct(), lambda result: {"pieces": result})
+        return attach(rows, encoded.drop("text"), lambda found: derive(found.pieces))
 
-    def join_ids(texts: pa.Array) -> pa.Array:
-        known_chunks, known_ids = shared.value
-        chunks, bounds = model.split(texts)
-        codes_of_known = pc.index_in(known_chunks, chunks.dictionary)
-        known = codes_of_known.drop_null().to_numpy()
-        rare = np.delete(np.arange(len(chunks.dictionary)), known)
-        ids = pa.concat_arrays(
-            [
-                known_ids.filter(codes_of_known.is_valid()),
-                model.segment(chunks.dictionary.take(rare)),
-            ]
-        )
-        row_of_code = np.argsort(np.append(known, rare))
-        by_position = ids.take(row_of_code[chunks.indices.to_numpy()])
-        return pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
-
-    return join_ids
+    key = unused_name(docs, "row_hash")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return route_hot_keys(key, keyed, ordinary=each, hot=once).drop(key)
