@@ -4,9 +4,11 @@ from random import Random
 
 import pytest
 import sentencepiece
+from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, results_of, sha256, tally, write_corpus
+from tests.llm.corpus import ODD_ROWS, documents, results_of, sha256, tally, words, write_corpus
 from wardstar.llm import queries
 from wardstar.llm.chunk_table import BLOCK_BYTES
 from wardstar.llm.pieces import DEFAULT_MODEL, PieceModel, decode_pieces, encode_pieces
@@ -85,6 +87,16 @@ def test_a_much_repeated_row_is_read_once_in_each_pass(spark, library):
     assert read.value == 2 * 10
 
 
+def test_texts_that_change_between_the_passes_are_refused(spark):
+    @F.udf
+    def drifting(doc_id):
+        return " ".join(words(Random(TaskContext.get().stageId() + doc_id), 500))
+
+    docs = spark.range(5).withColumns({"doc_id": F.col("id") + 1, "text": drifting("id")})
+    with pytest.raises(PythonException, match="changed between two reads"):
+        encode_pieces(docs, PieceModel()).collect()
+
+
 def test_null_ids_decode_to_the_empty_text(spark):
     encoded = small_frame(spark, [(None,), ([],)], "token_ids array<int>")
     assert [row.decoded_text for row in decode_pieces(encoded, PieceModel()).collect()] == ["", ""]

@@ -17,7 +17,7 @@ there are as many buckets as shuffle partitions.
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched, chain, count, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 from typing import Protocol
@@ -42,6 +42,8 @@ _SEPARATOR = b"\xff"
 # What a row weighs in a slice besides its text.
 _ROW_BYTES = 64
 
+_UNSTABLE_INPUT = "The documents changed between two reads; write them to a table first"
+
 
 class Segmenter(Protocol):
     """A tokenizer whose pieces never reach from one chunk of a text into the next."""
@@ -62,7 +64,11 @@ def join_ids(
     derive: Derive,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``derive`` makes of what ``finish`` makes of each text's ids."""
+    """Add the columns that ``derive`` makes of what ``finish`` makes of each text's ids.
+
+    ``docs`` must give the same rows whenever it is read. A block that meets more or fewer chunks of
+    any bucket than it asked for fails the job.
+    """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(ceil(text_bytes / block_bytes), 2 * spark.sparkContext.defaultParallelism)
@@ -70,7 +76,7 @@ def join_ids(
 
     names = [unused_name(docs, name) for name in ("block", "packed", "place", "answers")]
     block, packed, place, answers = names
-    # Both passes read this shuffle. Ties in its order are equal texts, so a retry repeats it.
+    # Ties in this order are equal texts, so both passes and any retry meet the chunks alike.
     placed = (
         docs.withColumn(block, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
         .withColumn(packed, map_slices(_compress, "binary", whole_text().cast("binary")))
@@ -144,6 +150,7 @@ def _place_ids(
             chunks, bounds = model.split(texts)
             by_position = table.ids_of(_distinct(chunks)).take(chunks.indices)
             yield pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
+        table.require_all_read()
 
 
 class _BlockTable(dict):
@@ -152,8 +159,8 @@ class _BlockTable(dict):
     def __init__(self, answers: list[dict], model: Segmenter, buckets: int):
         id_type, end = _id_type(model), model.vocabulary_size
         parts = [np.frombuffer(zstandard.decompress(each["packet"]), id_type) for each in answers]
-        firsts = accumulate((np.count_nonzero(part == end) for part in parts), initial=0)
-        self._unread = {each["bucket"]: count(int(next(firsts))) for each in answers}
+        spans = pairwise(accumulate((np.count_nonzero(part == end) for part in parts), initial=0))
+        self._unread = {each["bucket"]: iter(range(*next(spans))) for each in answers}
         self._buckets = buckets
         values = np.frombuffer(b"".join(parts), id_type)
         ends = np.flatnonzero(values == end)
@@ -161,9 +168,16 @@ class _BlockTable(dict):
         self._ids = pa.ListArray.from_arrays(bounds, values[values != end].astype(np.int32))
 
     def __missing__(self, chunk: bytes) -> int:
-        self[chunk] = row = next(self._unread[crc32(chunk) % self._buckets])
+        try:
+            self[chunk] = row = next(self._unread[crc32(chunk) % self._buckets])
+        except (KeyError, StopIteration):
+            raise ValueError(_UNSTABLE_INPUT) from None
         return row
 
+    def require_all_read(self) -> None:
+        if any(map(list, self._unread.values())):
+            raise ValueError(_UNSTABLE_INPUT)
+
     def ids_of(self, chunks: np.ndarray) -> pa.ListArray:
         return self._ids.take(np.fromiter(map(self.__getitem__, chunks), np.int32, len(chunks)))
 
