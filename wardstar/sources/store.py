@@ -182,11 +182,11 @@ class Draft(Snapshot):
     def replace_parts(self, name: str, parts: Collection[int], rows: DataFrame) -> None:
         """Take some parts out of a table, and append ``rows`` to what is left."""
         entry = self._entries[name]
-        self._entries[name] = {
-            **entry,
-            "folders": [path for path in entry["folders"] if _part_in(path) not in parts],
-            "rows": entry["rows"] - (self.read_parts(name, parts).count() if parts else 0),
-        }
+        kept = [path for path in entry["folders"] if _part_in(path) not in parts]
+        kept_rows = entry["rows"] if kept else 0
+        if kept and parts:
+            kept_rows -= self.read_parts(name, parts).count()
+        self._entries[name] = entry | {"folders": kept, "rows": kept_rows}
         self.append(name, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
