@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.words import Ragged, from_bytes
 from wardstar.operators.frames import stack
-from wardstar.operators.skew import join_lookup
+from wardstar.operators.skew import join_lookup, never_broadcast
 from wardstar.sources.scratch import stage
 
 TOKENS = 128
@@ -86,7 +86,7 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float) -> list[D
             .where(F.col("size") > 1)
         )
         placed = stage(
-            join_lookup(members, buckets, "path")
+            join_lookup(members, never_broadcast(buckets), "path")
             .withColumn("finished", (F.col("size") <= SMALL_BUCKET) | is_dense)
             .drop("parent_size")
         )
@@ -94,7 +94,7 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float) -> list[D
         crowded = placed.where(~F.col("finished"))
         if crowded.isEmpty():
             return leaves
-        members = crowded.join(sets, "node").select(
+        members = crowded.join(never_broadcast(sets), "node").select(
             "node", "tokens", "path", crowded["size"].alias("parent_size")
         )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardstar.llm.batches import map_slices
 from wardstar.llm.words import shingles
 from wardstar.operators.frames import compute_once
-from wardstar.operators.skew import join_lookup
+from wardstar.operators.skew import join_lookup, never_broadcast
 from wardstar.sources.scratch import stage
 
 # About this many texts of a cell vote on its centre.
@@ -32,7 +32,7 @@ def find_cliques(buckets: DataFrame, texts: DataFrame, threshold: float, width:
         .groupBy("node")
         .agg(F.max(F.struct("count", F.col("leader").alias("clique"))).alias("home"))
     )
-    candidates = stage(texts.join(homes.select("node", "home.*"), "node"))
+    candidates = stage(texts.join(never_broadcast(homes.select("node", "home.*")), "node"))
     centres = stage(
         candidates.where(F.pmod(F.xxhash64("digest"), F.col("count")) < VOTERS)
         .select("clique", "text")
@@ -60,10 +60,11 @@ def clique_links(cliques: DataFrame) -> DataFrame:
 
 def mark_cores(members: DataFrame, cliques: DataFrame) -> DataFrame:
     """Add each member's ``clique``, and ``in_core``: whether that is the largest in its ``cell``."""
-    marked = members.join(cliques.select("digest", "clique"), "digest", "left")
+    marked = members.join(never_broadcast(cliques.select("digest", "clique")), "digest", "left")
     cores = marked.groupBy("cell").agg(F.mode("clique", deterministic=True).alias("core"))
     in_core = F.nvl(F.col("clique") == F.col("core"), F.lit(False))
-    return stage(join_lookup(marked, cores, "cell").withColumn("in_core", in_core).drop("core"))
+    with_cores = join_lookup(marked, never_broadcast(cores), "cell")
+    return stage(with_cores.withColumn("in_core", in_core).drop("core"))
 
 
 def _centre(voters: pa.Table, width: int) -> pa.Table:

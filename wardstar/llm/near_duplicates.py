@@ -25,7 +25,7 @@ from wardstar.llm.documents import LAST_RANK, id_rank, unused_name, whole_text
 from wardstar.llm.words import Ragged, bounds_of, shingles
 from wardstar.operators.components import connected_components
 from wardstar.operators.frames import stack
-from wardstar.operators.skew import join_lookup
+from wardstar.operators.skew import join_lookup, never_broadcast
 from wardstar.sources.scratch import stage
 
 # A block holds about this many texts, or fewer long ones with about this many shingles.
@@ -84,7 +84,7 @@ def drop_near_duplicates(
         docs.select(_digest().alias("digest"), id_rank().alias("rank"), F.struct("*").alias("row"))
         .groupBy("digest")
         .agg(F.min_by("row", "rank").alias("row"))
-        .join(followers.select("node.digest"), "digest", "left_anti")
+        .join(never_broadcast(followers.select("node.digest")), "digest", "left_anti")
         .select("row.*")
     )
 
@@ -139,12 +139,13 @@ def _compare(
             )
         )
 
-    members = _cell_members(buckets, nodes)
+    members = stage(_cell_members(buckets, nodes))
     crowded = buckets.where(F.col("size") >= CROWDED_BUCKET)
     if crowded.isEmpty():
         no_core = {"clique": F.lit(None).cast("long"), "in_core": F.lit(False)}
         return in_tiles(members.withColumns(no_core))
-    cliques = find_cliques(crowded, nodes.drop("tokens").join(texts, "digest"), threshold, width)
+    node_texts = nodes.drop("tokens").join(never_broadcast(texts), "digest")
+    cliques = find_cliques(crowded, node_texts, threshold, width)
     return in_tiles(mark_cores(members, cliques)).unionByName(clique_links(cliques))
 
 
@@ -154,7 +155,7 @@ def _cell_members(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         buckets.groupBy("node")
         .agg(F.collect_set("leader").alias("cells"))
-        .join(nodes, "node")
+        .join(never_broadcast(nodes), "node")
         .select("digest", "rank", "copies", weight, "cells", F.explode("cells").alias("cell"))
     )
 
@@ -182,7 +183,7 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
         join_lookup(members, divided_cells, "cell", how="left")
         .fillna({"loose_blocks": 1, "core_blocks": 0})
         .where(loose > 0)
-        .join(texts, "digest")
+        .join(never_broadcast(texts), "digest")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
