@@ -4,10 +4,10 @@ import pytest
 
 from tests.llm.corpus import documents, words
 from tests.support import recorded_work
-from wardstar.llm.near_duplicates import drop_near_duplicates
+from wardstar.llm.near_duplicates import drop_near_duplicates, jaccard_join
 
 
-@pytest.mark.parametrize(("operator", "count"), [(drop_near_duplicates, 1)])
+@pytest.mark.parametrize(("operator", "count"), [(drop_near_duplicates, 1), (jaccard_join, 6)])
 def test_no_table_of_texts_or_buckets_is_broadcast(spark, operator, count):
     source = " ".join(words(Random(7), 100))
     docs = documents(spark, [(no, f"{source} {no}") for no in range(6)])

@@ -62,7 +62,7 @@ def jaccard_join(
         parents.select("node.digest", "parent.rank", F.lit(0).alias("links")),
     ]
     totals = (F.min("rank").alias("rank"), F.sum("links").alias("links"))
-    linked = stack(parts).groupBy("digest").agg(*totals)
+    linked = never_broadcast(stack(parts).groupBy("digest").agg(*totals))
 
     digest, name = unused_name(docs, "digest"), unused_name(docs, "result")
     result = F.col(name)
