@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The path by which the operating system knows a location, if it does."""
+    system, path = _locate(spark, location)
+    uri = system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def uri_path(spark: SparkSession, location: str) -> str:
     """The absolute, percent-encoded path of a location, without scheme and host."""
     system, path = _locate(spark, location)

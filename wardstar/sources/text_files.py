@@ -1,12 +1,25 @@
-"""Reading a folder of text files, one row per file."""
+"""Reading a folder of text files, one row per file.
 
-from collections.abc import Sequence
+Spark's file sources hold a folder's whole listing in one JVM and give a task a few dozen small
+files. A folder on a mounted file system is therefore listed and read by the tasks themselves.
+"""
 
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.frames import small_frame
+from wardstar.operators.frames import small_frame, stack
 from wardstar.sources import files
+from wardstar.sources.scratch import stage
+
+TASK_FILES = 20_000
+
+_BATCH_NAMES = 10_000
+_BATCH_BYTES = 1 << 22
 
 
 def read_text_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
@@ -17,6 +30,64 @@ def read_text_files(spark: SparkSession, folder: str, extensions: Sequence[str])
     """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
+    if root := files.mounted_path(spark, folder):
+        found = _read_in_tasks(_list_in_tasks(spark, root, extensions), root)
+    else:
+        found = _read_by_file_source(spark, folder, extensions)
+    text = F.regexp_replace(F.col("content").cast("string"), r"\r\n?", "\n")
+    return found.select("file_path", F.coalesce(text, F.lit("")).alias("text"))
+
+
+def _list_in_tasks(spark: SparkSession, root: str, extensions: Sequence[str]) -> DataFrame:
+    """Each visible ``file_path`` with one of the extensions, one level of folders at a time."""
+    endings = tuple(f".{extension}" for extension in extensions)
+
+    def is_hidden(name: str) -> bool:
+        return name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_")
+
+    def entries(folder: str) -> Iterator[dict]:
+        with os.scandir(os.path.join(root, folder)) as found:
+            for entry in found:
+                if not is_hidden(entry.name) and (entry.is_dir() or entry.name.endswith(endings)):
+                    yield {"file_path": os.path.join(folder, entry.name), "is_dir": entry.is_dir()}
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+        found = (entry for folder in paths for entry in entries(folder))
+        return (pa.RecordBatch.from_pylist(list(part)) for part in batched(found, _BATCH_NAMES))
+
+    folders, levels = small_frame(spark, [("",)], "file_path string"), []
+    while True:
+        level = stage(folders.mapInArrow(list_folders, "file_path string, is_dir boolean"))
+        levels.append(level.where("NOT is_dir").select("file_path"))
+        if level.where("is_dir").isEmpty():
+            return stack(levels)
+        folders = _dealt_out(level.where("is_dir"))
+
+
+def _read_in_tasks(listed: DataFrame, root: str) -> DataFrame:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with open(os.path.join(root, path), "rb", buffering=0) as file:
+                content = file.read()
+            rows.append({"file_path": path, "content": content})
+            size += len(content)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return _dealt_out(listed).mapInArrow(read, "file_path string, content binary")
+
+
+def _dealt_out(listed: DataFrame) -> DataFrame:
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return listed.repartition(max(cores, listed.count() // TASK_FILES), "file_path")
+
+
+def _read_by_file_source(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
     found = spark.read.load(
         folder,
         "binaryFile",
@@ -24,11 +95,10 @@ def read_text_files(spark: SparkSession, folder: str, extensions: Sequence[str])
         recursiveFileLookup=True,
     )
     name = relative_path(spark, folder, F.col("uri")).alias("file_path")
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r\n?", "\n").alias("text")
-    contents = found.withColumn("uri", F.col("_metadata.file_path")).select(name, text)
+    contents = found.withColumn("uri", F.col("_metadata.file_path")).select(name, "content")
     # A scan skips empty files, but Spark's listing of the folder has them.
     listed = small_frame(spark, [(uri,) for uri in found.inputFiles()], "uri string").select(name)
-    return listed.join(contents, "file_path", "full").fillna("", "text")
+    return listed.join(contents, "file_path", "full")
 
 
 def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
