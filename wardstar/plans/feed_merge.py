@@ -13,6 +13,7 @@ from wardstar.operators.changes import (
     upsert,
 )
 from wardstar.operators.frames import stack
+from wardstar.operators.sieve import candidates, sift
 from wardstar.operators.skew import join_lookup
 from wardstar.quality.checks import repeated_keys, require_none
 from wardstar.schema import Table
@@ -37,29 +38,42 @@ def with_changes(
     tables: Mapping[str, DataFrame], changes: Mapping[Table, DataFrame]
 ) -> dict[str, DataFrame]:
     """``tables`` with the changed rows upserted as they are read. Nothing is copied."""
-    upserted = {
-        table.name: upsert(tables[table.name], rows, table.key) for table, rows in changes.items()
-    }
-    return {**tables, **upserted}
+
+    def upserted(table: Table) -> DataFrame:
+        addressed, untouched = sift(tables[table.name], changes[table], table.key)
+        return upsert(addressed, changes[table], table.key).unionByName(untouched)
+
+    return {**tables, **{table.name: upserted(table) for table in changes}}
 
 
 def affected_sources(
     tables: Mapping[str, DataFrame], changes: Mapping[Table, DataFrame]
 ) -> dict[str, DataFrame]:
-    """:func:`with_changes`, with only the encounters of patients whose stays the changes can alter.
+    """:func:`with_changes`, with only the rows of patients whose stays the changes can alter.
 
     Those are the changed patients, and the earlier and present patients of each encounter that
     changed or was recoded. A stay depends on no other patient's rows.
     """
     encounters, diagnoses = tables[ENCOUNTERS.name], tables[DIAGNOSES.name]
     touched = stack(changes[table].select("encounter_id") for table in (ENCOUNTERS, DIAGNOSES))
-    earlier = encounters.join(touched, "encounter_id", "left_semi")
+    earlier = _among(encounters, touched, "encounter_id")
     named = (changes[PATIENTS], changes[ENCOUNTERS], earlier)
-    patients = stack(rows.select("patient_id") for rows in named).distinct()
-    theirs = join_lookup(encounters, patients, "patient_id", how="left_semi")
+    patients = stage(stack(rows.select("patient_id") for rows in named).distinct())
+    likely = candidates(encounters, patients, PATIENTS.key)
+    theirs = join_lookup(likely, patients, "patient_id", how="left_semi")
     stays = stage(upsert(theirs, changes[ENCOUNTERS], ENCOUNTERS.key))
-    narrowed = {DIAGNOSES.name: diagnoses.join(stays, "encounter_id", "left_semi")}
-    return with_changes({**tables, **narrowed}, changes) | {ENCOUNTERS.name: stays}
+    people = _among(tables[PATIENTS.name], patients, "patient_id")
+    codings = _among(diagnoses, stays, "encounter_id")
+    return {
+        **tables,
+        ENCOUNTERS.name: stays,
+        PATIENTS.name: stage(upsert(people, changes[PATIENTS], PATIENTS.key)),
+        DIAGNOSES.name: upsert(codings, changes[DIAGNOSES], DIAGNOSES.key),
+    }
+
+
+def _among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    return candidates(rows, wanted, [column]).join(wanted, column, "left_semi")
 
 
 def merge_feeds(tables: Mapping[str, DataFrame], store: TableStore) -> Snapshot:
