@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.catalog import ENCOUNTER_FEED, MESSAGE_FIELDS, PATIENT_FEED, PATIENTS
 from wardstar.functions.ages import age_at, age_band
 from wardstar.functions.rules import is_sound
-from wardstar.operators.changes import MESSAGE_ORDER, latest, unseen, unsound_messages
+from wardstar.operators.changes import MESSAGE_ORDER, unseen, unsound_messages
 from wardstar.operators.numbering import number_rows
+from wardstar.operators.sieve import candidates
 from wardstar.operators.skew import join_lookup
 from wardstar.schema import Table
 from wardstar.session import map_concurrently
@@ -55,7 +56,10 @@ def start_late_patients(
             NAMINGS: stays.select(*_PAIR, "arrival"),
             FACT_STAYS: _facts(stays, members),
         }
-        map_concurrently(store.spark, lambda to: to.reset(draft, _stamp(draft, tables[to])), tables)
+        sizes = dict.fromkeys(tables, encounters.count()) | {DIM_PATIENT: members.count()}
+        map_concurrently(
+            store.spark, lambda to: to.reset(draft, _stamp(draft, tables[to]), sizes[to]), tables
+        )
         for feed, messages in feeds.items():
             draft.clear(f"{feed.name}_quarantine", unsound_messages(messages, feed).schema)
 
@@ -68,17 +72,24 @@ def start_late_patients(
 
         people, stays = map_concurrently(store.spark, sound_versions, feeds)
         named = people.select("patient_id").union(stays.select("patient_id"))
-        known = DIM_PATIENT.look_up(draft, named)
+        # States only get later and arrivals earlier, so an older stored version never prevails.
+        known = DIM_PATIENT.versions_of(draft, named)
         members = _members(draft, _together(people, known), stays, stage)
+        in_batch = F.bool_or(F.isnull("store_version")).alias("in_batch")
         namings = stage(
-            _together(stays, NAMINGS.look_up(draft, named))
+            _together(stays, NAMINGS.versions_of(draft, named))
             .groupBy(*_PAIR)
-            .agg(F.min("arrival").alias("arrival"))
+            .agg(F.min("arrival").alias("arrival"), in_batch)
         )
-        versions = _together(stays, FACT_STAYS.look_up(draft, namings)).select(*_STAY_STATE)
+        versions = _together(stays, FACT_STAYS.versions_of(draft, namings))
+        changed = stage(_changed_stays(versions, _redated(members, known)))
         # A stay whose present patient isn't named in the batch is unchanged, and drops out here.
-        current = latest(versions, FACT_STAYS.key).join(namings, list(_PAIR))
-        tables = {DIM_PATIENT: members, NAMINGS: namings, FACT_STAYS: _facts(current, members)}
+        current = changed.join(candidates(namings, changed, _PAIR), list(_PAIR))
+        tables = {
+            DIM_PATIENT: members,
+            NAMINGS: namings.where("in_batch"),
+            FACT_STAYS: _facts(current, members),
+        }
         map_concurrently(store.spark, lambda to: to.put(draft, _stamp(draft, tables[to])), tables)
 
     stream = interleave(**{feed.name: messages for feed, messages in feeds.items()})
@@ -134,6 +145,28 @@ def _members(draft: Draft, versions: DataFrame, stays: DataFrame, stage: Stage)
     return members.dropna(subset="patient_key").unionByName(keyed)
 
 
+def _redated(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members whose birth date isn't the one that they were ``known`` by."""
+    earlier = known.select("patient_id", F.col("birth_date").alias("earlier"))
+    return members.join(earlier, "patient_id").where("birth_date IS DISTINCT FROM earlier")
+
+
+def _changed_stays(versions: DataFrame, redated: DataFrame) -> DataFrame:
+    """The state of each stay but those stored once, with no message and no ``redated`` patient."""
+    order = F.struct(*MESSAGE_ORDER, *_VERSION)
+    settled = (F.count("*") == 1) & (F.count("store_version") == 1)
+    states = versions.groupBy("encounter_id").agg(
+        F.max_by(F.struct("patient_id", "admit_date", *MESSAGE_ORDER), order).alias("state"),
+        settled.alias("settled"),
+    )
+    marks = redated.select("patient_id", F.lit(True).alias("redated")).distinct()
+    return (
+        join_lookup(states.select("*", "state.*"), marks, "patient_id", how="left")
+        .where(~F.col("settled") | F.col("redated"))
+        .select(*_STAY_STATE)
+    )
+
+
 def _facts(stays: DataFrame, members: DataFrame) -> DataFrame:
     births = members.select("patient_id", "patient_key", "birth_date")
     age_group = F.when(F.isnotnull("birth_date"), age_band())

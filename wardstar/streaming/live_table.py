@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wardstar.operators import sieve
 from wardstar.operators.changes import latest, upsert
 from wardstar.operators.skew import join_lookup
 from wardstar.sources.store import Draft, Snapshot
@@ -39,9 +40,9 @@ class LiveTable:
     def recent(self) -> str:
         return f"{self.name}_recent"
 
-    def reset(self, draft: Draft, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        parts = max(self.min_parts, rows.count() // self.part_rows)
+    def reset(self, draft: Draft, rows: DataFrame, size: int | None = None) -> None:
+        """Make ``rows`` the whole table. With their rough ``size``, they are computed only once."""
+        parts = max(self.min_parts, (rows.count() if size is None else size) // self.part_rows)
         draft.clear(self.base, rows.schema, divided_by=f"pmod(xxhash64({self.key[0]}), {parts})")
         draft.append(self.base, rows)
         draft.clear(self.recent, rows.schema)
@@ -53,22 +54,30 @@ class LiveTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """Each key's current row."""
-        newest = latest(snapshot[self.recent], self.key, self.version)
-        return upsert(snapshot[self.base], newest, self.key)
+        recent, count = snapshot[self.recent], snapshot.row_count(self.recent)
+        addressed, untouched = sieve.sift(snapshot[self.base], recent, self.key, count)
+        newest = latest(recent, self.key, self.version)
+        return upsert(addressed, newest, self.key).unionByName(untouched)
 
     def look_up(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key column has a value that occurs in ``wanted``."""
+        return latest(self.versions_of(snapshot, wanted), self.key, self.version)
+
+    def versions_of(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The rows of :meth:`look_up`, and those of their older versions that are still stored."""
         values = wanted.select(self.key[0]).distinct()
         parts = snapshot.parts_of(self.base, wanted) if snapshot.row_count(self.base) else ()
         versions = snapshot.read_parts(self.base, parts).unionByName(snapshot[self.recent])
-        addressed = join_lookup(versions, values, self.key[0], how="left_semi")
-        return latest(addressed, self.key, self.version)
+        if snapshot.row_count(self.base) > sieve.FEW_KEYS:
+            versions = sieve.candidates(versions, wanted, self.key[:1])
+        return join_lookup(versions, values, self.key[0], how="left_semi")
 
     def put(self, draft: Draft, rows: DataFrame) -> None:
         """Upsert rows, each of a greater ``version`` than the one stored for its key."""
         draft.append(self.recent, rows)
         limit = max(self.fold_rows, self.fold_share * draft.row_count(self.base))
         if draft.row_count(self.recent) > limit:
-            self.reset(draft, self.read(draft))
+            size = draft.row_count(self.base) + draft.row_count(self.recent)
+            self.reset(draft, self.read(draft), size)
         elif len(draft.folders(self.recent)) > self.max_folders:
             draft.replace(self.recent, latest(draft[self.recent], self.key, self.version))
