@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardstar.catalog import ENCOUNTERS
 from wardstar.functions.rules import any_of, missing_values, overlong_values, uniform_key
 from wardstar.operators.diagnoses import primary_diagnoses
-from wardstar.operators.frames import small_frame, stack
+from wardstar.operators.frames import row_counts, small_frame, stack
+from wardstar.operators.grouping import aggregate_in_parts
 from wardstar.quality.checks import missing_parents, with_unknown_parents
 from wardstar.schema import Table
 from wardstar.sources.scratch import stage
@@ -21,6 +22,9 @@ STAY_RULES = ("several_primaries", "no_primary", "date_order")
 # Rules that only warn. Breaking any other stops a strict load.
 WARNING_RULES = ("no_primary", "date_order")
 
+# Rules that a row breaks by itself. All rows of a key break the others together.
+_ROW_RULES = ("not_null", "too_long", "orphan", "date_order")
+
 _REPORT_SCHEMA = (
     "table_name string, rule_name string, severity string, checked_rows bigint,"
     " violating_rows bigint, blocks_load boolean"
@@ -46,14 +50,19 @@ def check_rules(tables: Mapping[str, DataFrame], declared: Sequence[Table]) -> l
 
     One aggregation finds the missing parents of all tables, and one more counts everything else.
     """
-    missing = stage(missing_parents(tables, declared))
+    sizes = row_counts(tables)
+    missing = stage(missing_parents(tables, declared, sizes=sizes))
     marks = stack(_mark(tables, table, missing) for table in declared)
-    key, row_rules = ("key_text", "key_number"), (*TABLE_RULES[1:], *STAY_RULES)
-    repeated = (F.col("rows") > 1) & ~any_of(map(F.isnull, key))
-    by_key = (
-        marks.groupBy("table_name", *key)
-        .agg(F.count("*").alias("rows"), *(F.count_if(rule).alias(rule) for rule in row_rules))
-        .withColumn("duplicate_key", F.when(repeated, F.col("rows")))
+    key = ("key_text", "key_number")
+    figures = [F.count_if(name).alias(name) for name in ("rows", "primaries", *_ROW_RULES)]
+    key_rules = {
+        "duplicate_key": (F.col("rows") > 1) & ~any_of(map(F.isnull, key)),
+        "several_primaries": F.col("primaries") > 1,
+        "no_primary": F.col("primaries") == 0,
+    }
+    by_key = aggregate_in_parts(marks, ("table_name", *key), figures, sum(sizes.values()))
+    by_key = by_key.withColumns(
+        {rule: F.when(broken, F.col("rows")) for rule, broken in key_rules.items()}
     )
     # With one foreign key no row can be an orphan twice, so the counts by value are the answer.
     plain_orphans = missing.where(
@@ -91,9 +100,13 @@ def publish_quality_report(
 
 
 def _mark(tables: Mapping[str, DataFrame], table: Table, missing: DataFrame) -> DataFrame:
-    """Each row's table and key, and one column per rule that says whether the row breaks it."""
+    """Each row's table and key, and one column per rule that says whether the row breaks it.
+
+    Among the ``rows`` of encounters stand their ``primaries``, to be counted under the same keys.
+    """
     rows = tables[table.name]
-    rules = dict.fromkeys(("orphan", *STAY_RULES), F.lit(False)) | {
+    rules = dict.fromkeys(("primaries", *_ROW_RULES), F.lit(False)) | {
+        "rows": F.lit(True),
         "not_null": any_of(missing_values(table).values()),
         "too_long": any_of(overlong_values(table).values()),
     }
@@ -101,13 +114,11 @@ def _mark(tables: Mapping[str, DataFrame], table: Table, missing: DataFrame) ->
         rows = with_unknown_parents(tables, table, missing)
         rules["orphan"] = any_of(F.col(f"unknown_{link.column}") for link in table.foreign_keys)
     if table == ENCOUNTERS:
-        primaries = primary_diagnoses(tables["diagnoses"]).groupBy("encounter_id").count()
-        rows = rows.join(primaries, "encounter_id", "left")
-        rules["several_primaries"] = F.col("count") > 1
-        rules["no_primary"] = F.isnull("count")
         rules["date_order"] = F.col("discharge_date") < F.col("admit_date")
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        *uniform_key(table, table.key),
-        *(broken.alias(rule) for rule, broken in rules.items()),
-    )
+    place = (F.lit(table.name).alias("table_name"), *uniform_key(table, table.key))
+    marks = rows.select(*place, *(broken.alias(rule) for rule, broken in rules.items()))
+    if table != ENCOUNTERS:
+        return marks
+    coded = primary_diagnoses(tables["diagnoses"]).dropna(subset="encounter_id")
+    primaries = coded.select(*place, F.lit(True).alias("primaries"))
+    return marks.unionByName(primaries, allowMissingColumns=True)

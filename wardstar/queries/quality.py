@@ -16,7 +16,7 @@ from wardstar.catalog import (
     SOURCE_TABLES,
 )
 from wardstar.functions.rules import any_of
-from wardstar.operators.frames import stack
+from wardstar.operators.frames import row_counts, stack
 from wardstar.quality import checks, profiling
 from wardstar.quality.exploration import publish_exploration
 from wardstar.quality.report import publish_quality_report
@@ -57,9 +57,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in sources and feeds that have no parent row, and how many rows hold each."""
-    return checks.missing_parents(
-        read_tables(spark, data_dir, SOURCES_AND_FEEDS), SOURCES_AND_FEEDS
-    )
+    tables = read_tables(spark, data_dir, SOURCES_AND_FEEDS)
+    return checks.missing_parents(tables, SOURCES_AND_FEEDS, sizes=row_counts(tables))
 
 
 def check_one_primary(spark: SparkSession, data_dir: str) -> DataFrame:
