@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardstar.catalog import SOURCE_TABLES
 from wardstar.functions.dates import READMISSION_DAYS
 from wardstar.operators.frames import small_frame
+from wardstar.operators.grouping import aggregate_in_parts
 from wardstar.operators.stays import SourceStays
 from wardstar.quality.profiling import candidate_joins, profile
 from wardstar.quality.report import RuleOutcome, check_rules
@@ -124,7 +125,9 @@ def as_markdown(findings: list[Finding]) -> str:
 def _count_patterns(sources: Mapping[str, DataFrame]) -> DataFrame:
     encounters = sources["encounters"]
     last_admission = encounters.agg(F.max("admit_date")).scalar()
-    busiest = encounters.groupBy("patient_id").count().agg(F.max("count")).scalar()
+    visits = [F.count("*").alias("visits")]
+    by_patient = aggregate_in_parts(encounters, ["patient_id"], visits, encounters.count())
+    busiest = by_patient.agg(F.max("visits")).scalar()
     wards = sources["departments"].withColumnRenamed("facility_id", "ward_facility_id")
     return (
         encounters.withColumn("days_followed", F.datediff(last_admission, "discharge_date"))

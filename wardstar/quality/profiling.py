@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.rules import any_of
 from wardstar.functions.sketches import distinct_sketch
-from wardstar.operators.frames import small_frame, stack
+from wardstar.operators.frames import row_counts, small_frame, stack
+from wardstar.operators.grouping import aggregate_in_parts
 from wardstar.schema import TEXT, Table
 from wardstar.sources.store import Snapshot, TableStore
 
@@ -110,25 +111,26 @@ def candidate_joins(tables: Mapping[str, DataFrame], suffix: str = "_id") -> Dat
 
     No join is run. Each value's rows are counted per table, and the figures follow from the counts.
     """
-    holders = defaultdict(list)
+    holders, sizes = defaultdict(list), row_counts(tables)
     for table_name, rows in tables.items():
         for name in rows.columns:
             holders[name].append(table_name)
     return stack(
-        _join_figures({table_name: tables[table_name] for table_name in table_names}, name)
+        _join_figures({table_name: tables[table_name] for table_name in table_names}, name, sizes)
         for name, table_names in holders.items()
         if name.endswith(suffix) and len(table_names) > 1
     )
 
 
-def _join_figures(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+def _join_figures(
+    tables: Mapping[str, DataFrame], column: str, sizes: Mapping[str, int]
+) -> DataFrame:
     values = stack(
         rows.select(column, F.lit(table_no).alias("table_no"))
         for table_no, rows in enumerate(tables.values())
     )
-    counts = values.groupBy(column).agg(
-        *(F.count_if(F.col("table_no") == no).alias(name) for no, name in enumerate(tables))
-    )
+    by_table = [F.count_if(F.col("table_no") == no).alias(name) for no, name in enumerate(tables)]
+    counts = aggregate_in_parts(values, [column], by_table, sum(sizes[name] for name in tables))
 
     def pair(left: str, right: str) -> dict[str, Column]:
         matches = F.isnotnull(column) & (F.col(left) > 0) & (F.col(right) > 0)
