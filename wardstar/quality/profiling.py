@@ -12,6 +12,7 @@ from wardstar.functions.sketches import distinct_sketch
 from wardstar.operators.frames import row_counts, small_frame, stack
 from wardstar.operators.grouping import aggregate_in_parts
 from wardstar.schema import TEXT, Table
+from wardstar.session import map_concurrently
 from wardstar.sources.store import Snapshot, TableStore
 
 # Column sets that might identify a row, to be tested besides every single column.
@@ -22,6 +23,9 @@ KEY_CANDIDATES = {
     "diagnoses": [("encounter_id", "diagnosis_sequence"), ("encounter_id", "icd10_code")],
 }
 
+# Candidates with up to about this many values are counted together, before the shuffle.
+FEW_VALUES = 100_000
+
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and column: ``row_count``, ``null_count`` and ``empty_count``."""
@@ -87,25 +91,41 @@ def candidate_keys(
     column_sets: Mapping[str, Sequence[Sequence[str]]] = KEY_CANDIDATES,
 ) -> DataFrame:
     """Whether each column, and each of a table's ``column_sets``, is unique and never null."""
-    counted = stack(
-        _figures(
-            rows,
-            (
-                {
-                    "table_name": F.lit(table_name),
-                    "column_names": F.lit(",".join(names)),
-                    "row_count": F.count("*"),
-                    "null_rows": F.count_if(any_of(map(F.isnull, names))),
-                    "distinct_values": F.count_distinct(*names),
-                }
-                for names in [*([name] for name in rows.columns), *column_sets.get(table_name, ())]
-            ),
-        )
-        for table_name, rows in tables.items()
-    )
+
+    def count(name: str) -> DataFrame:
+        rows = tables[name]
+        sets = [*([column] for column in rows.columns), *column_sets.get(name, ())]
+        return _key_figures(rows, sets).select(F.lit(name).alias("table_name"), "*")
+
+    counted = stack(map_concurrently(next(iter(tables.values())).sparkSession, count, tables))
     return counted.withColumn("is_key", F.col("distinct_values") == F.col("row_count"))
 
 
+def _key_figures(rows: DataFrame, sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Exact counts for each set of columns. An estimate decides only how they are taken."""
+    estimates = (F.approx_count_distinct(F.xxhash64(*names), 0.2) for names in sets)
+    size, *values = rows.agg(F.count("*"), *estimates).first()
+
+    def figures(names: Sequence[str], weight: Column, distinct: Column) -> dict[str, Column]:
+        return {
+            "column_names": F.lit(",".join(names)),
+            "row_count": F.zeroifnull(F.sum(weight)),
+            "null_rows": F.zeroifnull(F.sum(F.when(any_of(map(F.isnull, names)), weight))),
+            "distinct_values": distinct,
+        }
+
+    def in_parts(names: Sequence[str]) -> DataFrame:
+        groups = aggregate_in_parts(rows, names, [F.count("*").alias("_rows")], size)
+        distinct = F.count_if(~any_of(map(F.isnull, names)))
+        return _figures(groups, [figures(names, F.col("_rows"), distinct)])
+
+    many = [names for names, count in zip(sets, values, strict=True) if count > FEW_VALUES]
+    few = [
+        figures(names, F.lit(1), F.count_distinct(*names)) for names in sets if names not in many
+    ]
+    return stack([*map(in_parts, many), *([_figures(rows, few)] if few else [])])
+
+
 def candidate_joins(tables: Mapping[str, DataFrame], suffix: str = "_id") -> DataFrame:
     """Match rate and fan-out of joining any two tables on an id column that both have.
 
